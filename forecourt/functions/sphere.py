@@ -37,3 +37,9 @@ def chord_km(arc_km: float) -> float:
 def great_circle_km(chord: Column) -> Column:
     """The great-circle distance that a chord spans."""
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+
+
+def distance_km(point: Column, other: Column) -> Column:
+    """The great-circle distance between two points."""
+    dx, dy, dz = (point[axis] - other[axis] for axis in AXES)
+    return great_circle_km(F.hypot(F.hypot(dx, dy), dz))

@@ -1,5 +1,6 @@
 """Tidying text and reading numbers out of it."""
 
+import math
 from collections.abc import Mapping
 from itertools import chain
 
@@ -9,24 +10,31 @@ from pyspark.sql import functions as F
 # Every character that Python counts as white space; the last is the ideographic space.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
-_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
+_NUMBER_CHARACTERS = rf"^{_PADDING}([-+,.]*+\d[-+,.0-9eE]*+){_PADDING}\z"
 _WHOLE_NUMBER = r"^\d{1,9}(?:\.0)?\z"
 
 
-def strip_text(text: Column) -> Column:
-    """Remove Unicode white space, no-break spaces included, from both ends.
+def strip_text(column: str) -> Column:
+    """A named column without Unicode white space, no-break spaces included, at either end.
 
     Most values begin and end with a visible ASCII character. Testing those two bytes first is
     about five times faster than trimming every value.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = f"`{column}`"
+    last_byte = f"substring(binary({text}), -1)"
+    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"if({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+
+
+def drop_separators(text: Column) -> Column:
+    """Remove every ``-`` and ``_``."""
+    return F.replace(F.replace(text, F.lit("-")), F.lit("_"))
 
 
 def normalize_token(text: Column) -> Column:
-    """Lower-case and drop ``-`` and ``_``, so that ``JAN-2024`` and ``jan_2024`` read alike."""
-    return F.replace(F.replace(F.lower(text), F.lit("-")), F.lit("_"))
+    """Lower-case and drop separators, so that ``JAN-2024`` and ``jan_2024`` read alike."""
+    return F.lower(drop_separators(text))
 
 
 def url_basename(url: Column) -> Column:
@@ -44,9 +52,10 @@ def parse_number(text: Column) -> Column:
 
     The pattern is needed because a plain cast also accepts ``NaN``, ``inf`` and ``12d``.
     """
-    digits = F.replace(strip_text(text), F.lit(","))
-    number = F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    digits = F.get(F.regexp_extract_all(text, F.lit(_NUMBER_CHARACTERS)), 0)
+    number = F.replace(digits, F.lit(",")).try_cast("double")
+    # The remainder keeps a finite number and turns an overflow into NaN, without a second parse.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_whole_number(text: Column) -> Column:

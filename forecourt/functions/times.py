@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import drop_separators
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -30,7 +32,8 @@ MONTH_NAMES = (
 SHORT_MONTH_NAMES = tuple(name[:3] for name in MONTH_NAMES)
 
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
-_MONTH_LABEL = r"^[A-Za-z]{3} (?!0000)\d{4}\z"
+_MONTH_LABEL = rf"(?i)^(?:{'|'.join(SHORT_MONTH_NAMES)}) (?!0000)\d{{4}}\z"
+_EARLIEST_MONTH = rf"(?is)^(?:{'|'.join(f'.*{name}' for name in SHORT_MONTH_NAMES)})(?<=(...))"
 
 
 def parse_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
@@ -50,23 +53,19 @@ def _parse_with_format(text: Column, pattern: str) -> Column:
 
 def parse_month(label: Column) -> Column:
     """The first day of a month written exactly like ``Jan 2024``, in any case; else null."""
-    month = F.find_in_set(F.lower(F.substring(label, 1, 3)), F.lit(",".join(SHORT_MONTH_NAMES)))
-    year = F.when(label.rlike(_MONTH_LABEL), F.substring(label, 5, 4).try_cast("int"))
-    return F.make_date(year, F.when(month > 0, month), F.lit(1))
+    return F.to_date(F.when(label.rlike(_MONTH_LABEL), label), "MMM yyyy")
 
 
-def month_from_name(token: Column, year_marks: Mapping[str, int]) -> Column:
-    """The first day of the month that a normalised file name mentions; else null.
+def month_from_name(name: Column, year_marks: Mapping[str, int]) -> Column:
+    """The first day of the month that a file name mentions; else null.
 
-    Both parts are plain substring searches. The earliest month in the calendar wins, and the
-    first of ``year_marks`` (text to year) that occurs.
+    Both parts are substring searches that ignore case, ``-`` and ``_``. The earliest month in the
+    calendar wins, and the first of ``year_marks`` (text to year) that occurs.
     """
-    month_marks = {name: number for number, name in enumerate(SHORT_MONTH_NAMES, start=1)}
-    return F.make_date(_first_mark(token, year_marks), _first_mark(token, month_marks), F.lit(1))
-
-
-def _first_mark(text: Column, marks: Mapping[str, int]) -> Column:
-    return F.coalesce(*[F.when(text.contains(mark), value) for mark, value in marks.items()])
+    text = drop_separators(name)
+    month = F.regexp_extract(text, _EARLIEST_MONTH, 1)
+    years = [F.when(text.contains(mark), f" {year}") for mark, year in year_marks.items()]
+    return parse_month(F.concat(month, F.coalesce(*years)))
 
 
 def month_start(time: Column) -> Column:

@@ -42,7 +42,8 @@ def station_symptoms(updates: DataFrame) -> DataFrame:
     """One row per address with its number of distinct updates and its ``SYMPTOMS``."""
     price, sent = F.col("price"), F.col("published_at")
     day = F.col("priceupdateddate").cast("date").alias("price_day")
-    market = usable_updates(updates).groupBy("fuelcode", day).agg(F.avg(price).alias("market_price"))
+    fuel_days = usable_updates(updates).groupBy("fuelcode", day)
+    market = materialize(fuel_days.agg(F.avg(price).alias("market_price")))
     deliveries = require_fields(updates, ["address"]).select(
         "update_id",
         "address",
@@ -55,6 +56,7 @@ def station_symptoms(updates: DataFrame) -> DataFrame:
     )
     plausible = price.between(MIN_PRICE, MAX_PRICE)
     off_market = F.abs(price / F.col("market_price") - 1) > OFF_MARKET_RATIO
+    redelivered = (F.sum("copies") - F.count("*")) / (F.sum("copies") + _BENEFIT_OF_DOUBT)
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / (F.count("*") + _BENEFIT_OF_DOUBT)
@@ -72,7 +74,7 @@ def station_symptoms(updates: DataFrame) -> DataFrame:
             F.count("*").alias("update_count"),
             F.max(sent).alias("last_sent"),
             (F.count("*") / (days(F.min(sent), F.max(sent)) + 1)).alias("updates_per_day"),
-            ((F.sum("copies") - F.count("*")) / (F.sum("copies") + _BENEFIT_OF_DOUBT)).alias("redelivered_share"),
+            redelivered.alias("redelivered_share"),
             share(F.col("delay") > SECONDS_PER_DAY).alias("late_share"),
             share(F.col("delay") < 0).alias("wrong_clock_share"),
             share(F.col("incomplete")).alias("incomplete_share"),
@@ -94,12 +96,12 @@ def rank_feeds(symptoms: DataFrame) -> DataFrame:
         excess = (F.col(name) - median) / max(upper - median, least_deviation)
         excesses[name] = F.greatest(excess, F.lit(0.0))
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))
-    worst = F.greatest(*[F.struct(e.alias("excess"), F.lit(n).alias("name")) for n, e in excesses.items()])
+    named = [F.struct(excess, F.lit(name).alias("name")) for name, excess in excesses.items()]
     scored = symptoms.select(
         "address",
         score.alias("anomaly_score"),
         (score >= SUSPECT_SCORE).alias("is_suspect"),
-        F.when(score > 0, worst["name"]).alias("main_symptom"),
+        F.when(score > 0, F.greatest(*named)["name"]).alias("main_symptom"),
         "update_count",
         *SYMPTOMS,
     )

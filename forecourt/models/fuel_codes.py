@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.models.price_estimate import PriceModel, is_held_out_day
 from forecourt.models.scores import report_scores
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import empty_frame, filter_range, require_fields
+from forecourt.operators.rows import drop_duplicate_rows, empty_frame, filter_range, require_fields
 from forecourt.plans.feed import STATION_FUEL, UPDATE_COLUMNS, read_updates
 from forecourt.schemas import MAX_PRICE, MIN_PRICE
 from forecourt.sources.scratch import materialize
@@ -19,42 +19,46 @@ from forecourt.sources.store import Store
 
 MIN_SPREAD_CENTS = 0.5
 
+_WHOLE_PRICES = (int(MIN_PRICE), int(MAX_PRICE))
 _PREDICTIONS = {"update_id": "bigint", "fuelcode": "string", "predicted_code": "string"}
 
 
 def predict_codes(model: PriceModel, updates: DataFrame) -> DataFrame:
-    """Add the most probable ``predicted_code`` to updates, without looking at their own code."""
+    """The most probable ``predicted_code`` of each distinct update, beside its unseen own code."""
     updates = materialize(updates.withColumn("price_day", F.col("priceupdateddate").cast("date")))
     station_day = ["address", "price_day"]
     hypothesis = F.struct("fuelcode", "updates", "estimate", "spread")
 
-    sold = model.daily.groupBy(*STATION_FUEL).agg(F.sum("updates").alias("updates"))
-    sold = Lookup(sold, ["address"])
-    wanted = sold.join_to(updates.select(*station_day).distinct(), "inner")
+    sold = materialize(model.daily.groupBy(*STATION_FUEL).agg(F.sum("updates").alias("updates")))
+    wanted = updates.select(*station_day).distinct().join(sold, "address")
     at_station = (
         model.estimate(wanted)
-        .join(sold.rows, list(STATION_FUEL))
         .withColumn("spread", F.lit(max(model.typical_error, MIN_SPREAD_CENTS)))
-        .groupBy(*station_day)
-        .agg(F.collect_list(hypothesis).alias("hypotheses"))
+        .select(*station_day, hypothesis.alias("hypothesis"))
     )
     in_market = model.daily.groupBy("fuelcode").agg(
         F.sum("updates").alias("updates"),
         F.avg("price").alias("estimate"),
         F.greatest(F.stddev("price"), F.lit(MIN_SPREAD_CENTS)).alias("spread"),
     )
-    hypotheses = F.coalesce("hypotheses", in_market.agg(F.collect_list(hypothesis)).scalar())
-    return (
-        Lookup(at_station, station_day)
+    by_price = (
+        in_market.withColumn("price", F.explode(F.sequence(*map(F.lit, _WHOLE_PRICES))))
+        .groupBy(F.col("price").alias("cents"))
+        .agg(F.max(_weigh(hypothesis))["fuelcode"].alias("market_code"))
+    )
+    judged = (
+        Lookup(materialize(at_station), station_day)
         .join_to(updates)
-        .withColumn("hypotheses", hypotheses)
-        .withColumn("predicted_code", F.array_max(F.transform("hypotheses", _weigh))["fuelcode"])
-        .select(*updates.columns, "predicted_code")
+        .groupBy("update_id", "fuelcode", F.round("price").cast("int").alias("cents"))
+        .agg(F.max(_weigh(F.col("hypothesis")))["fuelcode"].alias("station_code"))
     )
+    predicted = F.coalesce("station_code", "market_code").alias("predicted_code")
+    with_fallback = Lookup(materialize(by_price), ["cents"]).join_to(judged)
+    return with_fallback.select("update_id", "fuelcode", predicted)
 
 
 def _weigh(hypothesis: Column) -> Column:
-    """The log posterior, with Student's t errors (3 degrees of freedom) to allow for price jumps."""
+    """The log posterior. Student's t errors (3 degrees of freedom) allow for price jumps."""
     error = (F.col("price") - hypothesis["estimate"]) / hypothesis["spread"]
     weight = F.log(hypothesis["updates"] / hypothesis["spread"]) - 2 * F.log1p(error * error / 3)
     return F.struct(F.round(weight, 6).alias("weight"), hypothesis["fuelcode"].alias("fuelcode"))
@@ -65,13 +69,14 @@ def infer_missing_fuel_codes(
 ) -> DataFrame:
     """Predict the fuel code of updates that lack one, and of held-out updates as a test."""
     updates = require_fields(read_updates(spark, data_dir), ["address", "priceupdateddate"])
-    updates = filter_range(updates, "price", MIN_PRICE, MAX_PRICE).select(*UPDATE_COLUMNS).distinct()
+    updates = filter_range(updates, "price", MIN_PRICE, MAX_PRICE)
+    updates = drop_duplicate_rows(updates.select(*UPDATE_COLUMNS))
     trains = F.isnotnull("fuelcode") & ~is_held_out_day()
     model = PriceModel(updates.where(trains))
     if model.is_empty:
         return empty_frame(spark, _PREDICTIONS)
 
-    predictions = materialize(predict_codes(model, updates.where(~trains)).select(*_PREDICTIONS))
+    predictions = materialize(predict_codes(model, updates.where(~trains)))
     frequencies = model.daily.groupBy("fuelcode").agg(F.sum("updates").alias("updates"))
     commonest = frequencies.orderBy(F.desc("updates"), "fuelcode").first().fuelcode
     report_scores(

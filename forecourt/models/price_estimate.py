@@ -8,17 +8,17 @@ each known day from the others.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.models.linear import as_features, linear_score
 from forecourt.models.scores import mean_absolute_error, report_scores
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import empty_frame, union_batches
+from forecourt.operators.rows import empty_frame, measure, union_batches
 from forecourt.plans.feed import STATION_FUEL, daily_prices, read_updates, valid_updates
 from forecourt.schemas import MAX_PRICE, MIN_PRICE
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 
 # Updates dated on every fifth day of the month are kept from training, to test on.
@@ -30,6 +30,7 @@ MAX_SURPRISE_CENTS = 12.0
 # A neighbouring day's margin enters twice: fading over a few days and over a few weeks.
 FADE_DAYS = (3.0, 20.0)
 
+_FUEL_DAY = ("fuelcode", "price_day")
 _ESTIMATES = {
     "update_id": "bigint",
     "fuelcode": "string",
@@ -51,64 +52,57 @@ class PriceModel:
     """
 
     def __init__(self, training: DataFrame):
-        self.daily, totals = materialize_measured(
-            daily_prices(training),
-            updates=F.sum("updates"),
-            price_sum=F.sum(F.col("price") * F.col("updates")),
-        )
+        self.daily = materialize(daily_prices(training))
+        price_sum = F.sum(F.col("price") * F.col("updates"))
+        totals = measure(self.daily, updates=F.sum("updates"), price_sum=price_sum)
         self.is_empty = not totals["updates"]
         if self.is_empty:
             return
         self.mean_price = totals["price_sum"] / totals["updates"]
-        fuel_days = self.daily.groupBy("fuelcode", "price_day")
-        self._levels = Lookup(fuel_days.agg(F.avg("price").alias("level")), ["fuelcode", "price_day"])
+        levels = self.daily.groupBy(*_FUEL_DAY).agg(F.avg("price").alias("level"))
+        self._levels = Lookup(materialize(levels), _FUEL_DAY)
         self._margins = self._levels.join_to(self.daily).select(
             *STATION_FUEL, "price_day", (F.col("price") - F.col("level")).alias("margin")
         )
-        examples = _with_features(self._margins).select(
-            "features", (F.col("usual") + _surprise(F.col("margin"))).alias("label")
-        )
-        examples.persist()
-        try:
-            self._regression = LinearRegression(solver="normal", regParam=0.01).fit(examples)
-            self.typical_error = self._regression.summary.meanAbsoluteError
-        finally:
-            examples.unpersist()
+        label = (F.col("usual") + _surprise(F.col("margin"))).alias("label")
+        examples = materialize(_with_signals(self._margins).select("signals", label))
+        regression = LinearRegression(solver="normal", regParam=0.01)
+        self._regression = regression.fit(as_features(examples))
+        self.typical_error = self._regression.summary.meanAbsoluteError
 
     def estimate(self, wanted: DataFrame) -> DataFrame:
-        """An ``estimate`` for each distinct address, fuel code and ``price_day`` of ``wanted``."""
-        wanted = wanted.select(*STATION_FUEL, "price_day").distinct()
-        rows = _with_features(union_batches([self._margins, wanted])).where(F.isnull("margin"))
-        rows = self._levels_on(wanted).join_to(self._regression.transform(rows).drop("features"))
-        price = F.coalesce("level", F.lit(self.mean_price)) + F.col("prediction")
+        """Add an ``estimate`` to rows that differ in address, fuel code or ``price_day``."""
+        wanted = materialize(wanted)
+        rows = _with_signals(union_batches([self._margins, wanted])).where(F.isnull("margin"))
+        rows = rows.select(*wanted.columns, linear_score(self._regression).alias("margin"))
+        rows = self._levels_on(wanted).join_to(rows)
+        price = F.coalesce("level", F.lit(self.mean_price)) + F.col("margin")
         estimate = F.greatest(F.lit(MIN_PRICE), F.least(F.lit(MAX_PRICE), price))
-        return rows.select(*STATION_FUEL, "price_day", estimate.alias("estimate"))
+        return rows.select(*wanted.columns, estimate.alias("estimate"))
 
     def _levels_on(self, wanted: DataFrame) -> Lookup:
-        days = wanted.select("fuelcode", "price_day").distinct()
+        days = wanted.select(*_FUEL_DAY).distinct()
         rows = _with_nearest_known(union_batches([self._levels.rows, days]), ["fuelcode"], "level")
         before, after = F.col("before.value"), F.col("after.value")
         way_along = F.try_divide(_days_to("before"), _days_to("before") + _days_to("after"))
         level = F.coalesce(before + (after - before) * way_along, before, after)
-        levels = rows.where(F.isnull("level")).select("fuelcode", "price_day", level.alias("level"))
-        return Lookup(levels, ["fuelcode", "price_day"])
+        levels = rows.where(F.isnull("level")).select(*_FUEL_DAY, level.alias("level"))
+        return Lookup(materialize(levels), _FUEL_DAY)
 
 
-def _with_features(margins: DataFrame) -> DataFrame:
+def _with_signals(margins: DataFrame) -> DataFrame:
     """Describe each station day by the station's other days. A series has one row per day."""
     series, margin = Window.partitionBy(*STATION_FUEL), F.col("margin")
     others_sum = F.sum(margin).over(series) - F.coalesce(margin, F.lit(0.0))
     others = F.count(margin).over(series) - margin.isNotNull().cast("int")
     rows = margins.withColumn("usual", F.coalesce(F.try_divide(others_sum, others), F.lit(0.0)))
-    nearby = {
-        f"{side}_{fade:.0f}": F.coalesce(
-            _surprise(F.col(f"{side}.value")) * F.exp(-_days_to(side) / fade), F.lit(0.0)
-        )
+    nearby = [
+        F.zeroifnull(_surprise(F.col(f"{side}.value")) * F.exp(-_days_to(side) / fade))
         for side in ("before", "after")
         for fade in FADE_DAYS
-    }
-    rows = _with_nearest_known(rows, STATION_FUEL, "margin").withColumns(nearby)
-    return VectorAssembler(inputCols=["usual", *nearby], outputCol="features").transform(rows)
+    ]
+    rows = _with_nearest_known(rows, STATION_FUEL, "margin")
+    return rows.withColumn("signals", F.array("usual", *nearby))
 
 
 def _with_nearest_known(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -138,9 +132,12 @@ def estimate_held_out(valid: DataFrame) -> DataFrame:
     held_out = valid.where(is_held_out_day())
     held_out = materialize(held_out.withColumn("price_day", F.col("priceupdateddate").cast("date")))
     fuel_mean = F.sum(F.col("price") * F.col("updates")) / F.sum("updates")
-    means = Lookup(model.daily.groupBy("fuelcode").agg(fuel_mean.alias("mean")), ["fuelcode"])
-    estimates = Lookup(model.estimate(held_out), [*STATION_FUEL, "price_day"])
-    return means.join_to(estimates.join_to(held_out)).select(
+    means = materialize(model.daily.groupBy("fuelcode").agg(fuel_mean.alias("mean")))
+    station_day = [*STATION_FUEL, "price_day"]
+    estimates = materialize(model.estimate(held_out.select(*station_day).distinct()))
+    rows = Lookup(estimates, station_day).join_to(held_out)
+    rows = Lookup(means, ["fuelcode"]).join_to(rows)
+    return rows.select(
         "update_id",
         "fuelcode",
         "price",
@@ -153,7 +150,7 @@ def learn_price_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn to estimate a station's price on a day without its report, and test the estimates."""
-    estimates = estimate_held_out(valid_updates(read_updates(spark, data_dir)))
+    estimates = materialize(estimate_held_out(valid_updates(read_updates(spark, data_dir))))
     report_scores(
         Store(spark, output_dir),
         "price estimate",

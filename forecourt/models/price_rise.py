@@ -9,13 +9,14 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.models.linear import as_features, linear_score
 from forecourt.models.scores import report_scores
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import with_next
+from forecourt.operators.rows import measure
 from forecourt.plans.feed import (
     STATION_FUEL,
     UPDATE_ORDER,
@@ -23,7 +24,7 @@ from forecourt.plans.feed import (
     read_updates,
     valid_updates,
 )
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 
 RISE_CENTS = 10
@@ -36,30 +37,30 @@ def predict_rises(valid: DataFrame, first_day: date = FIRST_PREDICTED_DAY) -> Da
 
     The model learns only from updates whose next one came before that day.
     """
-    trains, rose = F.col("next_day") < first_day, F.col("rose")
-    examples, seen = materialize_measured(
-        _examples(materialize(valid)), rows=F.count_if(trains), rises=F.count_if(trains & rose)
-    )
-    examples = examples.withColumns(
-        {"features": array_to_vector(F.col("signals")), "label": rose.cast("double")}
-    )
-    asked = examples.where(F.col("price_day") >= first_day)
-    if 0 < seen["rises"] < seen["rows"]:
-        model = LogisticRegression(regParam=1e-4, maxIter=25).fit(examples.where(trains))
-        asked, chance = model.transform(asked), vector_to_array(F.col("probability"))[1]
+    examples = materialize(_examples(valid))
+    training = examples.where(F.col("next_day") < first_day).withColumn("label", F.col("rose"))
+    rises, others = _outcome_counts(training)
+    if rises and others:
+        model = LogisticRegression(regParam=1e-4, maxIter=25).fit(as_features(training))
+        chance = 1 / (1 + F.exp(-linear_score(model)))
     else:
-        chance = F.lit((seen["rises"] + 1) / (seen["rows"] + 2))
-    return asked.select("update_id", *STATION_FUEL, rose, chance.alias("rise_chance"))
+        chance = F.lit((rises + 1) / (rises + others + 2))
+    asked = examples.where(F.col("price_day") >= first_day)
+    return asked.select("update_id", *STATION_FUEL, "rose", chance.alias("rise_chance"))
+
+
+def _outcome_counts(examples: DataFrame) -> tuple[int, int]:
+    counts = measure(examples, rises=F.count_if("rose"), others=F.count_if(~F.col("rose")))
+    return counts["rises"], counts["others"]
 
 
 def _examples(valid: DataFrame) -> DataFrame:
-    station_days = Lookup(_station_history(daily_prices(valid)), [*STATION_FUEL, "price_day"])
-    market_days = Lookup(_market_history(station_days.rows), ["fuelcode", "price_day"])
-    followed = (
-        with_next(valid, STATION_FUEL, UPDATE_ORDER, ["price", "priceupdateddate"])
-        .where(F.isnotnull("next"))
-        .withColumn("price_day", F.col("priceupdateddate").cast("date"))
-    )
+    paired = with_next(valid, STATION_FUEL, UPDATE_ORDER, ["price", "priceupdateddate"])
+    paired = materialize(paired.withColumn("price_day", F.col("priceupdateddate").cast("date")))
+    history = materialize(_station_history(daily_prices(paired)))
+    station_days = Lookup(history, [*STATION_FUEL, "price_day"])
+    market_days = Lookup(materialize(_market_history(history)), ["fuelcode", "price_day"])
+    followed = paired.where(F.isnotnull("next"))
     return market_days.join_to(station_days.join_to(followed)).select(
         "update_id",
         *STATION_FUEL,
@@ -76,6 +77,7 @@ def _station_history(daily: DataFrame) -> DataFrame:
     so_far = calendar.rangeBetween(Window.unboundedPreceding, -1)
     last_cycle = calendar.rangeBetween(-CYCLE_DAYS, -1)
     day, price = F.col("day_number"), F.col("price")
+    days_known = day - F.min(day).over(so_far)
     return (
         daily.withColumn("day_number", F.unix_date("price_day"))
         .withColumn("last_price", F.lag(price).over(calendar))
@@ -88,7 +90,7 @@ def _station_history(daily: DataFrame) -> DataFrame:
             F.avg(price).over(last_cycle).alias("cycle_mean"),
             F.max(price).over(last_cycle).alias("cycle_high"),
             (day - F.max(F.when(F.col("jumped"), day)).over(so_far)).alias("days_since_jump"),
-            (F.sum("updates").over(so_far) / (day - F.min(day).over(so_far))).alias("daily_updates"),
+            (F.sum("updates").over(so_far) / days_known).alias("daily_updates"),
         )
     )
 
@@ -149,13 +151,9 @@ def predict_price_rise(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict whether each station's next price will jump, so motorists can fill up before it."""
-    predictions, size = materialize_measured(
-        predict_rises(valid_updates(read_updates(spark, data_dir))),
-        rows=F.count("*"),
-        rises=F.count_if("rose"),
-    )
+    predictions = materialize(predict_rises(valid_updates(read_updates(spark, data_dir))))
     area = None
-    if 0 < size["rises"] < size["rows"]:
+    if all(_outcome_counts(predictions)):
         labelled = predictions.withColumn("label", F.col("rose").cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="rise_chance").evaluate(labelled)
     store = Store(spark, output_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.rows import require_text
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.plans.cleaning import read_clean
 from forecourt.plans.price_history import REGULAR_PETROL
-from forecourt.sources.scratch import materialize_measured
+from forecourt.sources.scratch import materialize
 
 SEGMENTS = 4
 MIN_REPORTS = 10
@@ -36,8 +36,9 @@ def pricing_profiles(clean: DataFrame, fuelcode: str = REGULAR_PETROL) -> DataFr
 
 def segment_stations(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each profile's k-means segment, numbered from the cheapest, and the segment's centre."""
-    profiles, size = materialize_measured(profiles, rows=F.count("*"))
-    centres = _fit_centres(profiles, size["rows"], segments) if size["rows"] else [(0.0, 0.0)]
+    profiles = materialize(profiles)
+    rows = profiles.count()
+    centres = _fit_centres(profiles, rows, segments) if rows else [(0.0, 0.0)]
     choices = [
         F.struct(
             F.hypot(F.col("avg_price") - price, F.col("std_price") - spread).alias("distance"),
@@ -64,4 +65,5 @@ def _fit_centres(profiles: DataFrame, rows: int, segments: int) -> list[tuple[fl
 
 def cluster_station_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort stations into four segments by the level and variability of their petrol price."""
-    return segment_stations(pricing_profiles(clean_price_reports(spark, data_dir)))
+    clean = read_clean(spark, data_dir, "address", "fuelcode", "price")
+    return segment_stations(pricing_profiles(clean))

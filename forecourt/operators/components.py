@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.sources.scratch import materialize
 
 
 def connected_groups(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -29,25 +29,26 @@ def connected_groups(members: DataFrame, links: DataFrame, name: str) -> DataFra
     groups = members.groupBy("vertex").agg(
         F.min(name).alias("group_key"), F.count("*").alias("group_size")
     )
-    return Lookup(groups, ["vertex"]).join_to(members).drop("vertex")
+    return Lookup(materialize(groups), ["vertex"]).join_to(members).drop("vertex")
 
 
 def _contractions(links: DataFrame) -> Iterator[Lookup]:
     """The renaming made by each pass, until no link is left."""
+    ends = ("vertex", "other")
     for seed in count():
-        undirected = links.where(F.col("vertex") != F.col("other")).select(
-            F.least("vertex", "other").alias("vertex"), F.greatest("vertex", "other").alias("other")
-        )
-        links, size = materialize_measured(undirected.distinct(), rows=F.count("*"))
-        if not size["rows"]:
+        between_names = links.where(F.col("vertex") != F.col("other"))
+        undirected = between_names.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+        links = materialize(undirected.distinct())
+        if links.isEmpty():
             return
-        first_end = F.least(_ranked("vertex", seed), _ranked("other", seed))
+        first_end = F.least(*[_ranked(end, seed) for end in ends]).alias("first_end")
         leaders = (
-            links.select(F.explode(F.array("vertex", "other")).alias("_old"), first_end.alias("end"))
+            links.select(F.explode(F.array(*ends)).alias("_old"), first_end)
             .groupBy("_old")
-            .agg(F.min("end")["vertex"].alias("_new"))
+            .agg(F.min("first_end")["vertex"].alias("_new"))
+            .where(F.col("_new") != F.col("_old"))
         )
-        renaming = Lookup(leaders, ["_old"])
+        renaming = Lookup(materialize(leaders), ["_old"])
         yield renaming
         links = _renamed(_renamed(links, renaming, "vertex"), renaming, "other")
 

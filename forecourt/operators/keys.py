@@ -10,21 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import require_fields
+from forecourt.operators.rows import count_copies, measure, require_fields
+from forecourt.sources.scratch import materialize
 
 
-def check_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Check the dimension's primary key and the facts' foreign key in one aggregation.
+def count_facts(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number of ``fact_rows`` for each combination of ``columns``."""
+    return count_copies(facts.select(*columns), "fact_rows")
+
+
+def check_keys(fact_counts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Check the dimension's primary key and the foreign key of ``count_facts`` in one aggregation.
 
     Gives one row per key of either table, with ``dimension_rows``, ``fact_rows`` and a
     ``problem``: ``null_key`` or ``repeated_key`` in the dimension, ``missing_key`` for facts
     that it lacks, or null. As in SQL, a fact with a null in its key passes.
     """
-    tagged = facts.select(*keys, F.lit(True).alias("_fact")).unionByName(
-        dimension.select(*keys, F.lit(False).alias("_fact"))
-    )
-    counts = tagged.groupBy(*keys).agg(
-        F.count_if(~F.col("_fact")).alias("dimension_rows"), F.count_if("_fact").alias("fact_rows")
+    both = fact_counts.select(*keys, "fact_rows").union(dimension.select(*keys, F.lit(0)))
+    counts = both.groupBy(*keys).agg(
+        F.count_if(F.col("fact_rows") == 0).alias("dimension_rows"),
+        F.sum("fact_rows").alias("fact_rows"),
     )
     members = F.col("dimension_rows")
     missing = F.when((members == 0) & ~_has_null(keys), "missing_key")
@@ -33,17 +38,27 @@ def check_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> D
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The null and repeated keys, each with its ``row_count`` and ``problem``."""
-    counts = df.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    counts = count_copies(df.select(*keys), "row_count")
     problem = _primary_key_problem(keys, F.col("row_count"))
     return counts.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
+def count_bad_ids(df: DataFrame, column: str) -> int:
+    """How many rows have a null integer id, or one that another row has already taken.
+
+    Neighbouring ids share a bitmap, so a dense id costs one bit in the shuffle instead of a row.
+    """
+    taken = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(column)))
+    blocks = df.groupBy(F.bitmap_bucket_number(column)).agg((F.count("*") - taken).alias("bad"))
+    return measure(blocks, bad=F.sum("bad"))["bad"]
+
+
 def _primary_key_problem(keys: Sequence[str], rows: Column) -> Column:
     return F.when(_has_null(keys) & (rows > 0), "null_key").when(rows > 1, "repeated_key")
 
 
 def _has_null(keys: Sequence[str]) -> Column:
-    return F.greatest(F.lit(False), *[F.isnull(key) for key in keys])
+    return F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
 
 
 def left_join_indicator(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,14 +67,14 @@ def left_join_indicator(left: DataFrame, right: DataFrame, keys: Sequence[str])
     Null matches null, and repeated keys in ``right`` do not multiply rows.
     """
     key = F.struct(*keys).alias("_match")
-    known = right.select(key).distinct().withColumn("match_state", F.lit("both"))
+    known = materialize(right.select(key).distinct().withColumn("match_state", F.lit("both")))
     joined = Lookup(known, ["_match"]).join_to(left.select("*", key))
     return joined.drop("_match").fillna({"match_state": "left_only"})
 
 
-def find_orphans(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the facts that the dimension lacks, null ones too, with their ``fact_rows``."""
-    census = check_keys(facts, dimension, keys)
+def find_orphans(fact_counts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``count_facts`` that the dimension lacks, null ones too, with their rows."""
+    census = check_keys(fact_counts, dimension, keys)
     return census.where(F.col("dimension_rows") == 0).select(*keys, "fact_rows")
 
 

@@ -1,33 +1,40 @@
 """Joining a large, possibly skewed table to a dimension whose size is not known in advance."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.operators.rows import measure
+from forecourt.session import shuffle_tasks
+from forecourt.sources.scratch import materialize
 
 # A key is split when it holds more than this part of an average task's rows.
 _HOT_TASK_SHARE = 0.25
 
+# What a value takes in a hash table, besides the bytes of its text.
+_FIELD_BYTES = 16
+
 
 class Lookup:
-    """A dimension that is computed and measured once, then joined to any number of tables.
+    """A dimension that is measured once and then joined to any number of tables.
 
-    It is broadcast only if its measured size is within the session's
+    It is broadcast only if its size in memory is within the session's
     ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join shuffles, with the frequent
     keys salted so that none of them lands on a single task.
+
+    ``rows`` are read to measure them, unless their ``byte_count`` is already known, and again for
+    each join. Pass a stored table, or ``materialize`` them if they are costly.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], byte_count: int | None = None):
+        self.rows = rows
         self.keys = list(keys)
-        self.rows, size = materialize_measured(
-            rows, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows))
-        )
-        self.row_count: int = size["row_count"]
-        self.is_small: bool = size["byte_count"] <= _broadcast_limit(rows.sparkSession)
+        self.byte_count = _bytes_in_memory(rows) if byte_count is None else byte_count
+        self.is_empty = self.byte_count == 0
+        self.is_small = self.byte_count <= _broadcast_limit(rows.sparkSession)
 
     def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``facts.join(dimension, keys, how)`` for a left, inner, semi or anti join."""
@@ -40,32 +47,35 @@ class Lookup:
         copied = self._with_salt(
             self.rows, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys that need several salts. There are fewer of them than ``slots``."""
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slots = tasks / _HOT_TASK_SHARE
-        counts, total = materialize_measured(
-            facts.groupBy(F.struct(*self.keys).alias("_key")).count(), rows=F.sum("count")
-        )
-        salts = F.ceil(F.col("count") / max(total["rows"] / slots, 1.0))
-        return counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1)
-
-    def _with_salt(self, df: DataFrame, hot: DataFrame, salt_of) -> DataFrame:
-        marked = df.join(F.broadcast(hot), F.struct(*self.keys) == F.col("_key"), "left")
+        """The hashes of the keys that need several salts. There are fewer than ``slots``."""
+        slots = shuffle_tasks(facts.sparkSession) / _HOT_TASK_SHARE
+        counts = facts.groupBy(F.xxhash64(*self.keys).alias("_key")).count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        salts = F.least(F.ceil(share * slots), "count").alias("_salts")
+        return materialize(counts.select("_key", salts).where(F.col("_salts") > 1))
+
+    def _with_salt(
+        self, df: DataFrame, hot: DataFrame, salt_of: Callable[[Column], Column]
+    ) -> DataFrame:
+        marked = df.join(F.broadcast(hot), F.xxhash64(*self.keys) == F.col("_key"), "left")
         return marked.select(*df.columns, salt_of(F.coalesce("_salts", F.lit(1))).alias("_salt"))
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """Roughly the bytes that a row takes in memory."""
-    size = F.lit(16 * len(df.columns)).cast("bigint")
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+def _bytes_in_memory(df: DataFrame) -> int:
+    def size_of(value: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return " + ".join(size_of(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+        if isinstance(data_type, (StringType, BinaryType)):
+            return f"{_FIELD_BYTES}L + coalesce(octet_length({value}), 0)"
+        if isinstance(data_type, AtomicType):
+            return f"{_FIELD_BYTES}L"
+        raise TypeError(f"a lookup cannot hold {data_type.simpleString()}")
+
+    row_bytes = " + ".join(size_of(f"`{field.name}`", field.dataType) for field in df.schema)
+    return measure(df, total=F.expr(f"sum({row_bytes})"))["total"]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -105,5 +115,6 @@ def impute_group_mean(
         mean = F.avg(column).over(Window.partitionBy(*keys))
         return df.withColumn(column, F.coalesce(column, mean))
     keyed = df.withColumn("_group", F.struct(*keys))
-    means = Lookup(keyed.groupBy("_group").agg(F.avg(column).alias("_mean")), ["_group"])
-    return means.join_to(keyed).withColumn(column, F.coalesce(column, "_mean")).select(*df.columns)
+    means = materialize(keyed.groupBy("_group").agg(F.avg(column).alias("_mean")))
+    joined = Lookup(means, ["_group"]).join_to(keyed)
+    return joined.withColumn(column, F.coalesce(column, "_mean")).select(*df.columns)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.rows import require_fields
 from forecourt.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -59,71 +60,111 @@ def bad_value_rows(df: DataFrame, column: str, sentinels: Sequence[str]) -> Data
     return df.where(F.isnull(column) | F.col(column).isin("", *sentinels))
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """How often each non-null value occurs, in column ``count``."""
-    return df.where(F.isnotnull(column)).groupBy(column).count()
+def value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """How often each non-null value occurs, in ``count``. A row stands for ``weight`` rows."""
+    return require_fields(df, [column]).groupBy(column).agg(_weighted_count(weight))
+
+
+def commonest_values(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Per group, each column's most frequent non-null value; of several, the smallest.
+
+    Spark's own ``mode`` gathers a group's distinct values in one task. This only compares counts.
+    """
+    sets = [[*keys, name] for name in columns]
+    counts = df.groupingSets(sets, *keys, *columns).agg(_weighted_count(weight))
+
+    def commonest(name: str) -> Column:
+        return F.min(F.when(F.isnotnull(name), F.struct(-F.col("count"), name)))[name].alias(name)
+
+    return counts.groupBy(*keys).agg(*map(commonest, columns))
+
+
+def _weighted_count(weight: str | None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("count")
 
 
 def describe_numeric(
-    df: DataFrame, column: str, keys: Sequence[str] = (), band_width: float = 1.0
+    df: DataFrame,
+    column: str,
+    keys: Sequence[str] = (),
+    weight: str | None = None,
+    band_width: float = 0.125,
 ) -> DataFrame:
     """Per group: count, mean, std (sample), min, exact interpolated quartiles and max.
 
-    Spark's own exact percentile gathers a group's values in one task. Here one pass over the
-    rows yields the moments and a count for each distinct value, and the quartiles are read off
-    those counts. ``band_width`` should cut the values' range into at most a few thousand bands.
-    Null and NaN are ignored, and a group without values gives no row.
+    Spark's own exact percentile gathers a group's values in one task. Here the rows are counted
+    per distinct value, and those counts per band of values. A task then sees either a group's
+    band totals or the values of one band, so ``band_width`` should cut the range of values into
+    some thousands of bands. Null and NaN are ignored, and a group without values gives no row.
     """
-    values = df.select(
-        F.struct(F.lit(True).alias("_all"), *keys).alias("group"),
-        F.col(column).cast("double").alias("value"),
-    ).where(F.isnotnull("value") & ~F.isnan("value"))
-    counted = materialize(
-        values.withColumn("step", F.col("value"))
-        .groupingSets([["group", "step"], ["group"]], "group", "step")
-        .agg(
-            F.count("*").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
+    value = F.col(column).cast("double")
+    group = F.struct(F.lit(True).alias("_all"), *keys)
+    histogram = materialize(
+        df.where(value.isNotNull() & ~F.isnan(value))
+        .groupBy(group.alias("group"), value.alias("value"))
+        .agg(_weighted_count(weight))
+        .withColumn("band", F.floor(F.col("value") / band_width) * band_width)
     )
-    histogram = counted.where(F.isnotnull("step")).select("group", "step", "count")
-    return (
-        counted.where(F.isnull("step"))
-        .join(_quartiles(histogram, band_width), "group")
-        .select(*[f"group.{key}" for key in keys], "count", "mean", "std", "min", *QUARTILES, "max")
+    return _quartiles(histogram, _band_totals(histogram)).select(
+        *[f"group.{key}" for key in keys],
+        *[f"whole.{name}" for name in ("count", "mean", "std", "min")],
+        *QUARTILES,
+        "whole.max",
     )
 
 
-def _quartiles(histogram: DataFrame, band_width: float) -> DataFrame:
-    """Find the bands that hold a quartile from the band totals, and sort only within those."""
-    count, below = F.col("count"), F.col("below")
-    ranks = {name: share * (F.col("total") - 1) for name, share in QUARTILES.items()}
-    steps = histogram.withColumn("band", F.floor(F.col("step") / band_width))
-    group = Window.partitionBy("group")
-    bands = (
-        steps.groupBy("group", "band")
-        .agg(F.sum(count).alias("count"))
-        .withColumn("below", F.sum(count).over(group.orderBy("band")) - count)
-        .withColumn("total", F.sum(count).over(group))
-        .where(F.greatest(*[(rank > below - 1) & (rank < below + count) for rank in ranks.values()]))
-        .drop("count")
+def _band_totals(histogram: DataFrame) -> DataFrame:
+    """Each band's ``count``, the count ``below`` it, and the statistics of its ``whole`` group.
+
+    Values are summed as distances from the start of their band, which keeps the variance exact
+    where the values are large and close together.
+    """
+    count, band, distances = F.col("count"), F.col("band"), F.col("distances")
+    distance = F.col("value") - band
+    bands = histogram.groupBy("group", "band").agg(
+        F.sum(count).alias("count"),
+        F.sum(count * distance).alias("distances"),
+        F.sum(count * distance * distance).alias("squares"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
     )
-    in_band = Window.partitionBy("group", "band").orderBy("step")
-    placed = steps.join(bands, ["group", "band"]).withColumn(
-        "below", below + F.sum(count).over(in_band) - count
+    group = Window.partitionBy("group")
+    bands = bands.withColumns(
+        {
+            "below": F.sum(count).over(group.orderBy(band)) - count,
+            "total": F.sum(count).over(group),
+            "mean": F.sum(count * band + distances).over(group) / F.sum(count).over(group),
+            "min": F.min("min").over(group),
+            "max": F.max("max").over(group),
+        }
     )
+    shift = band - F.col("mean")
+    squares = F.sum(F.col("squares") + shift * (2 * distances + count * shift)).over(group)
+    squares = F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.abs(squares))
+    std = F.sqrt(F.try_divide(squares, F.col("total") - 1))
+    whole = F.struct(F.col("total").alias("count"), "mean", std.alias("std"), "min", "max")
+    return bands.select("group", band, count, "below", whole.alias("whole"))
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(position.between(below, below + count - 1), F.col("step")))
 
-    def interpolated(rank: Column) -> Column:
-        lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return lower + (upper - lower) * F.max(rank - F.floor(rank))
-
-    return placed.groupBy("group").agg(*[interpolated(r).alias(n) for n, r in ranks.items()])
+def _quartiles(histogram: DataFrame, bands: DataFrame) -> DataFrame:
+    """Find the bands that hold a quartile from the band totals, and sort only within those."""
+    count, below = F.col("count"), F.col("below")
+    ranks = {name: share * (F.col("whole.count") - 1) for name, share in QUARTILES.items()}
+    # How much of a quartile comes from the rows ranked ``below`` to ``below + count - 1``.
+    weights = {
+        name: F.greatest(F.least(below + count, rank + 1) - F.greatest(below, rank), F.lit(0.0))
+        for name, rank in ranks.items()
+    }
+    needed = bands.where(F.greatest(*weights.values()) > 0).drop("count")
+    in_band = Window.partitionBy("group", "band").orderBy("value")
+    return (
+        histogram.join(needed, ["group", "band"])
+        .withColumn("below", below + F.sum(count).over(in_band) - count)
+        .groupBy("group", "whole")
+        .agg(*[F.sum(F.col("value") * weight).alias(name) for name, weight in weights.items()])
+    )
 
 
 def distinct_sketch(column: str) -> Column:

@@ -155,7 +155,7 @@ def _open(
         F.struct(*[F.max(point[axis]).alias(axis) for axis in AXES]).alias("high"),
         *summaries,
     )
-    lookup = Lookup(inner, [*groups, "outer"])
+    lookup = Lookup(materialize(inner), [*groups, "outer"])
     return lookup.join_to(frontier.withColumnRenamed("cell", "outer"), "inner").drop("outer")
 
 

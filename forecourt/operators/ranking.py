@@ -10,6 +10,9 @@ from forecourt.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A sample first looks at about this many times the rows that it needs.
+_SAMPLE_MARGIN = 200
+
 
 def top_k(df: DataFrame, order: Order, k: int, rank: str, start: int = 1) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from ``start`` in a leading column ``rank``.
@@ -37,28 +40,39 @@ def random_order(identity: Sequence[str], seed: int) -> Order:
     return [F.xxhash64(F.lit(seed), *identity), *identity]
 
 
-def sample_n(df: DataFrame, n: int, seed: int, identity: Sequence[str], rank: str) -> DataFrame:
+def sample_n(
+    df: DataFrame, n: int, seed: int, identity: Sequence[str], rank: str, rough_size: int = 0
+) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer.
 
-    The same rows come however the input is ordered or partitioned.
+    The same rows come however the input is ordered or partitioned. A ``rough_size`` in rows only
+    saves work: the start of the shuffled order is then cut off by a filter, which Spark applies
+    before any costly step of ``df``, and the rest is read only if that start is too short.
     """
-    return top_k(df, random_order(identity, seed), n, rank)
+    order = random_order(identity, seed)
+    if rough_size > _SAMPLE_MARGIN * n:
+        cut = 2**64 * _SAMPLE_MARGIN * n // rough_size - 2**63
+        drawn = materialize(top_k(df.where(order[0] < cut), order, n, rank))
+        if drawn.count() == n:
+            return drawn
+    return top_k(df, order, n, rank)
 
 
 def add_surrogate_key(df: DataFrame, name: str, start: int = 1, order: Order = ()) -> DataFrame:
-    """Number all rows from ``start`` without gaps, in ``order`` if one is given.
+    """Number all rows from ``start`` without gaps, in ``order`` if one is given."""
+    return number_stored_rows(materialize(df.orderBy(*order) if order else df), name, start)
+
+
+def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number a scan of one Parquet write from ``start``, without gaps and without a shuffle.
 
-    The rows are written to scratch files. A row's number is its position in its file plus the
-    rows of all earlier files, so it is the same on every scan, and without an ``order`` no row
-    is shuffled. The result is cheap to read repeatedly.
+    A row's number is its position in its file plus the rows of all earlier files, so it is the
+    same on every scan and on every retry of a task.
     """
-    written = materialize(df.orderBy(*order) if order else df)
-    placed = written.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     task_number = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int")
-    up_to_file = Window.orderBy(task_number, "_file")
-    offset = F.sum("count").over(up_to_file) - F.col("count")
-    files = placed.groupBy("_file").count().select("_file", offset.alias("_offset"))
+    # This window sees one row per file.
+    offset = F.sum("count").over(Window.orderBy(task_number, "_file")) - F.col("count")
+    files = materialize(placed.groupBy("_file").count().select("_file", offset.alias("_offset")))
     number = F.col("_offset") + F.col("_row") + start
-    return Lookup(files, ["_file"]).join_to(placed).select(number.alias(name), *df.columns)
+    return Lookup(files, ["_file"]).join_to(placed).select(number.alias(name), *stored.columns)

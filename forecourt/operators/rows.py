@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import strip_text
 from forecourt.schemas import Schema
+from forecourt.session import shuffle_tasks
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -37,10 +38,20 @@ def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def measure(df: DataFrame, **aggregates: Column) -> dict:
+    """Compute a few named numbers about a table now. Those that need rows are 0 without any."""
+    row = df.agg(*[column.alias(name) for name, column in aggregates.items()]).first()
+    return {name: value or 0 for name, value in row.asDict().items()}
+
+
+def is_empty_row(columns: Iterable[str]) -> Column:
+    """Whether all of ``columns`` are null."""
+    return F.expr(" AND ".join(f"`{name}` IS NULL" for name in columns))
+
+
 def drop_empty_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop rows that are null in every column outside ``ignore``."""
-    filled = [F.isnotnull(name) for name in df.columns if name not in ignore]
-    return df.where(reduce(lambda left, right: left | right, filled))
+    return df.where(~is_empty_row(name for name in df.columns if name not in ignore))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -52,10 +63,10 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    counted = df.groupBy(F.struct("*").alias("row")).agg(F.count("*").alias("copies"))
-    return counted.select("row.*", "copies")
+def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """The distinct rows, each with its number of copies in column ``name``."""
+    rows = df.select(F.struct("*").alias("row"))
+    return rows.groupBy("row").agg(F.count("*").alias(name)).select("row.*", name)
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
@@ -69,25 +80,29 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     chunks = df.where(count > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK)))
     )
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_size = F.least(count - F.col("_done"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     return (
-        chunks.repartition(tasks, "_done", *columns)
+        chunks.repartition(shuffle_tasks(df.sparkSession), "_done", *columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
         .select(*columns)
     )
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of a row's values that also depends on which of them are null."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A 128-bit hash of a row, as a struct of ``high`` and ``low``.
+
+    It depends on which values are null, too. Among a trillion different rows, the chance that
+    any two share a fingerprint is about one in 10**15.
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
 
 
 def strip_strings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Strip white space from the given columns, or from every text column."""
     if columns is None:
         columns = [name for name, data_type in df.dtypes if data_type == "string"]
-    return df.withColumns({name: strip_text(F.col(name)) for name in columns})
+    return df.withColumns({name: strip_text(name) for name in columns})
 
 
 def filter_range(df: DataFrame, column: str, low: float, high: float) -> DataFrame:

@@ -29,11 +29,11 @@ def closest_spellings(
     ``block``, ``text``, ``edit_distance`` and ``entry``, and no row for a query without a match.
     """
     queries = queries.select(*_QUERY).distinct()
-    sizes = entries.groupBy("block").count()
-    crowded = Lookup(sizes.where(F.col("count") > small_block).select("block"), ["block"])
+    sizes = entries.groupBy("block").count().where(F.col("count") > small_block)
+    crowded = Lookup(materialize(sizes.select("block")), ["block"])
     direct = Lookup(crowded.join_to(entries, "anti"), ["block"])
     matches = [_closest(direct.join_to(queries, "inner"), max_edits)]
-    if crowded.row_count:
+    if not crowded.is_empty:
         pending, entries = crowded.join_to(queries, "semi"), crowded.join_to(entries, "semi")
         for edits in range(min(1, max_edits), max_edits + 1):
             pending = materialize(pending)

@@ -2,10 +2,12 @@
 
 The statements lie in ``sql`` folders beside the jobs' code, read the input tables by name and
 make no attempt to scale. The tests compare each job with its statement. A line ``-- uses: a, b``
-lets one statement read others as tables.
+lets one statement read others as tables, and ``-- leaves out: c`` names a column of the job whose
+values are arbitrary, such as a fact's id.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PACKAGES = ("forecourt.plans", "forecourt.streaming")
@@ -13,25 +15,31 @@ _PACKAGES = ("forecourt.plans", "forecourt.streaming")
 
 def statement(name: str) -> str:
     """The statement of that name as one query, with all the statements it uses."""
-    parts: dict[str, str] = {}
-    _gather(name, parts)
-    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in parts.items())
+    tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_parts(name)))
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
 def statement_names() -> list[str]:
     """The names of all statements."""
-    return sorted(_files())
+    return sorted(_texts())
 
 
-def _files() -> dict:
+def left_out_columns(name: str) -> list[str]:
+    """The columns of a job that its statement does not give."""
+    return _listed(name, "leaves out")
+
+
+@cache
+def _texts() -> dict[str, str]:
     found = (file for package in _PACKAGES for file in (files(package) / "sql").iterdir())
-    return {file.name.removesuffix(".sql"): file for file in found}
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+
+
+def _listed(name: str, label: str) -> list[str]:
+    line = re.search(rf"^-- {label}: (.+)$", _texts()[name], re.MULTILINE)
+    return line[1].split(", ") if line else []
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
-    text = _files()[name].read_text(encoding="utf-8")
-    if uses := re.search(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for used in uses[1].split(", "):
-            _gather(used, parts)
-    parts.setdefault(name, text)
+def _parts(name: str) -> list[str]:
+    """A statement's name, after those of everything it depends on."""
+    return [*(part for used in _listed(name, "uses") for part in _parts(used)), name]

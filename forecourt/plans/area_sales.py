@@ -1,11 +1,15 @@
-"""The sales sheets of the sales areas, which are published in editions and revised."""
+"""The sales sheets of the sales areas, which are published in editions and revised.
 
-from collections.abc import Iterable
+The sheets stay wide for as long as possible, so shuffles and windows carry one row per month
+instead of one per cell. An area has at most one row per month and day of publication by then.
+"""
+
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import map_values, parse_number
@@ -14,6 +18,7 @@ from forecourt.operators.rows import drop_duplicate_rows, filter_years, require_
 from forecourt.plans.sales import SALES_YEARS, melt_sheet, monthly_rows
 from forecourt.schemas import PRODUCT_CODES, SALES_MEASURES
 from forecourt.sources.inputs import read_input
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 
 # Each published total with the measures that it adds up.
@@ -29,60 +34,100 @@ TOTAL_TOLERANCE = 0.25
 # Editions published before this day make up the initial table of figures.
 FIRST_UPSERT_DAY = date(2024, 1, 1)
 
-_FIGURE_KEY = ("area_id", "sales_month", "product")
+_AREA_MONTH = {"area_id": "bigint", "sales_month": "date"}
+_FIGURE = {
+    "sales_value": "double",
+    "published_on": "date",
+    "original_value": "double",
+    "editions": "int",
+}
 
 
-def latest_figures(sheets: DataFrame, products: Iterable[str]) -> DataFrame:
-    """Per area, month and product, the figure of the last edition that has one; else null.
+def _one_row_per_edition(typed: DataFrame, products: Collection[str] = SALES_MEASURES) -> DataFrame:
+    """Of several figures published on one day the largest counts."""
+    largest = [F.expr(f"max({name}) AS {name}") for name in products]
+    return typed.groupBy(*_AREA_MONTH, "published_on").agg(*largest)
 
-    Of several figures on one day the largest counts. Editions are resolved while the rows are
-    still wide, so the shuffles carry one row per month instead of one per cell.
-    """
-    products = list(products)
-    editions = (
-        monthly_rows(sheets)
-        .withColumns({name: parse_number(F.col(name)) for name in products})
-        .groupBy("area_id", "sales_month", "published_on")
-        .agg(*[F.max(name).alias(name) for name in products])
-    )
-    latest = [F.max_by(p, F.when(F.isnotnull(p), F.col("published_on"))).alias(p) for p in products]
-    months = editions.groupBy("area_id", "sales_month").agg(*latest)
-    return months.unpivot(["area_id", "sales_month"], products, "product", "sales_value")
-
-
-def merge_revisions(figures: DataFrame) -> DataFrame:
-    """Combine revision histories. Keeping the edition dates makes a repeated merge harmless."""
-    first_edition_first = F.struct(-F.unix_date(F.array_min("edition_dates")), "original_value")
-    return figures.groupBy(*_FIGURE_KEY).agg(
-        F.max(F.struct("published_on", "sales_value"))["sales_value"].alias("sales_value"),
-        F.max("published_on").alias("published_on"),
-        F.max(first_edition_first)["original_value"].alias("original_value"),
-        F.array_distinct(F.flatten(F.collect_set("edition_dates"))).alias("edition_dates"),
-    )
 
+def _newest_figures(figures: DataFrame) -> DataFrame:
+    newest = [F.max_by(name, "upsert_no").alias(name) for name in (*_FIGURE, "upsert_no")]
+    return figures.groupBy(*_AREA_MONTH, "product").agg(*newest)
 
+
+SALES_EDITIONS = Table(
+    "sales_editions",
+    {**_AREA_MONTH, "published_on": "date", **dict.fromkeys(SALES_MEASURES, "double")},
+    merge=_one_row_per_edition,
+)
 SALES_FIGURES = Table(
     "sales_figures",
-    {
-        "area_id": "bigint",
-        "sales_month": "date",
-        "product": "string",
-        "sales_value": "double",
-        "published_on": "date",
-        "original_value": "double",
-        "edition_dates": "array<date>",
-    },
-    merge=merge_revisions,
+    {**_AREA_MONTH, "product": "string", **_FIGURE, "upsert_no": "bigint"},
+    merge=_newest_figures,
 )
 
 
-def upsert_editions(sheets: DataFrame, store: Store) -> None:
-    """Merge editions, in any order, into the stored figures. A missing cell erases nothing."""
-    cells = melt_sheet(sheets, ["area_id", "published_on"], SALES_MEASURES)
-    histories = require_fields(cells, ["sales_value"]).withColumns(
-        {"original_value": F.col("sales_value"), "edition_dates": F.array("published_on")}
+def typed_editions(sheets: DataFrame, products: Collection[str] = SALES_MEASURES) -> DataFrame:
+    """One wide row of numbers per area, month and day of publication."""
+    numbers = {name: parse_number(F.col(name)) for name in products}
+    return _one_row_per_edition(monthly_rows(sheets).withColumns(numbers), numbers)
+
+
+def latest_sheet(sheets: DataFrame, products: Collection[str]) -> DataFrame:
+    """One wide row per area and month, each figure from the last edition that has it."""
+    latest = [
+        F.expr(f"max_by({name}, published_on) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in products
+    ]
+    return typed_editions(sheets, products).groupBy(*_AREA_MONTH).agg(*latest)
+
+
+def latest_figures(sheets: DataFrame, products: Collection[str]) -> DataFrame:
+    """The ``latest_sheet`` as one row per product, null where no edition has a figure."""
+    wide = latest_sheet(sheets, products)
+    return wide.unpivot(list(_AREA_MONTH), list(products), "product", "sales_value")
+
+
+def _for_each_product(**fields: str) -> Column:
+    """An array of one struct per measure. In each field's SQL, ``{figure}`` is the measure."""
+    template = ", ".join(f"{sql} AS {field}" for field, sql in fields.items())
+    structs = [
+        f"struct('{name}' AS product, {template.format(figure=name)})" for name in SALES_MEASURES
+    ]
+    return F.expr(f"array({', '.join(structs)}) AS products")
+
+
+def _one_row_per_figure(months: DataFrame) -> DataFrame:
+    return require_fields(months.select(*_AREA_MONTH, F.inline("products")), ["sales_value"])
+
+
+def revision_summary(editions: DataFrame) -> DataFrame:
+    """Per area, month and product with a figure: the latest, the original, and how many came."""
+    dated = "nvl2({figure}, published_on, NULL)"
+    summaries = _for_each_product(
+        sales_value=f"max_by({{figure}}, {dated})",
+        published_on=f"max({dated})",
+        original_value=f"min_by({{figure}}, {dated})",
+        editions="count({figure})",
     )
-    store.commit(add={SALES_FIGURES: merge_revisions(histories)})
+    return _one_row_per_figure(editions.groupBy(*_AREA_MONTH).agg(summaries))
+
+
+def upsert_editions(sheets: DataFrame, store: Store) -> None:
+    """Merge editions, in any order, into the stored figures. A missing cell erases nothing.
+
+    The months that they touch are summarised again from all their editions, which are stored as
+    well, so offering an edition twice changes no figure.
+    """
+    arrived = materialize(typed_editions(sheets))
+    earlier = store.read(SALES_EDITIONS).join(arrived, list(_AREA_MONTH), "semi")
+    figures = revision_summary(_one_row_per_edition(earlier.unionByName(arrived)))
+    numbered = figures.withColumn("upsert_no", F.lit(store.version))
+    store.commit(add={SALES_EDITIONS: arrived, SALES_FIGURES: numbered})
+
+
+def read_figures(store: Store) -> DataFrame:
+    """The stored latest figures."""
+    return store.read(SALES_FIGURES).drop("upsert_no")
 
 
 def impute_figures(sheets: DataFrame, years: Iterable[int] = SALES_YEARS) -> DataFrame:
@@ -91,8 +136,7 @@ def impute_figures(sheets: DataFrame, years: Iterable[int] = SALES_YEARS) -> Dat
     figures = figures.withColumn("was_missing", F.isnull("sales_value"))
     filled = impute_group_mean(figures, ["area_id", "product"], "sales_value", small_groups=True)
     return filled.select(
-        "area_id",
-        "sales_month",
+        *_AREA_MONTH,
         map_values(F.col("product"), PRODUCT_CODES).alias("fuelcode"),
         "product",
         "sales_value",
@@ -117,23 +161,29 @@ def inconsistent_totals(sheets: DataFrame, tolerance: float = TOTAL_TOLERANCE) -
     )
 
 
-def year_on_year(figures: DataFrame) -> DataFrame:
-    """Add the figure of twelve months earlier, the growth since, and the moving annual total."""
-    month_number = F.year("sales_month") * 12 + F.month("sales_month")
-    series = Window.partitionBy("area_id", "product").orderBy("month_number")
-    last_year = series.rowsBetween(-11, 0)
-    year_is_whole = F.lag("month_number", 11).over(series) == F.col("month_number") - 11
-    return (
-        require_fields(figures, ["sales_value"])
-        .withColumn("month_number", month_number)
-        .withColumns(
-            {
-                "prior_value": F.max("sales_value").over(series.rangeBetween(-12, -12)),
-                "annual_total": F.when(year_is_whole, F.sum("sales_value").over(last_year)),
-            }
-        )
-        .withColumn("growth_ratio", F.try_divide("sales_value", "prior_value"))
-        .select(*_FIGURE_KEY, "sales_value", "prior_value", "growth_ratio", "annual_total")
+def year_on_year(sheets: DataFrame) -> DataFrame:
+    """Each latest figure with that of a year earlier, the growth, and the moving annual total."""
+    months = "PARTITION BY area_id ORDER BY month_number RANGE BETWEEN"
+    year_before = f"OVER ({months} 12 PRECEDING AND 12 PRECEDING)"
+    last_twelve = f"OVER ({months} 11 PRECEDING AND CURRENT ROW)"
+    comparisons = _for_each_product(
+        sales_value="{figure}",
+        prior_value=f"max({{figure}}) {year_before}",
+        last_twelve_sum=f"sum({{figure}}) {last_twelve}",
+        last_twelve_count=f"count({{figure}}) {last_twelve}",
+    )
+    compared = (
+        latest_sheet(sheets, SALES_MEASURES)
+        .withColumn("month_number", F.year("sales_month") * 12 + F.month("sales_month"))
+        .select(*_AREA_MONTH, comparisons)
+    )
+    return _one_row_per_figure(compared).select(
+        *_AREA_MONTH,
+        "product",
+        "sales_value",
+        "prior_value",
+        F.try_divide("sales_value", "prior_value").alias("growth_ratio"),
+        F.when(F.col("last_twelve_count") == 12, F.col("last_twelve_sum")).alias("annual_total"),
     )
 
 
@@ -155,8 +205,7 @@ def upsert_sales_revisions(
     is_later = F.col("published_on") >= FIRST_UPSERT_DAY
     for editions in (~is_later, is_later, is_later):
         upsert_editions(sheets.where(editions), store)
-    figures = store.read(SALES_FIGURES)
-    return figures.withColumn("editions", F.size("edition_dates")).drop("edition_dates")
+    return read_figures(store)
 
 
 def impute_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +220,4 @@ def area_sales_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_sales_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each area's monthly sales with the year before and give moving annual totals."""
-    return year_on_year(latest_figures(read_input(spark, data_dir, "area_sales"), SALES_MEASURES))
+    return year_on_year(read_input(spark, data_dir, "area_sales"))

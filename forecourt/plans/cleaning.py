@@ -1,34 +1,38 @@
-"""Cleaning raw price reports, and accounting for every row that cleaning drops."""
+"""Cleaning raw price reports.
 
-from collections.abc import Mapping
+Typing and filtering look at one row at a time. Dropping exact repeats is the only step that
+shuffles, so there are three ways in, from the cheapest to the dearest:
+
+* ``usable_reports`` keeps the repeats, for questions whose answer they cannot change.
+* ``clean_columns`` drops them and shuffles only the columns asked for.
+* ``clean_prices`` gives the whole clean table.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import normalize_token, parse_number, parse_whole_number
+from forecourt.functions.text import parse_number, parse_whole_number, strip_text
 from forecourt.functions.times import jitter_time, month_from_name, parse_timestamp
-from forecourt.operators.profiling import summary_rows
 from forecourt.operators.rows import (
     compute_once,
     conform,
-    count_copies,
     drop_duplicate_rows,
-    drop_empty_rows,
     filter_range,
-    repeat_rows,
+    fingerprint,
     require_columns,
     require_fields,
-    row_hash,
     strip_strings,
 )
-from forecourt.schemas import CLEAN_REPORT, MAX_PRICE, MIN_PRICE, RAW_REPORT, REPORT_COLUMNS
+from forecourt.schemas import CLEAN_REPORT, MAX_PRICE, MIN_PRICE, RAW_REPORT, STATION_AND_FUEL
 from forecourt.sources.inputs import read_input
-from forecourt.sources.scratch import materialize
-from forecourt.sources.store import Store, Table
+from forecourt.sources.store import Table
 
 CLEAN_REPORTS = Table("clean_reports", CLEAN_REPORT)
-REJECTED_REPORTS = Table("rejected_reports", {**RAW_REPORT, "reason": "string"})
+
+REQUIRED_COLUMNS = ("servicestationname", "priceupdateddate", "price")
 
 
 @dataclass(frozen=True)
@@ -50,149 +54,85 @@ DEFAULT_RULES = CleaningRules()
 
 def file_month(source_file: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The first day of the month that a file's URL names; null if it names none."""
-    return month_from_name(normalize_token(source_file), rules.year_marks)
-
+    return month_from_name(source_file, rules.year_marks)
 
-def clean_prices(
-    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, with_fingerprint: bool = False
-) -> DataFrame:
-    """Turn raw reports, a table or a stream, into typed rows with a station, a date and a price.
-
-    Exact repeats are dropped before values are stripped, so copies that differ in padding or
-    file both stay. A report without a date gets the first day of its file's month, and a null
-    ``stated_at`` to show it; one with an unreadable date is dropped. ``with_fingerprint`` adds a
-    hash of the raw row, which tells apart clean rows that look the same.
-    """
-    typed = filter_range(
-        _interpret(distinct_reports(raw), rules), "price", rules.min_price, rules.max_price
-    )
-    schema = {**CLEAN_REPORT, "fingerprint": "bigint"} if with_fingerprint else CLEAN_REPORT
-    return conform(require_fields(typed, ["servicestationname", "price_day"]), schema)
 
-
-def distinct_reports(raw: DataFrame) -> DataFrame:
-    """The raw reports without empty rows and exact repeats. This is cleaning's only shuffle."""
-    return drop_duplicate_rows(drop_empty_rows(_as_text(raw), ignore=["source_file"]))
-
-
-def _as_text(raw: DataFrame) -> DataFrame:
-    require_columns(raw, ["servicestationname", "priceupdateddate", "price"])
-    present = {name.lower() for name in raw.columns}
+def as_raw_reports(table: DataFrame) -> DataFrame:
+    """The nine raw text columns. Absent ones are null, but a required one is an error."""
+    require_columns(table, REQUIRED_COLUMNS)
+    present = {name.lower() for name in table.columns}
     absent = {name: F.lit(None) for name in RAW_REPORT if name not in present}
-    return conform(raw.withColumns(absent), RAW_REPORT)
+    return conform(table.withColumns(absent), RAW_REPORT)
+
 
+def interpret_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Turn the raw columns into the clean ones without dropping any row.
 
-def _interpret(reports: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Strip and type the report columns without dropping any row."""
-    stripped = strip_strings(
-        reports.withColumn("fingerprint", row_hash(list(RAW_REPORT))), list(RAW_REPORT)
-    ).withColumnRenamed("priceupdateddate", "date_text")
-    undated = F.isnull("date_text") | (F.col("date_text") == "")
+    Also adds the raw row's ``fingerprint`` and whether it was ``undated``.
+    """
+    marked = reports.withColumns(
+        {"fingerprint": fingerprint(RAW_REPORT), "priceupdateddate": strip_text("priceupdateddate")}
+    ).withColumn("undated", F.expr("coalesce(priceupdateddate, '') = ''"))
     parsed = compute_once(
-        stripped,
+        marked,
         price=parse_number(F.col("price")),
-        stated_at=parse_timestamp(F.col("date_text"), rules.date_formats),
-        undated=undated,
-        month_hint=F.when(undated, normalize_token(F.col("source_file"))),
+        stated_at=parse_timestamp(F.col("priceupdateddate"), rules.date_formats),
+        filled_day=F.when(F.col("undated"), file_month(F.col("source_file"), rules)),
     )
-    filled_day = F.when(F.col("undated"), month_from_name(F.col("month_hint"), rules.year_marks))
-    filled_time = jitter_time(filled_day, F.col("fingerprint"))
-    return parsed.withColumns(
+    filled_time = jitter_time(F.col("filled_day"), F.col("fingerprint.high"))
+    return strip_strings(parsed, [*STATION_AND_FUEL, "source_file"]).withColumns(
         {
             "postcode": parse_whole_number(F.col("postcode")),
-            "price_day": F.coalesce(F.col("stated_at").cast("date"), filled_day),
+            "price_day": F.coalesce(F.col("stated_at").cast("date"), "filled_day"),
             "priceupdateddate": F.coalesce("stated_at", filled_time),
         }
     )
 
 
-def assess_reports(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cleaning's verdict on each distinct raw row.
+def usable_reports(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The typed reports with a station, a date and a plausible price, with their ``fingerprint``.
 
-    Besides the clean columns there are ``raw`` (the row as it came), its number of ``copies``,
-    and the ``reason`` for dropping it, which is null for the rows that ``clean_prices`` keeps.
+    A report without a date gets the first day of its file's month, and a null ``stated_at`` to
+    show it; one with an unreadable date is dropped. Exact repeats stay. Works on streams too.
     """
-    counted = count_copies(_as_text(raw)).withColumn("raw", F.struct(*RAW_REPORT))
-    in_range = F.col("price").between(rules.min_price, rules.max_price)
-    reason = (
-        F.when(F.coalesce(*[f"raw.{name}" for name in REPORT_COLUMNS]).isNull(), "empty_row")
-        .when(F.isnull("price") | ~in_range, "bad_price")
-        .when(F.isnull("stated_at") & ~F.col("undated"), "bad_date")
-        .when(F.isnull("price_day"), "no_file_month")
-        .when(F.isnull("raw.servicestationname"), "no_station")
+    named = require_fields(as_raw_reports(raw), ["servicestationname", "price"])
+    priced = filter_range(
+        interpret_reports(named, rules), "price", rules.min_price, rules.max_price
     )
-    return _interpret(counted, rules).withColumn("reason", reason)
+    return require_fields(priced, ["price_day"]).select(*CLEAN_REPORT, "fingerprint")
 
 
-def rejected_reports(assessed: DataFrame) -> DataFrame:
-    """Every dropped raw row with its reason. Further copies of a row are ``repeated_row``."""
-    copies, reason = F.col("copies"), F.col("reason")
-    dropped = assessed.where(reason.isNotNull() | (copies > 1))
-    firsts = F.when(reason == "empty_row", copies).otherwise(1)
-    verdicts = F.array(
-        F.struct(reason, F.when(reason.isNotNull(), firsts).alias("times")),
-        F.struct(F.lit("repeated_row").alias("reason"), (copies - firsts).alias("times")),
-    )
-    return repeat_rows(dropped.select("raw.*", F.inline(verdicts)), "times")
-
-
-def stage_audit(assessed: DataFrame) -> DataFrame:
-    """The rows entering and leaving each cleaning stage, and the null dates left, in one pass."""
-    copies, reason = F.col("copies"), F.coalesce("reason", F.lit("kept"))
-    filled = reason != "empty_row"
-    priced = F.when(filled & (reason != "bad_price"), 1)
-    # Per stage: the rows that one distinct row stands for afterwards, and if their date is null.
-    stages = {
-        "drop_empty": (F.when(filled, copies), F.isnull("date_text")),
-        "drop_repeats": (F.when(filled, 1), F.isnull("date_text")),
-        "price_range": (priced, F.isnull("date_text")),
-        "fill_dates": (priced, reason == "no_file_month"),
-        "parse_dates": (priced, reason.isin("no_file_month", "bad_date")),
-        "require_fields": (F.when(reason == "kept", 1), F.lit(False)),
-    }
-
-    def total(weight: Column) -> Column:
-        return F.coalesce(F.sum(weight), F.lit(0))
-
-    rows, entering = [], copies
-    for number, (stage, (leaving, null_date)) in enumerate(stages.items(), start=1):
-        rows.append(
-            {
-                "stage_no": number,
-                "stage": stage,
-                "rows_in": total(entering),
-                "rows_out": total(leaving),
-                "null_dates": total(F.when(null_date, leaving)),
-            }
-        )
-        entering = leaving
-    return summary_rows(assessed, rows)
+def clean_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The usable reports without exact repeats.
 
+    Repeats are judged on the raw text, so copies that differ in padding or file both stay.
+    """
+    return conform(usable_reports(drop_duplicate_rows(as_raw_reports(raw)), rules), CLEAN_REPORT)
 
-def clean_price_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw price reports: no repeats, stripped text, plausible prices, usable dates."""
-    return clean_prices(read_input(spark, data_dir, "price_reports"))
 
+def clean_columns(
+    raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Some columns of ``clean_prices``. The fingerprint stands in for the rest in the shuffle."""
+    needed = dict.fromkeys(["fingerprint", *columns])
+    return drop_duplicate_rows(usable_reports(raw, rules).select(*needed)).select(*columns)
 
-def cleaning_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows that enter and leave each cleaning stage."""
-    return stage_audit(assess_reports(read_input(spark, data_dir, "price_reports")))
 
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw price reports of an input folder."""
+    return read_input(spark, folder, "price_reports")
 
-def quarantine_rejected_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store clean and rejected reports apart, and return the rejected ones with their reasons."""
-    assessed = assess_reports(read_input(spark, data_dir, "price_reports"))
-    needs_raw = F.isnotnull("reason") | (F.col("copies") > 1)
-    assessed = materialize(
-        assessed.select(*CLEAN_REPORT, "copies", "reason", F.when(needs_raw, F.col("raw")).alias("raw"))
-    )
-    store = Store(spark, output_dir)
-    store.commit(
-        replace={
-            CLEAN_REPORTS: assessed.where(F.isnull("reason")),
-            REJECTED_REPORTS: rejected_reports(assessed),
-        }
-    )
-    return store.read(REJECTED_REPORTS)
+
+def read_usable(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``usable_reports`` of an input folder."""
+    return usable_reports(read_reports(spark, folder))
+
+
+def read_clean(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The named ``clean_columns`` of an input folder."""
+    return clean_columns(read_reports(spark, folder), columns)
+
+
+def clean_price_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw price reports: no repeats, stripped text, plausible prices, usable dates."""
+    return clean_prices(read_reports(spark, data_dir))

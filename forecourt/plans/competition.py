@@ -1,6 +1,6 @@
 """How stations stand against their neighbours, from the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import SECONDS_PER_HOUR, period_number, seconds_between
@@ -38,8 +38,9 @@ def rival_prices(located: DataFrame, radius_km: float = RIVAL_RADIUS_KM) -> Data
 
     A station meets the cells within its reach, each as a count of stations per price.
     """
-    search = RadiusSearch(located.select("address", "fuelcode", "price", "point"), radius_km, ["fuelcode"])
-    offers = (
+    sellers = located.select("address", "fuelcode", "price", "point")
+    search = RadiusSearch(sellers, radius_km, ["fuelcode"])
+    offers = materialize(
         search.cell_members()
         .groupBy("fuelcode", "cell", F.col("price").alias("offer"))
         .agg(F.count("*").alias("stations"))
@@ -96,13 +97,15 @@ def followed_rises(
         *market, F.col("brand").alias("follower_brand"), F.col("address").alias("follower")
     ).agg(F.min(time).alias("first"), F.max(time).alias("last"))
 
-    def witnesses(end: str, order, periods_back: int) -> DataFrame:
-        chosen = top_k_per_group(spans, [*market, "follower_brand"], [order(end), "follower"], 2, "n")
+    def witnesses(end: str, best_first: Column, periods_back: int) -> DataFrame:
+        brand_market = [*market, "follower_brand"]
+        chosen = top_k_per_group(spans, brand_market, [best_first, "follower"], 2, "place")
         return chosen.withColumn("period", F.col("period") - periods_back).select(
             *market, "follower_brand", "follower", F.col(end).alias("follow_time")
         )
 
-    followers = Lookup(witnesses("last", F.desc, 0).union(witnesses("first", F.asc, 1)), market)
+    both = witnesses("last", F.desc("last"), 0).union(witnesses("first", F.asc("first"), 1))
+    followers = Lookup(materialize(both), market)
     delay = seconds_between(time, F.col("follow_time"))
     leaders = rises.groupBy("brand").agg(F.count("*").alias("leader_rises"))
     return (

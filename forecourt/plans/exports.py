@@ -5,49 +5,43 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.ranking import top_k
 from forecourt.plans.cleaning import clean_price_reports
-from forecourt.schemas import TYPED_REPORT
-from forecourt.sources.store import Store, Table
+from forecourt.schemas import STATION_AND_FUEL, TYPED_REPORT
+from forecourt.sources.csv_folders import CsvFolders, CsvTable
 
 PREVIEW_ROWS = 100
 
-_STATION_AND_FUEL = {
-    name: data_type
-    for name, data_type in TYPED_REPORT.items()
-    if name not in ("priceupdateddate", "price")
-}
-
-CLEAN_EXPORT = Table("clean_export", TYPED_REPORT, csv=True)
-EXPORT_PREVIEW = Table(
+CLEAN_EXPORT = CsvTable("clean_export", TYPED_REPORT)
+EXPORT_PREVIEW = CsvTable(
     "export_preview",
-    {"row_index": "int", **_STATION_AND_FUEL, "price_day": "date", "price": "double"},
-    csv=True,
+    {"row_index": "int", **STATION_AND_FUEL, "price_day": "date", "price": "double"},
 )
 
 
-def export_clean(clean: DataFrame, store: Store) -> DataFrame:
+def export_clean(clean: DataFrame, folders: CsvFolders) -> DataFrame:
     """Replace the CSV export, which leaves out the lineage, and return it as read back."""
-    store.commit(replace={CLEAN_EXPORT: clean})
-    return store.read(CLEAN_EXPORT).withColumn("price_day", F.col("priceupdateddate").cast("date"))
+    folders.replace(CLEAN_EXPORT, clean)
+    exported = folders.read(CLEAN_EXPORT)
+    return exported.withColumn("price_day", F.col("priceupdateddate").cast("date"))
 
 
-def export_preview(exported: DataFrame, store: Store, rows: int = PREVIEW_ROWS) -> DataFrame:
+def export_preview(exported: DataFrame, folders: CsvFolders, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Write the earliest rows of an export as one CSV file, indexed from 0, and read it back."""
-    order = ["price_day", *_STATION_AND_FUEL, "price"]
+    order = ["price_day", *STATION_AND_FUEL, "price"]
     first = top_k(exported.select(*order), order, rows, "row_index", start=0)
-    store.commit(replace={EXPORT_PREVIEW: first})
-    return store.read(EXPORT_PREVIEW)
+    folders.replace(EXPORT_PREVIEW, first)
+    return folders.read(EXPORT_PREVIEW)
 
 
 def export_clean_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the clean reports as a CSV folder and return what other tools will read."""
-    return export_clean(clean_price_reports(spark, data_dir), Store(spark, output_dir))
+    return export_clean(clean_price_reports(spark, data_dir), CsvFolders(spark, output_dir))
 
 
 def export_preview_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the CSV export and a preview file with its first hundred rows."""
-    store = Store(spark, output_dir)
-    return export_preview(export_clean(clean_price_reports(spark, data_dir), store), store)
+    folders = CsvFolders(spark, output_dir)
+    return export_preview(export_clean(clean_price_reports(spark, data_dir), folders), folders)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordered import latest_per_key
-from forecourt.operators.rows import filter_range, require_fields
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.operators.rows import drop_duplicate_rows, filter_range, require_fields
+from forecourt.plans.cleaning import read_usable
 from forecourt.schemas import MAX_PRICE, MIN_PRICE
 from forecourt.sources.inputs import read_input
 from forecourt.sources.store import Store, Table
@@ -43,7 +43,7 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def valid_updates(updates: DataFrame, *extra_columns: str) -> DataFrame:
     """Each usable update once. A redelivery repeats the whole row, so a few columns identify it."""
-    return usable_updates(updates).select(*UPDATE_COLUMNS, *extra_columns).distinct()
+    return drop_duplicate_rows(usable_updates(updates).select(*UPDATE_COLUMNS, *extra_columns))
 
 
 def current_prices(updates: DataFrame, *extra_columns: str) -> DataFrame:
@@ -60,9 +60,9 @@ def daily_prices(valid: DataFrame) -> DataFrame:
     )
 
 
-def board_from_reports(clean: DataFrame) -> DataFrame:
+def board_from_reports(reports: DataFrame) -> DataFrame:
     """The last dated report of each station and fuel; at one time, the higher price."""
-    dated = require_fields(clean, [*STATION_FUEL, "stated_at"])
+    dated = require_fields(reports, [*STATION_FUEL, "stated_at"])
     prices = dated.select(*STATION_FUEL, "price", F.col("stated_at").alias("price_time"))
     board = latest_per_key(prices, STATION_FUEL, ["price_time", "price"])
     return board.withColumns({"old_price": F.lit(None), "merge_action": F.lit("inserted")})
@@ -88,11 +88,9 @@ def merge_into_board(board: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_current_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored price board, first built from the monthly files, up to date with the feed."""
+    """Update the stored price board, first built from the monthly files, with the live feed."""
     store = Store(spark, output_dir)
-    store.materialize_once(
-        PRICE_BOARD, lambda: board_from_reports(clean_price_reports(spark, data_dir))
-    )
+    store.initialize(PRICE_BOARD, lambda: board_from_reports(read_usable(spark, data_dir)))
     merged = merge_into_board(store.read(PRICE_BOARD), read_updates(spark, data_dir))
     store.commit(replace={PRICE_BOARD: merged})
     return store.read(PRICE_BOARD)

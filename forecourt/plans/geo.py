@@ -4,20 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import has_position, to_point
-from forecourt.operators.keys import check_keys
+from forecourt.operators.keys import check_keys, count_facts
 from forecourt.operators.lookup import Lookup, lookup_with_fallback
-from forecourt.operators.rows import require_fields
+from forecourt.operators.rows import drop_duplicate_rows, require_fields
 from forecourt.operators.spelling import closest_spellings
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.plans.cleaning import read_clean, read_usable
 from forecourt.schemas import COORDINATES
+from forecourt.sources.csv_folders import CsvFolders, CsvTable
 from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 
 MAX_SPELLING_EDITS = 4
 
-GEO_DIMENSION = Table(
-    "geo_dimension", {"address": "string", **COORDINATES, "match_level": "string"}, csv=True
+GEO_DIMENSION = CsvTable(
+    "geo_dimension", {"address": "string", **COORDINATES, "match_level": "string"}
 )
 KNOWN_COORDINATES = Table(
     "known_coordinates", {"address": "string", **COORDINATES, "merge_action": "string"}
@@ -29,6 +30,11 @@ def usable_places(gazetteer: DataFrame) -> Lookup:
     return Lookup(gazetteer.where(has_position()).select("place", *COORDINATES), ["place"])
 
 
+def read_places(spark: SparkSession, folder: str) -> Lookup:
+    """The ``usable_places`` of an input folder."""
+    return usable_places(read_input(spark, folder, "gazetteer"))
+
+
 def geocode(rows: DataFrame, places: Lookup) -> DataFrame:
     """Add the coordinates of each row's address, else of its suburb, and the ``match_level``."""
     return lookup_with_fallback(rows, places, ["address", "suburb"], "match_level")
@@ -36,12 +42,12 @@ def geocode(rows: DataFrame, places: Lookup) -> DataFrame:
 
 def address_suburbs(reports: DataFrame) -> DataFrame:
     """The distinct address and suburb pairs, so that each is looked up once."""
-    return require_fields(reports, ["address"]).select("address", "suburb").distinct()
+    return drop_duplicate_rows(require_fields(reports, ["address"]).select("address", "suburb"))
 
 
-def locate_addresses(reports: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def locate_addresses(reports: DataFrame, places: Lookup) -> DataFrame:
     """One row per address, placed exactly, else at the first of its known suburbs, else nowhere."""
-    located = geocode(address_suburbs(reports), usable_places(gazetteer))
+    located = geocode(address_suburbs(reports), places)
     preference = F.struct(F.isnull("latitude"), "suburb")
     best = F.min_by(F.struct(*COORDINATES, "match_level"), preference).alias("best")
     return located.groupBy("address").agg(best).select("address", "best.*")
@@ -49,14 +55,14 @@ def locate_addresses(reports: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def with_exact_point(stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Keep the stations whose own address is in the gazetteer, and add their ``point``."""
-    point = to_point(F.col("latitude"), F.col("longitude"))
-    places = gazetteer.where(has_position())
-    return stations.join(places.select(F.col("place").alias("address"), point.alias("point")), "address")
+    point = to_point(F.col("latitude"), F.col("longitude")).alias("point")
+    points = gazetteer.where(has_position()).select(F.col("place").alias("address"), point)
+    return stations.join(points, "address")
 
 
-def read_geo_dimension(store: Store) -> DataFrame:
+def read_geo_dimension(folders: CsvFolders) -> DataFrame:
     """The stored dimension. No address is null, so an empty CSV field was empty text."""
-    return store.read(GEO_DIMENSION).fillna({"address": ""})
+    return folders.read(GEO_DIMENSION).fillna({"address": ""})
 
 
 def one_position_per_address(coordinates: DataFrame) -> DataFrame:
@@ -87,17 +93,20 @@ def merge_coordinates(known: DataFrame, located: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_postcode(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def coverage_by_postcode(clean: DataFrame, places: Lookup) -> DataFrame:
     """Addresses and reports per postcode and match level, with each level's share of reports."""
-    counts = materialize(
-        require_fields(clean, ["address"]).groupBy("address", "suburb", "postcode").count()
-    )
+    reports = require_fields(clean, ["address"])
+    counts = materialize(count_facts(reports, ["address", "suburb", "postcode"]))
+    levels = materialize(locate_addresses(counts, places).drop(*COORDINATES))
     postcode_total = F.sum("fact_count").over(Window.partitionBy("postcode"))
-    levels = Lookup(locate_addresses(counts, gazetteer).drop(*COORDINATES), ["address"])
     return (
-        levels.join_to(counts)
+        Lookup(levels, ["address"])
+        .join_to(counts)
         .groupBy("postcode", "match_level")
-        .agg(F.count_distinct("address").alias("address_count"), F.sum("count").alias("fact_count"))
+        .agg(
+            F.count_distinct("address").alias("address_count"),
+            F.sum("fact_rows").alias("fact_count"),
+        )
         .withColumn("fact_share", F.col("fact_count") / postcode_total)
     )
 
@@ -109,7 +118,7 @@ def suggest_places(reports: DataFrame, gazetteer: DataFrame) -> DataFrame:
     which leaves only the street parts to compare.
     """
     places = gazetteer.where(has_position())
-    addresses = require_fields(reports, ["address"]).select("address").distinct()
+    addresses = drop_duplicate_rows(require_fields(reports, ["address"]).select("address"))
     missed = addresses.join(places, addresses.address == places.place, "anti")
     street, locality = _street_and_locality(F.col("address"))
     missed = materialize(missed.select("address", street.alias("text"), locality.alias("block")))
@@ -137,14 +146,12 @@ def build_geo_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give every station address coordinates and store them as CSV, unless that is already done."""
-    store = Store(spark, output_dir)
-    store.materialize_once(
+    folders = CsvFolders(spark, output_dir)
+    folders.write_once(
         GEO_DIMENSION,
-        lambda: locate_addresses(
-            clean_price_reports(spark, data_dir), read_input(spark, data_dir, "gazetteer")
-        ),
+        lambda: locate_addresses(read_usable(spark, data_dir), read_places(spark, data_dir)),
     )
-    return read_geo_dimension(store)
+    return read_geo_dimension(folders)
 
 
 def extend_geo_dimension(
@@ -153,12 +160,8 @@ def extend_geo_dimension(
     """Merge new and unresolved addresses into a coordinates table, keeping what it has."""
     store = Store(spark, output_dir)
     supplied = one_position_per_address(read_input(spark, data_dir, "address_coords"))
-    store.materialize_once(
-        KNOWN_COORDINATES, lambda: supplied.withColumn("merge_action", F.lit(None))
-    )
-    located = locate_addresses(
-        clean_price_reports(spark, data_dir), read_input(spark, data_dir, "gazetteer")
-    )
+    store.initialize(KNOWN_COORDINATES, lambda: supplied.withColumn("merge_action", F.lit(None)))
+    located = locate_addresses(read_usable(spark, data_dir), read_places(spark, data_dir))
     merged = merge_coordinates(store.read(KNOWN_COORDINATES), located)
     store.commit(replace={KNOWN_COORDINATES: merged})
     return store.read(KNOWN_COORDINATES)
@@ -166,19 +169,20 @@ def extend_geo_dimension(
 
 def geo_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses that break the primary or foreign key of the supplied coordinates."""
-    facts = require_fields(clean_price_reports(spark, data_dir), ["address"])
-    checked = check_keys(facts, read_input(spark, data_dir, "address_coords"), ["address"])
+    facts = require_fields(read_clean(spark, data_dir, "address"), ["address"])
+    coordinates = read_input(spark, data_dir, "address_coords")
+    checked = check_keys(count_facts(facts, ["address"]), coordinates, ["address"])
     violations = require_fields(checked, ["problem"])
     return violations.select("problem", "address", "dimension_rows", "fact_rows")
 
 
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per postcode how much is located exactly, only by suburb, or not at all."""
-    gazetteer = read_input(spark, data_dir, "gazetteer")
-    return coverage_by_postcode(clean_price_reports(spark, data_dir), gazetteer)
+    clean = read_clean(spark, data_dir, "address", "suburb", "postcode")
+    return coverage_by_postcode(clean, read_places(spark, data_dir))
 
 
 def suggest_gazetteer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the closest gazetteer spelling for each address that the exact lookup missed."""
     gazetteer = read_input(spark, data_dir, "gazetteer")
-    return suggest_places(clean_price_reports(spark, data_dir), gazetteer)
+    return suggest_places(read_usable(spark, data_dir), gazetteer)

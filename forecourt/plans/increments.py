@@ -1,67 +1,88 @@
 """Adding newly delivered files to a stored star without rewriting its facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import strip_text
 from forecourt.operators.lookup import Lookup
-from forecourt.plans.cleaning import clean_prices, file_month
-from forecourt.plans.geo import locate_addresses
+from forecourt.operators.rows import drop_duplicate_rows, strip_strings
+from forecourt.plans.cleaning import clean_prices, file_month, read_reports
+from forecourt.plans.geo import locate_addresses, read_places
 from forecourt.plans.sales import FUEL_DETAILS, SALES_KEY, read_sales_members
 from forecourt.plans.star import (
     ADDRESS_SUBURBS,
     FACT_ID,
     FUEL_DATA,
     GEO_MAPPING,
+    LAST_IDS,
     LOADED_FILES,
     ORPHAN_SALES_KEYS,
     prepare_load,
-    to_facts,
+    stage_facts,
 )
-from forecourt.sources.inputs import read_input
-from forecourt.sources.store import Store, Table
+from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Store
 
 # Files up to this year, and those that name no month, make up the initial load.
 INITIAL_LOAD_YEAR = 2024
 
 
-def append_reports(raw: DataFrame, members: DataFrame, gazetteer: DataFrame, store: Store) -> int:
+def unloaded_files(raw: DataFrame, store: Store) -> DataFrame:
+    """Each ``source_file`` of the raw reports, as written there, that the store does not hold."""
+    files = drop_duplicate_rows(raw.select("source_file"))
+    loaded = store.read(LOADED_FILES).select(F.col("source_file").alias("loaded"))
+    return files.join(loaded, strip_text("source_file").eqNullSafe(F.col("loaded")), "anti")
+
+
+def append_reports(
+    raw: DataFrame,
+    members: DataFrame,
+    places: Lookup,
+    store: Store,
+    wanted_files: Column | None = None,
+) -> int:
     """Clean and append the raw reports of files not yet loaded; return how many facts that adds.
 
-    Fact ids continue without a gap, and the dimensions end up as a full load would leave them.
-    A file counts as loaded in the same commit as its facts, so repeating a call adds nothing.
+    ``wanted_files`` is an optional condition on ``source_file``. Fact ids continue without a gap,
+    and the dimensions end up as a full load would leave them. A file counts as loaded in the same
+    commit as its facts, so repeating a call adds nothing.
     """
-    last_ids = store.notes.get("last_ids", [])
-    loaded = store.read(LOADED_FILES).select(F.struct("source_file").alias("file"))
-    file = F.struct(strip_text(F.col("source_file")).alias("source_file"))
-    new_reports = Lookup(loaded, ["file"]).join_to(raw.withColumn("file", file), "anti")
-
-    stored_facts = max(last_ids, default=0)
-    facts = to_facts(clean_prices(new_reports), first_id=stored_facts + 1)
-    added = facts.count()
-    if last_ids and not added:
+    last_ids = store.notes.get(LAST_IDS, [])
+    files = unloaded_files(raw, store)
+    if wanted_files is not None:
+        files = materialize(files).where(wanted_files)
+    new_files = Lookup(materialize(files.select(F.struct("source_file").alias("file"))), ["file"])
+    if last_ids and new_files.is_empty:
         return 0
 
+    new_reports = new_files.join_to(raw.withColumn("file", F.struct("source_file")), "semi")
+    staged = stage_facts(clean_prices(new_reports))
+    load_no, stored_facts = len(last_ids) + 1, max(last_ids, default=0)
     earlier_members = store.read(FUEL_DETAILS).join(members, list(SALES_KEY), "anti")
-    pairs = store.read(ADDRESS_SUBURBS).unionByName(facts.select("address", "suburb"))
+    pairs = store.read(ADDRESS_SUBURBS).unionByName(staged.per_address.drop("fact_rows"))
     star, bookkeeping = prepare_load(
-        facts,
+        staged,
         members.unionByName(earlier_members),
-        locate_addresses(pairs, gazetteer),
-        load_no=len(last_ids) + 1,
+        locate_addresses(pairs, places),
+        load_no,
+        first_id=stored_facts + 1,
     )
+    # A file without a single clean report has been dealt with too.
+    taken = strip_strings(new_files.rows.select("file.*")).distinct()
+    bookkeeping[LOADED_FILES] = taken.withColumn("load_no", F.lit(load_no))
     store.commit(
         replace={FUEL_DETAILS: star.sales, GEO_MAPPING: star.geo},
-        add={FUEL_DATA: facts, **bookkeeping},
-        notes={"last_ids": [*last_ids, stored_facts + added]},
+        add={FUEL_DATA: star.facts, **bookkeeping},
+        notes={LAST_IDS: [*last_ids, stored_facts + staged.row_count]},
     )
-    return added
+    return staged.row_count
 
 
 def summarize_loads(store: Store) -> DataFrame:
     """Per load and month: the stored facts, their mean price, new placeholders and the id range."""
-    last_ids = store.notes.get("last_ids") or [0]
-    bounds = F.lit([0, *last_ids]).cast("array<bigint>")
+    last_ids = store.notes.get(LAST_IDS) or [0]
     load_no = F.coalesce(
         *[F.when(F.col(FACT_ID) <= last, number) for number, last in enumerate(last_ids, start=1)]
     )
@@ -70,14 +91,26 @@ def summarize_loads(store: Store) -> DataFrame:
         .groupBy("load_no", "fuel_date")
         .agg(F.count("fuelcode").alias("new_placeholders"))
     )
+    whole_load = Window.partitionBy("load_no")
     return (
         store.read(FUEL_DATA)
         .groupBy(load_no.alias("load_no"), "fuel_date")
-        .agg(F.count("*").alias("fact_count"), F.avg("price").alias("avg_price"))
+        .agg(
+            F.count("*").alias("fact_count"),
+            F.avg("price").alias("avg_price"),
+            F.min(FACT_ID).alias("first_id"),
+            F.max(FACT_ID).alias("last_id"),
+        )
         .join(placeholders, ["load_no", "fuel_date"], "left")
-        .fillna({"new_placeholders": 0})
-        .withColumn("first_id", F.get(bounds, F.col("load_no") - 1) + 1)
-        .withColumn("last_id", F.get(bounds, F.col("load_no")))
+        .select(
+            "load_no",
+            "fuel_date",
+            "fact_count",
+            "avg_price",
+            F.zeroifnull("new_placeholders").alias("new_placeholders"),
+            F.min("first_id").over(whole_load).alias("first_id"),
+            F.max("last_id").over(whole_load).alias("last_id"),
+        )
     )
 
 
@@ -89,16 +122,12 @@ def append_new_months(
     The later files are then offered once more, as a check that the store recognises them.
     """
     store = Store(spark, output_dir)
-    raw = read_input(spark, data_dir, "price_reports")
-    members = read_sales_members(spark, data_dir)
-    gazetteer = read_input(spark, data_dir, "gazetteer")
-    files = raw.select("source_file").distinct()
-    is_later = F.year(file_month(F.col("source_file"))) > INITIAL_LOAD_YEAR
-    later_files = Lookup(files.where(is_later), ["source_file"])
-    initial, later = later_files.join_to(raw, "anti"), later_files.join_to(raw, "semi")
-
-    append_reports(initial, members, gazetteer, store)
-    append_reports(later, members, gazetteer, store)
-    if append_reports(later, members, gazetteer, store):
+    members, places = read_sales_members(spark, data_dir), read_places(spark, data_dir)
+    append = partial(append_reports, read_reports(spark, data_dir), members, places, store)
+    file_year = F.year(file_month(F.col("source_file")))
+
+    append(wanted_files=F.zeroifnull(file_year) <= INITIAL_LOAD_YEAR)
+    append()
+    if append():
         raise RuntimeError("files that were already loaded were loaded again")
     return summarize_loads(store)

@@ -54,7 +54,7 @@ def ingest_monthly(
     A file is decoded once and its rows are given to each link. An unreadable file adds nothing;
     it is listed with a reason in ``file_outcomes``. Files still to fetch go to ``pending_links``.
     """
-    landed = materialize(list_landed(store.spark, landing_dir))
+    landed = list_landed(store.spark, landing_dir)
     manifest = materialize(file_manifest(pages, landed, periods))
     cached = manifest.where(F.col("status") == "cached")
     links = Lookup(cached.select("file_name", F.col("href").alias("source_file")), ["file_name"])
@@ -69,7 +69,7 @@ def ingest_monthly(
     if log.isEnabledFor(logging.INFO):
         log.info(
             "%d links read, %d pending, %d files failed; details are under %s",
-            links.row_count,
+            cached.count(),
             store.read(PENDING_LINKS).count(),
             store.read(FILE_OUTCOMES).where(F.col("status") == "failed").count(),
             store.root,

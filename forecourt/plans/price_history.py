@@ -84,7 +84,7 @@ def time_weighted_prices(valid: DataFrame) -> DataFrame:
         .groupBy(*STATION_FUEL, "fuel_date")
         .agg(
             (F.sum("held") / SECONDS_PER_HOUR).alias("held_hours"),
-            F.try_divide(F.sum(F.col("price") * F.col("held")), F.sum("held")).alias("weighted_price"),
+            F.expr("try_divide(sum(price * held), sum(held))").alias("weighted_price"),
         )
         .where(F.col("held_hours") > 0)
     )
@@ -100,8 +100,9 @@ def spread_as_of(
     both = valid.where(F.col("fuelcode").isin(premium, regular))
     both = both.withColumn("is_premium", F.col("fuelcode") == premium)
     offer = F.when(~F.col("is_premium"), F.struct(*UPDATE_ORDER, "price"))
+    order = ["priceupdateddate", "is_premium", "update_id"]
     return (
-        with_greatest_before(both, ["address"], ["priceupdateddate", "is_premium"], offer, "regular")
+        with_greatest_before(both, ["address"], order, offer, "regular")
         .where("is_premium")
         .select(
             "update_id",

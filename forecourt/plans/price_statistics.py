@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.profiling import describe_numeric
 from forecourt.operators.rows import require_fields, require_text
-from forecourt.plans.cleaning import clean_price_reports
-from forecourt.plans.geo import locate_addresses
+from forecourt.plans.cleaning import read_clean
+from forecourt.plans.geo import locate_addresses, read_places
 from forecourt.plans.sales import SALES_KEY, with_fuel_date
-from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import materialize
 
 # Tukey's outer fences lie this many interquartile ranges beyond the quartiles.
 FENCE_RANGES = 3
 GRID_CELLS_PER_DEGREE = 4
 
-_PRICE_STEP = 0.1
+_DAILY_PRICE = ("fuelcode", "price_day", "price")
 _FENCE_MARGIN = 1e-6
 
 
 def monthly_distribution(facts: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of the price per fuel code and ``fuel_date``."""
-    return describe_numeric(facts, "price", SALES_KEY, _PRICE_STEP).withColumnsRenamed(
+    return describe_numeric(facts, "price", SALES_KEY).withColumnsRenamed(
         {
             "count": "report_count",
             "mean": "avg_price",
@@ -35,14 +34,14 @@ def monthly_distribution(facts: DataFrame) -> DataFrame:
 
 def outliers(clean: DataFrame, ranges: float = FENCE_RANGES) -> DataFrame:
     """The reports beyond the fences of their fuel and month, marked ``low`` or ``high``."""
-    shown = ["address", "fuelcode", "price_day", "price"]
+    shown = ["address", *_DAILY_PRICE]
     reports = with_fuel_date(materialize(require_fields(clean, ["fuelcode"]).select(*shown)))
-    quartiles = Lookup(monthly_distribution(reports).select(*SALES_KEY, "q25", "q75"), SALES_KEY)
+    quartiles = materialize(monthly_distribution(reports).select(*SALES_KEY, "q25", "q75"))
     price, q25, q75 = F.col("price"), F.col("q25"), F.col("q75")
     reach = ranges * (q75 - q25) + _FENCE_MARGIN
     side = F.when(price < q25 - reach, "low").when(price > q75 + reach, "high")
-    flagged = quartiles.join_to(reports, "inner").select(*shown, q25, q75, side.alias("side"))
-    return require_fields(flagged, ["side"])
+    fenced = Lookup(quartiles, SALES_KEY).join_to(reports, "inner")
+    return require_fields(fenced.select(*shown, q25, q75, side.alias("side")), ["side"])
 
 
 def rollup_by_brand(clean: DataFrame) -> DataFrame:
@@ -80,7 +79,9 @@ def local_premium(clean: DataFrame) -> DataFrame:
     reports = require_text(require_fields(clean, ["stated_at"]), ["suburb", "brand", "fuelcode"])
     market = ["suburb_key", "fuelcode", "price_day"]
     rows, price_sum = F.col("rows"), F.col("price_sum")
-    rival_rows, rival_sum = (F.sum(c).over(Window.partitionBy(*market)) - c for c in (rows, price_sum))
+    all_brands = Window.partitionBy(*market)
+    rival_rows = F.sum(rows).over(all_brands) - rows
+    rival_sum = F.sum(price_sum).over(all_brands) - price_sum
     return (
         reports.withColumn("suburb_key", F.lower("suburb"))
         .groupBy(*market, "brand")
@@ -98,7 +99,7 @@ def local_premium(clean: DataFrame) -> DataFrame:
 
 
 def grid_prices(
-    clean: DataFrame, gazetteer: DataFrame, cells_per_degree: int = GRID_CELLS_PER_DEGREE
+    clean: DataFrame, places: Lookup, cells_per_degree: int = GRID_CELLS_PER_DEGREE
 ) -> DataFrame:
     """Monthly prices per map cell and fuel. Reports that cannot be placed are left out."""
     per_address = materialize(
@@ -110,13 +111,13 @@ def grid_prices(
             F.min("price").alias("min_price"),
         )
     )
-    cells = require_fields(locate_addresses(per_address, gazetteer), ["latitude"]).select(
+    cells = require_fields(locate_addresses(per_address, places), ["latitude"]).select(
         "address",
         F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_lat"),
         F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_lon"),
     )
     return (
-        Lookup(cells, ["address"])
+        Lookup(materialize(cells), ["address"])
         .join_to(require_fields(per_address, ["fuelcode"]), "inner")
         .groupBy("cell_lat", "cell_lon", *SALES_KEY)
         .agg(
@@ -130,25 +131,25 @@ def grid_prices(
 
 def price_distribution_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of prices for every fuel code and month, with exact quartiles."""
-    return monthly_distribution(with_fuel_date(clean_price_reports(spark, data_dir)))
+    return monthly_distribution(with_fuel_date(read_clean(spark, data_dir, *_DAILY_PRICE)))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag prices that pass the fixed range but lie far from their fuel's usual that month."""
-    return outliers(clean_price_reports(spark, data_dir))
+    return outliers(read_clean(spark, data_dir, "address", *_DAILY_PRICE))
 
 
 def brand_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise prices by fuel, brand and month, with subtotals, for drill-down reports."""
-    return rollup_by_brand(clean_price_reports(spark, data_dir))
+    return rollup_by_brand(read_clean(spark, data_dir, "address", "brand", *_DAILY_PRICE))
 
 
 def brand_local_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each brand prices against other brands in the same suburb on the same day."""
-    return local_premium(clean_price_reports(spark, data_dir))
+    return local_premium(read_clean(spark, data_dir, "suburb", "brand", "stated_at", *_DAILY_PRICE))
 
 
 def price_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate monthly prices onto a quarter-degree map grid."""
-    gazetteer = read_input(spark, data_dir, "gazetteer")
-    return grid_prices(clean_price_reports(spark, data_dir), gazetteer)
+    clean = read_clean(spark, data_dir, "address", "suburb", *_DAILY_PRICE)
+    return grid_prices(clean, read_places(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.rows import require_fields
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.plans.cleaning import read_clean
 from forecourt.plans.feed import STATION_FUEL, daily_prices, read_updates, valid_updates
 from forecourt.plans.sales import (
     SALES_KEY,
@@ -67,7 +67,7 @@ def _fuel_calendar():
 
 
 def weighted_price_index(clean: DataFrame, members: DataFrame) -> DataFrame:
-    """The monthly mean of the fuels' prices weighted by sales, indexed to 100 in the first month."""
+    """The monthly mean of the fuels' prices weighted by sales, with the first month as 100."""
     sales = F.col("sales").cast("double")
     months = (
         with_fuel_date(clean)
@@ -96,11 +96,12 @@ def like_for_like_levels(observations: DataFrame, passes: int = LEVEL_PASSES) ->
     offset = F.avg(price - F.col("price_level")).over(Window.partitionBy(*STATION_FUEL))
 
     def levels_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*fuel_day).agg(
+        days = rows.groupBy(*fuel_day).agg(
             F.count("*").alias("station_count"),
             F.avg(price).alias("plain_price"),
             F.avg(price - F.col("offset")).alias("price_level"),
         )
+        return materialize(days)
 
     by_station = observations.repartition(*STATION_FUEL).sortWithinPartitions(*STATION_FUEL)
     by_station.persist()
@@ -108,7 +109,7 @@ def like_for_like_levels(observations: DataFrame, passes: int = LEVEL_PASSES) ->
         levels = Lookup(levels_of(by_station.withColumn("offset", F.lit(0.0))), fuel_day)
         for _ in range(passes - 1):
             offsets = levels.join_to(by_station, "inner").withColumn("offset", offset)
-            levels = Lookup(levels_of(offsets), fuel_day)
+            levels = Lookup(levels_of(offsets), fuel_day, levels.byte_count)
         return levels.rows
     finally:
         by_station.unpersist()
@@ -116,7 +117,7 @@ def like_for_like_levels(observations: DataFrame, passes: int = LEVEL_PASSES) ->
 
 def rolling_weekly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fuel's daily average price and its seven-day moving average."""
-    return weekly_prices(clean_price_reports(spark, data_dir))
+    return weekly_prices(read_clean(spark, data_dir, "fuelcode", "price_day", "stated_at", "price"))
 
 
 def price_cycle_turns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ def price_cycle_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a monthly price index in which each fuel counts by its sales volume."""
     members = require_unique_members(read_sales_members(spark, data_dir))
-    return weighted_price_index(clean_price_reports(spark, data_dir), members)
+    clean = read_clean(spark, data_dir, "fuelcode", "price_day", "price")
+    return weighted_price_index(clean, members)
 
 
 def like_for_like_price_level(spark: SparkSession, data_dir: str) -> DataFrame:

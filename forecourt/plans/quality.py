@@ -1,28 +1,34 @@
-"""Data-quality reports on the price reports, before and after cleaning."""
+"""Profiles and samples of the price reports, before and after cleaning."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import month_start
 from forecourt.operators.profiling import (
     QUARTILES,
     bad_value_rows,
     column_quality,
     describe_numeric,
     profile_columns,
+    summary_rows,
     value_counts,
 )
 from forecourt.operators.ranking import random_order, sample_n, top_k_per_group
-from forecourt.operators.rows import require_fields, strip_strings, union_batches
+from forecourt.operators.rows import (
+    drop_duplicate_rows,
+    drop_empty_rows,
+    fingerprint,
+    require_fields,
+    strip_strings,
+    union_batches,
+)
 from forecourt.plans.cleaning import (
-    assess_reports,
     clean_price_reports,
-    clean_prices,
-    distinct_reports,
     file_month,
+    read_clean,
+    read_reports,
 )
-from forecourt.schemas import RAW_REPORT, REPORT_COLUMNS
-from forecourt.sources.inputs import read_input
+from forecourt.plans.sales import SALES_KEY, with_fuel_date
+from forecourt.schemas import RAW_REPORT, STATION_AND_FUEL
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 
@@ -34,107 +40,79 @@ SAMPLE_ROWS = 5
 STRATUM_SAMPLE_ROWS = 20
 SAMPLE_SEED = 42
 
+_COLUMN = {"column_name": "string", "column_no": "int", "data_type": "string"}
+
 RAW_PREVIEW = Table("raw_preview", RAW_REPORT)
 RAW_PROFILE = Table(
-    "raw_profile",
-    {
-        "column_name": "string",
-        "column_no": "int",
-        "data_type": "string",
-        "row_count": "bigint",
-        "column_count": "int",
-        "null_count": "bigint",
-    },
+    "raw_profile", {**_COLUMN, "row_count": "bigint", "column_count": "int", "null_count": "bigint"}
 )
-CLEAN_COLUMNS = Table("clean_columns", RAW_PROFILE.schema)
+CLEAN_COLUMNS = Table("clean_columns", {**_COLUMN, "null_count": "bigint"})
 CLEAN_PROFILE = Table(
     "clean_profile", {"section": "string", "metric": "string", "metric_value": "double"}
 )
 
-_STATION_AND_FUEL = [name for name in REPORT_COLUMNS if name not in ("priceupdateddate", "price")]
-
 
-def store_raw_profile(raw: DataFrame, store: Store) -> None:
-    """Store the raw table's shape, types and null counts, and ten of its rows to look at."""
-    store.commit(replace={RAW_PROFILE: profile_columns(raw), RAW_PREVIEW: raw.limit(PREVIEW_ROWS)})
+def raw_profile(raw: DataFrame) -> dict[Table, DataFrame]:
+    """The raw table's shape, types and null counts, and ten of its rows to look at."""
+    return {RAW_PROFILE: profile_columns(raw), RAW_PREVIEW: raw.limit(PREVIEW_ROWS)}
 
 
-def store_clean_profile(clean: DataFrame, store: Store) -> None:
-    """Store the clean columns with their types, and a summary by section and metric.
+def clean_profile(clean: DataFrame) -> dict[Table, DataFrame]:
+    """The clean columns with their types, and a summary by section and metric.
 
-    ``clean`` is scanned three times, each for other columns, so pass a stored table.
+    The reports are read once, into a tally per fuel code and price that answers everything.
     """
-    columns = materialize(profile_columns(clean.select(*RAW_REPORT)))
-    price = describe_numeric(clean, "price", band_width=0.1).agg(
-        F.coalesce(F.max("count"), F.lit(0)).cast("double").alias("count"),
+    types = dict(clean.select(*RAW_REPORT).dtypes)
+    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in types]
+    tally = materialize(clean.groupBy("fuelcode", "price").agg(F.count("*").alias("rows"), *nulls))
+    columns = summary_rows(
+        tally,
+        [
+            {
+                "column_name": name,
+                "column_no": number,
+                "data_type": data_type,
+                "null_count": F.zeroifnull(F.sum(f"null_{name}")),
+            }
+            for number, (name, data_type) in enumerate(types.items(), start=1)
+        ],
+    )
+    price = describe_numeric(tally, "price", weight="rows").agg(
+        F.zeroifnull(F.max("count")).cast("double").alias("count"),
         *[F.max(name).alias(name) for name in ("mean", "std", "min", *QUARTILES, "max")],
     )
     sections = {
-        "shape": columns.where(F.col("column_no") == 1).select(F.lit("rows"), "row_count"),
+        "shape": tally.agg(F.lit("rows"), F.zeroifnull(F.sum("rows"))),
         "nulls": columns.select("column_name", "null_count"),
         "price": price.unpivot([], None, "metric", "metric_value"),
-        "fuelcode": value_counts(clean, "fuelcode"),
+        "fuelcode": value_counts(tally, "fuelcode", weight="rows"),
     }
     summary = union_batches(
         metrics.toDF("metric", "metric_value").withColumn("section", F.lit(section))
         for section, metrics in sections.items()
     )
-    store.commit(replace={CLEAN_COLUMNS: columns, CLEAN_PROFILE: summary})
+    return {CLEAN_COLUMNS: columns, CLEAN_PROFILE: summary}
 
 
-def score_files(assessed: DataFrame) -> DataFrame:
-    """Per file: rows that survive, dates filled in, and reports dated outside the file's month."""
-    kept = F.isnull("reason")
-    stated_day = F.when(kept, F.col("stated_at").cast("date")).alias("day")
-    day, rows = F.col("day"), F.col("clean_rows")
+def raw_dates(raw: DataFrame, *other_columns: str) -> DataFrame:
+    """The stripped date text, and other columns, of each distinct raw report that is not empty."""
+    columns = ["priceupdateddate", *other_columns]
+    reports = drop_empty_rows(raw, ignore=["source_file"])
+    marked = reports.select(fingerprint(RAW_REPORT).alias("fingerprint"), *columns)
+    return strip_strings(drop_duplicate_rows(marked).select(*columns))
 
-    def rows_where(condition):
-        return F.sum(F.when(condition, rows).otherwise(0))
 
-    return (
-        assessed.groupBy("source_file", stated_day)
-        .agg(F.sum("copies").alias("raw_rows"), F.count_if(kept).alias("clean_rows"))
-        .withColumn("file_month", file_month(F.col("source_file")))
-        .groupBy("source_file", "file_month")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            F.sum(rows).alias("clean_rows"),
-            rows_where(day.isNull()).alias("filled_rows"),
-            rows_where(day < F.col("file_month")).alias("earlier_rows"),
-            rows_where(day > F.last_day("file_month")).alias("later_rows"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
-    )
-
-
-def repeated_reports(clean: DataFrame) -> DataFrame:
-    """Dated reports that are equal once cleaned, with their number of copies and of files."""
-    report = [*_STATION_AND_FUEL, "stated_at", "price"]
-    return (
-        require_fields(clean, ["stated_at"])
-        .groupBy(*report)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.min("source_file").alias("first_file"),
-        )
-        .where(F.col("copies") > 1)
-    )
-
-
-def sample_by_fuel_and_month(clean: DataFrame, rows: int, seed: int) -> DataFrame:
+def sample_by_fuel_and_month(reports: DataFrame, rows: int, seed: int) -> DataFrame:
     """The same number of fingerprinted reports, drawn repeatably, from each fuel and month."""
-    stratum, shown = ["fuelcode", "fuel_date"], ["address", "price_day", "price", "source_file"]
-    reports = materialize(
-        require_fields(clean, ["fuelcode"])
-        .withColumn("fuel_date", month_start(F.col("price_day")))
-        .select(*stratum, *shown, "fingerprint")
+    shown = [name for name in reports.columns if name not in ("fingerprint", "fuelcode")]
+    strata = with_fuel_date(materialize(require_fields(reports, ["fuelcode"])))
+    order = random_order(["fingerprint"], seed)
+    sizes = strata.groupBy(*SALES_KEY).agg(F.count("*").alias("stratum_rows"))
+    return (
+        top_k_per_group(strata, SALES_KEY, order, rows, "sample_no")
+        .join(sizes, list(SALES_KEY))
+        .select(*SALES_KEY, "sample_no", "stratum_rows", *shown)
     )
-    order = random_order(["fingerprint", *shown], seed)
-    drawn = top_k_per_group(reports, stratum, order, rows, "sample_no")
-    sizes = reports.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-    return drawn.join(sizes, stratum).select(*stratum, "sample_no", "stratum_rows", *shown)
 
 
 def profile_raw_reports(
@@ -142,7 +120,7 @@ def profile_raw_reports(
 ) -> DataFrame:
     """Report the shape, types and missing values of the raw reports; store a ten-row preview."""
     store = Store(spark, output_dir)
-    store_raw_profile(read_input(spark, data_dir, "price_reports"), store)
+    store.commit(replace=raw_profile(read_reports(spark, data_dir)))
     return store.read(RAW_PROFILE)
 
 
@@ -151,13 +129,13 @@ def profile_clean_reports(
 ) -> DataFrame:
     """Summarise the clean reports: size, nulls, price statistics and fuel code frequencies."""
     store = Store(spark, output_dir)
-    store_clean_profile(materialize(clean_price_reports(spark, data_dir)), store)
+    store.commit(replace=clean_profile(clean_price_reports(spark, data_dir)))
     return store.read(CLEAN_PROFILE)
 
 
 def source_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month read from each file's URL, which its undated reports are given."""
-    raw = read_input(spark, data_dir, "price_reports")
+    raw = read_reports(spark, data_dir)
     files = raw.groupBy("source_file").agg(F.count("*").alias("row_count"))
     month = file_month(F.col("source_file")).alias("file_month")
     return files.select("source_file", month, "row_count")
@@ -165,37 +143,27 @@ def source_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank and placeholder dates among the distinct raw reports."""
-    reports = strip_strings(distinct_reports(read_input(spark, data_dir, "price_reports")))
-    return column_quality(reports, "priceupdateddate", DATE_PLACEHOLDERS)
+    dates = raw_dates(read_reports(spark, data_dir))
+    return column_quality(dates, "priceupdateddate", DATE_PLACEHOLDERS)
 
 
 def bad_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and placeholder dates with the file that each came from."""
-    reports = strip_strings(distinct_reports(read_input(spark, data_dir, "price_reports")))
-    undated = bad_value_rows(reports, "priceupdateddate", DATE_PLACEHOLDERS)
-    return undated.select("priceupdateddate", "source_file")
-
-
-def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each delivered file by what survives cleaning and how well its dates fit its month."""
-    return score_files(assess_reports(read_input(spark, data_dir, "price_reports")))
-
-
-def surviving_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reports still counted twice because the copies differed in padding, format or file."""
-    return repeated_reports(clean_price_reports(spark, data_dir))
+    dates = raw_dates(read_reports(spark, data_dir), "source_file")
+    return bad_value_rows(dates, "priceupdateddate", DATE_PLACEHOLDERS)
 
 
 def sample_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw five clean reports, the same ones every time, for checking by eye."""
-    clean = clean_prices(read_input(spark, data_dir, "price_reports"), with_fingerprint=True)
-    shown = [*_STATION_AND_FUEL, "price_day", "price", "source_file"]
-    reports = clean.select("fingerprint", *shown)
-    drawn = sample_n(reports, SAMPLE_ROWS, SAMPLE_SEED, reports.columns, "sample_no")
+    shown = [*STATION_AND_FUEL, "price_day", "price", "source_file"]
+    reports = read_clean(spark, data_dir, "fingerprint", *shown)
+    raw_rows = read_reports(spark, data_dir).count()
+    drawn = sample_n(reports, SAMPLE_ROWS, SAMPLE_SEED, ["fingerprint"], "sample_no", raw_rows)
     return drawn.drop("fingerprint")
 
 
 def stratified_report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable audit sample of twenty reports for every fuel code and month."""
-    clean = clean_prices(read_input(spark, data_dir, "price_reports"), with_fingerprint=True)
-    return sample_by_fuel_and_month(clean, STRATUM_SAMPLE_ROWS, SAMPLE_SEED)
+    shown = ["address", "price_day", "price", "source_file"]
+    reports = read_clean(spark, data_dir, "fingerprint", "fuelcode", *shown)
+    return sample_by_fuel_and_month(reports, STRATUM_SAMPLE_ROWS, SAMPLE_SEED)

@@ -3,20 +3,29 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans.cleaning import CLEAN_REPORTS, DEFAULT_RULES, CleaningRules, clean_prices
-from forecourt.plans.exports import CLEAN_EXPORT, export_clean
-from forecourt.plans.geo import GEO_DIMENSION, locate_addresses, read_geo_dimension
+from forecourt.plans.exports import export_clean
+from forecourt.plans.geo import GEO_DIMENSION, locate_addresses, read_geo_dimension, read_places
 from forecourt.plans.ingest import PERIOD_TOKENS, ingest_monthly, unpack_landed_files
-from forecourt.plans.quality import store_clean_profile, store_raw_profile
-from forecourt.plans.sales import SALES_DIMENSION, SALES_YEARS, sales_by_fuel, sales_members
-from forecourt.plans.star import FUEL_DATA, Star, load_star, to_facts
+from forecourt.plans.quality import clean_profile, raw_profile
+from forecourt.plans.sales import (
+    SALES_DIMENSION,
+    SALES_YEARS,
+    read_published_sheet,
+    sales_by_fuel,
+    sales_members,
+)
+from forecourt.plans.star import StagedFacts, Star, load_star, to_facts
 from forecourt.plans.star_reports import price_report
+from forecourt.session import concurrently
+from forecourt.sources.csv_folders import CsvFolders
 from forecourt.sources.inputs import read_input
-from forecourt.sources.store import Store, Table
+from forecourt.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +34,15 @@ log = logging.getLogger(__name__)
 class RefreshConfig:
     """Where a refresh reads and writes, and what it takes.
 
-    ``data_dir`` holds the catalogue pages, the sales sheet and the gazetteer. The sales and
-    address dimensions in ``output_dir`` are reused once complete; turn ``reuse_dimensions`` off
-    when there are new stations or figures.
+    ``data_dir`` holds the catalogue pages, the gazetteer and the sales sheet, unless ``sales_csv``
+    names the sheet as published. The sales and address dimensions in ``output_dir`` are reused
+    once complete; turn ``reuse_dimensions`` off when there are new stations or figures.
     """
 
     data_dir: str
     landing_dir: str
     output_dir: str
+    sales_csv: str | None = None
     periods: Sequence[str] = PERIOD_TOKENS
     sales_years: Sequence[int] = SALES_YEARS
     rules: CleaningRules = DEFAULT_RULES
@@ -41,10 +51,10 @@ class RefreshConfig:
 
 @dataclass(frozen=True)
 class Stage:
-    """A finished stage: its main table, and whether that was built or an earlier one reused."""
+    """A finished stage: its stored rows, and whether they were built or earlier ones reused."""
 
     name: str
-    table: Table
+    rows: DataFrame
     built: bool = True
 
     @property
@@ -54,35 +64,46 @@ class Stage:
 
 
 def refresh_stages(spark: SparkSession, config: RefreshConfig) -> Iterator[Stage]:
-    """Run the refresh, yielding each stage once it is committed.
+    """Run the refresh, yielding each stage once it is stored.
 
     A run may stop at any point. Starting it again with the same configuration gives the tables
     of an unbroken run.
     """
-    store = Store(spark, config.output_dir)
+    store, folders = Store(spark, config.output_dir), CsvFolders(spark, config.output_dir)
+    write_dimension = partial(folders.write_once, force=not config.reuse_dimensions)
 
-    def read(name: str) -> DataFrame:
-        return read_input(spark, config.data_dir, name)
-
-    def dimension(name: str, table: Table, build) -> Stage:
-        return Stage(name, table, store.materialize_once(table, build, not config.reuse_dimensions))
-
-    raw = ingest_monthly(read("catalog_pages"), config.landing_dir, store, config.periods)
-    store_raw_profile(raw, store)
-    store.commit(replace={CLEAN_REPORTS: clean_prices(raw, config.rules)})
+    pages = read_input(spark, config.data_dir, "catalog_pages")
+    raw = ingest_monthly(pages, config.landing_dir, store, config.periods)
+    store.commit(replace={CLEAN_REPORTS: clean_prices(raw, config.rules), **raw_profile(raw)})
     clean = store.read(CLEAN_REPORTS)
-    store_clean_profile(clean, store)
-    export_clean(clean, store)
-    yield Stage("clean", CLEAN_EXPORT)
+    exported, staged, _ = concurrently(
+        spark,
+        lambda: export_clean(clean, folders),
+        lambda: StagedFacts.of(to_facts(clean)),
+        lambda: store.commit(replace=clean_profile(clean)),
+    )
+    yield Stage("clean", exported)
 
-    yield dimension(
-        "sales", SALES_DIMENSION, lambda: sales_by_fuel(read("product_sales"), config.sales_years)
+    built = write_dimension(
+        SALES_DIMENSION, lambda: sales_by_fuel(_sales_sheet(spark, config), config.sales_years)
     )
-    yield dimension("geo", GEO_DIMENSION, lambda: locate_addresses(clean, read("gazetteer")))
+    sales = folders.read(SALES_DIMENSION)
+    yield Stage("sales", sales, built)
+
+    built = write_dimension(
+        GEO_DIMENSION,
+        lambda: locate_addresses(staged.per_address, read_places(spark, config.data_dir)),
+    )
+    geo = read_geo_dimension(folders)
+    yield Stage("geo", geo, built)
+
+    yield Stage("star", load_star(staged, sales_members(sales), geo, store).facts)
+
 
-    members = sales_members(store.read(SALES_DIMENSION))
-    load_star(to_facts(clean), members, read_geo_dimension(store), store)
-    yield Stage("star", FUEL_DATA)
+def _sales_sheet(spark: SparkSession, config: RefreshConfig) -> DataFrame:
+    if config.sales_csv:
+        return read_published_sheet(spark, config.sales_csv)
+    return read_input(spark, config.data_dir, "product_sales")
 
 
 def run_pipeline(spark: SparkSession, config: RefreshConfig) -> list[Stage]:

@@ -9,17 +9,19 @@ from forecourt.functions.text import map_values, parse_number
 from forecourt.functions.times import month_start, parse_month
 from forecourt.operators.keys import (
     check_primary_key,
+    count_facts,
     find_orphans,
     left_join_indicator,
     placeholder_members,
 )
 from forecourt.operators.lookup import impute_group_mean
-from forecourt.operators.rows import conform, filter_years, require_fields
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.operators.rows import conform, filter_years, require_columns, require_fields
+from forecourt.plans.cleaning import read_clean, read_usable
 from forecourt.schemas import PRODUCT_CODES
+from forecourt.sources.csv_folders import CsvFolders, CsvTable
 from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import materialize
-from forecourt.sources.store import Store, Table
+from forecourt.sources.store import Table
 
 SALES_YEARS = (2024, 2025)
 SALES_KEY = ("fuelcode", "fuel_date")
@@ -27,10 +29,21 @@ SALES_KEY = ("fuelcode", "fuel_date")
 # The member given to a fuel and month that has prices but no sales figure.
 PLACEHOLDER = {"fueltype": "UNKNOWN", "sales": 0}
 
-SALES_DIMENSION = Table(
+# The headings that the published sheet gives to the month and to the pump fuels.
+PUBLISHED_HEADINGS = {
+    "Month": "sales_month",
+    "Regular (<95 RON) (ML)": "regular",
+    "Premium (95-97 RON) (ML)": "premium_95",
+    "Premium (98+ RON) (ML)": "premium_98",
+    "Diesel oil: premium diesel (ML)": "diesel_premium",
+    "Diesel oil: total (ML)": "diesel_total",
+    "Ethanol-blended fuel (ML)": "ethanol_blend",
+    "LPG Automotive use (ML)": "lpg_auto",
+}
+
+SALES_DIMENSION = CsvTable(
     "sales_dimension",
     {"sales_month": "string", "product": "string", "sales_value": "double", "fuelcode": "string"},
-    csv=True,
 )
 FUEL_DETAILS = Table(
     "fuel_details",
@@ -38,6 +51,13 @@ FUEL_DETAILS = Table(
 )
 
 
+def read_published_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The month and pump fuel columns of a sales sheet saved as CSV, all as text."""
+    sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    require_columns(sheet, PUBLISHED_HEADINGS)
+    return sheet.select(*PUBLISHED_HEADINGS).toDF(*PUBLISHED_HEADINGS.values())
+
+
 def monthly_rows(sheet: DataFrame) -> DataFrame:
     """The rows of a sales sheet that are months rather than notes, with the month as a date."""
     dated = sheet.withColumn("sales_month", parse_month(F.col("sales_month")))
@@ -96,7 +116,8 @@ def sales_placeholders(orphans: DataFrame) -> DataFrame:
 
 def add_placeholder_members(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Complete the sales members so that every fact with a fuel code has one."""
-    return members.unionByName(sales_placeholders(find_orphans(facts, members, SALES_KEY)))
+    orphans = find_orphans(count_facts(facts, SALES_KEY), members, SALES_KEY)
+    return members.unionByName(sales_placeholders(orphans))
 
 
 def read_sales_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,22 +129,22 @@ def build_sales_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the wide sales sheet into a CSV row per fuel and month, unless that is already done."""
-    store = Store(spark, output_dir)
-    store.materialize_once(
+    folders = CsvFolders(spark, output_dir)
+    folders.write_once(
         SALES_DIMENSION, lambda: sales_by_fuel(read_input(spark, data_dir, "product_sales"))
     )
-    return store.read(SALES_DIMENSION)
+    return folders.read(SALES_DIMENSION)
 
 
 def sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fuel and month keys of the reports have a sales row and which are orphans."""
-    facts = with_fuel_date(clean_price_reports(spark, data_dir))
-    keys = facts.groupBy(*SALES_KEY).agg(F.count("*").alias("fact_count"))
-    tagged = left_join_indicator(keys, read_sales_members(spark, data_dir), SALES_KEY)
-    return tagged.select(*SALES_KEY, "match_state", "fact_count")
+    facts = with_fuel_date(read_clean(spark, data_dir, "fuelcode", "price_day"))
+    members = read_sales_members(spark, data_dir)
+    tagged = left_join_indicator(count_facts(facts, SALES_KEY), members, SALES_KEY)
+    return tagged.select(*SALES_KEY, "match_state", F.col("fact_rows").alias("fact_count"))
 
 
 def repair_sales_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the sales dimension with placeholders for the reports' orphan keys."""
     members = require_unique_members(read_sales_members(spark, data_dir))
-    return add_placeholder_members(members, with_fuel_date(clean_price_reports(spark, data_dir)))
+    return add_placeholder_members(members, with_fuel_date(read_usable(spark, data_dir)))

@@ -10,9 +10,8 @@ from forecourt.operators.profiling import (
     distinct_sketch,
 )
 from forecourt.operators.rows import require_fields
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.plans.cleaning import read_clean, read_reports
 from forecourt.plans.sales import SALES_KEY, with_fuel_date
-from forecourt.sources.inputs import read_input
 from forecourt.sources.store import Store, Table
 
 # An estimated quantile's rank is off by at most one part in this many of the group.
@@ -42,10 +41,9 @@ def estimated_quartiles(clean: DataFrame) -> DataFrame:
 
 def monthly_station_sketches(clean: DataFrame) -> DataFrame:
     """Per fuel code and month: the report count and a sketch of the addresses."""
-    return (
-        with_fuel_date(require_fields(clean, ["fuelcode", "address"]))
-        .groupBy(*SALES_KEY)
-        .agg(F.count("*").alias("report_count"), distinct_sketch("address").alias("stations"))
+    reports = with_fuel_date(require_fields(clean, ["fuelcode", "address"]))
+    return reports.groupBy(*SALES_KEY).agg(
+        F.count("*").alias("report_count"), distinct_sketch("address").alias("stations")
     )
 
 
@@ -64,7 +62,7 @@ def stations_per_period(sketches: DataFrame) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give approximate price quartiles per fuel code."""
-    return estimated_quartiles(clean_price_reports(spark, data_dir))
+    return estimated_quartiles(read_clean(spark, data_dir, "fuelcode", "price"))
 
 
 def approx_active_stations(
@@ -72,16 +70,16 @@ def approx_active_stations(
 ) -> DataFrame:
     """Estimate the stations selling each fuel per month, year and overall, from stored sketches."""
     store = Store(spark, output_dir)
-    sketches = monthly_station_sketches(clean_price_reports(spark, data_dir))
-    store.commit(replace={STATION_SKETCHES: sketches})
+    clean = read_clean(spark, data_dir, "fuelcode", "price_day", "address")
+    store.commit(replace={STATION_SKETCHES: monthly_station_sketches(clean)})
     return stations_per_period(store.read(STATION_SKETCHES))
 
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every raw column."""
-    return approx_cardinalities(read_input(spark, data_dir, "price_reports"))
+    return approx_cardinalities(read_reports(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that fill two percent of a raw column, such as a flooding station."""
-    return approx_frequent(read_input(spark, data_dir, "price_reports"), FREQUENT_SHARE)
+    return approx_frequent(read_reports(spark, data_dir), FREQUENT_SHARE)

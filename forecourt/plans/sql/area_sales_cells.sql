@@ -2,7 +2,7 @@
 WITH sheets AS (
     SELECT *, row_number() OVER () AS sheet_row
     FROM (SELECT *, count(*) AS copies FROM area_sales GROUP BY ALL)
-    WHERE sales_month ~ '[A-Za-z]{3} \d{4}' AND year(try_strptime(sales_month, '%b %Y')) > 0
+    WHERE sales_month ~ '^[A-Za-z]{3} \d{4}$' AND year(try_strptime(sales_month, '%b %Y')) > 0
 )
 SELECT sheet_row, copies, area_id, published_on,
        try_strptime(sales_month, '%b %Y')::DATE AS sales_month, product,

@@ -3,9 +3,9 @@
 SELECT reports.*,
        file_month,
        coalesce(priceupdateddate, '') = '' AS undated,
-       CASE WHEN replace(price, ',', '') ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+       CASE WHEN replace(price, ',', '') ~ '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
             THEN try_cast(replace(price, ',', '') AS DOUBLE) END AS price_value,
-       CASE WHEN priceupdateddate ~ '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?'
+       CASE WHEN priceupdateddate ~ '^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$'
                  AND priceupdateddate >= '0001'
             THEN try_cast(priceupdateddate AS TIMESTAMP) END AS stated_at,
        CASE WHEN price_value IS NULL OR price_value NOT BETWEEN 50 AND 300 THEN 'bad_price'

@@ -10,7 +10,7 @@ WITH cells AS (
            ) AS DOUBLE) AS number,
            if(isfinite(number), number, NULL) AS figure
     FROM product_sales UNPIVOT INCLUDE NULLS (cell FOR product IN (* EXCLUDE (sales_month)))
-    WHERE sales_month ~ '[A-Za-z]{3} 202[45]' AND month IS NOT NULL
+    WHERE sales_month ~ '^[A-Za-z]{3} 202[45]$' AND month IS NOT NULL
 )
 SELECT strftime(month, '%m-%Y') AS sales_month, product,
        coalesce(figure, avg(figure) OVER (PARTITION BY product)) AS sales_value, fuelcode

@@ -1,7 +1,8 @@
--- The clean reports, without priceupdateddate, whose filled-in time of day is arbitrary.
+-- The clean reports.
 -- uses: assessed_reports
+-- leaves out: priceupdateddate
 SELECT servicestationname, address, suburb,
-       CASE WHEN postcode ~ '\d{1,9}(\.0)?' THEN try_cast(postcode AS INTEGER) END AS postcode,
+       CASE WHEN postcode ~ '^\d{1,9}(\.0)?$' THEN try_cast(postcode AS INTEGER) END AS postcode,
        brand, fuelcode, price_value AS price, source_file,
        coalesce(stated_at::DATE, file_month) AS price_day,
        stated_at

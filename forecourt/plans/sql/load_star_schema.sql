@@ -1,5 +1,6 @@
--- The stored facts with their dimensions, without the ids, whose order is arbitrary.
+-- The stored facts with their dimensions.
 -- uses: monthly_facts, repair_sales_dimension, build_geo_dimension
+-- leaves out: station_tracking_id
 SELECT servicestationname, address, suburb, postcode, brand, fuelcode, fuel_date,
        price_day AS priceupdateddate, price, fueltype, sales,
        latitude::VARCHAR::DECIMAL(9, 6) AS latitude, longitude::VARCHAR::DECIMAL(9, 6) AS longitude

@@ -1,7 +1,10 @@
 -- Active, new, returned and lapsed addresses per month.
 -- uses: monthly_facts
 WITH stations AS (
-    SELECT list(DISTINCT fuel_date) AS months FROM monthly_facts WHERE address <> '' GROUP BY address
+    SELECT list(DISTINCT fuel_date) AS months
+    FROM monthly_facts
+    WHERE address <> ''
+    GROUP BY address
 ), calendar AS (
     SELECT unnest(generate_series(min(fuel_date), max(fuel_date), INTERVAL 1 MONTH))::DATE
         AS fuel_date

@@ -1,6 +1,8 @@
 """Loading the star schema: price facts with a sales and an address dimension.
 
-A load is checked completely before it is written, and its three tables are committed together.
+The facts are staged in scratch space and counted per foreign key. Building, repairing and checking
+the dimensions all work from those counts. Only a load that passes every check is written, and its
+three tables are committed together.
 """
 
 from dataclasses import dataclass
@@ -8,33 +10,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import month_start
-from forecourt.operators.keys import check_keys, check_primary_key, find_orphans
+from forecourt.operators.keys import check_keys, count_bad_ids, count_facts, find_orphans
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.profiling import summary_rows
-from forecourt.operators.ranking import add_surrogate_key
+from forecourt.operators.ranking import number_stored_rows
 from forecourt.operators.rows import conform, union_batches
-from forecourt.plans.cleaning import clean_price_reports
-from forecourt.plans.geo import address_suburbs, locate_addresses
-from forecourt.plans.sales import FUEL_DETAILS, SALES_KEY, read_sales_members, sales_placeholders
+from forecourt.plans.cleaning import clean_price_reports, read_clean
+from forecourt.plans.geo import address_suburbs, locate_addresses, read_places
+from forecourt.plans.sales import (
+    FUEL_DETAILS,
+    SALES_KEY,
+    read_sales_members,
+    sales_placeholders,
+    with_fuel_date,
+)
+from forecourt.schemas import STATION_AND_FUEL
+from forecourt.session import concurrently
 from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 
 FACT_ID = "station_tracking_id"
-_FACT_VALUES = {
-    "servicestationname": "string",
-    "address": "string",
-    "suburb": "string",
-    "postcode": "int",
-    "brand": "string",
-    "fuelcode": "string",
+FACT_VALUES = {
+    **STATION_AND_FUEL,
     "fuel_date": "date",
     "priceupdateddate": "date",
     "price": "double",
 }
 
-FUEL_DATA = Table("fuel_data", {FACT_ID: "bigint", **_FACT_VALUES}, partition_by=("fuel_date",))
+FUEL_DATA = Table("fuel_data", {FACT_ID: "bigint", **FACT_VALUES}, partition_by=("fuel_date",))
 GEO_MAPPING = Table(
     "geo_mapping", {"address": "string", "latitude": "decimal(9,6)", "longitude": "decimal(9,6)"}
 )
@@ -49,6 +53,9 @@ ADDRESS_SUBURBS = Table(
     "address_suburbs", {"address": "string", "suburb": "string"}, merge=address_suburbs
 )
 
+# The store's note that lists the last fact id of each load.
+LAST_IDS = "last_ids"
+
 
 class ConstraintError(ValueError):
     """A load breaks one of the star's constraints and was not written."""
@@ -73,32 +80,61 @@ class Star:
 
     def joined(self) -> DataFrame:
         """Every fact with the attributes of both of its dimension rows."""
-        rows = Lookup(self.sales, SALES_KEY).join_to(self.facts)
-        rows = Lookup(self.geo, ["address"]).join_to(rows)
+        rows = Lookup(self.geo, ["address"]).join_to(self.facts)
+        rows = Lookup(self.sales, SALES_KEY).join_to(rows)
         return rows.select(*self.facts.columns, "fueltype", "sales", "latitude", "longitude")
 
 
-def to_facts(clean: DataFrame, first_id: int = 1) -> DataFrame:
-    """Number clean reports as facts, still with ``source_file``. The result is cheap to rescan."""
-    day = F.col("price_day")
-    dated = clean.withColumns({"fuel_date": month_start(day), "priceupdateddate": day})
-    values = conform(dated, {**_FACT_VALUES, "source_file": "string"})
-    return add_surrogate_key(values, FACT_ID, first_id)
+@dataclass(frozen=True)
+class StagedFacts:
+    """Facts still with ``source_file`` and without ids, and how many of them have each key."""
+
+    rows: DataFrame
+    row_count: int
+    per_fuel_month: DataFrame
+    per_address: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "StagedFacts":
+        """Count the rows of ``to_facts``, which must be a scan of stored Parquet files."""
+        counts = concurrently(
+            rows.sparkSession,
+            rows.count,
+            lambda: materialize(count_facts(rows, SALES_KEY)),
+            lambda: materialize(count_facts(rows, ["address", "suburb"])),
+        )
+        return cls(rows, *counts)
+
+
+def to_facts(clean: DataFrame) -> DataFrame:
+    """Clean reports in the form of facts: dated to the day, and with their month."""
+    dated = with_fuel_date(clean).withColumn("priceupdateddate", F.col("price_day"))
+    return conform(dated, {**FACT_VALUES, "source_file": "string"})
+
+
+def stage_facts(clean: DataFrame) -> StagedFacts:
+    """Compute the facts of some clean reports, ready to be checked and loaded."""
+    return StagedFacts.of(materialize(to_facts(clean)))
+
 
+def check_star(
+    per_fuel_month: DataFrame, per_address: DataFrame, sales: DataFrame, geo: DataFrame
+) -> DataFrame:
+    """One row per constraint of the dimensions and foreign keys, with the rows that break it.
 
-def check_star(star: Star) -> DataFrame:
-    """One row per constraint of the dimensions and foreign keys, with the rows that break it."""
+    The facts are given as their ``count_facts`` by sales key and by address.
+    """
 
     def check(name: str, rows: Column, offends: Column) -> dict:
         return {
             "check_name": name,
-            "checked_rows": F.coalesce(F.sum(rows), F.lit(0)),
-            "violations": F.coalesce(F.sum(F.when(offends, rows)), F.lit(0)),
+            "checked_rows": F.zeroifnull(F.sum(rows)),
+            "violations": F.zeroifnull(F.sum(F.when(offends, rows))),
         }
 
     members, facts, problem = F.col("dimension_rows"), F.col("fact_rows"), F.col("problem")
     sales_checks = [
-        check("sales_key_unique", members, problem == "repeated_key"),
+        check("sales_key_unique", members, problem.isin("repeated_key", "null_key")),
         check("fact_sales_key", facts, problem == "missing_key"),
     ]
     geo_checks = [
@@ -107,76 +143,72 @@ def check_star(star: Star) -> DataFrame:
         check("fact_geo_key", facts, problem == "missing_key"),
     ]
     results = [
-        summary_rows(check_keys(star.facts, star.sales, SALES_KEY), sales_checks),
-        summary_rows(check_keys(star.facts, star.geo, ["address"]), geo_checks),
-        summary_rows(star.sales, [check("sales_type_filled", F.lit(1), F.isnull("fueltype"))]),
+        summary_rows(check_keys(per_fuel_month, sales, SALES_KEY), sales_checks),
+        summary_rows(check_keys(per_address, geo, ["address"]), geo_checks),
+        summary_rows(sales, [check("sales_type_filled", F.lit(1), F.isnull("fueltype"))]),
     ]
     return union_batches(results).withColumn("passed", F.col("violations") == 0)
 
 
-def require_valid(star: Star) -> None:
-    """Raise ``ConstraintError`` unless ``check_star`` passes and every primary key is whole."""
-
-    def key_check(name: str, offending_keys: DataFrame) -> DataFrame:
-        return offending_keys.agg(
-            F.lit(name).alias("check_name"), F.sum("row_count").alias("violations")
-        )
-
-    null_sales_keys = check_primary_key(star.sales, SALES_KEY).where("problem = 'null_key'")
-    results = [
-        check_star(star),
-        key_check("sales_key_filled", null_sales_keys),
-        key_check("fact_key_unique", check_primary_key(star.facts, [FACT_ID])),
-    ]
-    if failed := union_batches(results).where(F.col("violations") > 0).collect():
-        details = sorted(f"{row.check_name} ({row.violations} rows)" for row in failed)
-        raise ConstraintError(f"load refused: {', '.join(details)}")
+def require_valid(star: Star, staged: StagedFacts) -> None:
+    """Raise ``ConstraintError`` unless ``check_star`` passes and every fact has its own id."""
+    results, bad_ids = concurrently(
+        star.facts.sparkSession,
+        check_star(staged.per_fuel_month, staged.per_address, star.sales, star.geo).collect,
+        lambda: count_bad_ids(star.facts, FACT_ID),
+    )
+    violations = {row.check_name: row.violations for row in results} | {"fact_key_unique": bad_ids}
+    if failed := [f"{name} ({rows} rows)" for name, rows in sorted(violations.items()) if rows]:
+        raise ConstraintError(f"load refused: {', '.join(failed)}")
 
 
 def prepare_load(
-    facts: DataFrame, members: DataFrame, geo: DataFrame, load_no: int
+    staged: StagedFacts, members: DataFrame, geo: DataFrame, load_no: int = 1, first_id: int = 1
 ) -> tuple[Star, dict[Table, DataFrame]]:
-    """Repair and validate the rows of ``to_facts`` and their dimensions, without storing them.
+    """Number, repair and validate a load without storing it.
 
     Fact keys without a sales member get a placeholder; any other broken constraint raises
     ``ConstraintError``. Returns the star and the load's rows for the bookkeeping tables.
     """
-    members = materialize(conform(members, FUEL_DETAILS.schema))
-    orphans = materialize(find_orphans(facts, members, SALES_KEY))
-    star = Star(
-        facts,
-        members.unionByName(sales_placeholders(orphans)),
-        materialize(conform(geo, GEO_MAPPING.schema)),
+
+    def repaired_sales() -> tuple[DataFrame, DataFrame]:
+        typed = materialize(conform(members, FUEL_DETAILS.schema))
+        missing = materialize(find_orphans(staged.per_fuel_month, typed, SALES_KEY))
+        return typed.unionByName(sales_placeholders(missing)), missing
+
+    facts, (sales, orphans), mapping = concurrently(
+        staged.rows.sparkSession,
+        lambda: number_stored_rows(staged.rows, FACT_ID, first_id),
+        repaired_sales,
+        lambda: materialize(conform(geo, GEO_MAPPING.schema)),
     )
-    require_valid(star)
+    star = Star(facts, sales, mapping)
+    require_valid(star, staged)
     load = F.lit(load_no).alias("load_no")
     return star, {
         ORPHAN_SALES_KEYS: orphans.select(load, "*"),
-        LOADED_FILES: facts.select(load, "source_file").distinct(),
-        ADDRESS_SUBURBS: address_suburbs(facts),
+        LOADED_FILES: count_facts(staged.rows, ["source_file"]).select(load, "*"),
+        ADDRESS_SUBURBS: address_suburbs(staged.per_address),
     }
 
 
-def load_star(facts: DataFrame, members: DataFrame, geo: DataFrame, store: Store) -> Star:
+def load_star(staged: StagedFacts, members: DataFrame, geo: DataFrame, store: Store) -> Star:
     """Replace the stored star and read it back. A refused load leaves the earlier one in place."""
-    star, bookkeeping = prepare_load(facts, members, geo, load_no=1)
-    store.commit(replace={**star.tables(), **bookkeeping}, notes={"last_ids": [facts.count()]})
+    star, bookkeeping = prepare_load(staged, members, geo)
+    store.commit(replace={**star.tables(), **bookkeeping}, notes={LAST_IDS: [staged.row_count]})
     return Star.read(store)
 
 
 def load_reports(spark: SparkSession, folder: str, output_dir: str | None = None) -> Star:
     """Clean the price reports of an input folder and load them, with both dimensions."""
-    facts = to_facts(clean_price_reports(spark, folder))
-    geo = locate_addresses(facts, read_input(spark, folder, "gazetteer"))
-    return load_star(facts, read_sales_members(spark, folder), geo, Store(spark, output_dir))
-
-
-def publish_if_valid(candidate: Star, store: Store) -> DataFrame:
-    """Check a candidate as it is, without repairs, store it only if it passes, and say why."""
-    results = materialize(check_star(candidate))
-    if results.where(~F.col("passed")).isEmpty():
-        load_star(candidate.facts, candidate.sales, candidate.geo, store)
-    return results
+    staged, members, places = concurrently(
+        spark,
+        lambda: stage_facts(clean_price_reports(spark, folder)),
+        lambda: read_sales_members(spark, folder),
+        lambda: read_places(spark, folder),
+    )
+    geo = locate_addresses(staged.per_address, places)
+    return load_star(staged, members, geo, Store(spark, output_dir))
 
 
 def load_star_schema(
@@ -189,10 +221,17 @@ def load_star_schema(
 def validate_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check a load that uses the supplied coordinates, and refuse it if a constraint fails."""
-    candidate = Star(
-        to_facts(clean_price_reports(spark, data_dir)),
-        read_sales_members(spark, data_dir),
-        read_input(spark, data_dir, "address_coords"),
-    )
-    return publish_if_valid(candidate, Store(spark, output_dir))
+    """Check a load that uses the supplied coordinates, and refuse it if a constraint fails.
+
+    The candidate is judged as it is, without placeholders. Only its keys are needed for that, so
+    a refused one is never even staged.
+    """
+    members = read_sales_members(spark, data_dir)
+    coordinates = read_input(spark, data_dir, "address_coords")
+    keys = with_fuel_date(read_clean(spark, data_dir, "address", "fuelcode", "price_day"))
+    counts = materialize(count_facts(keys, ["address", *SALES_KEY]))
+    results = materialize(check_star(counts, counts, members, coordinates))
+    if results.where(~F.col("passed")).isEmpty():
+        staged = stage_facts(clean_price_reports(spark, data_dir))
+        load_star(staged, members, coordinates, Store(spark, output_dir))
+    return results

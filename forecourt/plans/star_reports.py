@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.ranking import top_k
 from forecourt.plans.cleaning import clean_price_reports
-from forecourt.plans.star import FUEL_DATA, Star, load_reports, to_facts
-from forecourt.sources.store import Store
+from forecourt.plans.star import FACT_VALUES, Star, load_reports, to_facts
+from forecourt.sources.store import Store, Table
 from forecourt.sources.views import sql_over
 
 TOP_FUELS = 10
 
+# The facts on their own, for reports that need neither ids nor dimensions.
+PRICE_FACTS = Table("price_facts", FACT_VALUES)
+
 # Fuel codes by the kind of engine they serve.
 FUEL_FAMILIES = {
     "petrol": ("U91", "P95", "P98", "E10", "E85"),
@@ -75,11 +78,11 @@ def price_report(facts: DataFrame, fuels: int = TOP_FUELS) -> DataFrame:
     return top_k(per_fuel, order, fuels, "price_rank").withColumn("total_rows", total_rows)
 
 
-def top_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts alone, then report their count and the ten dearest fuel codes."""
-    store = Store(spark)
-    store.commit(replace={FUEL_DATA: to_facts(clean_price_reports(spark, data_dir))})
-    return price_report(store.read(FUEL_DATA))
+def top_fuel_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the facts, then report their count and the ten dearest fuel codes."""
+    store = Store(spark, output_dir)
+    store.commit(replace={PRICE_FACTS: to_facts(clean_price_reports(spark, data_dir))})
+    return price_report(store.read(PRICE_FACTS))
 
 
 def monthly_price_and_volume(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.components import connected_groups
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.proximity import RadiusSearch
-from forecourt.operators.rows import require_fields, require_text
-from forecourt.plans.cleaning import clean_price_reports
+from forecourt.operators.rows import drop_duplicate_rows, require_fields, require_text
+from forecourt.plans.cleaning import read_usable
 from forecourt.plans.geo import with_exact_point
 from forecourt.plans.sales import with_fuel_date
 from forecourt.sources.inputs import read_input
@@ -30,17 +30,19 @@ BRAND_HISTORY = Table(
 )
 
 
-def brand_history(clean: DataFrame) -> DataFrame:
+def brand_history(reports: DataFrame) -> DataFrame:
     """One row per run of an address's reporting days under one brand.
 
     A day's brand is that of its last dated report; at one time, the smallest brand.
     """
-    reports = require_text(require_fields(clean, ["stated_at"]), ["address", "brand"])
-    latest_first = F.col("price_day").cast("timestamp_ntz") - F.col("stated_at")
+    dated = require_text(require_fields(reports, ["stated_at"]), ["address", "brand"])
+    latest_first = F.col("price_day").cast("timestamp_ntz") - F.col("last_seen")
     by_day = Window.partitionBy("address").orderBy("price_day")
     by_version = Window.partitionBy("address").orderBy("version_no")
     return (
-        reports.groupBy("address", "price_day")
+        dated.groupBy("address", "price_day", "brand")
+        .agg(F.max("stated_at").alias("last_seen"))
+        .groupBy("address", "price_day")
         .agg(F.min(F.struct(latest_first, "brand"))["brand"].alias("brand"))
         .withColumn("rebranded", ~F.col("brand").eqNullSafe(F.lag("brand").over(by_day)))
         .withColumn("version_no", F.count_if("rebranded").over(by_day))
@@ -51,54 +53,54 @@ def brand_history(clean: DataFrame) -> DataFrame:
     )
 
 
-def turnover(clean: DataFrame) -> DataFrame:
+def turnover(reports: DataFrame) -> DataFrame:
     """Per calendar month: the addresses that are active, new, back after a break, or lapsed."""
-    active = with_fuel_date(require_text(clean, ["address"])).select("address", "fuel_date")
+    active = with_fuel_date(require_text(reports, ["address"])).select("address", "fuel_date")
     month, last_active = F.col("fuel_date"), F.col("last_active")
+    counts = {
+        "active_count": F.count("*"),
+        "new_count": F.count_if(last_active.isNull()),
+        "returned_count": F.count_if(last_active < F.add_months(month, -1)),
+    }
     months = (
-        active.distinct()
+        drop_duplicate_rows(active)
         .withColumn("last_active", F.lag(month).over(Window.partitionBy("address").orderBy(month)))
         .groupBy(month)
-        .agg(
-            F.count("*").alias("active_count"),
-            F.count_if(last_active.isNull()).alias("new_count"),
-            F.count_if(last_active < F.add_months(month, -1)).alias("returned_count"),
-        )
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
     # From here on there is one row per month. Each also stands in for the silent months after it.
     calendar = Window.orderBy(month)
     months_to_next = F.months_between(F.lead(month).over(calendar), month).cast("int")
-    counts = {name: F.when(F.col("months_on") == 0, F.col(name)).otherwise(0) for name in months.columns[1:]}
+    is_silent = F.col("months_on") > 0
     stayed = F.col("active_count") - F.col("new_count") - F.col("returned_count")
     return (
-        months.withColumn("silent_months", F.coalesce(months_to_next - 1, F.lit(0)))
+        months.withColumn("silent_months", F.zeroifnull(months_to_next - 1))
         .withColumn("months_on", F.explode(F.sequence(F.lit(0), "silent_months")))
-        .withColumns({**counts, "fuel_date": F.add_months(month, "months_on")})
+        .select(
+            F.add_months(month, "months_on").alias("fuel_date"),
+            *[F.when(is_silent, 0).otherwise(F.col(name)).alias(name) for name in counts],
+        )
         .withColumn("lapsed_count", F.lag("active_count", default=0).over(calendar) - stayed)
-        .drop("months_on")
     )
 
 
-def identity_groups(clean: DataFrame) -> DataFrame:
+def identity_groups(reports: DataFrame) -> DataFrame:
     """Group addresses that differ only in case or that share a station name and postcode.
 
     The addresses of one name and postcode are each linked to the smallest of them instead of to
     each other, which connects the same groups with one link per address.
     """
     label = ["name", "postcode"]
-    sightings = materialize(
-        require_text(clean, ["address"])
-        .select("address", F.col("servicestationname").alias("name"), "postcode")
-        .distinct()
-        .withColumns({"name": F.lower("name"), "vertex": F.lower("address")})
-    )
+    seen = require_text(reports, ["address"]).select("address", "servicestationname", "postcode")
+    lower_case = {"name": F.lower("servicestationname"), "vertex": F.lower("address")}
+    sightings = materialize(drop_duplicate_rows(seen).withColumns(lower_case))
     labelled = require_fields(require_text(sightings, ["name"]), ["postcode"])
     shared = (
         labelled.groupBy(*label)
         .agg(F.nullif(F.min("vertex"), F.max("vertex")).alias("other"))
         .where(F.isnotnull("other"))
     )
-    links = Lookup(shared, label).join_to(labelled, "inner")
+    links = Lookup(materialize(shared), label).join_to(labelled, "inner")
     groups = connected_groups(sightings.select("address", "vertex").distinct(), links, "address")
     return groups.withColumnRenamed("group_key", "station_key")
 
@@ -120,8 +122,8 @@ def market_groups(stations: DataFrame, link_km: float = MARKET_LINK_KM) -> DataF
         .agg(F.sum("members").alias("members"))
     )
     neighbours = (F.sum("members") - 1).alias("neighbour_count")
-    groups = connected_groups(reached.groupBy("address", "vertex").agg(neighbours), reached, "address")
-    return groups.selectExpr(
+    members = reached.groupBy("address", "vertex").agg(neighbours)
+    return connected_groups(members, reached, "address").selectExpr(
         "address", "group_key AS market_key", "group_size AS market_size", "neighbour_count"
     )
 
@@ -131,21 +133,21 @@ def station_brand_history(
 ) -> DataFrame:
     """Build and store a dated history of the brand under which each address traded."""
     store = Store(spark, output_dir)
-    store.commit(replace={BRAND_HISTORY: brand_history(clean_price_reports(spark, data_dir))})
+    store.commit(replace={BRAND_HISTORY: brand_history(read_usable(spark, data_dir))})
     return store.read(BRAND_HISTORY)
 
 
 def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stations that report, appear, return and fall silent each month."""
-    return turnover(clean_price_reports(spark, data_dir))
+    return turnover(read_usable(spark, data_dir))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one identity to a station whose address spelling and name changed over time."""
-    return identity_groups(clean_price_reports(spark, data_dir))
+    return identity_groups(read_usable(spark, data_dir))
 
 
 def local_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the exactly located stations into local markets chained by two-kilometre hops."""
-    addresses = clean_price_reports(spark, data_dir).select("address").distinct()
+    addresses = drop_duplicate_rows(read_usable(spark, data_dir).select("address"))
     return market_groups(with_exact_point(addresses, read_input(spark, data_dir, "gazetteer")))

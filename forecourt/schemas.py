@@ -59,12 +59,15 @@ PRODUCT_CODES = {
 
 REPORT_TEXT: Schema = dict.fromkeys(REPORT_COLUMNS, "string")
 RAW_REPORT: Schema = {**REPORT_TEXT, "source_file": "string"}
-TYPED_REPORT: Schema = {
-    **REPORT_TEXT,
+STATION_AND_FUEL: Schema = {
+    "servicestationname": "string",
+    "address": "string",
+    "suburb": "string",
     "postcode": "int",
-    "priceupdateddate": "timestamp_ntz",
-    "price": "double",
+    "brand": "string",
+    "fuelcode": "string",
 }
+TYPED_REPORT: Schema = {**STATION_AND_FUEL, "priceupdateddate": "timestamp_ntz", "price": "double"}
 CLEAN_REPORT: Schema = {
     **TYPED_REPORT,
     "source_file": "string",

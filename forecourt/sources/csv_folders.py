@@ -1,8 +1,15 @@
-"""CSV folders in the common dialect (RFC 4180), written so that they read back unchanged."""
+"""CSV folders for other tools to read, in the common dialect (RFC 4180)."""
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.rows import conform
 from forecourt.schemas import Schema, ddl
+from forecourt.sources.folders import Folder
+from forecourt.sources.scratch import scratch_path
 
 # By default Spark escapes with a backslash, trims fields on writing and puts a T in times.
 _DIALECT = {
@@ -13,16 +20,53 @@ _DIALECT = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """The declaration of a published table."""
+
+    name: str
+    schema: Schema = field(compare=False)
+
+
+class CsvFolders:
+    """The CSV tables under one output folder; without a ``root``, under a new scratch folder.
+
+    ``<root>/<name>`` only ever holds one edition of a table. A new edition is written elsewhere
+    and then swapped in, and the one it replaces is kept under ``<root>/_replaced``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self._folder = Folder(spark, root or scratch_path(spark, "output"))
+        self.root = self._folder.uri
 
+    def is_complete(self, table: CsvTable) -> bool:
+        """Whether the table's folder has the marker that Spark leaves after a finished write."""
+        return self._folder.has(f"{table.name}/_SUCCESS")
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a new folder with a header in each file. Nulls and empty text are empty fields."""
-    df.write.options(**_DIALECT).csv(folder)
+    def replace(self, table: CsvTable, rows: DataFrame) -> None:
+        """Publish ``rows``, with a header in each file. Nulls and empty text are empty fields."""
+        edition = f"{table.name}-{uuid4().hex[:12]}"
+        writer = conform(rows, table.schema).write.options(**_DIALECT)
+        writer.option("timestampNTZFormat", _TIME_FORMAT).csv(f"{self.root}/_drafts/{edition}")
+        if self._folder.has(table.name):
+            self._folder.move(table.name, f"_replaced/{edition}")
+        self._folder.move(f"_drafts/{edition}", table.name)
 
+    def write_once(
+        self, table: CsvTable, build: Callable[[], DataFrame], force: bool = False
+    ) -> bool:
+        """Build and publish a table unless a complete one is there; say whether it was built."""
+        if self.is_complete(table) and not force:
+            return False
+        self.replace(table, build())
+        return True
 
-def read_csv(spark: SparkSession, folders: list[str], schema: Schema) -> DataFrame:
-    """Read what ``write_csv`` wrote. A malformed record fails the read."""
-    reader = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folders).select(*schema)
+    def read(self, table: CsvTable) -> DataFrame:
+        """The published rows with their declared types. A malformed record fails the read."""
+        reader = self.spark.read.schema(ddl(table.schema)).options(**_DIALECT)
+        return reader.csv(f"{self.root}/{table.name}", multiLine=True, mode="FAILFAST")

@@ -6,13 +6,15 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import unquote
 from uuid import uuid4
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import compute, fs
 
 from forecourt.sources.decoders import delimited, workbook
 
@@ -22,7 +24,7 @@ CSV_EXTENSIONS = ("csv", "txt")
 WORKBOOK_EXTENSIONS = ("xlsx",)
 
 # Field values that publishers use to say "nothing here".
-NULL_WORDS = frozenset({"", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None"})
+NULL_WORDS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None")
 
 _BATCH_ROWS = 8192
 
@@ -105,36 +107,41 @@ def decode_pieces(batches: Batches, folder: str, columns: Sequence[str], out: pa
                 with _open(storage, root, piece) as file:
                     yield from _decode_piece(file, piece, columns)
 
+    def text_column(values: Sequence[str]) -> pa.Array:
+        text = pa.array(values, pa.string())
+        return compute.if_else(compute.is_in(text, pa.array(NULL_WORDS)), None, text)
+
     pending = rows()
     while chunk := list(islice(pending, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=out)
+        file_names, row_numbers, *values, outcomes = zip(*chunk)
+        yield pa.record_batch(
+            [file_names, row_numbers, *map(text_column, values), outcomes], schema=out
+        )
 
 
-def _decode_piece(file, piece: dict, columns: Sequence[str]) -> Iterator[tuple]:
+def _decode_piece(file: BinaryIO, piece: dict, columns: Sequence[str]) -> Iterator[tuple]:
+    file_name = piece["file_name"]
+    outcome = {"file_name": file_name, "byte_count": piece["byte_count"], "record_count": 0}
     try:
         header, records = _header_and_records(file, piece)
         headings = [heading.lower() for heading in header]
         places = {name: headings.index(name) for name in columns if name in headings}
         if not places:
             raise ValueError("the header has no known heading")
-        wanted = [places.get(name, -1) for name in columns]
-        count = 0
+        outcome["missing_columns"] = ",".join(name for name in columns if name not in places)
+        outcome["extra_headings"] = sum(map(bool, headings)) - len(places)
+        # The padding fills short records. Its last null is every absent column and the outcome.
+        padding = [None] * (len(header) + 1)
+        pick = itemgetter(*[places.get(name, -1) for name in columns], -1)
         for row_no, fields in records:
-            values = [fields[at] if 0 <= at < len(fields) else "" for at in wanted]
-            values = [None if value in NULL_WORDS else value for value in values]
-            yield piece["file_name"], row_no, *values, None
-            count += 1
-        outcome = {
-            "record_count": count,
-            "missing_columns": ",".join(name for name in columns if name not in places),
-            "extra_headings": sum(map(bool, headings)) - len(places),
-        }
+            yield file_name, row_no, *pick(fields + padding)
+            outcome["record_count"] += 1
     except _DAMAGE as error:
-        outcome = {"reason": f"{type(error).__name__}: {error}"}
-    yield piece["file_name"], None, *[None] * len(columns), outcome
+        outcome["reason"] = f"{type(error).__name__}: {error}"
+    yield file_name, None, *[None] * len(columns), outcome
 
 
-def _header_and_records(file, piece: dict) -> tuple[list[str], Iterator[tuple]]:
+def _header_and_records(file: BinaryIO, piece: dict) -> tuple[list[str], Iterator[tuple]]:
     if not piece["byte_count"]:
         raise ValueError("the file is empty")
     if piece["extension"] in WORKBOOK_EXTENSIONS:
@@ -147,7 +154,7 @@ def _header_and_records(file, piece: dict) -> tuple[list[str], Iterator[tuple]]:
     raise ValueError("only CSV files and .xlsx workbooks can be read")
 
 
-def _csv_records(file, piece: dict, width: int, header_end: int) -> Iterator[tuple]:
+def _csv_records(file: BinaryIO, piece: dict, width: int, header_end: int) -> Iterator[tuple]:
     starts_quoted = piece["starts_quoted"] and piece["start"] > header_end
     start = max(piece["start"], header_end)
     for fields in delimited.records(file, start, piece["end"], starts_quoted):

@@ -1,5 +1,7 @@
 """Small bookkeeping operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,12 +25,25 @@ class Folder:
         self._files.mkdirs(self._root)
         return self
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when this application ends."""
+    def _new_subfolder(self, label: str):
         path = self._child(f"{label}-{uuid4().hex}")
         self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return path.toString()
+        return path
+
+    def subfolder_until_exit(self, label: str) -> str:
+        """Make a new, uniquely named subfolder that is removed when this application ends."""
+        made = self._new_subfolder(label)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
+    @contextmanager
+    def subfolder_for_block(self, label: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the ``with`` block ends."""
+        made = self._new_subfolder(label)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
 
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
@@ -56,5 +71,6 @@ class Folder:
         """Rename a file or subfolder, never onto an existing one."""
         if self.has(new_name):
             raise FileExistsError(f"{self.uri}/{new_name} already exists")
+        self._files.mkdirs(self._child(new_name).getParent())
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {self.uri}/{name} to {new_name}")

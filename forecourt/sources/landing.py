@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.text import file_extension
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.rows import measure
 from forecourt.schemas import Schema, ddl
 from forecourt.sources.decoders import tasks
 from forecourt.sources.folders import Folder
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.sources.scratch import materialize
 
 # A CSV file larger than this is read by several tasks.
 PIECE_BYTES = 64 * 1024 * 1024
@@ -29,9 +30,7 @@ FILE_OUTCOME: Schema = {
     "reason": "string",
 }
 
-_PIECE_OUTCOME = (
-    "struct<record_count: bigint, missing_columns: string, extra_headings: int, reason: string>"
-)
+_PIECE_OUTCOME = f"struct<{ddl(FILE_OUTCOME)}>"
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,13 @@ def land_files(files: DataFrame, folder: str) -> None:
 
 
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``stored_name`` and ``byte_count`` of each file in a folder.
+    """The ``file_name``, ``stored_name`` and ``byte_count`` of each file now in a folder.
 
     Spark's file sources pass over empty files, which have to be reported as failed deliveries.
     """
     listing = partial(tasks.list_files, folder=Folder(spark, folder).uri)
     schema = "file_name string, stored_name string, byte_count bigint"
-    return spark.range(1, numPartitions=1).mapInArrow(listing, schema)
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, schema))
 
 
 def read_files(
@@ -71,11 +70,8 @@ def read_files(
     Headings are matched to the lower-case ``columns`` by name. Only file names are shuffled:
     each task streams its files, or its pieces of a large CSV file, straight from storage.
     """
-    files, size = materialize_measured(
-        files.withColumn("extension", file_extension(F.col("file_name"))),
-        total=F.sum("byte_count"),
-        largest=F.max("byte_count"),
-    )
+    files = files.withColumn("extension", file_extension(F.col("file_name")))
+    size = measure(files, total=F.sum("byte_count"), largest=F.max("byte_count"))
     spark = files.sparkSession
     uri = Folder(spark, folder).uri
     task_count = max(spark.sparkContext.defaultParallelism, size["total"] // PIECE_BYTES)
@@ -97,7 +93,7 @@ def read_files(
 
     failed = decoded.where(F.isnotnull("outcome.reason")).select("file_name")
     records = decoded.where(F.isnull("outcome")).drop("outcome")
-    return Delivery(Lookup(failed, ["file_name"]).join_to(records, "anti"), _outcomes(files, decoded))
+    return Delivery(Lookup(failed, ["file_name"]).join_to(records, "anti"), _outcomes(decoded))
 
 
 def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> DataFrame:
@@ -125,18 +121,14 @@ def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> Dat
     )
 
 
-def _outcomes(files: DataFrame, decoded: DataFrame) -> DataFrame:
+def _outcomes(decoded: DataFrame) -> DataFrame:
     """Combine the outcomes of each file's pieces; one failed piece fails the file."""
-    loaded = F.min("outcome.reason").isNull()
-    per_file = (
-        decoded.where(F.isnotnull("outcome"))
-        .groupBy("file_name")
-        .agg(
-            F.when(loaded, "loaded").otherwise("failed").alias("status"),
-            F.when(loaded, F.sum("outcome.record_count")).alias("record_count"),
-            F.when(loaded, F.min("outcome.missing_columns")).alias("missing_columns"),
-            F.when(loaded, F.min("outcome.extra_headings")).alias("extra_headings"),
-            F.min("outcome.reason").alias("reason"),
-        )
+    loaded = F.min("reason").isNull()
+    pieces = decoded.where(F.isnotnull("outcome")).select("outcome.*")
+    return pieces.groupBy("file_name", "byte_count").agg(
+        F.when(loaded, "loaded").otherwise("failed").alias("status"),
+        F.when(loaded, F.sum("record_count")).alias("record_count"),
+        F.when(loaded, F.min("missing_columns")).alias("missing_columns"),
+        F.when(loaded, F.min("extra_headings")).alias("extra_headings"),
+        F.min("reason").alias("reason"),
     )
-    return files.join(per_file, "file_name").select(*FILE_OUTCOME)

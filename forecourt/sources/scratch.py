@@ -1,23 +1,17 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,11 +19,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     The subfolder is made on first use and lasts until the application ends.
     """
-    shared = _shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _application_folders:
-        _application_folders[owner] = Folder(spark, shared).create_temporary("forecourt")
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -43,10 +33,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, also returning numeric aggregates taken during the write; 0 for no rows."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    rows = materialize(df.observe(observation, *named))
-    observed = observation.get
-    return rows, {name: observed.get(name) or 0 for name in measures}
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in a ``with`` block when it ends, as a stream has to."""
+    with Folder(spark, _application_folder(spark)).subfolder_for_block("block") as folder:
+        earlier = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(earlier)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).subfolder_until_exit("forecourt")
+    return _application_folders[owner]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

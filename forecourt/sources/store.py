@@ -1,4 +1,4 @@
-"""An output folder whose tables change together or not at all.
+"""An output folder whose Parquet tables change together or not at all.
 
 Spark writes every change to a new part folder, ``<root>/<table>/part=<id>``. A small numbered
 manifest, created last, then lists the parts that make up each table. Readers follow the newest
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.rows import conform, empty_frame
 from forecourt.schemas import Schema, ddl
 from forecourt.session import concurrently
-from forecourt.sources.csv_folders import read_csv, write_csv
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_path
 
@@ -38,7 +37,6 @@ class Table:
 
     name: str
     schema: Schema = field(compare=False)
-    csv: bool = False
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
@@ -73,22 +71,13 @@ class Store:
         """Where the table's current files are, for tools that read them directly."""
         return [f"{self.root}/{part}" for part in self._parts.get(table.name, [])]
 
-    def is_complete(self, table: Table) -> bool:
-        """Whether the table was committed and each of its parts has Spark's success marker."""
-        parts = self._parts.get(table.name, [])
-        return bool(parts) and all(self._folder.has(f"{part}/_SUCCESS") for part in parts)
-
     def read(self, table: Table) -> DataFrame:
         """The table as of now, unaffected by later commits; empty if it was never written."""
         folders = self.folders(table)
         if not folders:
             return empty_frame(self.spark, table.schema)
-        if table.csv:
-            rows = read_csv(self.spark, folders, table.schema)
-        else:
-            reader = self.spark.read.schema(ddl(table.schema))
-            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-            rows = rows.select(*table.schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
+        rows = reader.schema(ddl(table.schema)).parquet(*folders).select(*table.schema)
         if table.merge and len(folders) > 1:
             return conform(table.merge(rows), table.schema)
         return rows
@@ -119,21 +108,14 @@ class Store:
         self.version += 1
         self._parts, self.notes = parts, manifest["notes"]
 
-    def materialize_once(
-        self, table: Table, build: Callable[[], DataFrame], force: bool = False
-    ) -> bool:
-        """Build and store a table unless a complete one is there. Returns whether it was built."""
-        if self.is_complete(table) and not force:
-            return False
-        self.commit(replace={table: build()})
-        return True
+    def initialize(self, table: Table, build: Callable[[], DataFrame]) -> None:
+        """Give a table its first rows, unless it has been committed before."""
+        if table.name not in self._parts:
+            self.commit(replace={table: build()})
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/part=v{self.version + 1}-{uuid4().hex[:12]}"
         rows = conform(rows, table.schema)
-        if table.csv:
-            write_csv(rows, f"{self.root}/{part}")
-            return part
         if table.partition_by:
             # Rebalancing gives full-sized files and splits a partition too large for one task.
             rows = rows.hint("rebalance", *table.partition_by)

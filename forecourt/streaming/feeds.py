@@ -1,6 +1,7 @@
-"""Streams over feed folders, and replaying an archived table into such a folder."""
+"""Streams over feed folders, and backfilling a stream from an archived table."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.times import period_number
 from forecourt.plans.feed import UPDATE_COLUMNS, usable_updates
-from forecourt.schemas import INPUT_TABLES, Schema, ddl
+from forecourt.schemas import Schema, ddl
 from forecourt.sources.folders import Folder
-from forecourt.sources.inputs import read_input
-from forecourt.sources.store import Store, Table
+from forecourt.sources.store import Store
 from forecourt.streaming.sinks import catch_up
 
-DELIVERIES = 3
+Writer = Callable[[DataFrame, Store], DataStreamWriter]
 
-# A backlog is worked off in micro-batches of about this size.
-MAX_BATCH_BYTES = 64 * 1024**3
+DELIVERIES = 3
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The Parquet files that arrive in a folder or its subfolders, as a stream."""
-    reader = spark.readStream.schema(ddl(schema))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(folder)
+    """The Parquet files that arrive in a folder or its subfolders, as a stream.
+
+    A batch takes all new files. A size limit would cut a delivery by file, out of its order.
+    """
+    return spark.readStream.schema(ddl(schema)).parquet(folder, recursiveFileLookup=True)
 
 
 def first_deliveries(updates: DataFrame, *extra_columns: str) -> DataFrame:
@@ -38,41 +39,37 @@ def first_deliveries(updates: DataFrame, *extra_columns: str) -> DataFrame:
 def delivery_number(archive: DataFrame, arrival_time: str | None, deliveries: int) -> Column:
     """Assign rows to deliveries of similar size: by a time column, or else dealt out in turn."""
     if arrival_time is None:
-        return (F.monotonically_increasing_id() % deliveries).cast("int")
+        return F.monotonically_increasing_id() % deliveries
     second = period_number(F.col(arrival_time), 1)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     (cuts,) = archive.agg(F.percentile_approx(second, shares, 100)).first()
     return sum(((second > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
 
 
-def replay(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    writer: Callable[[DataFrame, Store], DataStreamWriter],
-    output_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+def backfill(
+    archive: DataFrame, writer: Writer, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> Store:
-    """Feed an input table to a streaming writer in several deliveries, and return its store.
+    """Feed an archived table to a streaming writer in several deliveries; return its store.
 
-    Updates arrive in order of publication. The stream stops after each delivery and resumes from
-    its checkpoint for the next, as it does when run on a schedule. An interrupted replay can be
-    called again with the same ``output_dir``.
+    Rows with a ``published_at`` arrive in that order. The stream stops after each delivery and
+    resumes from its checkpoint for the next, as it does when run on a schedule. An interrupted
+    backfill can be called again with the same ``output_dir``, and live files can follow it into
+    ``<output_dir>/feed``.
     """
-    store, schema = Store(spark, output_dir), INPUT_TABLES[table]
-    outbox = Table(f"undelivered_{table}", {**schema, "delivery": "int"}, partition_by=("delivery",))
-
-    def split() -> DataFrame:
-        archive = read_input(spark, folder, table)
-        arrival_time = "published_at" if "published_at" in schema else None
-        return archive.withColumn("delivery", delivery_number(archive, arrival_time, deliveries))
-
-    store.materialize_once(outbox, split)
-    waiting = Folder(spark, store.folders(outbox)[0])
-    feed = Folder(spark, f"{store.root}/feeds/{table}").create()
+    spark = archive.sparkSession
+    store = Store(spark, output_dir)
+    root = Folder(spark, store.root)
+    if not root.has("_backlog"):
+        arrival_time = "published_at" if "published_at" in archive.columns else None
+        split = archive.withColumn("delivery", delivery_number(archive, arrival_time, deliveries))
+        draft = f"_drafts/backlog-{uuid4().hex[:12]}"
+        split.write.parquet(f"{root.uri}/{draft}", partitionBy="delivery")
+        root.move(draft, "_backlog")
+
+    feed = Folder(spark, f"{root.uri}/feed").create()
     for number in range(deliveries):
-        if waiting.has(f"delivery={number}"):
-            waiting.move(f"delivery={number}", f"{feed.uri}/delivery-{number}")
-        store = Store(spark, store.root)
-        catch_up(spark, writer(read_feed(spark, feed.uri, schema), store))
+        if root.has(f"_backlog/delivery={number}"):
+            root.move(f"_backlog/delivery={number}", f"feed/delivery-{number}")
+        store = Store(spark, root.uri)
+        catch_up(spark, writer(read_feed(spark, feed.uri, dict(archive.dtypes)), store))
     return store

@@ -6,10 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.text import url_basename
 from forecourt.functions.times import month_start
-from forecourt.operators.keys import find_orphans
+from forecourt.operators.keys import count_facts, find_orphans
 from forecourt.operators.lookup import Lookup
-from forecourt.plans.cleaning import CLEAN_REPORTS, DEFAULT_RULES, CleaningRules, clean_prices
-from forecourt.plans.geo import geocode, usable_places
+from forecourt.plans.cleaning import (
+    CLEAN_REPORTS,
+    DEFAULT_RULES,
+    CleaningRules,
+    read_reports,
+    usable_reports,
+)
+from forecourt.plans.feed import read_updates
+from forecourt.plans.geo import geocode, read_places
 from forecourt.plans.ingest import FILE_OUTCOMES
 from forecourt.plans.sales import (
     FUEL_DETAILS,
@@ -24,15 +31,12 @@ from forecourt.sources.inputs import read_input
 from forecourt.sources.landing import land_files, list_landed, read_files
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
-from forecourt.streaming.feeds import (
-    DELIVERIES,
-    MAX_BATCH_BYTES,
-    delivery_number,
-    first_deliveries,
-    replay,
-)
+from forecourt.streaming.feeds import DELIVERIES, backfill, delivery_number, first_deliveries
 from forecourt.streaming.sinks import Additions, catch_up, store_writer
 
+# A backlog of landed files is worked off in micro-batches of about this size.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 LANDED_RECORDS = Table("landed_records", {"file_name": "string", **REPORT_TEXT})
 LANDED_OUTCOMES = Table("landed_outcomes", FILE_OUTCOMES.schema)
 UPDATE_FACTS = Table(
@@ -68,11 +72,11 @@ def landed_files_writer(landing_dir: str, store: Store) -> DataStreamWriter:
     )
 
     def additions(batch: DataFrame) -> Additions:
-        landed = materialize(list_landed(spark, landing_dir))
+        landed = list_landed(spark, landing_dir)
         is_empty = F.col("byte_count") == 0
         recorded = store.read(LANDED_OUTCOMES).where(is_empty)
         new_empty = landed.where(is_empty).join(recorded, "file_name", "anti")
-        files = landed.join(batch, "stored_name", "semi").unionByName(new_empty)
+        files = materialize(landed.join(batch, "stored_name", "semi").unionByName(new_empty))
         delivery = read_files(files, landing_dir, REPORT_COLUMNS)
         return {LANDED_RECORDS: delivery.records, LANDED_OUTCOMES: delivery.outcomes}
 
@@ -82,8 +86,8 @@ def landed_files_writer(landing_dir: str, store: Store) -> DataStreamWriter:
 def clean_reports_writer(
     raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Append clean reports. Raw rows are remembered, so a repeat is dropped however late it is."""
-    clean = clean_prices(raw, rules)
+    """Append clean reports. Fingerprints are remembered, so a repeat is dropped however late."""
+    clean = usable_reports(raw, rules).dropDuplicates(["fingerprint"])
     return store_writer(clean, store, "clean_reports", lambda batch: {CLEAN_REPORTS: batch})
 
 
@@ -95,21 +99,22 @@ def update_facts_writer(
     ``members`` start the stored dimension if there is none. A placeholder for a new fuel and month
     is committed together with the first facts that need it.
     """
-    store.materialize_once(FUEL_DETAILS, lambda: require_unique_members(members))
+    store.initialize(FUEL_DETAILS, lambda: require_unique_members(members))
     sales = Lookup(store.read(FUEL_DETAILS), SALES_KEY)
     known = F.isnotnull("fueltype")
-    or_placeholder = {n: F.when(known, F.col(n)).otherwise(value) for n, value in PLACEHOLDER.items()}
+    or_placeholder = {
+        name: F.when(known, F.col(name)).otherwise(value) for name, value in PLACEHOLDER.items()
+    }
 
     def additions(batch: DataFrame) -> Additions:
-        facts = materialize(batch)
-        orphans = find_orphans(facts, store.read(FUEL_DETAILS), SALES_KEY)
+        facts = materialize(batch.withColumn("fuel_date", month_start(F.col("priceupdateddate"))))
+        orphans = find_orphans(count_facts(facts, SALES_KEY), store.read(FUEL_DETAILS), SALES_KEY)
         return {
             UPDATE_FACTS: sales.join_to(geocode(facts, places)).withColumns(or_placeholder),
             FUEL_DETAILS: sales_placeholders(orphans),
         }
 
-    dated = first_deliveries(updates, "suburb").withColumn("fuel_date", month_start(F.col("priceupdateddate")))
-    return store_writer(dated, store, "update_facts", additions)
+    return store_writer(first_deliveries(updates, "suburb"), store, "update_facts", additions)
 
 
 def stream_landed_files(
@@ -117,7 +122,7 @@ def stream_landed_files(
 ) -> DataFrame:
     """Land the archived files in their order of arrival and ingest each once, across restarts."""
     store = Store(spark, output_dir)
-    landing_dir = f"{store.root}/feeds/landed_files"
+    landing_dir = f"{store.root}/landing"
     files = read_input(spark, data_dir, "landed_files")
     delivery = delivery_number(files, "landed_at", DELIVERIES)
     for number in range(DELIVERIES):
@@ -131,7 +136,7 @@ def stream_clean_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the raw reports as a stream, dropping repeats that arrive in different batches."""
-    store = replay(spark, data_dir, "price_reports", clean_reports_writer, output_dir)
+    store = backfill(read_reports(spark, data_dir), clean_reports_writer, output_dir)
     return store.read(CLEAN_REPORTS)
 
 
@@ -139,10 +144,10 @@ def stream_enrich_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the live updates as facts with coordinates and sales, adding placeholders as needed."""
-    places = usable_places(read_input(spark, data_dir, "gazetteer"))
+    places = read_places(spark, data_dir)
     members = read_sales_members(spark, data_dir)
 
     def writer(updates: DataFrame, store: Store) -> DataStreamWriter:
         return update_facts_writer(updates, store, places, members)
 
-    return replay(spark, data_dir, "price_updates", writer, output_dir).read(UPDATE_FACTS)
+    return backfill(read_updates(spark, data_dir), writer, output_dir).read(UPDATE_FACTS)

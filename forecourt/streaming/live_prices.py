@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.operators.ordered import latest_per_key, with_greatest_before
+from forecourt.operators.rows import union_batches
 from forecourt.plans.feed import (
     STATION_FUEL,
     UPDATE_COLUMNS,
     UPDATE_ORDER,
     current_prices,
+    read_updates,
     valid_updates,
 )
 from forecourt.schemas import PRICE_UPDATE
 from forecourt.sources.store import Store, Table
-from forecourt.streaming.feeds import replay
+from forecourt.streaming.feeds import backfill
 from forecourt.streaming.sinks import Additions, store_writer
 
 JUMP_CENTS = 15
@@ -63,9 +65,10 @@ def price_jumps(arrivals: DataFrame, watched: DataFrame, cents: float = JUMP_CEN
     """
     update = F.struct(*UPDATE_ORDER, "price")
     # Watched prices have no publication time here, which sorts them before every arrival.
-    sequence = valid_updates(arrivals, "published_at").unionByName(watched, allowMissingColumns=True)
+    sequence = union_batches([valid_updates(arrivals, "published_at"), watched])
+    arrival_order = ["published_at", "update_id"]
     return (
-        with_greatest_before(sequence, STATION_FUEL, ["published_at", "update_id"], update, "current")
+        with_greatest_before(sequence, STATION_FUEL, arrival_order, update, "current")
         .where(update > F.col("current"))
         .select(*UPDATE_COLUMNS, F.col("current.price").alias("previous_price"))
         .where(F.round(F.abs(F.col("price") - F.col("previous_price")), 6) >= cents)
@@ -91,7 +94,7 @@ def stream_current_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of current prices, unharmed by late or redelivered updates."""
-    store = replay(spark, data_dir, "price_updates", current_prices_writer, output_dir)
+    store = backfill(read_updates(spark, data_dir), current_prices_writer, output_dir)
     return store.read(CURRENT_PRICES)
 
 
@@ -99,5 +102,5 @@ def stream_price_jump_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert as soon as a station's current price moves by 15 cents or more."""
-    store = replay(spark, data_dir, "price_updates", jump_alerts_writer, output_dir)
+    store = backfill(read_updates(spark, data_dir), jump_alerts_writer, output_dir)
     return store.read(JUMP_ALERTS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.session import session_settings
+from forecourt.sources.scratch import short_lived_scratch
 from forecourt.sources.store import Store, Table
 
 Additions = Mapping[Table, DataFrame]
@@ -18,6 +19,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def store_writer(
@@ -38,7 +40,8 @@ def store_writer(
             # Stateful steps save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(add=additions(batch), notes={progress: batch_id})
+            with short_lived_scratch(store.spark):
+                store.commit(add=additions(batch), notes={progress: batch_id})
 
     writer = stream.writeStream.foreachBatch(commit_batch)
     return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
@@ -46,7 +49,10 @@ def store_writer(
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start or resume a stream, process all that has arrived, and stop."""
-    unset = {name: v for name, v in _STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    # Left alone, the file source starts a task per new file just to look up its size.
+    listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    defaults = _STREAM_DEFAULTS | listing_tasks
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with session_settings(spark, unset):
         query = writer.trigger(availableNow=True).start()
         try:

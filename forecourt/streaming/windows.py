@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.times import hour_start, period_number
 from forecourt.operators.ordered import latest_per_key
-from forecourt.plans.feed import UPDATE_COLUMNS
+from forecourt.plans.feed import UPDATE_COLUMNS, read_updates
 from forecourt.schemas import PRICE_UPDATE
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
-from forecourt.streaming.feeds import first_deliveries, replay
+from forecourt.streaming.feeds import backfill, first_deliveries
 from forecourt.streaming.sinks import Additions, store_writer
 
 LATE_AFTER = timedelta(hours=24)
@@ -144,32 +144,36 @@ def hourly_prices_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
         )
         return {HOURLY_TOTALS: _sum_hours(contributions), LATE_UPDATES: batch.where(is_late)}
 
-    return store_writer(first_deliveries(updates, "published_at"), store, "hourly_prices", additions)
+    valid = first_deliveries(updates, "published_at")
+    return store_writer(valid, store, "hourly_prices", additions)
 
 
 def read_hourly_prices(store: Store) -> DataFrame:
     """The stored hours with the mean price of their on-time updates."""
-    hours = store.read(HOURLY_TOTALS)
-    return hours.withColumn("avg_price", F.try_divide("price_sum", "on_time_count")).drop("price_sum")
+    mean = F.try_divide("price_sum", "on_time_count")
+    return store.read(HOURLY_TOTALS).withColumn("avg_price", mean).drop("price_sum")
 
 
 def sessions_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert each batch's sessions, which extend or bridge the stored ones they touch."""
-    return store_writer(
-        first_deliveries(updates), store, "sessions", lambda batch: {UPDATE_SESSIONS: sessions_of(batch)}
-    )
+
+    def additions(batch: DataFrame) -> Additions:
+        return {UPDATE_SESSIONS: sessions_of(batch)}
+
+    return store_writer(first_deliveries(updates), store, "sessions", additions)
 
 
 def read_sessions(store: Store) -> DataFrame:
     """The stored sessions with their number of distinct fuel codes."""
-    return store.read(UPDATE_SESSIONS).withColumn("fuel_count", F.size("fuelcodes")).drop("fuelcodes")
+    sessions = store.read(UPDATE_SESSIONS)
+    return sessions.withColumn("fuel_count", F.size("fuelcodes")).drop("fuelcodes")
 
 
 def stream_weekly_brand_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain sliding seven-day price statistics per brand and fuel."""
-    store = replay(spark, data_dir, "price_updates", weekly_prices_writer, output_dir)
+    store = backfill(read_updates(spark, data_dir), weekly_prices_writer, output_dir)
     return store.read(WEEKLY_BRAND_PRICES)
 
 
@@ -177,7 +181,7 @@ def stream_hourly_prices_with_late(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish hourly average prices per fuel, setting aside updates more than a day late."""
-    store = replay(spark, data_dir, "price_updates", hourly_prices_writer, output_dir)
+    store = backfill(read_updates(spark, data_dir), hourly_prices_writer, output_dir)
     return read_hourly_prices(store)
 
 
@@ -185,4 +189,4 @@ def stream_update_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each station's updates into bursts, to tell one repricing from a runaway feed."""
-    return read_sessions(replay(spark, data_dir, "price_updates", sessions_writer, output_dir))
+    return read_sessions(backfill(read_updates(spark, data_dir), sessions_writer, output_dir))
