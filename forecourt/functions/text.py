@@ -43,8 +43,8 @@ def url_basename(url: Column) -> Column:
 
 
 def file_extension(name: Column) -> Column:
-    """The lower-case text after the last dot; null without a dot."""
-    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+    """The lower-case text after the last dot; empty without a dot."""
+    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
 def parse_number(text: Column) -> Column:

@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tasks are small and share a heap, so Spark's 64 MB memory pages are mostly waste.
+LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.shuffle.partitions": "8"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,9 +29,16 @@ def build_session(
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)
+        if is_local(master):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master runs all tasks inside one process."""
+    return master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import is_local
 from forecourt.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -45,18 +46,19 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = Folder(spark, shared).subfolder_until_exit("forecourt")
     return _application_folders[owner]
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] == "local":
+    if is_local(context.master):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

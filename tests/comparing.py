@@ -1,14 +1,18 @@
 """Comparing a Spark result with the answer of a plain SQL statement."""
 
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt import plain_sql
 from forecourt.schemas import INPUT_TABLES
+from tests.building import frame
 
 
 def sql_answer(name: str, data_dir: str) -> pa.Table:
@@ -41,3 +45,27 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    chosen = df.select(*columns) if columns else df
+    return in_any_order(map(tuple, chosen.collect()))
+
+
+def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Expected rows, put in the order of ``rows_of``."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """The value of an expression over a column named ``text``, for each of the texts."""
+    inputs = frame(spark, "text string", [(text,) for text in texts])
+    return dict(inputs.select("text", expression).collect())
