@@ -109,5 +109,9 @@ def rank_feeds(symptoms: DataFrame) -> DataFrame:
 
 
 def detect_faulty_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stations whose timing, prices or missing values suggest a faulty feed."""
+    """Tell the feed's operators which senders to look into first.
+
+    One row per address, ranked by ``anomaly_score``, with its symptoms and the one that stands out
+    most.
+    """
     return rank_feeds(station_symptoms(read_updates(spark, data_dir)))

@@ -67,7 +67,11 @@ def _weigh(hypothesis: Column) -> Column:
 def infer_missing_fuel_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict the fuel code of updates that lack one, and of held-out updates as a test."""
+    """Rescue updates that came without a fuel code.
+
+    One row per such update and, as a test, per update on a held-out day, with its
+    ``predicted_code``. The accuracy of model and baseline is stored in ``model_scores``.
+    """
     updates = require_fields(read_updates(spark, data_dir), ["address", "priceupdateddate"])
     updates = filter_range(updates, "price", MIN_PRICE, MAX_PRICE)
     updates = drop_duplicate_rows(updates.select(*UPDATE_COLUMNS))

@@ -149,7 +149,11 @@ def estimate_held_out(valid: DataFrame) -> DataFrame:
 def learn_price_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn to estimate a station's price on a day without its report, and test the estimates."""
+    """Fill a station's missing prices better than the fuel's mean would.
+
+    Every fifth day of the month is held out. One row per held-out update, with the estimate and
+    that mean. The errors of both are stored in ``model_scores``.
+    """
     estimates = materialize(estimate_held_out(valid_updates(read_updates(spark, data_dir))))
     report_scores(
         Store(spark, output_dir),

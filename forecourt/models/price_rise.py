@@ -150,7 +150,12 @@ def _signals() -> Column:
 def predict_price_rise(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict whether each station's next price will jump, so motorists can fill up before it."""
+    """Warn motorists to fill up before a price jumps.
+
+    One row per update from May 2025 on that has a next one, with the chance that the next is ten
+    cents higher and whether it ``rose``. The area under the ROC curve is stored in
+    ``model_scores``.
+    """
     predictions = materialize(predict_rises(valid_updates(read_updates(spark, data_dir))))
     area = None
     if all(_outcome_counts(predictions)):

@@ -1,8 +1,11 @@
 """Forecasting a year of each area's sales from its trend and season.
 
-Per series, the logarithm of sales is fitted by least squares with one level for each month of the
-year and one common slope. That has a closed form in sums, so all series are fitted at once by two
-aggregations. Zero and negative figures are corrections rather than sales, and are not fitted.
+Per series, the logarithm of sales is one level for each month of the year plus a common slope. The
+slope is the median of the changes from one year to the next, and each level is the median of its
+month with the slope taken out, so a misprinted figure moves neither. Zero and negative figures
+are corrections rather than sales, and are not fitted.
+
+A series has one row per calendar month, and all series are fitted together after one shuffle.
 """
 
 from datetime import date
@@ -33,57 +36,72 @@ def forecast_year(figures: DataFrame, first_month: date = FIRST_FORECAST_MONTH)
     Each row also has the month's actual figure, if there is one, and a baseline: the mean of the
     twelve most recent training figures.
     """
-    step, value, trains = F.col("step"), F.col("sales_value"), F.col("step") < 0
-    newest_first = Window.partitionBy(*_SERIES).orderBy(step.desc())
-    log_value = F.when(trains & (value > 0), F.log(value))
-    seasons = (
+    step = F.col("step")
+    points = (
         require_fields(figures, ["sales_value"])
         .withColumn("step", F.months_between("sales_month", F.lit(first_month)).cast("int"))
         .where(step < 12)
-        .withColumn("is_recent", trains & (F.count_if(trains).over(newest_first) <= 12))
-        .groupBy(*_SERIES, F.pmod(step, 12).alias("season"))
+    )
+    # A month of the year that was never published takes the series' average level.
+    level = F.coalesce("season.level", "mean_level")
+    trend = F.zeroifnull(F.exp(level + F.col("slope") * step))
+    return (
+        _fit_series(points)
+        .where(F.col("months") >= MIN_TRAINING_MONTHS)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .withColumn("season", F.try_element_at("seasons", step))
+        .select(
+            *_SERIES,
+            F.add_months(F.lit(first_month), step).alias("sales_month"),
+            F.least(trend, MAX_GROWTH * F.abs("record")).alias("forecast_value"),
+            F.col("season.actual").alias("actual_value"),
+            "baseline_value",
+        )
+    )
+
+
+def _fit_series(points: DataFrame) -> DataFrame:
+    """One row per series. ``step`` counts months from the first forecast; those below 0 train."""
+    step, value, trains = F.col("step"), F.col("sales_value"), F.col("step") < 0
+    log_value = F.when(trains & (value > 0), F.log(value))
+    series = Window.partitionBy(*_SERIES)
+    newest_first = series.orderBy(step.desc())
+    year_before = F.max(log_value).over(newest_first.rangeBetween(12, 12))
+    seasons = (
+        points.withColumns(
+            {
+                "is_recent": trains & (F.count_if(trains).over(newest_first) <= 12),
+                "growth": (log_value - year_before) / 12,
+            }
+        )
+        .withColumn("slope", F.zeroifnull(F.median("growth").over(series)))
+        .groupBy(*_SERIES, "slope", F.pmod(step, 12).alias("season"))
         .agg(
             F.count_if(trains).alias("months"),
             F.sum(F.when(F.col("is_recent"), value / 12)).alias("recent_share"),
             F.max(F.when(trains, value)).alias("record"),
             F.max(F.when(~trains, value)).alias("actual"),
-            F.regr_avgx(log_value, step).alias("mean_step"),
-            F.regr_avgy(log_value, step).alias("mean_log"),
-            F.regr_sxx(log_value, step).alias("step_squares"),
-            F.regr_sxy(log_value, step).alias("products"),
+            F.median(log_value - F.col("slope") * step).alias("level"),
         )
     )
-    fit = F.struct("mean_step", "mean_log", "actual")
-    series = seasons.groupBy(*_SERIES).agg(
+    season = F.struct("season", F.struct("level", "actual"))
+    return seasons.groupBy(*_SERIES, "slope").agg(
         F.sum("months").alias("months"),
         F.sum("recent_share").alias("baseline_value"),
         F.max("record").alias("record"),
-        F.avg("mean_step").alias("mean_step"),
-        F.avg("mean_log").alias("mean_log"),
-        F.coalesce(F.try_divide(F.sum("products"), F.sum("step_squares")), F.lit(0)).alias("slope"),
-        F.map_from_entries(F.collect_list(F.struct("season", fit))).alias("seasons"),
-    )
-    # A month of the year that was never published takes the series' average season.
-    mean_step, mean_log = (F.coalesce(f"own.{name}", name) for name in ("mean_step", "mean_log"))
-    trend = F.coalesce(F.exp(mean_log + F.col("slope") * (step - mean_step)), F.lit(0))
-    return (
-        series.where(F.col("months") >= MIN_TRAINING_MONTHS)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
-        .withColumn("own", F.try_element_at("seasons", step))
-        .select(
-            *_SERIES,
-            F.add_months(F.lit(first_month), step).alias("sales_month"),
-            F.least(trend, MAX_GROWTH * F.abs("record")).alias("forecast_value"),
-            F.col("own.actual").alias("actual_value"),
-            "baseline_value",
-        )
+        F.avg("level").alias("mean_level"),
+        F.map_from_entries(F.collect_list(season)).alias("seasons"),
     )
 
 
 def forecast_area_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast twelve months of sales for each area and pump fuel, and test them on the actuals."""
+    """Plan a year of supply for each area.
+
+    One row per area, pump fuel and month from March 2024, forecast from the months before. The
+    errors of the forecast and of a flat baseline are stored in ``model_scores``.
+    """
     figures = latest_figures(read_input(spark, data_dir, "area_sales"), PRODUCT_CODES)
     forecasts = materialize(forecast_year(figures))
     report_scores(

@@ -59,11 +59,16 @@ def _fit_centres(profiles: DataFrame, rows: int, segments: int) -> list[tuple[fl
         .sortWithinPartitions("address")
         .select(array_to_vector(F.array("avg_price", "std_price")).alias("features"))
     )
-    model = KMeans(k=segments, seed=SEED, tol=0.01).fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=SEED, tol=0.01, solver="row").fit(points)
     return sorted({tuple(centre.round(9).tolist()) for centre in model.clusterCenters()})
 
 
 def cluster_station_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort stations into four segments by the level and variability of their petrol price."""
+    """Sort stations into steady and volatile, cheap and dear.
+
+    One row per address with ten or more U91 reports, with its mean and deviation, and which of up
+    to four segments is nearest.
+    """
     clean = read_clean(spark, data_dir, "address", "fuelcode", "price")
     return segment_stations(pricing_profiles(clean))

@@ -1,8 +1,10 @@
 """Looking back or ahead within a key's rows, even when one key holds much of the table.
 
-A window partitioned by key sends all of that key's rows to one task. These operators cut each
-key into slices along its order (hours, for time series), run the window inside each slice, and
-pass only one or two rows per slice across the cuts.
+A window partitioned by key sends all of that key's rows to one task, and partitioning by time as
+well fails on a sender whose clock is stuck. These operators sort the table by key and order, cut
+it into slices of equal length and run the window inside each slice. Only one row crosses each cut.
+
+``order`` must not tie within a key. The sort is done, and stored, when an operator is called.
 """
 
 from collections.abc import Sequence
@@ -10,42 +12,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import SECONDS_PER_HOUR, period_number
+from forecourt.operators.ranking import number_stored_rows
+from forecourt.session import shuffle_tasks
+from forecourt.sources.scratch import materialize
+
+# Slices are dealt to tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 16
+
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add struct ``previous``: ``columns`` of the key's row just before; null for the first.
-
-    ``order`` starts with a time column and must not tie within a key.
-    """
-    return _with_neighbour(df, keys, order, columns, "previous", F.asc)
+    """Add struct ``previous``: ``columns`` of the key's row just before; null for the first."""
+    return _with_neighbour(df, keys, order, columns, "previous", rows_back=1)
 
 
 def with_next(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add struct ``next``; the mirror image of ``with_previous``."""
-    return _with_neighbour(df, keys, order, columns, "next", F.desc)
+    """Add struct ``next``: ``columns`` of the key's row just after; null for the last."""
+    return _with_neighbour(df, keys, order, columns, "next", rows_back=-1)
 
 
-def _with_neighbour(df, keys, order, columns, name, direction) -> DataFrame:
-    sort = [direction(column) for column in order]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort)
-    across_slices = Window.partitionBy(*keys).orderBy(*sort)
-    neighbour = F.lag(F.struct(*columns))
-    marked = _sliced(df, order[0]).withColumns(
-        {name: neighbour.over(in_slice), "_closes": F.lead("_slice").over(in_slice).isNull()}
-    )
-    opens = F.isnull(name)
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_across", neighbour.over(across_slices))
-        .where(opens)
-        .select(*df.columns, F.col("_across").alias(name))
+def _with_neighbour(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    rows_back: int,
+) -> DataFrame:
+    """A row next to a cut is also lent to the slice on the other side."""
+    rows, length = _in_slices(df, [*keys, *order])
+    own_slice = F.expr(f"_place DIV {length}")
+    slice_served = F.expr(f"(_place + {rows_back}) DIV {length}")
+    in_slice = Window.partitionBy("_slice", *keys).orderBy("_place")
+    return (
+        rows.withColumn("_slice", F.explode(F.sequence(own_slice, slice_served)))
+        .withColumn(name, F.lag(F.struct(*columns), rows_back).over(in_slice))
+        .where(F.col("_slice") == own_slice)
+        .select(*df.columns, name)
     )
-    return marked.where(~opens).select(*df.columns, name).unionByName(openers)
 
 
 def with_greatest_before(
@@ -53,30 +62,33 @@ def with_greatest_before(
 ) -> DataFrame:
     """Add column ``name``: the greatest non-null ``value`` among the key's earlier rows.
 
-    ``order`` starts with a time column. With a struct ``value`` that begins with that time, this
-    is an as-of lookup. Each slice is preceded by one extra row holding the greatest value of all
-    earlier slices.
+    With a struct ``value`` that begins with the time, this is an as-of lookup. Where a key goes on
+    after a cut, an extra row brings in the greatest value of its earlier slices.
     """
-    rows = _sliced(df, order[0]).withColumns({"_value": value, "_own": F.lit(True)})
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy("_own", *order).rowsBetween(*earlier)
+    rows, length = _in_slices(df, [*keys, *order])
+    rows = rows.withColumns({"_slice": F.expr(f"_place DIV {length}"), "_value": value})
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER)
+    earlier_rows = Window.partitionBy("_slice", *keys).orderBy("_place").rowsBetween(*_EARLIER)
     carried = (
-        rows.groupBy(*keys, "_slice")
+        rows.groupBy("_slice", *keys)
         .agg(F.max("_value").alias("_value"))
-        .withColumns({"_value": F.max("_value").over(earlier_slices), "_own": F.lit(False)})
+        .withColumn("_value", F.max("_value").over(earlier_slices))
         .where(F.isnotnull("_value"))
     )
+    # The extra rows have no place, which sorts them first.
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, F.max("_value").over(earlier_rows))
-        .where("_own")
+        .where(F.isnotnull("_place"))
         .select(*df.columns, name)
     )
 
 
-def _sliced(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn("_slice", period_number(F.col(time), SECONDS_PER_HOUR))
+def _in_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_place`` in ``order``, and the number of places in a slice."""
+    in_order = materialize(df.orderBy(*order))
+    slices = _SLICES_PER_TASK * shuffle_tasks(df.sparkSession)
+    return number_stored_rows(in_order, "_place"), in_order.count() // slices + 1
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -72,7 +72,8 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFram
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     task_number = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int")
     # This window sees one row per file.
-    offset = F.sum("count").over(Window.orderBy(task_number, "_file")) - F.col("count")
+    as_written = Window.orderBy(task_number, F.length("_file"), "_file")
+    offset = F.sum("count").over(as_written) - F.col("count")
     files = materialize(placed.groupBy("_file").count().select("_file", offset.alias("_offset")))
     number = F.col("_offset") + F.col("_row") + start
     return Lookup(files, ["_file"]).join_to(placed).select(number.alias(name), *stored.columns)

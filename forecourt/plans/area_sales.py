@@ -43,10 +43,9 @@ _FIGURE = {
 }
 
 
-def _one_row_per_edition(typed: DataFrame, products: Collection[str] = SALES_MEASURES) -> DataFrame:
-    """Of several figures published on one day the largest counts."""
-    largest = [F.expr(f"max({name}) AS {name}") for name in products]
-    return typed.groupBy(*_AREA_MONTH, "published_on").agg(*largest)
+def _one_row_per_edition(editions: DataFrame) -> DataFrame:
+    largest = [F.expr(f"max({name}) AS {name}") for name in SALES_MEASURES]
+    return editions.groupBy(*_AREA_MONTH, "published_on").agg(*largest)
 
 
 def _newest_figures(figures: DataFrame) -> DataFrame:
@@ -67,9 +66,9 @@ SALES_FIGURES = Table(
 
 
 def typed_editions(sheets: DataFrame, products: Collection[str] = SALES_MEASURES) -> DataFrame:
-    """One wide row of numbers per area, month and day of publication."""
-    numbers = {name: parse_number(F.col(name)) for name in products}
-    return _one_row_per_edition(monthly_rows(sheets).withColumns(numbers), numbers)
+    """One wide row per area, month and day of publication; of several figures, the largest."""
+    largest = [F.max(parse_number(F.col(name))).alias(name) for name in products]
+    return monthly_rows(sheets).groupBy(*_AREA_MONTH, "published_on").agg(*largest)
 
 
 def latest_sheet(sheets: DataFrame, products: Collection[str]) -> DataFrame:
@@ -188,7 +187,11 @@ def year_on_year(sheets: DataFrame) -> DataFrame:
 
 
 def melt_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape all areas' wide sheets into typed rows, one per product, keeping missing figures."""
+    """Make the areas' spreadsheets fit for grouping and filtering.
+
+    One row per sheet row and product, for every edition. A cell that holds no number gives a null
+    value; a row that names no month is left out.
+    """
     sheets = read_input(spark, data_dir, "area_sales")
     return melt_sheet(sheets, ["area_id", "published_on"], SALES_MEASURES)
 
@@ -196,9 +199,10 @@ def melt_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sales_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of the latest and the original figure per area, month and product.
+    """Follow the sales figures as later editions correct them.
 
-    The early editions are stored first. The later ones are upserted twice, as a redelivery would.
+    One row per area, month and product, with the latest and the first figure and the number of
+    editions. Those from 2024 on are upserted into the earlier ones twice, as a redelivery would.
     """
     store = Store(spark, output_dir)
     sheets = read_input(spark, data_dir, "area_sales")
@@ -209,15 +213,27 @@ def upsert_sales_revisions(
 
 
 def impute_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the coded sales dimension of every area, filling gaps with the area's own means."""
+    """Give each area an unbroken sales series for every pump fuel.
+
+    One row per area, fuel and published month of 2024 and 2025. A missing figure takes the mean of
+    the area's others and is marked ``imputed``.
+    """
     return impute_figures(read_input(spark, data_dir, "area_sales"))
 
 
 def area_sales_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published totals that disagree with the sum of their components."""
+    """Catch misprints in the sales sheets by adding them up again.
+
+    One row per distinct sheet row and petrol, jet fuel or LPG total that is further from its parts
+    than rounding explains. A total with a missing part is not checked.
+    """
     return inconsistent_totals(read_input(spark, data_dir, "area_sales"))
 
 
 def area_sales_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each area's monthly sales with the year before and give moving annual totals."""
+    """Show how sales develop once the seasons are taken out.
+
+    One row per latest figure, with its ratio to the same month a year earlier and the total of the
+    last twelve months, which is null unless all twelve are known.
+    """
     return year_on_year(read_input(spark, data_dir, "area_sales"))

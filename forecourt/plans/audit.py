@@ -148,24 +148,40 @@ def repeated_reports(clean: DataFrame) -> DataFrame:
 
 
 def cleaning_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows that enter and leave each cleaning stage."""
+    """Explain the difference between the raw and the clean row count.
+
+    One row for each of the six stages, with the rows that go in and come out and the dates that are
+    still null afterwards.
+    """
     return stage_audit(read_reports(spark, data_dir))
 
 
 def quarantine_rejected_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store clean and rejected reports apart, and return the rejected ones with their reasons."""
+    """Set aside what cleaning would lose, so that it can be fixed at the source.
+
+    One row per dropped raw row, unchanged, with the first ``reason`` that applies. The clean rows
+    are stored in the same commit, and the two tables add up to the input.
+    """
     store = Store(spark, output_dir)
     quarantine(read_reports(spark, data_dir), store)
     return store.read(REJECTED_REPORTS)
 
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each delivered file by what survives cleaning and how well its dates fit its month."""
+    """Compare the delivered files, to find publishers who send poor or misdated data.
+
+    One row per file: its raw and clean rows, the dates filled in, the reports dated before or after
+    its month, and the days that it covers.
+    """
     return score_files(read_reports(spark, data_dir))
 
 
 def surviving_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reports still counted twice because the copies differed in padding, format or file."""
+    """Measure the double counting that exact de-duplication leaves.
+
+    One row per dated report that occurs more than once when clean, as happens when a file is
+    reissued or a copy is padded, with its number of copies and of files.
+    """
     return repeated_reports(clean_price_reports(spark, data_dir))

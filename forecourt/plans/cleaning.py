@@ -134,5 +134,9 @@ def read_clean(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def clean_price_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw price reports: no repeats, stripped text, plausible prices, usable dates."""
+    """Turn the raw text reports into the typed table that the other jobs build on.
+
+    One row per distinct raw report with a station name, a price of 50 to 300 cents and a date. A
+    date that had to be taken from the file's name shows as a null ``stated_at``.
+    """
     return clean_prices(read_reports(spark, data_dir))

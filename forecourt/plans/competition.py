@@ -120,22 +120,38 @@ def followed_rises(
 
 
 def cheapest_stations_by_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three stations with the lowest current price for each fuel in every suburb."""
+    """Tell motorists where to fill up.
+
+    The three lowest current prices for each fuel in each suburb, out of ``station_count``. Suburbs
+    are matched in any case, and equal prices go by address.
+    """
     return cheapest_in_suburb(current_prices(read_updates(spark, data_dir), "suburb", "brand"))
 
 
 def nearby_competitor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station's current prices with those of the stations within five kilometres."""
+    """Show each station where it stands against its neighbours.
+
+    One row per exactly located station and fuel, with the number, mean and least of the other
+    current prices within five kilometres, and how many undercut it.
+    """
     current = current_prices(read_updates(spark, data_dir))
     return rival_prices(with_exact_point(current, read_input(spark, data_dir, "gazetteer")))
 
 
 def nearest_lpg_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every station the nearest other one that sells LPG, to show gaps in supply."""
+    """Show where cars that run on gas have far to go.
+
+    One row per exactly located station, with the closest other one that sells LPG and the distance
+    to it, however great.
+    """
     gazetteer = read_input(spark, data_dir, "gazetteer")
     return nearest_seller(read_updates(spark, data_dir), gazetteer, "LPG")
 
 
 def price_rise_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which brands' sharp price rises are followed by other local stations within a week."""
+    """Show which brands lead the market up.
+
+    One row per pair of brands: how many of the leader's rises of ten cents or more were matched
+    within a week by another station of the follower, for that fuel in that suburb.
+    """
     return followed_rises(valid_updates(read_updates(spark, data_dir), "brand", "suburb"))

@@ -64,11 +64,19 @@ def fill_details(clean: DataFrame) -> DataFrame:
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every station once, with its usual name and brand, its activity and its position."""
+    """List every station once, although its reports describe it in many ways.
+
+    One row per address, with its commonest name, suburb, postcode and brand, the span and number of
+    its reports, and its position.
+    """
     clean = read_clean(spark, data_dir, "address", *STATION_DETAILS, "price_day")
     return describe_stations(clean, read_places(spark, data_dir))
 
 
 def fill_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete reports that lack a suburb, postcode or brand from their station's other reports."""
+    """Keep incomplete reports from dropping out of suburb and brand figures.
+
+    The clean reports, with each null suburb, postcode or brand taken from what the address usually
+    says. ``filled_fields`` counts the values put in.
+    """
     return fill_details(materialize(clean_price_reports(spark, data_dir)))

@@ -35,13 +35,21 @@ def export_preview(exported: DataFrame, folders: CsvFolders, rows: int = PREVIEW
 def export_clean_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the clean reports as a CSV folder and return what other tools will read."""
+    """Hand the clean reports to tools that only read CSV.
+
+    Replaces the folder ``clean_export`` and returns it as read back. The source file is left out,
+    and empty text comes back as null.
+    """
     return export_clean(clean_price_reports(spark, data_dir), CsvFolders(spark, output_dir))
 
 
 def export_preview_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the CSV export and a preview file with its first hundred rows."""
+    """Give a small taste of the export that opens in a spreadsheet.
+
+    Publishes the export, then its first hundred rows by day and station as the single file in
+    ``export_preview``, and returns those.
+    """
     folders = CsvFolders(spark, output_dir)
     return export_preview(export_clean(clean_price_reports(spark, data_dir), folders), folders)

@@ -88,7 +88,12 @@ def merge_into_board(board: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_current_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored price board, first built from the monthly files, with the live feed."""
+    """Keep one board of what each station charges, from both sources.
+
+    The board starts from the monthly files, and each run merges the live feed into it. One row per
+    station and fuel, with its ``old_price`` and whether it was ``inserted``, ``updated`` or
+    ``kept``.
+    """
     store = Store(spark, output_dir)
     store.initialize(PRICE_BOARD, lambda: board_from_reports(read_usable(spark, data_dir)))
     merged = merge_into_board(store.read(PRICE_BOARD), read_updates(spark, data_dir))

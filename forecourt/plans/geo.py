@@ -145,7 +145,11 @@ def _street_and_locality(address: Column) -> tuple[Column, Column]:
 def build_geo_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every station address coordinates and store them as CSV, unless that is already done."""
+    """Put the stations on the map.
+
+    One row per address, with a ``match_level`` of ``address``, ``suburb`` or ``none``, published as
+    the CSV folder ``geo_dimension``. A complete folder is returned without being built again.
+    """
     folders = CsvFolders(spark, output_dir)
     folders.write_once(
         GEO_DIMENSION,
@@ -157,7 +161,11 @@ def build_geo_dimension(
 def extend_geo_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and unresolved addresses into a coordinates table, keeping what it has."""
+    """Top up an older coordinates file without moving any station that it places.
+
+    One row per address of either source. ``merge_action`` says whether its position was ``kept``,
+    ``updated`` or ``inserted``, or is still ``unresolved``.
+    """
     store = Store(spark, output_dir)
     supplied = one_position_per_address(read_input(spark, data_dir, "address_coords"))
     store.initialize(KNOWN_COORDINATES, lambda: supplied.withColumn("merge_action", F.lit(None)))
@@ -168,7 +176,10 @@ def extend_geo_dimension(
 
 
 def geo_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses that break the primary or foreign key of the supplied coordinates."""
+    """Say what must be fixed before the supplied coordinates can be a dimension.
+
+    One row per address that is null there, repeated there, or reported but missing there.
+    """
     facts = require_fields(read_clean(spark, data_dir, "address"), ["address"])
     coordinates = read_input(spark, data_dir, "address_coords")
     checked = check_keys(count_facts(facts, ["address"]), coordinates, ["address"])
@@ -177,12 +188,20 @@ def geo_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per postcode how much is located exactly, only by suburb, or not at all."""
+    """Show where the gazetteer is too thin for maps to be trusted.
+
+    One row per postcode and match level, with its addresses, its reports and their share of the
+    postcode's reports.
+    """
     clean = read_clean(spark, data_dir, "address", "suburb", "postcode")
     return coverage_by_postcode(clean, read_places(spark, data_dir))
 
 
 def suggest_gazetteer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the closest gazetteer spelling for each address that the exact lookup missed."""
+    """Offer corrections for addresses that were probably just misspelt.
+
+    One row per address without an exact entry, with the closest place in the same locality. The
+    place is null if none is within four edits.
+    """
     gazetteer = read_input(spark, data_dir, "gazetteer")
     return suggest_places(read_usable(spark, data_dir), gazetteer)

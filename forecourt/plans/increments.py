@@ -117,9 +117,10 @@ def summarize_loads(store: Store) -> DataFrame:
 def append_new_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the 2024 files, append the later ones, and summarise the loads by month.
+    """Grow the star by the files that are new, instead of loading it all again.
 
-    The later files are then offered once more, as a check that the store recognises them.
+    Loads the files of 2024, then the rest, and then offers them once more to check that nothing is
+    added. One row per load and month, with its facts, its new placeholders and the load's ids.
     """
     store = Store(spark, output_dir)
     members, places = read_sales_members(spark, data_dir), read_places(spark, data_dir)

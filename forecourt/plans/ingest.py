@@ -49,32 +49,28 @@ def file_manifest(
 def ingest_monthly(
     pages: DataFrame, landing_dir: str, store: Store, periods: Sequence[str] = PERIOD_TOKENS
 ) -> DataFrame:
-    """Store and return the rows of every linked file, with the link as ``source_file``.
+    """The rows of every linked file, with the link as ``source_file``; cheap to read repeatedly.
 
     A file is decoded once and its rows are given to each link. An unreadable file adds nothing;
-    it is listed with a reason in ``file_outcomes``. Files still to fetch go to ``pending_links``.
+    it is stored with a reason in ``file_outcomes``. Files still to fetch go to ``pending_links``.
     """
     landed = list_landed(store.spark, landing_dir)
     manifest = materialize(file_manifest(pages, landed, periods))
     cached = manifest.where(F.col("status") == "cached")
     links = Lookup(cached.select("file_name", F.col("href").alias("source_file")), ["file_name"])
-    delivery = read_files(links.join_to(landed, "semi"), landing_dir, REPORT_COLUMNS)
-    store.commit(
-        replace={
-            RAW_REPORTS: links.join_to(delivery.records, "inner"),
-            FILE_OUTCOMES: delivery.outcomes,
-            PENDING_LINKS: manifest.where(F.col("status") == "pending"),
-        }
-    )
+    linked_files = landed.join(cached.select("file_name").distinct(), "file_name")
+    delivery = read_files(materialize(linked_files), landing_dir, REPORT_COLUMNS)
+    pending = manifest.where(F.col("status") == "pending")
+    store.commit(replace={FILE_OUTCOMES: delivery.outcomes, PENDING_LINKS: pending})
     if log.isEnabledFor(logging.INFO):
         log.info(
             "%d links read, %d pending, %d files failed; details are under %s",
             cached.count(),
-            store.read(PENDING_LINKS).count(),
+            pending.count(),
             store.read(FILE_OUTCOMES).where(F.col("status") == "failed").count(),
             store.root,
         )
-    return store.read(RAW_REPORTS)
+    return links.join_to(delivery.records, "inner").select(*RAW_REPORT)
 
 
 def unpack_landed_files(spark: SparkSession, folder: str) -> str:
@@ -93,34 +89,58 @@ def _read_landed(spark: SparkSession, data_dir: str, extensions: Sequence[str] =
 
 
 def extract_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every link on the catalogue pages in document order."""
+    """Pull the links out of the portal's pages, as the first step in finding files.
+
+    One row per anchor, numbered from 1 within its page. Repeated links stay.
+    """
     return extract_links(read_input(spark, data_dir, "catalog_pages"))
 
 
 def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the links to monthly price files and tell landed files from those still to fetch."""
+    """Work out which monthly files are wanted and which still have to be fetched.
+
+    One row per link to a CSV or Excel file of January 2024 to March 2025. Its ``status`` is
+    ``cached`` if a file of exactly that name has landed, and otherwise ``pending``.
+    """
     pages = read_input(spark, data_dir, "catalog_pages")
     return file_manifest(pages, read_input(spark, data_dir, "landed_files"))
 
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all landed CSV files, whatever the order of their headings, into one text table."""
+    """Stack all landed CSV files, although their columns differ from month to month.
+
+    One row per record, as unchanged text beside its ``file_name``. A damaged file gives no rows.
+    """
     return _read_landed(spark, data_dir, CSV_EXTENSIONS).records.drop("row_no")
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all landed workbooks into the same text table, with date cells as ISO text."""
+    """Stack the first sheets of all landed workbooks as if they were CSV files.
+
+    One row per sheet row that is not empty, with its ``row_no``. Date cells become ISO text and
+    number cells their shortest decimal text. A damaged workbook gives no rows.
+    """
     return _read_landed(spark, data_dir, WORKBOOK_EXTENSIONS).records
 
 
 def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every landed file whether it loads, how long it is and how its header drifts."""
+    """Tell which deliveries need to be asked for again, and whose layout has changed.
+
+    One row per landed file: its records and its missing and extra headings if it loads, and a
+    ``reason`` if it does not.
+    """
     return _read_landed(spark, data_dir).outcomes
 
 
 def ingest_monthly_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Collect the monthly files that the catalogue links to into one raw table with lineage."""
-    pages = read_input(spark, data_dir, "catalog_pages")
-    return ingest_monthly(pages, unpack_landed_files(spark, data_dir), Store(spark, output_dir))
+    """Build the raw price table from the files that the catalogue lists.
+
+    One row per link and record, with the link as ``source_file``. Failed files and links that have
+    not landed are stored beside it and do not stop the job.
+    """
+    store, pages = Store(spark, output_dir), read_input(spark, data_dir, "catalog_pages")
+    raw = ingest_monthly(pages, unpack_landed_files(spark, data_dir), store)
+    store.commit(replace={RAW_REPORTS: raw})
+    return store.read(RAW_REPORTS)

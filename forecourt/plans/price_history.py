@@ -134,25 +134,45 @@ def silences(updates: DataFrame, max_silent_days: int = MAX_SILENT_DAYS) -> Data
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every real price change of a station's fuel, with the price before."""
+    """Separate real repricing from updates that repeat the price.
+
+    One row per update whose price differs from the one before it for that station and fuel, with
+    that earlier price and its time.
+    """
     return changes(valid_updates(read_updates(spark, data_dir)))
 
 
 def daily_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the irregular updates into a daily panel of each station's closing prices."""
+    """Give every station a price for every day, as time-series models need.
+
+    One row per station, fuel and day up to the end of the feed. A price is carried forward for at
+    most thirty days, and ``age_days`` says how old it is.
+    """
     return closing_prices(read_updates(spark, data_dir))
 
 
 def time_weighted_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each station's price by time in force, so frequent reports do not distort it."""
+    """Give the price that a motorist arriving at a random moment would have paid.
+
+    One row per station, fuel and month. A price holds until the next update, and the last one for
+    no time.
+    """
     return time_weighted_prices(valid_updates(read_updates(spark, data_dir)))
 
 
 def premium_spread_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each premium petrol price against the station's regular price at that moment."""
+    """Track the surcharge for premium petrol.
+
+    One row per P98 update, with the station's latest U91 price at or before it, however old. The
+    ``spread`` is null if there is none.
+    """
     return spread_as_of(valid_updates(read_updates(spark, data_dir)))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a station sent no price for more than two weeks."""
+    """Find stations to chase because they have stopped sending prices.
+
+    One row per silence of more than fourteen days. One that lasts to the end of the feed has a null
+    ``gap_end``.
+    """
     return silences(read_updates(spark, data_dir))

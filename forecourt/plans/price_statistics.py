@@ -130,26 +130,46 @@ def grid_prices(
 
 
 def price_distribution_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the spread of prices for every fuel code and month, with exact quartiles."""
+    """Show how widely prices vary, which a mean hides.
+
+    One row per fuel code and month, with the mean, the sample deviation, the extremes and exact
+    quartiles.
+    """
     return monthly_distribution(with_fuel_date(read_clean(spark, data_dir, *_DAILY_PRICE)))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag prices that pass the fixed range but lie far from their fuel's usual that month."""
+    """Catch typing slips that the fixed price range lets through.
+
+    One row per report more than three interquartile ranges below or above the quartiles of its fuel
+    and month.
+    """
     return outliers(read_clean(spark, data_dir, "address", *_DAILY_PRICE))
 
 
 def brand_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise prices by fuel, brand and month, with subtotals, for drill-down reports."""
+    """Prepare the levels of a price dashboard in one table.
+
+    One row overall, per fuel, per fuel and brand, and per month of those. ``depth`` tells a
+    subtotal from a group whose key is null.
+    """
     return rollup_by_brand(read_clean(spark, data_dir, "address", "brand", *_DAILY_PRICE))
 
 
 def brand_local_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each brand prices against other brands in the same suburb on the same day."""
+    """Tell dear brands from brands that merely trade in dear places.
+
+    One row per brand and fuel. ``price_ratio`` sets its prices against what other brands charged in
+    the same suburb on the same day.
+    """
     return local_premium(read_clean(spark, data_dir, "suburb", "brand", "stated_at", *_DAILY_PRICE))
 
 
 def price_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate monthly prices onto a quarter-degree map grid."""
+    """Prepare a heat map of prices.
+
+    One row per quarter-degree cell, fuel and month. A station that is known only by its suburb
+    counts at the suburb's position.
+    """
     clean = read_clean(spark, data_dir, "address", "suburb", *_DAILY_PRICE)
     return grid_prices(clean, read_places(spark, data_dir))

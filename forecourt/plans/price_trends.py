@@ -116,22 +116,38 @@ def like_for_like_levels(observations: DataFrame, passes: int = LEVEL_PASSES) ->
 
 
 def rolling_weekly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fuel's daily average price and its seven-day moving average."""
+    """Smooth the weekday pattern out of each fuel's price.
+
+    One row per fuel and day with dated reports: the day's mean, and the mean of all reports in the
+    seven days that end with it.
+    """
     return weekly_prices(read_clean(spark, data_dir, "fuelcode", "price_day", "stated_at", "price"))
 
 
 def price_cycle_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the peaks and troughs of each fuel's price cycle and the days between them."""
+    """Time the price cycle, to know when a fuel is cheapest.
+
+    One row per ``peak`` or ``trough`` of the weekly price within ten days either way, with the days
+    since the last turn of its kind.
+    """
     return cycle_turns(rolling_weekly_price(spark, data_dir))
 
 
 def sales_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a monthly price index in which each fuel counts by its sales volume."""
+    """Sum up all fuels in one index of what motorists pay.
+
+    One row per month, with each fuel weighted by its sales and the first month as 100. Fuels
+    without a sales figure do not count.
+    """
     members = require_unique_members(read_sales_members(spark, data_dir))
     clean = read_clean(spark, data_dir, "fuelcode", "price_day", "price")
     return weighted_price_index(clean, members)
 
 
 def like_for_like_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each fuel's daily price level, corrected for which stations happened to report."""
+    """Keep a day of cheap reporters from looking like a fall in prices.
+
+    One row per fuel and day, with the plain mean of the stations and the level left after allowing
+    for each station's usual offset.
+    """
     return like_for_like_levels(daily_prices(valid_updates(read_updates(spark, data_dir))))

@@ -118,7 +118,11 @@ def sample_by_fuel_and_month(reports: DataFrame, rows: int, seed: int) -> DataFr
 def profile_raw_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report the shape, types and missing values of the raw reports; store a ten-row preview."""
+    """Take a first look at a delivery before anything is changed.
+
+    One row per column, with its type and null count and the size of the table. Ten raw rows are
+    stored as ``raw_preview``.
+    """
     store = Store(spark, output_dir)
     store.commit(replace=raw_profile(read_reports(spark, data_dir)))
     return store.read(RAW_PROFILE)
@@ -127,14 +131,21 @@ def profile_raw_reports(
 def profile_clean_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarise the clean reports: size, nulls, price statistics and fuel code frequencies."""
+    """Check what cleaning left behind.
+
+    One row per ``section`` and ``metric``: the row count, the nulls in each column, the price
+    statistics and the count of each fuel code. The column types are stored as ``clean_columns``.
+    """
     store = Store(spark, output_dir)
     store.commit(replace=clean_profile(clean_price_reports(spark, data_dir)))
     return store.read(CLEAN_PROFILE)
 
 
 def source_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the month read from each file's URL, which its undated reports are given."""
+    """Show which month each file's URL is taken to mean, since URLs can mislead.
+
+    One row per ``source_file`` as written, with its raw rows. Undated reports are given this month.
+    """
     raw = read_reports(spark, data_dir)
     files = raw.groupBy("source_file").agg(F.count("*").alias("row_count"))
     month = file_month(F.col("source_file")).alias("file_month")
@@ -142,19 +153,29 @@ def source_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, blank and placeholder dates among the distinct raw reports."""
+    """Measure how often publishers leave the date out.
+
+    A single row that counts null, blank and placeholder dates among the distinct raw reports,
+    whatever their price. Placeholders count in any case.
+    """
     dates = raw_dates(read_reports(spark, data_dir))
     return column_quality(dates, "priceupdateddate", DATE_PLACEHOLDERS)
 
 
 def bad_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the missing and placeholder dates with the file that each came from."""
+    """Trace missing dates back to the files they came in.
+
+    One row per distinct raw report whose date is null, blank or a placeholder in lower case.
+    """
     dates = raw_dates(read_reports(spark, data_dir), "source_file")
     return bad_value_rows(dates, "priceupdateddate", DATE_PLACEHOLDERS)
 
 
 def sample_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw five clean reports, the same ones every time, for checking by eye."""
+    """Pick five clean reports for a person to look at.
+
+    Every report has the same chance, and the same input always gives the same five.
+    """
     shown = [*STATION_AND_FUEL, "price_day", "price", "source_file"]
     reports = read_clean(spark, data_dir, "fingerprint", *shown)
     raw_rows = read_reports(spark, data_dir).count()
@@ -163,7 +184,11 @@ def sample_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable audit sample of twenty reports for every fuel code and month."""
+    """Pick an audit sample in which rare fuels are as visible as common ones.
+
+    Twenty reports, or all there are, from each fuel code and month, beside the size of that
+    stratum. The same input always gives the same rows.
+    """
     shown = ["address", "price_day", "price", "source_file"]
     reports = read_clean(spark, data_dir, "fingerprint", "fuelcode", *shown)
     return sample_by_fuel_and_month(reports, STRATUM_SAMPLE_ROWS, SAMPLE_SEED)

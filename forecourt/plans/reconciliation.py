@@ -13,17 +13,17 @@ from forecourt.plans.sales import SALES_KEY, with_fuel_date
 from forecourt.schemas import COORDINATES
 from forecourt.sources.inputs import read_input
 
-# Two positions this close together are on the same forecourt.
-SAME_SITE_KM = 0.05
+# Geocoders place one site up to this far apart.
+SAME_SITE_KM = 0.5
 
 # Two daily mean prices this close together are taken to agree.
 SAME_PRICE_CENTS = 5.0
 
 
-def misplaced_addresses(
+def compare_positions(
     coordinates: DataFrame, gazetteer: DataFrame, tolerance_km: float = SAME_SITE_KM
 ) -> DataFrame:
-    """The addresses whose supplied position, the one a merge keeps, is off the gazetteer's."""
+    """How far each address's supplied position, the one a merge keeps, is from the gazetteer's."""
     listed = gazetteer.where(has_position()).select(
         F.col("place").alias("address"),
         *[F.col(name).alias(f"gazetteer_{name}") for name in COORDINATES],
@@ -36,7 +36,7 @@ def misplaced_addresses(
         require_fields(one_position_per_address(coordinates), ["latitude"])
         .join(listed, "address")
         .withColumn("distance_km", apart)
-        .where(F.col("distance_km") > tolerance_km)
+        .withColumn("is_misplaced", F.col("distance_km") > tolerance_km)
     )
 
 
@@ -81,19 +81,31 @@ def delivery_status(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def coordinate_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the addresses that the supplied coordinates and the gazetteer put over 50 m apart."""
+def compare_coordinate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stations that an older coordinates file puts in the wrong place.
+
+    One row per address that both the file and the gazetteer locate, with the distance between the
+    two. It ``is_misplaced`` beyond 500 metres.
+    """
     coordinates = read_input(spark, data_dir, "address_coords")
-    return misplaced_addresses(coordinates, read_input(spark, data_dir, "gazetteer"))
+    return compare_positions(coordinates, read_input(spark, data_dir, "gazetteer"))
 
 
 def reconcile_feed_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the live feed and the monthly files tell the same prices for the same days."""
+    """Test whether the live feed could stand in for the monthly files.
+
+    One row per fuel and month: the station days that only one source has, those that both have, and
+    how far their prices differ.
+    """
     clean = read_clean(spark, data_dir, *STATION_FUEL, "price_day", "stated_at", "price")
     return compare_station_days(clean, valid_updates(read_updates(spark, data_dir)))
 
 
 def monthly_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per month whether all catalogued files have landed and load, before trusting it."""
+    """Tell whether a month is complete enough to report on.
+
+    One row per month named by a file, counting the linked files that loaded, failed or are still to
+    come, and the landed files that no page links to.
+    """
     manifest = monthly_file_manifest(spark, data_dir)
     return delivery_status(manifest, landed_file_report(spark, data_dir))

@@ -129,7 +129,11 @@ def refresh_report(star: Star) -> DataFrame:
 def run_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run everything, from the catalogue and the landed files to the star and its price report."""
+    """Take a delivery all the way from landed files to the star.
+
+    Returns the ranking of fuels over the stored facts, with the sizes of both dimensions. For files
+    that already lie in a folder, use ``run_pipeline``.
+    """
     root = Store(spark, output_dir).root
     run_pipeline(spark, RefreshConfig(data_dir, unpack_landed_files(spark, data_dir), root))
     return refresh_report(Star.read(Store(spark, root)))

@@ -128,7 +128,11 @@ def read_sales_members(spark: SparkSession, folder: str) -> DataFrame:
 def build_sales_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the wide sales sheet into a CSV row per fuel and month, unless that is already done."""
+    """Give each pump fuel its national sales volume, to set beside prices.
+
+    One row per fuel and month of 2024 and 2025, published as the CSV folder ``sales_dimension``. A
+    missing figure takes the fuel's mean. A complete folder is returned without being built again.
+    """
     folders = CsvFolders(spark, output_dir)
     folders.write_once(
         SALES_DIMENSION, lambda: sales_by_fuel(read_input(spark, data_dir, "product_sales"))
@@ -137,7 +141,11 @@ def build_sales_dimension(
 
 
 def sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fuel and month keys of the reports have a sales row and which are orphans."""
+    """See how much of the price data has no sales figure to join to.
+
+    One row per fuel code and month of the reports, with their number and a ``match_state`` of
+    ``both`` or ``left_only``.
+    """
     facts = with_fuel_date(read_clean(spark, data_dir, "fuelcode", "price_day"))
     members = read_sales_members(spark, data_dir)
     tagged = left_join_indicator(count_facts(facts, SALES_KEY), members, SALES_KEY)
@@ -145,6 +153,10 @@ def sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_sales_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the sales dimension with placeholders for the reports' orphan keys."""
+    """Make the sales dimension safe to join, so that no report drops out.
+
+    The sheet's members, and an ``UNKNOWN`` member with zero sales for each fuel code and month that
+    only the reports have. A month that the sheet names twice is an error.
+    """
     members = require_unique_members(read_sales_members(spark, data_dir))
     return add_placeholder_members(members, with_fuel_date(read_usable(spark, data_dir)))

@@ -61,14 +61,22 @@ def stations_per_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give approximate price quartiles per fuel code."""
+    """Get the spread of each fuel's price in one pass.
+
+    One row per fuel code. The count and extremes are exact; each quartile is a real price whose
+    rank is within a twentieth of a percent.
+    """
     return estimated_quartiles(read_clean(spark, data_dir, "fuelcode", "price"))
 
 
 def approx_active_stations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the stations selling each fuel per month, year and overall, from stored sketches."""
+    """Count the sellers of each fuel over any period without rereading reports.
+
+    One row per fuel and month, year or ``all``, merged from the monthly sketches stored as
+    ``station_sketches``. Counts are typically within one percent.
+    """
     store = Store(spark, output_dir)
     clean = read_clean(spark, data_dir, "fuelcode", "price_day", "address")
     store.commit(replace={STATION_SKETCHES: monthly_station_sketches(clean)})
@@ -76,10 +84,18 @@ def approx_active_stations(
 
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct values in every raw column."""
+    """See which raw columns are keys, which are categories and which are junk.
+
+    One row per column, with its exact number of values and an estimate, typically within one
+    percent, of the distinct ones.
+    """
     return approx_cardinalities(read_reports(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that fill two percent of a raw column, such as a flooding station."""
+    """Spot a flooding station or a stock placeholder in a raw delivery.
+
+    One row per column and value that fills at least two percent of the rows, with its estimated
+    count. No value below one percent is listed.
+    """
     return approx_frequent(read_reports(spark, data_dir), FREQUENT_SHARE)

@@ -1,9 +1,9 @@
--- The supplied positions that lie more than fifty metres from the gazetteer's.
+-- How far each supplied position lies from the gazetteer's.
 -- uses: usable_places
 WITH supplied AS (
     SELECT *
     FROM address_coords
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude)
     QUALIFY row_number() OVER (PARTITION BY address ORDER BY latitude, longitude) = 1
 )
 SELECT supplied.*, listed.latitude AS gazetteer_latitude, listed.longitude AS gazetteer_longitude,
@@ -11,6 +11,6 @@ SELECT supplied.*, listed.latitude AS gazetteer_latitude, listed.longitude AS ga
            sin(radians(listed.latitude - supplied.latitude) / 2) ** 2
            + cos(radians(supplied.latitude)) * cos(radians(listed.latitude))
              * sin(radians(listed.longitude - supplied.longitude) / 2) ** 2
-       ))) AS distance_km
+       ))) AS distance_km,
+       distance_km > 0.5 AS is_misplaced
 FROM supplied JOIN usable_places AS listed ON place = address
-WHERE distance_km > 0.05

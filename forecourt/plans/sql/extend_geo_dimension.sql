@@ -2,8 +2,9 @@
 -- uses: build_geo_dimension
 WITH supplied AS (
     SELECT address,
-           min([latitude, longitude])
-               FILTER (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) AS own
+           min([latitude, longitude]) FILTER (
+               abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude)
+           ) AS own
     FROM address_coords
     WHERE address IS NOT NULL
     GROUP BY address

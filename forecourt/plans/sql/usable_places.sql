@@ -1,2 +1,4 @@
 -- The gazetteer entries with a whole position.
-SELECT * FROM gazetteer WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+SELECT *
+FROM gazetteer
+WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude)

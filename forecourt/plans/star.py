@@ -214,17 +214,21 @@ def load_reports(spark: SparkSession, folder: str, output_dir: str | None = None
 def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the validated star, replacing the previous one; return its facts with dimensions."""
+    """Replace the star that analysts query, provided that all its keys hold.
+
+    Returns one row per stored fact with its sales figure and coordinates. Facts are numbered from 1
+    in no particular order. A broken constraint raises ``ConstraintError`` and changes nothing.
+    """
     return load_reports(spark, data_dir, output_dir).joined()
 
 
 def validate_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check a load that uses the supplied coordinates, and refuse it if a constraint fails.
+    """Decide whether the reports can be loaded with the dimensions as supplied.
 
-    The candidate is judged as it is, without placeholders. Only its keys are needed for that, so
-    a refused one is never even staged.
+    One row per constraint, with the rows that break it. No placeholders are added. The star is
+    replaced only if every check passes; a refused candidate is never even staged.
     """
     members = read_sales_members(spark, data_dir)
     coordinates = read_input(spark, data_dir, "address_coords")

@@ -79,7 +79,11 @@ def price_report(facts: DataFrame, fuels: int = TOP_FUELS) -> DataFrame:
 
 
 def top_fuel_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the facts, then report their count and the ten dearest fuel codes."""
+    """Rank the fuels by what they cost.
+
+    Stores the facts and answers from them: the ten codes with the highest mean price, each beside
+    the number of all facts.
+    """
     store = Store(spark, output_dir)
     store.commit(replace={PRICE_FACTS: to_facts(clean_price_reports(spark, data_dir))})
     return price_report(store.read(PRICE_FACTS))
@@ -88,7 +92,11 @@ def top_fuel_prices(spark: SparkSession, data_dir: str, output_dir: str | None =
 def monthly_price_and_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the star and set each fuel's monthly price beside its sales and estimated spending."""
+    """Estimate what motorists spent on each fuel each month.
+
+    Loads the star and gives one row per sales member, with its reports, stations and mean price.
+    ``spend_millions`` is that price times the volume sold.
+    """
     return star_sql(load_reports(spark, data_dir, output_dir), PRICE_AND_VOLUME)
 
 
@@ -98,7 +106,11 @@ def adhoc_star_sql(
     output_dir: str | None = None,
     statement: str = PRICES_BY_FAMILY,
 ) -> DataFrame:
-    """Load the star and run SQL over it and ``fuel_families``; by default, prices by family."""
+    """Answer a question that no job covers, in Spark SQL.
+
+    Loads the star and runs ``statement`` over its three tables and ``fuel_families``. The default
+    gives monthly prices for petrol, diesel and gas. For a star already loaded, use ``star_sql``.
+    """
     codes = [(code, family) for family, members in FUEL_FAMILIES.items() for code in members]
     rows = [F.struct(F.lit(code), F.lit(family)) for code, family in codes]
     families = spark.tvf.inline(F.array(*rows)).toDF("fuelcode", "family")

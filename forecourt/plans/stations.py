@@ -131,23 +131,39 @@ def market_groups(stations: DataFrame, link_km: float = MARKET_LINK_KM) -> DataF
 def station_brand_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store a dated history of the brand under which each address traded."""
+    """Record when stations changed hands, so that old prices keep their old brand.
+
+    Stores ``brand_history``, with one version per address and spell under a brand. A version is
+    valid from its first day up to, but not on, ``valid_to``.
+    """
     store = Store(spark, output_dir)
     store.commit(replace={BRAND_HISTORY: brand_history(read_usable(spark, data_dir))})
     return store.read(BRAND_HISTORY)
 
 
 def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stations that report, appear, return and fall silent each month."""
+    """Tell changes in the market from changes in who reports.
+
+    One row per calendar month, with the addresses that are active, new, back after a break, or
+    missing since the month before.
+    """
     return turnover(read_usable(spark, data_dir))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one identity to a station whose address spelling and name changed over time."""
+    """Recognise one station behind several spellings of its address.
+
+    One row per address. ``station_key`` is the smallest address of those it is chained to, by equal
+    text in any case or by a shared name and postcode.
+    """
     return identity_groups(read_usable(spark, data_dir))
 
 
 def local_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the exactly located stations into local markets chained by two-kilometre hops."""
+    """Draw the borders of local markets from where the stations stand.
+
+    One row per exactly located address. A market is all stations chained by hops of up to two
+    kilometres, and is named after its smallest address.
+    """
     addresses = drop_duplicate_rows(read_usable(spark, data_dir).select("address"))
     return market_groups(with_exact_point(addresses, read_input(spark, data_dir, "gazetteer")))

@@ -5,6 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 from itertools import islice
 from operator import itemgetter
 from typing import BinaryIO
@@ -45,26 +46,42 @@ _DAMAGE = (
 # Characters that would hide a file from Spark, leave the folder or act as a wildcard.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:*?\[\]{}~]|[^ -~]")
 
+# A name that no file can have is replaced by this and its hash, and kept in a hidden file beside.
+_HASHED_NAME = "~~"
+_MAX_NAME_BYTES = 240
 
-def escape_name(name: str) -> str:
+
+def _stored_name(name: str) -> str:
     """A file's name in the landing folder: each unsafe byte becomes ``~`` and two hex digits."""
-    return _UNSAFE_IN_NAME.sub(lambda match: "~" + match[0].encode().hex("~").upper(), name)
+    escaped = _UNSAFE_IN_NAME.sub(lambda match: "~" + match[0].encode().hex("~").upper(), name)
+    if 0 < len(escaped) <= _MAX_NAME_BYTES:
+        return escaped
+    return _HASHED_NAME + sha256(name.encode()).hexdigest()
 
 
-def unescape_name(stored: str) -> str:
-    """The inverse of ``escape_name``."""
+def _delivered_name(storage: fs.FileSystem, root: str, stored: str) -> str:
+    if stored.startswith(_HASHED_NAME) and storage.get_file_info(f"{root}/.{stored}").is_file:
+        with storage.open_input_file(f"{root}/.{stored}") as file:
+            return file.read().decode()
     return re.sub(r"(?:~[0-9A-F]{2})+", lambda match: unquote(match[0].replace("~", "%")), stored)
 
 
 def write_files(batches: Batches, folder: str) -> Batches:
     """Write each ``file_bytes`` under its ``file_name``. A file appears whole or not at all."""
     storage, root = _resolve(folder)
+
+    def write(stored: str, content: bytes | pa.Buffer) -> None:
+        draft = f"{root}/.draft-{uuid4().hex}"
+        with storage.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        storage.move(draft, f"{root}/{stored}")
+
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            draft = f"{root}/.draft-{uuid4().hex}"
-            with storage.open_output_stream(draft, compression=None) as file:
-                file.write(content.as_buffer())
-            storage.move(draft, f"{root}/{escape_name(name)}")
+            stored = _stored_name(name)
+            if stored.startswith(_HASHED_NAME):
+                write(f".{stored}", name.encode())
+            write(stored, content.as_buffer())
         yield batch.select(["file_name"])
 
 
@@ -73,7 +90,7 @@ def list_files(_: Batches, folder: str) -> Batches:
     storage, root = _resolve(folder)
     files = (
         {
-            "file_name": unescape_name(entry.base_name),
+            "file_name": _delivered_name(storage, root, entry.base_name),
             "stored_name": entry.base_name,
             "byte_count": entry.size,
         }

@@ -49,6 +49,11 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full names of the files and subfolders that match a glob."""
+        found = self._files.globStatus(self._child(pattern))
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -71,6 +71,14 @@ class Store:
         """Where the table's current files are, for tools that read them directly."""
         return [f"{self.root}/{part}" for part in self._parts.get(table.name, [])]
 
+    def unused_folders(self) -> list[str]:
+        """The parts that were replaced or never committed, for a retention job to remove.
+
+        That is safe once no writer is at work and no reader still holds an earlier version.
+        """
+        used = {f"{self.root}/{part}" for parts in self._parts.values() for part in parts}
+        return [folder for folder in self._folder.matching("*/part=*") if folder not in used]
+
     def read(self, table: Table) -> DataFrame:
         """The table as of now, unaffected by later commits; empty if it was never written."""
         folders = self.folders(table)

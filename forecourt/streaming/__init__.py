@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each ``*_writer`` function turns a streaming DataFrame into a ready ``DataStreamWriter``; give it a
-trigger and start it. Each ``stream_*`` job backfills one from an archived table.
+Each ``*_writer`` function turns a streaming DataFrame into a ``DataStreamWriter`` that is ready for
+``sinks.start`` or ``sinks.catch_up``. Each ``stream_*`` job backfills one from an archived table.
 """

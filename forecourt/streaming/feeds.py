@@ -27,13 +27,21 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     return spark.readStream.schema(ddl(schema)).parquet(folder, recursiveFileLookup=True)
 
 
-def first_deliveries(updates: DataFrame, *extra_columns: str) -> DataFrame:
-    """The usable updates of a stream, each once. Only the ids seen so far are kept as state.
+def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row of a stream once, where rows equal in column ``identity`` are copies.
 
-    There is no watermark, because an update counts however late it comes.
+    Only the identities are kept as state. There is no watermark, because a row counts however
+    late it comes. Spark would send every copy of a row to one task, so the copies that share an
+    Arrow batch are dropped before the shuffle.
     """
+    is_first = F.pandas_udf(lambda identities: ~identities.duplicated(), "boolean")
+    return stream.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])
+
+
+def first_deliveries(updates: DataFrame, *extra_columns: str) -> DataFrame:
+    """The usable updates of a stream, without redeliveries."""
     usable = usable_updates(updates).select(*UPDATE_COLUMNS, *extra_columns)
-    return usable.dropDuplicates(["update_id"])
+    return first_arrivals(usable, "update_id")
 
 
 def delivery_number(archive: DataFrame, arrival_time: str | None, deliveries: int) -> Column:

@@ -31,7 +31,13 @@ from forecourt.sources.inputs import read_input
 from forecourt.sources.landing import land_files, list_landed, read_files
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
-from forecourt.streaming.feeds import DELIVERIES, backfill, delivery_number, first_deliveries
+from forecourt.streaming.feeds import (
+    DELIVERIES,
+    backfill,
+    delivery_number,
+    first_arrivals,
+    first_deliveries,
+)
 from forecourt.streaming.sinks import Additions, catch_up, store_writer
 
 # A backlog of landed files is worked off in micro-batches of about this size.
@@ -87,7 +93,7 @@ def clean_reports_writer(
     raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Append clean reports. Fingerprints are remembered, so a repeat is dropped however late."""
-    clean = usable_reports(raw, rules).dropDuplicates(["fingerprint"])
+    clean = first_arrivals(usable_reports(raw, rules), "fingerprint")
     return store_writer(clean, store, "clean_reports", lambda batch: {CLEAN_REPORTS: batch})
 
 
@@ -120,7 +126,11 @@ def update_facts_writer(
 def stream_landed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the archived files in their order of arrival and ingest each once, across restarts."""
+    """Load each file as it arrives, without waiting for the catalogue.
+
+    The archived files land in three deliveries, with a restart after each. Returns
+    ``landed_records``; every file's outcome is stored in ``landed_outcomes``.
+    """
     store = Store(spark, output_dir)
     landing_dir = f"{store.root}/landing"
     files = read_input(spark, data_dir, "landed_files")
@@ -135,7 +145,11 @@ def stream_landed_files(
 def stream_clean_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the raw reports as a stream, dropping repeats that arrive in different batches."""
+    """Keep the clean table current while raw reports keep coming.
+
+    Returns ``clean_reports``, which ends up equal to cleaning the whole table at once, however the
+    batches are cut.
+    """
     store = backfill(read_reports(spark, data_dir), clean_reports_writer, output_dir)
     return store.read(CLEAN_REPORTS)
 
@@ -143,7 +157,11 @@ def stream_clean_reports(
 def stream_enrich_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the live updates as facts with coordinates and sales, adding placeholders as needed."""
+    """Make live prices ready for analysis as they arrive.
+
+    Returns ``update_facts``: each valid update once, with coordinates and sales. Months and codes
+    that the sheet lacks are added to ``fuel_details`` as placeholders.
+    """
     places = read_places(spark, data_dir)
     members = read_sales_members(spark, data_dir)
 

@@ -93,7 +93,11 @@ def jump_alerts_writer(
 def stream_current_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live table of current prices, unharmed by late or redelivered updates."""
+    """Serve what each station charges right now.
+
+    Returns ``current_prices``: the latest-dated valid update of each station and fuel, whatever the
+    order of arrival.
+    """
     store = backfill(read_updates(spark, data_dir), current_prices_writer, output_dir)
     return store.read(CURRENT_PRICES)
 
@@ -101,6 +105,10 @@ def stream_current_prices(
 def stream_price_jump_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert as soon as a station's current price moves by 15 cents or more."""
+    """Warn subscribers when a price leaps or plunges.
+
+    Returns ``jump_alerts``: each update that became current and moved the price by fifteen cents or
+    more. Stale and redelivered updates raise none, and no alert is withdrawn.
+    """
     store = backfill(read_updates(spark, data_dir), jump_alerts_writer, output_dir)
     return store.read(JUMP_ALERTS)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.session import session_settings
 from forecourt.sources.scratch import short_lived_scratch
@@ -11,7 +11,7 @@ from forecourt.sources.store import Store, Table
 
 Additions = Mapping[Table, DataFrame]
 
-# Used where the session has no choice of its own. De-duplication state outgrows the JVM's heap.
+# De-duplication state outgrows the JVM's heap.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,15 +47,20 @@ def store_writer(
     return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start or resume a stream, process all that has arrived, and stop."""
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start or resume a stream, with settings that suit it wherever the session has none."""
     # Left alone, the file source starts a task per new file just to look up its size.
-    listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    defaults = _STREAM_DEFAULTS | listing_tasks
+    defaults = _STREAM_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    # A query copies the session's settings as it starts.
     with session_settings(spark, unset):
-        query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.start()
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start or resume a stream, process all that has arrived, and stop."""
+    query = start(spark, writer.trigger(availableNow=True))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -172,7 +172,11 @@ def read_sessions(store: Store) -> DataFrame:
 def stream_weekly_brand_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain sliding seven-day price statistics per brand and fuel."""
+    """Keep a running comparison of the brands.
+
+    Returns ``weekly_brand_prices``: one row per brand, fuel and seven days from any midnight. A
+    late update corrects all seven of its windows.
+    """
     store = backfill(read_updates(spark, data_dir), weekly_prices_writer, output_dir)
     return store.read(WEEKLY_BRAND_PRICES)
 
@@ -180,7 +184,11 @@ def stream_weekly_brand_prices(
 def stream_hourly_prices_with_late(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish hourly average prices per fuel, setting aside updates more than a day late."""
+    """Keep hourly prices that stop changing after a day.
+
+    One row per fuel and hour. An update published over 24 hours after its price was set is counted,
+    left out of the mean and stored in ``late_updates``.
+    """
     store = backfill(read_updates(spark, data_dir), hourly_prices_writer, output_dir)
     return read_hourly_prices(store)
 
@@ -188,5 +196,9 @@ def stream_hourly_prices_with_late(
 def stream_update_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each station's updates into bursts, to tell one repricing from a runaway feed."""
+    """Show how stations send: in short bursts, or without ever stopping.
+
+    One row per run of an address's updates with no pause over thirty minutes. A late update may
+    join two runs into one.
+    """
     return read_sessions(backfill(read_updates(spark, data_dir), sessions_writer, output_dir))

@@ -21,9 +21,11 @@ def test_separate_crowds_become_segments_whatever_the_row_order(spark):
     assert_same_table(segment_stations(frame(spark, PROFILE, points[::-1])), segments)
 
 
-def test_identical_stations_make_one_segment(spark):
-    segments = segment_stations(frame(spark, PROFILE, [("a", 170.0, 0.0), ("b", 170.0, 0.0)]))
-    assert rows_of(segments, "segment", "centre_price") == [(0, 170.0)] * 2
+@pytest.mark.parametrize("stations", [1, 2])
+def test_identical_stations_make_one_segment(spark, stations):
+    points = [(f"{n}", 170.0, 0.0) for n in range(stations)]
+    segments = segment_stations(frame(spark, PROFILE, points))
+    assert rows_of(segments, "segment", "centre_price") == [(0, 170.0)] * stations
 
 
 def test_sample_stations_lie_nearest_to_their_own_centre(spark, sample_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators import ordered
+from forecourt.session import session_settings
 from tests.building import frame
 from tests.comparing import assert_same_table
 
@@ -51,6 +52,16 @@ def test_greatest_earlier_value(events):
     assert_same_table(found, events.withColumn("record", F.max("value").over(earlier)))
 
 
+def test_one_key_with_a_stuck_clock_is_spread_over_all_tasks(spark):
+    flood = spark.range(20_000).withColumns({"key": F.lit("hot"), "time": F.lit(0)})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = ordered.with_previous(flood, ["key"], ORDER, ["id"])
+        tasks = found.where("previous.id = id - 1").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 19_999
+    assert max(sizes) < 20_000 * 0.4
+
+
 def test_latest_row(events):
     last = events.withColumn("next", F.lead("id").over(whole_key())).where("next IS NULL")
     assert_same_table(ordered.latest_per_key(events, ["key"], ORDER), last.drop("next"))

@@ -107,6 +107,7 @@ def test_workbook_cells_become_text(deliver):
 
 def test_any_file_name_survives_landing_and_stays_in_the_folder(deliver, tmp_path):
     names = ["../up.csv", "_a.csv", ".b.csv", "a b%20[1]*:.csv", "~41.csv", "é😀\n.csv", "x.gz.csv"]
+    names += ["é" * 200 + ".csv", "~~.csv"]
     delivery = deliver(dict.fromkeys(names, "brand\nAcme"))
     assert rows_of(delivery.records, "file_name") == sorted((name,) for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["landing 100%"]

@@ -28,6 +28,8 @@ def test_commits_are_seen_by_later_readers_and_not_by_earlier_ones(spark, tmp_pa
     assert rows_of(reopened.read(LEFT)) == [(5,)]
     assert rows_of(reopened.read(RIGHT)) == [(0, 0), (0, 0), (1, 1), (1, 1)]
     assert rows_of(earlier) == [(0,), (1,)]
+    (replaced,) = reopened.unused_folders()
+    assert "/left/part=v1-" in replaced
 
 
 def test_one_failed_write_leaves_every_table_as_it_was(spark):

@@ -6,10 +6,11 @@ from forecourt.plans import ingest
 from forecourt.plans.cleaning import CLEAN_REPORTS, clean_price_reports, read_reports
 from forecourt.plans.feed import read_updates
 from forecourt.plans.sales import FUEL_DETAILS, read_sales_members
+from forecourt.schemas import PRICE_UPDATE
 from forecourt.sources.store import Store
 from forecourt.streaming import intake, live_prices, windows
-from forecourt.streaming.feeds import backfill
-from forecourt.streaming.sinks import catch_up
+from forecourt.streaming.feeds import backfill, read_feed
+from forecourt.streaming.sinks import catch_up, start
 from tests.building import input_frame, update
 from tests.comparing import assert_same_table, rows_of, sql_answer
 
@@ -112,3 +113,19 @@ def test_files_dropped_into_a_folder_are_each_read_once(spark, tmp_path):
     assert records == [("a b%20.csv", "1"), ("a b%20.csv", "1"), ("é.csv", "2")]
     outcomes = rows_of(store.read(intake.LANDED_OUTCOMES), "status")
     assert outcomes == [("failed",), ("loaded",), ("loaded",)]
+
+
+def test_a_late_update_joins_two_sessions_of_a_running_stream(spark, tmp_path):
+    feed, store = tmp_path / "feed", Store(spark, str(tmp_path / "output"))
+    feed.mkdir()
+    apart = [update(1, "2025-03-01 09:00", 99.0), update(2, "2025-03-01 10:00", 99.0)]
+    between = update(3, "2025-03-01 09:30", 99.0)
+    query = start(spark, windows.sessions_writer(read_feed(spark, str(feed), PRICE_UPDATE), store))
+    try:
+        for arrivals, sizes in ((apart, [(1,), (1,)]), ([between, *apart], [(3,)])):
+            input_frame(spark, "price_updates", arrivals).write.mode("append").parquet(str(feed))
+            query.processAllAvailable()
+            assert rows_of(windows.read_sessions(store), "update_count") == sizes
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
