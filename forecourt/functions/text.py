@@ -28,25 +28,15 @@ def strip_text(column: str) -> Column:
 
 
 def drop_separators(text: Column) -> Column:
-    """Remove every ``-`` and ``_``."""
+    """Remove every ``-`` and ``_``, so that ``jan-2024`` and ``jan_2024`` read alike."""
     return F.replace(F.replace(text, F.lit("-")), F.lit("_"))
 
 
-def normalize_token(text: Column) -> Column:
-    """Lower-case and drop separators, so that ``JAN-2024`` and ``jan_2024`` read alike."""
-    return F.lower(drop_separators(text))
-
-
 def url_basename(url: Column) -> Column:
     """The text after the last ``/``, not decoded."""
     return F.substring_index(url, "/", -1)
 
 
-def file_extension(name: Column) -> Column:
-    """The lower-case text after the last dot; empty without a dot."""
-    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
-
-
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number, ignoring padding and thousands commas; else null.
 

@@ -8,7 +8,7 @@ fuel there that day. An unknown station is judged by the whole market's prices.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.models.price_estimate import PriceModel, is_held_out_day
+from forecourt.models.price_estimate import PriceModel, fit_price_model, is_held_out_day
 from forecourt.models.scores import report_scores
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.rows import drop_duplicate_rows, empty_frame, filter_range, require_fields
@@ -19,49 +19,52 @@ from forecourt.sources.store import Store
 
 MIN_SPREAD_CENTS = 0.5
 
-_WHOLE_PRICES = (int(MIN_PRICE), int(MAX_PRICE))
 _PREDICTIONS = {"update_id": "bigint", "fuelcode": "string", "predicted_code": "string"}
 
 
 def predict_codes(model: PriceModel, updates: DataFrame) -> DataFrame:
     """The most probable ``predicted_code`` of each distinct update, beside its unseen own code."""
     updates = materialize(updates.withColumn("price_day", F.col("priceupdateddate").cast("date")))
-    station_day = ["address", "price_day"]
-    hypothesis = F.struct("fuelcode", "updates", "estimate", "spread")
+    judged = (
+        _station_hypotheses(model, updates)
+        .join_to(updates)
+        .groupBy("update_id", "fuelcode", F.round("price").cast("int").alias("cents"))
+        .agg(_likeliest_code().alias("station_code"))
+    )
+    predicted = F.coalesce("station_code", "market_code").alias("predicted_code")
+    return _market_codes(model).join_to(judged).select("update_id", "fuelcode", predicted)
 
-    sold = materialize(model.daily.groupBy(*STATION_FUEL).agg(F.sum("updates").alias("updates")))
+
+def _station_hypotheses(model: PriceModel, updates: DataFrame) -> Lookup:
+    """For each station and day of the updates: the fuels sold there, at their expected prices."""
+    station_day = ["address", "price_day"]
+    sold = model.daily.groupBy(*STATION_FUEL).agg(F.sum("updates").alias("updates"))
     wanted = updates.select(*station_day).distinct().join(sold, "address")
-    at_station = (
+    hypotheses = (
         model.estimate(wanted)
         .withColumn("spread", F.lit(max(model.typical_error, MIN_SPREAD_CENTS)))
-        .select(*station_day, hypothesis.alias("hypothesis"))
+        .withColumnRenamed("fuelcode", "code")
     )
-    in_market = model.daily.groupBy("fuelcode").agg(
+    return Lookup(materialize(hypotheses), station_day)
+
+
+def _market_codes(model: PriceModel) -> Lookup:
+    """For each price in whole ``cents``, the likeliest code at a station that is not known."""
+    hypotheses = model.daily.groupBy(F.col("fuelcode").alias("code")).agg(
         F.sum("updates").alias("updates"),
         F.avg("price").alias("estimate"),
         F.greatest(F.stddev("price"), F.lit(MIN_SPREAD_CENTS)).alias("spread"),
     )
-    by_price = (
-        in_market.withColumn("price", F.explode(F.sequence(*map(F.lit, _WHOLE_PRICES))))
-        .groupBy(F.col("price").alias("cents"))
-        .agg(F.max(_weigh(hypothesis))["fuelcode"].alias("market_code"))
-    )
-    judged = (
-        Lookup(materialize(at_station), station_day)
-        .join_to(updates)
-        .groupBy("update_id", "fuelcode", F.round("price").cast("int").alias("cents"))
-        .agg(F.max(_weigh(F.col("hypothesis")))["fuelcode"].alias("station_code"))
-    )
-    predicted = F.coalesce("station_code", "market_code").alias("predicted_code")
-    with_fallback = Lookup(materialize(by_price), ["cents"]).join_to(judged)
-    return with_fallback.select("update_id", "fuelcode", predicted)
+    prices = F.explode(F.sequence(F.lit(int(MIN_PRICE)), F.lit(int(MAX_PRICE))))
+    per_price = hypotheses.withColumn("price", prices).groupBy(F.col("price").alias("cents"))
+    return Lookup(materialize(per_price.agg(_likeliest_code().alias("market_code"))), ["cents"])
 
 
-def _weigh(hypothesis: Column) -> Column:
-    """The log posterior. Student's t errors (3 degrees of freedom) allow for price jumps."""
-    error = (F.col("price") - hypothesis["estimate"]) / hypothesis["spread"]
-    weight = F.log(hypothesis["updates"] / hypothesis["spread"]) - 2 * F.log1p(error * error / 3)
-    return F.struct(F.round(weight, 6).alias("weight"), hypothesis["fuelcode"].alias("fuelcode"))
+def _likeliest_code() -> Column:
+    """An aggregate over hypotheses. Student's t errors (3 degrees of freedom) allow for jumps."""
+    error = (F.col("price") - F.col("estimate")) / F.col("spread")
+    log_posterior = F.log(F.col("updates") / F.col("spread")) - 2 * F.log1p(error * error / 3)
+    return F.max(F.struct(F.round(log_posterior, 6), "code"))["code"]
 
 
 def infer_missing_fuel_codes(
@@ -76,8 +79,8 @@ def infer_missing_fuel_codes(
     updates = filter_range(updates, "price", MIN_PRICE, MAX_PRICE)
     updates = drop_duplicate_rows(updates.select(*UPDATE_COLUMNS))
     trains = F.isnotnull("fuelcode") & ~is_held_out_day()
-    model = PriceModel(updates.where(trains))
-    if model.is_empty:
+    model = fit_price_model(updates.where(trains))
+    if model is None:
         return empty_frame(spark, _PREDICTIONS)
 
     predictions = materialize(predict_codes(model, updates.where(~trains)))

@@ -7,15 +7,16 @@ each known day from the others.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.models.linear import as_features, linear_score
 from forecourt.models.scores import mean_absolute_error, report_scores
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import empty_frame, measure, union_batches
+from forecourt.operators.rows import empty_frame, union_batches
 from forecourt.plans.feed import STATION_FUEL, daily_prices, read_updates, valid_updates
 from forecourt.schemas import MAX_PRICE, MIN_PRICE
 from forecourt.sources.scratch import materialize
@@ -45,49 +46,63 @@ def is_held_out_day() -> Column:
     return F.dayofmonth("priceupdateddate") % HOLD_OUT_EVERY == 0
 
 
+@dataclass(frozen=True)
 class PriceModel:
-    """A price model fitted to distinct valid updates.
+    """What was learnt: the training days, each fuel's daily levels and each station's margins."""
 
-    ``is_empty`` says that there were none; such a model cannot estimate.
-    """
+    daily: DataFrame
+    levels: DataFrame
+    margins: DataFrame
+    regression: LinearRegressionModel
+    mean_price: float
 
-    def __init__(self, training: DataFrame):
-        self.daily = materialize(daily_prices(training))
-        price_sum = F.sum(F.col("price") * F.col("updates"))
-        totals = measure(self.daily, updates=F.sum("updates"), price_sum=price_sum)
-        self.is_empty = not totals["updates"]
-        if self.is_empty:
-            return
-        self.mean_price = totals["price_sum"] / totals["updates"]
-        levels = self.daily.groupBy(*_FUEL_DAY).agg(F.avg("price").alias("level"))
-        self._levels = Lookup(materialize(levels), _FUEL_DAY)
-        self._margins = self._levels.join_to(self.daily).select(
-            *STATION_FUEL, "price_day", (F.col("price") - F.col("level")).alias("margin")
-        )
-        label = (F.col("usual") + _surprise(F.col("margin"))).alias("label")
-        examples = materialize(_with_signals(self._margins).select("signals", label))
-        regression = LinearRegression(solver="normal", regParam=0.01)
-        self._regression = regression.fit(as_features(examples))
-        self.typical_error = self._regression.summary.meanAbsoluteError
+    @property
+    def typical_error(self) -> float:
+        """The mean absolute error, in cents, of predicting a known day from the others."""
+        return self.regression.summary.meanAbsoluteError
 
     def estimate(self, wanted: DataFrame) -> DataFrame:
-        """Add an ``estimate`` to rows that differ in address, fuel code or ``price_day``."""
+        """Add an ``estimate`` to rows that differ in address, fuel code or ``price_day``.
+
+        An unknown station gets the market's level, and an unknown fuel the mean of all prices.
+        """
         wanted = materialize(wanted)
-        rows = _with_signals(union_batches([self._margins, wanted])).where(F.isnull("margin"))
-        rows = rows.select(*wanted.columns, linear_score(self._regression).alias("margin"))
-        rows = self._levels_on(wanted).join_to(rows)
+        rows = _with_signals(union_batches([self.margins, wanted])).where(F.isnull("margin"))
+        rows = rows.select(*wanted.columns, linear_score(self.regression).alias("margin"))
+        rows = _interpolated_levels(self.levels, wanted).join_to(rows)
         price = F.coalesce("level", F.lit(self.mean_price)) + F.col("margin")
         estimate = F.greatest(F.lit(MIN_PRICE), F.least(F.lit(MAX_PRICE), price))
         return rows.select(*wanted.columns, estimate.alias("estimate"))
 
-    def _levels_on(self, wanted: DataFrame) -> Lookup:
-        days = wanted.select(*_FUEL_DAY).distinct()
-        rows = _with_nearest_known(union_batches([self._levels.rows, days]), ["fuelcode"], "level")
-        before, after = F.col("before.value"), F.col("after.value")
-        way_along = F.try_divide(_days_to("before"), _days_to("before") + _days_to("after"))
-        level = F.coalesce(before + (after - before) * way_along, before, after)
-        levels = rows.where(F.isnull("level")).select(*_FUEL_DAY, level.alias("level"))
-        return Lookup(materialize(levels), _FUEL_DAY)
+
+def fit_price_model(training: DataFrame) -> PriceModel | None:
+    """Learn from distinct valid updates. Without any there is no model."""
+    daily = materialize(daily_prices(training))
+    (mean_price,) = daily.agg(_mean_of_updates()).first()
+    if mean_price is None:
+        return None
+    levels = materialize(daily.groupBy(*_FUEL_DAY).agg(F.avg("price").alias("level")))
+    margin = (F.col("price") - F.col("level")).alias("margin")
+    margins = Lookup(levels, _FUEL_DAY).join_to(daily).select(*STATION_FUEL, "price_day", margin)
+    label = (F.col("usual") + _surprise(F.col("margin"))).alias("label")
+    examples = materialize(_with_signals(margins).select("signals", label))
+    regression = LinearRegression(solver="normal", regParam=0.01).fit(as_features(examples))
+    return PriceModel(daily, levels, margins, regression, mean_price)
+
+
+def _mean_of_updates() -> Column:
+    """An aggregate over ``daily_prices``: the mean price of the updates behind them."""
+    return F.sum(F.col("price") * F.col("updates")) / F.sum("updates")
+
+
+def _interpolated_levels(levels: DataFrame, wanted: DataFrame) -> Lookup:
+    days = wanted.select(*_FUEL_DAY).distinct()
+    rows = _with_nearest_known(union_batches([levels, days]), ["fuelcode"], "level")
+    before, after = F.col("before.value"), F.col("after.value")
+    way_along = F.try_divide(_days_to("before"), _days_to("before") + _days_to("after"))
+    level = F.coalesce(before + (after - before) * way_along, before, after)
+    on_wanted_days = rows.where(F.isnull("level")).select(*_FUEL_DAY, level.alias("level"))
+    return Lookup(materialize(on_wanted_days), _FUEL_DAY)
 
 
 def _with_signals(margins: DataFrame) -> DataFrame:
@@ -126,13 +141,12 @@ def _surprise(margin: Column) -> Column:
 
 def estimate_held_out(valid: DataFrame) -> DataFrame:
     """Fit on the training days and estimate each held-out update, beside its fuel's mean price."""
-    model = PriceModel(valid.where(~is_held_out_day()))
-    if model.is_empty:
+    model = fit_price_model(valid.where(~is_held_out_day()))
+    if model is None:
         return empty_frame(valid.sparkSession, _ESTIMATES)
     held_out = valid.where(is_held_out_day())
     held_out = materialize(held_out.withColumn("price_day", F.col("priceupdateddate").cast("date")))
-    fuel_mean = F.sum(F.col("price") * F.col("updates")) / F.sum("updates")
-    means = materialize(model.daily.groupBy("fuelcode").agg(fuel_mean.alias("mean")))
+    means = materialize(model.daily.groupBy("fuelcode").agg(_mean_of_updates().alias("mean")))
     station_day = [*STATION_FUEL, "price_day"]
     estimates = materialize(model.estimate(held_out.select(*station_day).distinct()))
     rows = Lookup(estimates, station_day).join_to(held_out)

@@ -36,7 +36,8 @@ def cheapest_in_suburb(current: DataFrame, shown: int = CHEAPEST_SHOWN) -> DataF
 def rival_prices(located: DataFrame, radius_km: float = RIVAL_RADIUS_KM) -> DataFrame:
     """Each station's price beside those of the other stations within reach that sell the fuel.
 
-    A station meets the cells within its reach, each as a count of stations per price.
+    A station meets the cells within its reach, each as a count of stations per price. Prices go
+    in tenths of a cent, so that is at most 2,501 rows for a cell, however many stations it holds.
     """
     sellers = located.select("address", "fuelcode", "price", "point")
     search = RadiusSearch(sellers, radius_km, ["fuelcode"])

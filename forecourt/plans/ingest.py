@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import file_extension
 from forecourt.functions.times import MONTH_NAMES
 from forecourt.operators.lookup import Lookup
 from forecourt.schemas import RAW_REPORT, REPORT_COLUMNS
@@ -84,7 +83,7 @@ def _read_landed(spark: SparkSession, data_dir: str, extensions: Sequence[str] =
     folder = unpack_landed_files(spark, data_dir)
     files = list_landed(spark, folder)
     if extensions:
-        files = files.where(file_extension(F.col("file_name")).isin(*extensions))
+        files = files.where(F.col("extension").isin(*extensions))
     return read_files(files, folder, REPORT_COLUMNS)
 
 

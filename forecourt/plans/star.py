@@ -122,7 +122,8 @@ def check_star(
 ) -> DataFrame:
     """One row per constraint of the dimensions and foreign keys, with the rows that break it.
 
-    The facts are given as their ``count_facts`` by sales key and by address.
+    The facts are given as their ``count_facts`` by sales key and by address. A sales member with
+    a null in its key counts as not unique.
     """
 
     def check(name: str, rows: Column, offends: Column) -> dict:

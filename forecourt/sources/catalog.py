@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import file_extension, normalize_token, url_basename
+from forecourt.functions.text import drop_separators, url_basename
 from forecourt.operators.lookup import Lookup
 
 # The quantifiers are possessive, so a page of any length is scanned once, without backtracking.
@@ -39,12 +39,17 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def filter_period_links(
     links: DataFrame, extensions: Iterable[str], tokens: Iterable[str]
 ) -> DataFrame:
-    """Keep links with one of the extensions that mention one of the periods, like ``jan2024``."""
+    """Keep links with one of the extensions that mention one of the periods, like ``jan2024``.
+
+    Case is ignored, and so are ``-`` and ``_`` within a period.
+    """
     href = F.col("href")
-    any_token = "|".join(map(re.escape, tokens)) or "(?!)"
-    return links.where(
-        file_extension(href).isin(*extensions) & normalize_token(href).rlike(any_token)
-    )
+    has_extension = href.rlike(rf"\.{_any_of(extensions)}\z")
+    return links.where(has_extension & drop_separators(href).rlike(_any_of(tokens)))
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, words)) or '(?!)'})"
 
 
 def resolve_landed(links: DataFrame, landed: DataFrame) -> DataFrame:

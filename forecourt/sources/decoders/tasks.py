@@ -3,7 +3,6 @@
 import csv
 import io
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import islice
@@ -11,8 +10,6 @@ from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import unquote
 from uuid import uuid4
-from xml.etree.ElementTree import ParseError
-from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyarrow import compute, fs
@@ -29,20 +26,6 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None")
 
 _BATCH_ROWS = 8192
 
-# Signs of a damaged file. Storage errors are left to fail the task, so that Spark retries it.
-_DAMAGE = (
-    ValueError,
-    LookupError,
-    AttributeError,
-    TypeError,
-    RuntimeError,
-    EOFError,
-    BadZipFile,
-    ParseError,
-    csv.Error,
-    zlib.error,
-)
-
 # Characters that would hide a file from Spark, leave the folder or act as a wildcard.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:*?\[\]{}~]|[^ -~]")
 
@@ -86,19 +69,22 @@ def write_files(batches: Batches, folder: str) -> Batches:
 
 
 def list_files(_: Batches, folder: str) -> Batches:
-    """The names and size of each visible file, empty ones included."""
+    """The names, extension and size of each visible file, empty ones included."""
     storage, root = _resolve(folder)
-    files = (
-        {
-            "file_name": _delivered_name(storage, root, entry.base_name),
+
+    def describe(entry: fs.FileInfo) -> dict:
+        name = _delivered_name(storage, root, entry.base_name)
+        return {
+            "file_name": name,
             "stored_name": entry.base_name,
+            "extension": name.rpartition(".")[2].lower() if "." in name else "",
             "byte_count": entry.size,
         }
-        for entry in storage.get_file_info(fs.FileSelector(root))
-        if entry.is_file and not entry.base_name.startswith((".", "_"))
-    )
+
+    entries = storage.get_file_info(fs.FileSelector(root))
+    files = (entry for entry in entries if entry.is_file and entry.base_name[0] not in "._")
     while chunk := list(islice(files, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk)
+        yield pa.RecordBatch.from_pylist([describe(entry) for entry in chunk])
 
 
 def scan_quotes(batches: Batches, folder: str) -> Batches:
@@ -153,8 +139,9 @@ def _decode_piece(file: BinaryIO, piece: dict, columns: Sequence[str]) -> Iterat
         for row_no, fields in records:
             yield file_name, row_no, *pick(fields + padding)
             outcome["record_count"] += 1
-    except _DAMAGE as error:
-        outcome["reason"] = f"{type(error).__name__}: {error}"
+    except (ValueError, csv.Error) as damage:
+        # Storage errors are left to fail the task, so that Spark retries it.
+        outcome["reason"] = str(damage)
     yield file_name, None, *[None] * len(columns), outcome
 
 

@@ -2,24 +2,38 @@
 
 import posixpath
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 # The built-in number formats that show a date or time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
+# What a broken archive raises, and then what a missing part, element or attribute does.
+_BROKEN_ARCHIVE = (BadZipFile, EOFError, RuntimeError, zlib.error)
+_BROKEN_CONTENT = (ElementTree.ParseError, ValueError, LookupError, AttributeError, TypeError)
+
 
 def sheet_rows(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
-    """The number and cells of each row that is not empty. Absent cells are empty text."""
-    with ZipFile(file) as archive:
-        yield from _Workbook(archive).rows()
+    """The number and cells of each row that is not empty. Absent cells are empty text.
+
+    Damage of any kind raises ``ValueError``.
+    """
+    try:
+        with ZipFile(file) as archive:
+            for part in archive.infolist():
+                if part.compress_type not in (ZIP_STORED, ZIP_DEFLATED) or part.header_offset < 0:
+                    raise BadZipFile(f"{part.filename!r} cannot be unpacked")
+            yield from _Workbook(archive).rows()
+    except (*_BROKEN_ARCHIVE, *_BROKEN_CONTENT) as error:
+        raise ValueError(f"not a readable workbook: {error}") from error
 
 
 class _Workbook:

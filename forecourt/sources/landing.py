@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.functions.text import file_extension
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.rows import measure
 from forecourt.schemas import Schema, ddl
@@ -53,12 +52,12 @@ def land_files(files: DataFrame, folder: str) -> None:
 
 
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``stored_name`` and ``byte_count`` of each file now in a folder.
+    """The names, lower-case ``extension`` and ``byte_count`` of each file now in a folder.
 
     Spark's file sources pass over empty files, which have to be reported as failed deliveries.
     """
     listing = partial(tasks.list_files, folder=Folder(spark, folder).uri)
-    schema = "file_name string, stored_name string, byte_count bigint"
+    schema = "file_name string, stored_name string, extension string, byte_count bigint"
     return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, schema))
 
 
@@ -70,7 +69,6 @@ def read_files(
     Headings are matched to the lower-case ``columns`` by name. Only file names are shuffled:
     each task streams its files, or its pieces of a large CSV file, straight from storage.
     """
-    files = files.withColumn("extension", file_extension(F.col("file_name")))
     size = measure(files, total=F.sum("byte_count"), largest=F.max("byte_count"))
     spark = files.sparkSession
     uri = Folder(spark, folder).uri

@@ -115,10 +115,11 @@ def update_facts_writer(
     def additions(batch: DataFrame) -> Additions:
         facts = materialize(batch.withColumn("fuel_date", month_start(F.col("priceupdateddate"))))
         orphans = find_orphans(count_facts(facts, SALES_KEY), store.read(FUEL_DETAILS), SALES_KEY)
-        return {
-            UPDATE_FACTS: sales.join_to(geocode(facts, places)).withColumns(or_placeholder),
-            FUEL_DETAILS: sales_placeholders(orphans),
-        }
+        placeholders = materialize(sales_placeholders(orphans))
+        enriched = sales.join_to(geocode(facts, places)).withColumns(or_placeholder)
+        if placeholders.isEmpty():
+            return {UPDATE_FACTS: enriched}
+        return {UPDATE_FACTS: enriched, FUEL_DETAILS: placeholders}
 
     return store_writer(first_deliveries(updates, "suburb"), store, "update_facts", additions)
 

@@ -21,6 +21,7 @@ from forecourt.plans.feed import (
     valid_updates,
 )
 from forecourt.schemas import PRICE_UPDATE
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 from forecourt.streaming.feeds import backfill
 from forecourt.streaming.sinks import Additions, store_writer
@@ -81,10 +82,9 @@ def jump_alerts_writer(
     """Append an alert for each jump. Alerts and current prices are committed together."""
 
     def additions(batch: DataFrame) -> Additions:
-        return {
-            JUMP_ALERTS: price_jumps(batch, store.read(WATCHED_PRICES), cents),
-            WATCHED_PRICES: current_prices(batch),
-        }
+        newest = materialize(current_prices(batch))
+        affected = store.read(WATCHED_PRICES).join(newest, list(STATION_FUEL), "semi")
+        return {JUMP_ALERTS: price_jumps(batch, affected, cents), WATCHED_PRICES: newest}
 
     needed = updates.select(*UPDATE_COLUMNS, "published_at")
     return store_writer(needed, store, "jump_alerts", additions)

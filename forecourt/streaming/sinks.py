@@ -5,21 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.session import session_settings
+from forecourt.session import is_local, session_settings
+from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import short_lived_scratch
 from forecourt.sources.store import Store, Table
 
 Additions = Mapping[Table, DataFrame]
 
-# De-duplication state outgrows the JVM's heap.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def store_writer(
@@ -31,11 +24,14 @@ def store_writer(
     checkpoint, the batch is offered again and recognised.
     """
     progress = f"{name}_batch"
+    checkpoint = Folder(store.spark, f"{store.root}/checkpoints/{name}")
+    if progress in store.notes and not checkpoint.has("offsets"):
+        raise RuntimeError(f"{checkpoint.uri} is missing, so stored rows would be added again")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         committed = store.notes.get(progress, -1)
         if batch_id < committed:
-            raise RuntimeError(f"the checkpoint of {name} is behind the tables in {store.root}")
+            raise RuntimeError(f"{checkpoint.uri} is behind the stored tables")
         if batch_id == committed:
             # Stateful steps save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
@@ -44,13 +40,23 @@ def store_writer(
                 store.commit(add=additions(batch), notes={progress: batch_id})
 
     writer = stream.writeStream.foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    return writer.option("checkpointLocation", checkpoint.uri)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start or resume a stream, with settings that suit it wherever the session has none."""
-    # Left alone, the file source starts a task per new file just to look up its size.
-    defaults = _STREAM_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        # De-duplication state outgrows the JVM's heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Left alone, the file source starts a task per new file just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    if is_local(spark.sparkContext.master):
+        # Each partition opens a state store in every batch, however few rows it has.
+        defaults["spark.sql.shuffle.partitions"] = cores
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings as it starts.
     with session_settings(spark, unset):

@@ -21,6 +21,8 @@ def spark():
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

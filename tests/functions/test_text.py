@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import (
     WHITE_SPACE,
-    file_extension,
+    drop_separators,
     map_values,
-    normalize_token,
     parse_number,
     parse_whole_number,
     strip_text,
@@ -48,10 +47,10 @@ def test_whole_numbers_may_end_in_point_zero(spark):
 
 def test_parts_of_a_link(spark):
     link = F.col(TEXT)
-    parts = F.array(url_basename(link), file_extension(link), normalize_token(link))
+    parts = F.array(url_basename(link), drop_separators(link))
     expected = {
-        "a/b/P%20_JAN-24.CSV": ["P%20_JAN-24.CSV", "csv", "a/b/p%20jan24.csv"],
-        "csv": ["csv", "", "csv"],
+        "a/b/P%20_JAN-24.CSV": ["P%20_JAN-24.CSV", "a/b/P%20JAN24.CSV"],
+        "csv": ["csv", "csv"],
     }
     assert evaluate(spark, parts, expected) == expected
 

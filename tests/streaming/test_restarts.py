@@ -129,3 +129,10 @@ def test_a_late_update_joins_two_sessions_of_a_running_stream(spark, tmp_path):
         assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()
+
+
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, tmp_path):
+    store = Store(spark)
+    store.commit(notes={"sessions_batch": 0})
+    with pytest.raises(RuntimeError, match="would be added again"):
+        windows.sessions_writer(read_feed(spark, str(tmp_path), PRICE_UPDATE), store)
