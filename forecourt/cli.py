@@ -56,10 +56,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
+    lines = []
     for module, jobs in groupby(find_jobs().values(), key=lambda job: job.__module__):
-        print(module)
-        for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines.append(module)
+        lines += [f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+    print("\n".join(lines))
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -1,6 +1,8 @@
 """Every job on whole input folders, compared with its plain SQL where it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from forecourt.jobs import find_jobs
 from tests.comparing import assert_same_table, sql_answer
 
 JOBS = find_jobs()
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
 
 # The awkward tables take the joins that a cluster would use, the others the broadcast ones.
 FOLDER_SETTINGS = {
@@ -28,13 +31,12 @@ def results(request, spark):
             session.conf.set(*setting)
         return JOBS[name](session, data_dir).toArrow()
 
-    futures = {}
-    pool = ThreadPoolExecutor(5)
-    for test in request.session.items:
-        if "results" in test.fixturenames:
-            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
-            data_dir = request.getfixturevalue(folder)
-            futures[name, folder] = pool.submit(run, name, data_dir, FOLDER_SETTINGS[folder])
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
+    futures, pool = {}, ThreadPoolExecutor(5)
+    for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases):
+        data_dir = request.getfixturevalue(folder)
+        futures[name, folder] = pool.submit(run, name, data_dir, FOLDER_SETTINGS[folder])
     yield futures
     pool.shutdown(cancel_futures=True)
 
@@ -48,3 +50,10 @@ def test_job_runs_and_matches_its_sql(request, results, name, folder):
     if name in plain_sql.statement_names():
         stated = result.drop_columns(plain_sql.left_out_columns(name))
         assert_same_table(stated, sql_answer(name, request.getfixturevalue(folder)))
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_is_documented_with_its_columns(results, name, folder):
+    listed = re.search(rf"### {name}\n.*?Columns: ([^#]*)", CATALOGUE, re.DOTALL)[1]
+    assert re.findall(r"`(\w+)`", listed) == results[name, folder].result().column_names
