@@ -17,6 +17,9 @@ _HOT_TASK_SHARE = 0.25
 # What a value takes in a hash table, besides the bytes of its text.
 _FIELD_BYTES = 16
 
+# A task may multiply its rows this many times in a join before the work is spread.
+_MAX_FAN_OUT = 16
+
 
 class Lookup:
     """A dimension that is measured once and then joined to any number of tables.
@@ -84,6 +87,22 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return max(0, int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit))
 
 
+def join_many_to_many(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which a key may be frequent on either side.
+
+    Rows of ``large`` usually stay where they are and look up ``small``. For a key that is frequent
+    in ``small`` the roles are swapped, so that its many results come from all tasks.
+    """
+    counts = small.groupBy(*keys).count().where(F.col("count") > _MAX_FAN_OUT)
+    frequent = Lookup(counts.select(*keys), keys)
+    if frequent.is_empty:
+        return Lookup(small, keys).join_to(large, "inner")
+    usual = Lookup(materialize(frequent.join_to(small, "anti")), keys)
+    swapped = Lookup(materialize(frequent.join_to(large, "semi")), keys)
+    spread = frequent.join_to(small, "semi").repartition(shuffle_tasks(small.sparkSession))
+    return usual.join_to(large, "inner").unionByName(swapped.join_to(spread, "inner"))
+
+
 def lookup_with_fallback(
     df: DataFrame, lookup: Lookup, candidates: Sequence[str], level: str
 ) -> DataFrame:

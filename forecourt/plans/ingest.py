@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import MONTH_NAMES
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import join_many_to_many
 from forecourt.schemas import RAW_REPORT, REPORT_COLUMNS
 from forecourt.sources.catalog import extract_links, filter_period_links, resolve_landed
 from forecourt.sources.decoders.tasks import CSV_EXTENSIONS, WORKBOOK_EXTENSIONS
@@ -56,7 +56,6 @@ def ingest_monthly(
     landed = list_landed(store.spark, landing_dir)
     manifest = materialize(file_manifest(pages, landed, periods))
     cached = manifest.where(F.col("status") == "cached")
-    links = Lookup(cached.select("file_name", F.col("href").alias("source_file")), ["file_name"])
     linked_files = landed.join(cached.select("file_name").distinct(), "file_name")
     delivery = read_files(materialize(linked_files), landing_dir, REPORT_COLUMNS)
     pending = manifest.where(F.col("status") == "pending")
@@ -69,7 +68,8 @@ def ingest_monthly(
             store.read(FILE_OUTCOMES).where(F.col("status") == "failed").count(),
             store.root,
         )
-    return links.join_to(delivery.records, "inner").select(*RAW_REPORT)
+    links = cached.select("file_name", F.col("href").alias("source_file"))
+    return join_many_to_many(delivery.records, links, ["file_name"]).select(*RAW_REPORT)
 
 
 def unpack_landed_files(spark: SparkSession, folder: str) -> str:

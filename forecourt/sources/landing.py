@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.rows import measure
 from forecourt.schemas import Schema, ddl
+from forecourt.session import session_settings
 from forecourt.sources.decoders import tasks
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import materialize
@@ -46,15 +47,19 @@ class Delivery:
 
 def land_files(files: DataFrame, folder: str) -> None:
     """Unpack a table of ``file_name`` and ``file_bytes`` into a folder, from the executors."""
-    write = partial(tasks.write_files, folder=Folder(files.sparkSession, folder).create().uri)
+    spark = files.sparkSession
+    write = partial(tasks.write_files, folder=Folder(spark, folder).create().uri)
     written = files.select("file_name", "file_bytes").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    # A row is a whole file, and the usual batch of 4,096 rows might not fit in memory.
+    with session_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "4"}):
+        written.write.format("noop").mode("append").save()
 
 
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The names, lower-case ``extension`` and ``byte_count`` of each file now in a folder.
 
     Spark's file sources pass over empty files, which have to be reported as failed deliveries.
+    A file system lists a folder in one go, so one task does that; the files are read by many.
     """
     listing = partial(tasks.list_files, folder=Folder(spark, folder).uri)
     schema = "file_name string, stored_name string, extension string, byte_count bigint"

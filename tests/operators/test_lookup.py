@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import Lookup, impute_group_mean, lookup_with_fallback
+from forecourt.operators.lookup import (
+    Lookup,
+    impute_group_mean,
+    join_many_to_many,
+    lookup_with_fallback,
+)
 from forecourt.session import session_settings
 from tests.building import frame
 from tests.comparing import assert_same_table, plan_of, rows_of
@@ -44,6 +49,24 @@ def test_hot_keys_are_spread_when_the_dimension_is_too_large_to_broadcast(spark)
     assert max(rows for _, rows in tasks) < 30_000 / 6
 
 
+def records_and_links(spark):
+    """Twenty rows for each key, and one link to each but for key 0, which has a thousand."""
+    records = spark.range(0, 200, 1, 1).selectExpr("id % 10 AS key", "id AS record")
+    links = spark.range(0, 1008, 1, 1).selectExpr("greatest(id - 999, 0) AS key", "id % 2 AS link")
+    return records, links
+
+
+def test_a_many_to_many_join_equals_a_plain_one(spark, either_join):
+    records, links = records_and_links(spark)
+    assert_same_table(join_many_to_many(records, links, ["key"]), records.join(links, "key"))
+
+
+def test_a_key_that_is_frequent_on_the_small_side_is_spread_too(spark):
+    joined = join_many_to_many(*records_and_links(spark), ["key"])
+    sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_fallback_never_mixes_two_entries(spark, either_join):
     entries = [("exact", 1.0, 2.0), ("half", 3.0, None), ("town", 0.0, 0.0)]
     places = Lookup(frame(spark, "place string, x double, y double", entries), ["place"])
