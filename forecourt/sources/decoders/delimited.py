@@ -1,7 +1,8 @@
-"""Records of a CSV file, or of one byte range of it.
+"""The header and records of a CSV file, or of one byte range of it. Arrow does the parsing.
 
 A range owns the lines that start in it, and the records that start on those lines. A quoted field
-can hold line breaks, so a range must be told whether its first line begins inside one.
+can hold line breaks, so a range must be told whether its first line begins inside one. Damage of
+any kind raises ``ValueError``.
 """
 
 import csv
@@ -9,63 +10,110 @@ import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator
 from typing import BinaryIO
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import compute
+from pyarrow.csv import ConvertOptions, InvalidRow, ParseOptions, ReadOptions, read_csv
+
+_BLOCK_BYTES = 4 * 1024 * 1024
 
 # Text that leaves no quoted field open. A quote opens a field only as its first character.
 _BALANCED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
-# Only LF and CRLF end a record, but the csv module also stops at a lone CR. It is hidden behind
-# a surrogate, which valid UTF-8 cannot contain.
+# Arrow ends a record at a lone CR and can overlook a comma after a NUL. While it parses, both are
+# replaced by text that no file holds.
+_STAND_INS = {"\r": f"<{uuid4()}>", "\0": f"<{uuid4()}>"}
 _LONE_RETURN = re.compile(r"\r(?!\n)")
-_HIDDEN_RETURN = "\ud800"
+
+
+def header(file: BinaryIO) -> list[str]:
+    """The fields of the first record. The file is left at the line after it."""
+    file.seek(0)
+    line = _read_lines(file, 1)
+    while line in (b"\n", b"\r\n"):
+        line = file.readline()
+    try:
+        return next(csv.reader([_up_to_record_end(file, line).decode()]))
+    except csv.Error as error:
+        raise ValueError(f"the first line is not a header: {error}") from error
 
 
 def quote_states(file: BinaryIO, start: int, end: int) -> tuple[bool, bool]:
     """Whether a range ends inside a quoted field: if it begins outside one, and if inside."""
-    position = _seek_line(file, start)
-    text = file.read(max(end - position, 0))
-    if text and not text.endswith(b"\n"):
-        text += file.readline()
+    _seek_line(file, start)
+    text = _read_lines(file, end - file.tell())
     return not _BALANCED.fullmatch(text), not _BALANCED.fullmatch(b'"' + text)
 
 
 def records(
-    file: BinaryIO, start: int = 0, end: float = float("inf"), starts_quoted: bool = False
-) -> Iterator[list[str]]:
-    """The fields of each record that a range owns. Empty lines are skipped."""
-    position = _seek_line(file, start)
-    reached_end = hid_return = False
-
-    def lines() -> Iterator[str]:
-        nonlocal position, reached_end, hid_return
-        if starts_quoted:
-            yield '"'
-        while line := file.readline():
-            position += len(line)
-            text = line.decode("utf-8")
-            if "\r" in text:
-                text, hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, text)
-                hid_return |= hidden > 0
-            yield text
-        reached_end = True
-
-    csv.field_size_limit(2**31 - 1)
-    reader = csv.reader(lines())
-    if starts_quoted and position < end:
-        next(reader, None)
-    while position < end and (fields := next(reader, None)) is not None:
-        if reached_end:
-            raise ValueError("a quoted field is never closed")
-        if hid_return:
-            fields = [field.replace(_HIDDEN_RETURN, "\r") for field in fields]
-        if fields:
-            yield fields
+    file: BinaryIO, width: int, start: int, end: int, starts_quoted: bool
+) -> Iterator[pa.Table]:
+    """The records that a range owns, in no particular order, as tables of ``width`` text columns.
+
+    Empty lines are skipped, and short records end in empty fields.
+    """
+    _seek_line(file, start)
+    if starts_quoted and file.tell() < end:
+        _up_to_record_end(file, b'"')
+    while text := _read_lines(file, min(end - file.tell(), _BLOCK_BYTES)):
+        yield _parse(_up_to_record_end(file, text), width)
+
+
+def _parse(text: bytes, width: int) -> pa.Table:
+    uneven = []
+
+    def set_aside(record: InvalidRow) -> str:
+        uneven.append(record)
+        return "skip"
 
+    names = [str(place) for place in range(width)]
+    source = _for_arrow(text)
+    table = read_csv(
+        pa.BufferReader(source),
+        ReadOptions(column_names=names, block_size=len(source), use_threads=False),
+        ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )
+    if any(record.actual_columns > width for record in uneven):
+        raise ValueError("a record is longer than the header")
+    if uneven:
+        padded = (record.text + "," * (width - record.actual_columns) for record in uneven)
+        table = pa.concat_tables([table, _parse("\n".join(padded).encode(), width)])
+    for character, stand_in in _STAND_INS.items():
+        if stand_in.encode() in source:
+            columns = [compute.replace_substring(one, stand_in, character) for one in table.columns]
+            table = pa.table(columns, names)
+    return table
 
-def _seek_line(file: BinaryIO, offset: int) -> int:
-    """Move to the first line that starts at or after ``offset``, and return its position."""
+
+def _for_arrow(text: bytes) -> bytes:
+    """Checked UTF-8. The first line break keeps Arrow from dropping a leading U+FEFF."""
+    hidden = _LONE_RETURN.sub(_STAND_INS["\r"], text.decode()).replace("\0", _STAND_INS["\0"])
+    return f"\n{hidden}\n".encode()
+
+
+def _seek_line(file: BinaryIO, offset: int) -> None:
+    """Move to the first line that starts at or after ``offset``."""
+    file.seek(max(offset - 1, 0))
     if offset:
-        file.seek(offset - 1)
         file.readline()
-        return file.tell()
-    file.seek(0)
-    return file.seek(len(BOM_UTF8) if file.read(len(BOM_UTF8)) == BOM_UTF8 else 0)
+
+
+def _read_lines(file: BinaryIO, size: int) -> bytes:
+    """The lines that start within the next ``size`` bytes, without the file's byte order mark."""
+    if size <= 0:
+        return b""
+    mark = b"" if file.tell() else BOM_UTF8
+    return (file.read(size - 1) + file.readline()).removeprefix(mark)
+
+
+def _up_to_record_end(file: BinaryIO, text: bytes) -> bytes:
+    """Lines just read, which began between records, with the rest of their last record."""
+    lines, is_closed = [text], _BALANCED.fullmatch(text)
+    while not is_closed:
+        if not (line := file.readline()):
+            raise ValueError("a quoted field is never closed")
+        lines.append(line)
+        is_closed = _BALANCED.fullmatch(b'"' + line)
+    return b"".join(lines)

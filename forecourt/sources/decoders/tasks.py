@@ -1,12 +1,10 @@
 """The ``mapInArrow`` functions behind the landing folder. Each holds a bounded batch in memory."""
 
-import csv
 import io
 import re
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import islice
-from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import unquote
 from uuid import uuid4
@@ -103,68 +101,74 @@ def scan_quotes(batches: Batches, folder: str) -> Batches:
 def decode_pieces(batches: Batches, folder: str, columns: Sequence[str], out: pa.Schema) -> Batches:
     """For each piece of a file: a row per record, then one row with the piece's outcome."""
     storage, root = _resolve(folder)
-
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                with _open(storage, root, piece) as file:
-                    yield from _decode_piece(file, piece, columns)
-
-    def text_column(values: Sequence[str]) -> pa.Array:
-        text = pa.array(values, pa.string())
-        return compute.if_else(compute.is_in(text, pa.array(NULL_WORDS)), None, text)
-
-    pending = rows()
-    while chunk := list(islice(pending, _BATCH_ROWS)):
-        file_names, row_numbers, *values, outcomes = zip(*chunk)
-        yield pa.record_batch(
-            [file_names, row_numbers, *map(text_column, values), outcomes], schema=out
-        )
-
-
-def _decode_piece(file: BinaryIO, piece: dict, columns: Sequence[str]) -> Iterator[tuple]:
+    held, held_rows = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _open(storage, root, piece) as file:
+            for table in _decode_piece(file, piece, columns, out.field("outcome").type):
+                held.append(table)
+                held_rows += table.num_rows
+                if held_rows >= _BATCH_ROWS:
+                    yield from _as_output(held, columns, out)
+                    held, held_rows = [], 0
+    yield from _as_output(held, columns, out)
+
+
+def _as_output(tables: Sequence[pa.Table], columns: Sequence[str], out: pa.Schema) -> Batches:
+    """Stack tables that each have some of the output's columns, and null the null words."""
+    stacked = pa.concat_tables([out.empty_table(), *tables], promote_options="default")
+    values = dict(zip(out.names, stacked.combine_chunks().columns, strict=True))
+    for name in columns:
+        is_null_word = compute.is_in(values[name], pa.array(NULL_WORDS))
+        values[name] = compute.if_else(is_null_word, None, values[name])
+    yield from pa.table(values, out).to_batches()
+
+
+def _decode_piece(
+    file: BinaryIO, piece: dict, columns: Sequence[str], outcome_type: pa.DataType
+) -> Iterator[pa.Table]:
     file_name = piece["file_name"]
     outcome = {"file_name": file_name, "byte_count": piece["byte_count"], "record_count": 0}
     try:
-        header, records = _header_and_records(file, piece)
+        header, tables = _header_and_records(file, piece)
         headings = [heading.lower() for heading in header]
         places = {name: headings.index(name) for name in columns if name in headings}
         if not places:
             raise ValueError("the header has no known heading")
         outcome["missing_columns"] = ",".join(name for name in columns if name not in places)
         outcome["extra_headings"] = sum(map(bool, headings)) - len(places)
-        # The padding fills short records. Its last null is every absent column and the outcome.
-        padding = [None] * (len(header) + 1)
-        pick = itemgetter(*[places.get(name, -1) for name in columns], -1)
-        for row_no, fields in records:
-            yield file_name, row_no, *pick(fields + padding)
-            outcome["record_count"] += 1
-    except (ValueError, csv.Error) as damage:
+        for records in tables:
+            values = {name: records.column(place) for name, place in places.items()}
+            if "row_no" in records.column_names:
+                values["row_no"] = records["row_no"]
+            yield pa.table({"file_name": pa.repeat(file_name, records.num_rows), **values})
+            outcome["record_count"] += records.num_rows
+    except ValueError as damage:
         # Storage errors are left to fail the task, so that Spark retries it.
         outcome["reason"] = str(damage)
-    yield file_name, None, *[None] * len(columns), outcome
+    yield pa.table({"outcome": pa.array([outcome], outcome_type)})
 
 
-def _header_and_records(file: BinaryIO, piece: dict) -> tuple[list[str], Iterator[tuple]]:
+def _header_and_records(file: BinaryIO, piece: dict) -> tuple[list[str], Iterator[pa.Table]]:
+    """The headings, and tables with a text column for each; a workbook's end in ``row_no``."""
     if not piece["byte_count"]:
         raise ValueError("the file is empty")
     if piece["extension"] in WORKBOOK_EXTENSIONS:
         rows = workbook.sheet_rows(file)
         number, cells = next(rows, (0, []))
-        return cells if number == 1 else [], rows
+        return cells if number == 1 else [], _sheet_tables(rows, len(cells))
     if piece["extension"] in CSV_EXTENSIONS:
-        header = next(delimited.records(file), [])
-        return header, _csv_records(file, piece, len(header), header_end=file.tell())
+        header = delimited.header(file)
+        starts_quoted = piece["starts_quoted"] and piece["start"] > file.tell()
+        start = max(piece["start"], file.tell())
+        return header, delimited.records(file, len(header), start, piece["end"], starts_quoted)
     raise ValueError("only CSV files and .xlsx workbooks can be read")
 
 
-def _csv_records(file: BinaryIO, piece: dict, width: int, header_end: int) -> Iterator[tuple]:
-    starts_quoted = piece["starts_quoted"] and piece["start"] > header_end
-    start = max(piece["start"], header_end)
-    for fields in delimited.records(file, start, piece["end"], starts_quoted):
-        if len(fields) > width:
-            raise ValueError("a record is longer than the header")
-        yield None, fields
+def _sheet_tables(rows: Iterator[tuple[int, list[str]]], width: int) -> Iterator[pa.Table]:
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        columns = zip(*[(cells + [""] * width)[:width] for _, cells in chunk])
+        values = {str(place): column for place, column in enumerate(columns)}
+        yield pa.table({**values, "row_no": pa.array([number for number, _ in chunk], pa.int32())})
 
 
 def _open(storage: fs.FileSystem, root: str, piece: dict) -> io.BufferedReader:

@@ -77,7 +77,7 @@ def read_files(
     size = measure(files, total=F.sum("byte_count"), largest=F.max("byte_count"))
     spark = files.sparkSession
     uri = Folder(spark, folder).uri
-    task_count = max(spark.sparkContext.defaultParallelism, size["total"] // PIECE_BYTES)
+    task_count = max(spark.sparkContext.defaultParallelism, size["total"] // PIECE_BYTES + 1)
 
     is_large = F.col("extension").isin(*tasks.CSV_EXTENSIONS) & (F.col("byte_count") > piece_bytes)
     pieces = files.where(~is_large).withColumns(
@@ -91,10 +91,9 @@ def read_files(
         ddl({"file_name": "string", "row_no": "int", **text, "outcome": _PIECE_OUTCOME})
     )
     decode = partial(tasks.decode_pieces, folder=uri, columns=columns, out=to_arrow_schema(schema))
-    spread = pieces.repartition(task_count, "file_name", "start")
-    decoded = materialize(spread.mapInArrow(decode, schema))
+    decoded = materialize(pieces.repartition(task_count).mapInArrow(decode, schema))
 
-    failed = decoded.where(F.isnotnull("outcome.reason")).select("file_name")
+    failed = decoded.where(F.isnotnull("outcome.reason")).select("outcome.file_name")
     records = decoded.where(F.isnull("outcome")).drop("outcome")
     return Delivery(Lookup(failed, ["file_name"]).join_to(records, "anti"), _outcomes(decoded))
 
@@ -109,7 +108,7 @@ def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> Dat
     starts = F.sequence(F.lit(0), F.col("byte_count") - 1, F.lit(piece_bytes))
     ranges = files.withColumn("start", F.explode(starts))
     ranges = ranges.withColumn("end", F.col("start") + piece_bytes)
-    scanned = ranges.repartition(task_count, "file_name", "start").mapInArrow(
+    scanned = ranges.repartition(task_count).mapInArrow(
         partial(tasks.scan_quotes, folder=uri),
         ddl({**dict(ranges.dtypes), "from_outside": "boolean", "from_inside": "boolean"}),
     )

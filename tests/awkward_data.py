@@ -16,11 +16,11 @@ from tests.building import HEADER, landed, page, place
 # The last two sort differently by code point and by UTF-16 unit.
 ODD_TEXT = (None, "", " ", "N/A", 'a "b", c', "a\\", "two\nlines", "a\r\nb\rc", "#1", "Ａ", "😀")
 ODD_NUMBERS = (None, "", "n.p.", "-", "NaN", "12d", "1e999", "1 0", "0x10", "١٨٠", ", 90", "0")
-ODD_PRICES = ("49.9", "50", "3e2", "300.01", "1,80.5", "+.1805E3", " 180.\t", *ODD_NUMBERS)
+ODD_PRICES = ("49.9", "50", "3e2", "300.01", "1,80.5", "+.1805E3", "\u00a0180.\t", *ODD_NUMBERS)
 ODD_DATES = (
     *(None, "", " ", "--", "N/A", "na", "0", "2024-02-30", "2024-1-5", "05/01/2024"),
     *("2024-02-29", "2024-01-05T23:59:59", "2024-01-05 24:00:00", "2024-01-05 10:00"),
-    *("　2024-03-01\n", "2024-10-06 02:30:00", "2024-01-05 10:00:00Z", "2019-07-01"),
+    *("\u30002024-03-01\n", "2024-10-06 02:30:00", "2024-01-05 10:00:00Z", "2019-07-01"),
 )
 FILES = (
     *("p-jan-2024.csv", "P_FEB_2024.CSV", " p-jan-2024.csv\t", "summary-dec2024.csv"),
@@ -84,7 +84,7 @@ def _station(chance: Random) -> dict:
         "servicestationname": _mostly(chance, [name], ODD_TEXT, 0.02),
         "address": address,
         "suburb": _mostly(chance, SUBURBS, ODD_TEXT),
-        "brand": _mostly(chance, BRANDS, (*ODD_TEXT, " Acme ")),
+        "brand": _mostly(chance, BRANDS, (*ODD_TEXT, " Acme\u2003")),
         "fuelcode": _mostly(chance, FUELS, (None, "", "u91", "U91 ", *"abcdefg")),
     }
 
@@ -123,6 +123,6 @@ def _position(chance: Random) -> tuple:
 
 
 def _sales_row(chance: Random, month: str | None) -> dict:
-    figures = ("1.5", "3", "6.0", " 1,001.25 ", "-2")
+    figures = ("1.5", "3", "6.0", " 1,001.25\u00a0", "-2")
     cells = {name: _mostly(chance, figures, ODD_NUMBERS) for name in SALES_MEASURES}
     return cells | {"sales_month": month, "diesel_premium": "n.p."}

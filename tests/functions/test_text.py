@@ -21,7 +21,7 @@ TEXT = "text"
 
 
 def test_stripping_agrees_with_python(spark):
-    pieces = ["", "a", "~", "é", "😀", "\x00", "\x7f", "​", "﻿", *WHITE_SPACE]
+    pieces = ["", "a", "~", "é", "😀", "\x00", "\x7f", "\u200b", "\ufeff", *WHITE_SPACE]
     texts = [start + middle + end for start, middle, end in product(pieces, ["", "x y"], pieces)]
     assert evaluate(spark, strip_text(TEXT), texts) == {text: text.strip() for text in texts}
     assert evaluate(spark, strip_text(TEXT), [None]) == {None: None}

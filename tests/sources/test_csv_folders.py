@@ -14,7 +14,7 @@ NOTES = CsvTable("notes", {"text": "string", "time": "timestamp_ntz"})
 NUMBERS = CsvTable("numbers", {"id": "int"})
 TEXTS = [
     *('"', '""', '"a', 'a "b", c', "a\\", 'a\\"', "a\nb", "a\r\nb", "a\rb", "a\n\nb", " a "),
-    *("#a", "N/A", "null", "text", "é😀", "﻿a", "\x00a", "a\x00", "a b", "x" * 100_000),
+    *("#a", "N/A", "null", "text", "é😀", "\ufeffa", "\x00a", "a\x00", "a\u2028b", "x" * 100_000),
 ]
 
 

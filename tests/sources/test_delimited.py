@@ -2,31 +2,51 @@
 
 import csv
 import io
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.sources.decoders import delimited
 
+WIDTH = 32
 FIELDS = st.text(alphabet='a,"\n\r\\ é😀\x00', max_size=6)
-TABLES = st.lists(st.lists(FIELDS, min_size=2, max_size=3), max_size=8)
+RECORDS = st.lists(FIELDS, min_size=1, max_size=3)
+QUOTING = st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 REPEATABLE = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
 
-def read_in_ranges(content: bytes, range_bytes: int) -> list[list[str]]:
+def written(table: list[list[str]], quoting: int) -> bytes:
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows(table)
+    return text.getvalue().encode()
+
+
+def padded(table, width: int = WIDTH) -> list[list[str]]:
+    return sorted(fields + [""] * (width - len(fields)) for fields in table if fields)
+
+
+def read_in_ranges(content: bytes, range_bytes: int, width: int = WIDTH) -> list[list[str]]:
     file, found, quoted = io.BytesIO(content), [], False
     for start in range(0, len(content), range_bytes):
-        found += delimited.records(file, start, start + range_bytes, quoted)
+        for table in delimited.records(file, width, start, start + range_bytes, quoted):
+            found += [list(record.values()) for record in table.to_pylist()]
         quoted = delimited.quote_states(file, start, start + range_bytes)[quoted]
-    return found
+    return sorted(found)
 
 
 @REPEATABLE
-@given(TABLES, st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), st.integers(1, 40))
+@given(st.lists(RECORDS, max_size=8), QUOTING, st.integers(1, 40))
 def test_written_records_come_back_from_ranges_of_any_size(table, quoting, range_bytes):
-    text = io.StringIO()
-    csv.writer(text, quoting=quoting).writerows(table)
-    assert read_in_ranges(text.getvalue().encode(), range_bytes) == table
+    assert read_in_ranges(written(table, quoting), range_bytes, width=3) == padded(table, width=3)
+
+
+@REPEATABLE
+@given(RECORDS, QUOTING)
+def test_a_written_header_comes_back(headings, quoting):
+    file = io.BytesIO(written([headings, ["next"]], quoting))
+    assert delimited.header(file) == headings
+    assert file.read() == written([["next"]], quoting)
 
 
 @REPEATABLE
@@ -39,3 +59,21 @@ def test_sloppy_quoting_is_read_alike_whole_and_in_ranges(text, range_bytes):
             return str(error)
 
     assert outcome(range_bytes) == outcome(1000)
+    if "\r" not in text and outcome(1000) != "a quoted field is never closed":
+        assert outcome(1000) == padded(csv.reader(io.StringIO(text)))
+
+
+def test_a_byte_order_mark_inside_a_file_and_a_lone_return_are_text():
+    content = "\N{BOM}a\n\N{BOM}b\nc\rd\n".encode()
+    assert read_in_ranges(content, 1, width=1) == [["a"], ["c\rd"], ["\N{BOM}b"]]
+
+
+def test_long_fields_with_control_characters_survive_in_a_large_file():
+    # Made-up, deliberately corrupted text. Arrow scans long fields in a different way.
+    chance, alphabet = Random(1), "abcdefgh" * 9 + '\x00\r\n,"'
+    table = [
+        ["".join(chance.choices(alphabet, k=80)) for _ in range(chance.choice([1, 3, 3, 3]))]
+        for _ in range(25_000)
+    ]
+    content = written(table, csv.QUOTE_MINIMAL)
+    assert read_in_ranges(content, len(content), width=3) == padded(table, width=3)

@@ -28,7 +28,7 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 7, 1])
 def test_csv_headings_are_matched_by_name(deliver, piece_bytes):
     files = {
-        "a.csv": '﻿"Price",x,BRAND,,price\r\n1,2,"p ""q"",\r\n\nr",4,5\r\n\r\n 6 \r\n',
+        "a.csv": '\ufeff"Price",x,BRAND,,price\r\n1,2,"p ""q"",\r\n\nr",4,5\r\n\r\n 6 \r\n',
         "b.TXT": '\nbrand\nn/a\n"NULL"\nNa\n""\nback\\\nback\\',
         "c.csv": "Brand,Price",
     }
