@@ -13,6 +13,7 @@ from forecourt.plans.sales import (
     require_unique_members,
     with_fuel_date,
 )
+from forecourt.session import session_settings
 from forecourt.sources.scratch import materialize
 
 WEEK_DAYS = 7
@@ -104,7 +105,10 @@ def like_for_like_levels(observations: DataFrame, passes: int = LEVEL_PASSES) ->
         return materialize(days)
 
     by_station = observations.repartition(*STATION_FUEL).sortWithinPartitions(*STATION_FUEL)
-    by_station.persist()
+    # Every pass visits every cached partition, so let Spark fit their number to the data.
+    fitted = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(observations.sparkSession, fitted):
+        by_station.persist()
     try:
         levels = Lookup(levels_of(by_station.withColumn("offset", F.lit(0.0))), fuel_day)
         for _ in range(passes - 1):

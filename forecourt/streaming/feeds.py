@@ -60,24 +60,33 @@ def backfill(
     """Feed an archived table to a streaming writer in several deliveries; return its store.
 
     Rows with a ``published_at`` arrive in that order. The stream stops after each delivery and
-    resumes from its checkpoint for the next, as it does when run on a schedule. An interrupted
-    backfill can be called again with the same ``output_dir``, and live files can follow it into
-    ``<output_dir>/feed``.
+    resumes from its checkpoint for the next, as it does when run on a schedule.
+
+    The archive is read on the first call only. Another call with the same ``output_dir`` finishes
+    an interrupted backfill, and takes any newer files that were put in ``<output_dir>/feed``.
     """
     spark = archive.sparkSession
-    store = Store(spark, output_dir)
-    root = Folder(spark, store.root)
+    root = Folder(spark, Store(spark, output_dir).root)
     if not root.has("_backlog"):
-        arrival_time = "published_at" if "published_at" in archive.columns else None
-        split = archive.withColumn("delivery", delivery_number(archive, arrival_time, deliveries))
-        draft = f"_drafts/backlog-{uuid4().hex[:12]}"
-        split.write.parquet(f"{root.uri}/{draft}", partitionBy="delivery")
-        root.move(draft, "_backlog")
-
+        _write_backlog(archive, root, deliveries)
     feed = Folder(spark, f"{root.uri}/feed").create()
-    for number in range(deliveries):
-        if root.has(f"_backlog/delivery={number}"):
-            root.move(f"_backlog/delivery={number}", f"feed/delivery-{number}")
-        store = Store(spark, root.uri)
-        catch_up(spark, writer(read_feed(spark, feed.uri, dict(archive.dtypes)), store))
-    return store
+
+    def run_stream() -> None:
+        stream = read_feed(spark, feed.uri, dict(archive.dtypes))
+        catch_up(spark, writer(stream, Store(spark, root.uri)))
+
+    waiting = sorted(int(path.rpartition("=")[2]) for path in root.matching("_backlog/delivery=*"))
+    for number in waiting:
+        root.move(f"_backlog/delivery={number}", f"feed/delivery-{number}")
+        run_stream()
+    if not waiting:
+        run_stream()
+    return Store(spark, root.uri)
+
+
+def _write_backlog(archive: DataFrame, root: Folder, deliveries: int) -> None:
+    arrival_time = "published_at" if "published_at" in archive.columns else None
+    split = archive.withColumn("delivery", delivery_number(archive, arrival_time, deliveries))
+    draft = f"_drafts/backlog-{uuid4().hex[:12]}"
+    split.write.parquet(f"{root.uri}/{draft}", partitionBy="delivery")
+    root.move(draft, "_backlog")

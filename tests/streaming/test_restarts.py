@@ -34,7 +34,10 @@ UPDATE_STREAMS = {
 
 @pytest.fixture
 def backfill_with_crashes(monkeypatch, tmp_path):
-    """Backfills in four deliveries, dying once just before a commit and once just after it."""
+    """Backfills in four deliveries, dying once just before a commit and once just after it.
+
+    The last call asks for fewer deliveries, which must not lose any of those already cut.
+    """
     commit, crashes = Store.commit, ["before", "after"]
 
     def commit_or_crash(store: Store, **change) -> None:
@@ -48,7 +51,7 @@ def backfill_with_crashes(monkeypatch, tmp_path):
         while crashes:
             with pytest.raises(Exception, match="power cut"):
                 backfill(archive, writer, str(tmp_path), deliveries=4)
-        return backfill(archive, writer, str(tmp_path), deliveries=4)
+        return backfill(archive, writer, str(tmp_path), deliveries=2)
 
     monkeypatch.setattr(Store, "commit", commit_or_crash)
     return run
