@@ -67,20 +67,20 @@ def backfill(
     """
     spark = archive.sparkSession
     root = Folder(spark, Store(spark, output_dir).root)
-    if not root.has("_backlog"):
-        _write_backlog(archive, root, deliveries)
     feed = Folder(spark, f"{root.uri}/feed").create()
 
     def run_stream() -> None:
         stream = read_feed(spark, feed.uri, dict(archive.dtypes))
         catch_up(spark, writer(stream, Store(spark, root.uri)))
 
+    if root.has("_backlog"):
+        run_stream()
+    else:
+        _write_backlog(archive, root, deliveries)
     waiting = sorted(int(path.rpartition("=")[2]) for path in root.matching("_backlog/delivery=*"))
     for number in waiting:
         root.move(f"_backlog/delivery={number}", f"feed/delivery-{number}")
         run_stream()
-    if not waiting:
-        run_stream()
     return Store(spark, root.uri)
 
 
