@@ -30,11 +30,21 @@ class Lookup:
 
     ``rows`` are read to measure them, unless their ``byte_count`` is already known, and again for
     each join. Pass a stored table, or ``materialize`` them if they are costly.
+
+    Frequent keys are found in an extra pass over the facts, unless the dimension was aggregated
+    from them and its column ``frequency`` holds the number of facts per key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], byte_count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        byte_count: int | None = None,
+        frequency: str | None = None,
+    ):
         self.rows = rows
         self.keys = list(keys)
+        self.frequency = frequency
         self.byte_count = _bytes_in_memory(rows) if byte_count is None else byte_count
         self.is_empty = self.byte_count == 0
         self.is_small = self.byte_count <= _broadcast_limit(rows.sparkSession)
@@ -55,7 +65,11 @@ class Lookup:
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The hashes of the keys that need several salts. There are fewer than ``slots``."""
         slots = shuffle_tasks(facts.sparkSession) / _HOT_TASK_SHARE
-        counts = facts.groupBy(F.xxhash64(*self.keys).alias("_key")).count()
+        key = F.xxhash64(*self.keys).alias("_key")
+        if self.frequency:
+            counts = self.rows.select(key, F.col(self.frequency).alias("count"))
+        else:
+            counts = facts.groupBy(key).count()
         share = F.col("count") / counts.select(F.sum("count")).scalar()
         salts = F.least(F.ceil(share * slots), "count").alias("_salts")
         return materialize(counts.select("_key", salts).where(F.col("_salts") > 1))

@@ -7,12 +7,12 @@ from hashlib import sha256
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import unquote
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import compute, fs
 
 from forecourt.sources.decoders import delimited, workbook
+from forecourt.sources.decoders.storage import new_file, resolve
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,13 +49,11 @@ def _delivered_name(storage: fs.FileSystem, root: str, stored: str) -> str:
 
 def write_files(batches: Batches, folder: str) -> Batches:
     """Write each ``file_bytes`` under its ``file_name``. A file appears whole or not at all."""
-    storage, root = _resolve(folder)
+    storage, root = resolve(folder)
 
     def write(stored: str, content: bytes | pa.Buffer) -> None:
-        draft = f"{root}/.draft-{uuid4().hex}"
-        with storage.open_output_stream(draft, compression=None) as file:
+        with new_file(storage, f"{root}/{stored}") as file:
             file.write(content)
-        storage.move(draft, f"{root}/{stored}")
 
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
@@ -68,7 +66,7 @@ def write_files(batches: Batches, folder: str) -> Batches:
 
 def list_files(_: Batches, folder: str) -> Batches:
     """The names, extension and size of each visible file, empty ones included."""
-    storage, root = _resolve(folder)
+    storage, root = resolve(folder)
 
     def describe(entry: fs.FileInfo) -> dict:
         name = _delivered_name(storage, root, entry.base_name)
@@ -87,7 +85,7 @@ def list_files(_: Batches, folder: str) -> Batches:
 
 def scan_quotes(batches: Batches, folder: str) -> Batches:
     """Add to each CSV byte range whether it ends inside quotes, for both ways it can begin."""
-    storage, root = _resolve(folder)
+    storage, root = resolve(folder)
     for batch in batches:
         states = []
         for piece in batch.to_pylist():
@@ -100,7 +98,7 @@ def scan_quotes(batches: Batches, folder: str) -> Batches:
 
 def decode_pieces(batches: Batches, folder: str, columns: Sequence[str], out: pa.Schema) -> Batches:
     """For each piece of a file: a row per record, then one row with the piece's outcome."""
-    storage, root = _resolve(folder)
+    storage, root = resolve(folder)
     held, held_rows = [], 0
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         with _open(storage, root, piece) as file:
@@ -174,11 +172,3 @@ def _sheet_tables(rows: Iterator[tuple[int, list[str]]], width: int) -> Iterator
 def _open(storage: fs.FileSystem, root: str, piece: dict) -> io.BufferedReader:
     size = min(max(piece["byte_count"], 1), 1 << 20)
     return io.BufferedReader(storage.open_input_file(f"{root}/{piece['stored_name']}"), size)
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop folder name."""
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)

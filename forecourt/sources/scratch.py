@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -29,7 +29,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet lets each later pass read only the columns it needs and gives
     the optimiser the true size, where estimates would compound in an iterative job.
     """
-    path = scratch_path(df.sparkSession, "table")
+    return _stored(df, scratch_path(df.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(build())``, removing the scratch tables that were made on the way."""
+    path = scratch_path(spark, "table")
+    with short_lived_scratch(spark):
+        return _stored(build(), path)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
