@@ -25,8 +25,8 @@ _PASSAGE_CHARS = 1024
 # A long text is compressed piece by piece, or it would soon match itself and not the dictionary.
 _PIECE_BYTES = 2048
 
-# What an empty frame takes, which says nothing about the language.
-_FRAME_BYTES = 5
+# Zstandard stores a piece as it is unless it gains enough, which would make short texts tie.
+_COMPRESSIBLE_TAIL = bytes(64)
 
 # The margin at which the score is one half.
 _EVEN_MARGIN = 0.05
@@ -47,14 +47,14 @@ class LanguageModel:
         text_column: str = "text",
         language_column: str = "lang",
         sample_size: int = 256,
-        dictionary_bytes: int = 1 << 15,
+        dictionary_bytes: int = 1 << 16,
         max_languages: int = 256,
     ) -> "LanguageModel":
         """Build the dictionaries from passages of up to ``sample_size`` texts of each language.
 
         The sample is drawn by a hash of the text, so copies count once and neither ids nor the
         order of rows matter. Rows without a language or without a letter teach nothing. More than
-        ``max_languages`` is an error; the model is thus bounded at 8 MB by default.
+        ``max_languages`` is an error; the model is thus bounded at 16 MB by default.
         """
         text = text_or_empty(text_column)
         draw = F.xxhash64(text)
@@ -75,7 +75,7 @@ class LanguageModel:
         return cls({name: _content(passages[name], dictionary_bytes) for name in sorted(passages)})
 
     def identify(
-        self, docs: DataFrame, text_column: str = "text", min_margin: float = 0.02
+        self, docs: DataFrame, text_column: str = "text", min_margin: float = 0.03
     ) -> DataFrame:
         """Add ``best_language``, ``margin``, ``score`` and ``language`` for each whole text.
 
@@ -94,7 +94,7 @@ class LanguageModel:
             best = sizes[:, : max(len(self.dictionaries), 1)].argmin(axis=1)
             runner_up = np.sort(sizes, axis=1)[:, 1]
             gain = runner_up - sizes[np.arange(len(best)), best]
-            margin = decidable * gain / np.maximum(runner_up, 1)
+            margin = decidable * np.maximum(gain, 0) / np.maximum(runner_up, 1)
             best = np.where(decidable, best, -1)
             return struct_of(
                 best_language=names[best],
@@ -111,14 +111,15 @@ class LanguageModel:
         """A column for each language, and further ones without a dictionary to make two."""
         contents = [*self.dictionaries.values(), b"", b""][: max(len(self.dictionaries), 2)]
         pieces, owners = [], []
-        for owner, letters in enumerate(_letters(texts)):
-            for start in range(0, len(letters), _PIECE_BYTES):
-                pieces.append(letters[start : start + _PIECE_BYTES])
+        for owner, words in enumerate(map(_spaced, _distinct_words(texts))):
+            for start in range(0, len(words), _PIECE_BYTES):
+                pieces.append(words[start : start + _PIECE_BYTES] + _COMPRESSIBLE_TAIL)
                 owners.append(owner)
         sizes = np.zeros((len(texts), len(contents)))
         for column, content in zip(sizes.T, contents, strict=True):
             compress = _compressor(content).compress
-            np.add.at(column, owners, [len(compress(piece)) - _FRAME_BYTES for piece in pieces])
+            overhead = len(compress(_COMPRESSIBLE_TAIL))
+            np.add.at(column, owners, [max(len(compress(piece)) - overhead, 0) for piece in pieces])
         return sizes
 
 
@@ -126,16 +127,23 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _letters(texts: pa.Array) -> list[bytes]:
-    """Each text in lower case between two spaces, with ASCII digits and signs as spaces."""
+def _distinct_words(texts: pa.Array) -> list[Iterable[bytes]]:
+    """The words of each whole text, in lower case and without ASCII digits and signs.
+
+    A repeated word would match its first use under every dictionary alike, so it counts once.
+    """
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
-    return [b" %b " % text.translate(_SIGNS_TO_SPACES) for text in lowered]
+    return [dict.fromkeys(text.translate(_SIGNS_TO_SPACES).split()) for text in lowered]
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    return b" %b " % b" ".join(words)
 
 
 def _content(passages: Iterable[str], size: int) -> bytes:
     """The words of the passages. Those in most passages come last, where a match is cheapest."""
-    counts = Counter(word for text in _letters(pa.array(passages)) for word in set(text.split()))
-    return b" %b " % b" ".join(sorted(counts, key=lambda word: (counts[word], word)))[2 - size :]
+    counts = Counter(word for words in _distinct_words(pa.array(passages)) for word in words)
+    return _spaced(sorted(counts, key=lambda word: (counts[word], word)))[-size:]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
