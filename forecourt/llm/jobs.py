@@ -102,7 +102,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    return assign_shards(docs, ("source", "lang", "size"), shards=16).select(
+    return assign_shards(materialize(docs), ("source", "lang", "size"), shards=16).select(
         "doc_id",
         "size",
         "text_crc32",
