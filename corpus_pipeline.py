@@ -4,8 +4,6 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 but the last return the columns of ``docs``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet table that the one before wrote."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each stage reads the Parquet table that the one before wrote, which is removed once it is done.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return jobs.read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
