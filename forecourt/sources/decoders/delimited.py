@@ -5,7 +5,6 @@ can hold line breaks, so a range must be told whether its first line begins insi
 any kind raises ``ValueError``.
 """
 
-import csv
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator
@@ -16,8 +15,13 @@ import pyarrow as pa
 from pyarrow import compute
 from pyarrow.csv import ConvertOptions, InvalidRow, ParseOptions, ReadOptions, read_csv
 
+UNCLOSED_QUOTE = "a quoted field is never closed"
+
 _BLOCK_BYTES = 4 * 1024 * 1024
 
+# One field of a record: its quoted part, if any, and what follows up to the next comma.
+_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)")?([^,]*+),')
+
 # Text that leaves no quoted field open. A quote opens a field only as its first character.
 _BALANCED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
@@ -33,10 +37,11 @@ def header(file: BinaryIO) -> list[str]:
     line = _read_lines(file, 1)
     while line in (b"\n", b"\r\n"):
         line = file.readline()
-    try:
-        return next(csv.reader([_up_to_record_end(file, line).decode()]))
-    except csv.Error as error:
-        raise ValueError(f"the first line is not a header: {error}") from error
+    record = _up_to_record_end(file, line).decode().removesuffix("\n").removesuffix("\r")
+    fields = _FIELD.findall(f"{record},")
+    if any("\r" in unquoted for _, unquoted in fields):
+        raise ValueError("the lines end in neither LF nor CRLF")
+    return [quoted.replace('""', '"') + unquoted for quoted, unquoted in fields]
 
 
 def quote_states(file: BinaryIO, start: int, end: int) -> tuple[bool, bool]:
@@ -54,8 +59,8 @@ def records(
     Empty lines are skipped, and short records end in empty fields.
     """
     _seek_line(file, start)
-    if starts_quoted and file.tell() < end:
-        _up_to_record_end(file, b'"')
+    while starts_quoted and file.tell() < end and (line := file.readline()):
+        starts_quoted = not _BALANCED.fullmatch(b'"' + line)
     while text := _read_lines(file, min(end - file.tell(), _BLOCK_BYTES)):
         yield _parse(_up_to_record_end(file, text), width)
 
@@ -113,7 +118,7 @@ def _up_to_record_end(file: BinaryIO, text: bytes) -> bytes:
     lines, is_closed = [text], _BALANCED.fullmatch(text)
     while not is_closed:
         if not (line := file.readline()):
-            raise ValueError("a quoted field is never closed")
+            raise ValueError(UNCLOSED_QUOTE)
         lines.append(line)
         is_closed = _BALANCED.fullmatch(b'"' + line)
     return b"".join(lines)

@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import islice
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import compute, fs
@@ -24,27 +23,31 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None")
 
 _BATCH_ROWS = 8192
 
-# Characters that would hide a file from Spark, leave the folder or act as a wildcard.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:*?\[\]{}~]|[^ -~]")
+# Names that would hide a file from Spark, leave the folder, act as a wildcard or be too long.
+_UNSAFE_NAME = re.compile(r"^(?:[._]|~~|.{241}|\Z)|[/\\:*?\[\]{}]|[^ -~]")
 
-# A name that no file can have is replaced by this and its hash, and kept in a hidden file beside.
-_HASHED_NAME = "~~"
-_MAX_NAME_BYTES = 240
+# Such a name is replaced by its hash, and kept in a hidden file beside the renamed one.
+_HASHED_NAME = re.compile(r"~~[0-9a-f]{64}")
+
+# What landing itself leaves in a folder: those hidden files, and drafts. All else is a delivery.
+_HOUSEKEEPING = re.compile(rf"\.(?:{_HASHED_NAME.pattern}|draft-[0-9a-f]{{32}})")
 
 
 def _stored_name(name: str) -> str:
-    """A file's name in the landing folder: each unsafe byte becomes ``~`` and two hex digits."""
-    escaped = _UNSAFE_IN_NAME.sub(lambda match: "~" + match[0].encode().hex("~").upper(), name)
-    if 0 < len(escaped) <= _MAX_NAME_BYTES:
-        return escaped
-    return _HASHED_NAME + sha256(name.encode()).hexdigest()
+    return f"~~{sha256(name.encode()).hexdigest()}" if _UNSAFE_NAME.search(name) else name
 
 
-def _delivered_name(storage: fs.FileSystem, root: str, stored: str) -> str:
-    if stored.startswith(_HASHED_NAME) and storage.get_file_info(f"{root}/.{stored}").is_file:
-        with storage.open_input_file(f"{root}/.{stored}") as file:
-            return file.read().decode()
-    return re.sub(r"(?:~[0-9A-F]{2})+", lambda match: unquote(match[0].replace("~", "%")), stored)
+def _describe(storage: fs.FileSystem, root: str, stored_name: str, byte_count: int) -> dict:
+    name, note = stored_name, f"{root}/.{stored_name}"
+    if _HASHED_NAME.fullmatch(stored_name) and storage.get_file_info(note).is_file:
+        with storage.open_input_file(note) as file:
+            name = file.read().decode()
+    return {
+        "file_name": name,
+        "stored_name": stored_name,
+        "extension": name.rpartition(".")[2].lower() if "." in name else "",
+        "byte_count": byte_count,
+    }
 
 
 def write_files(batches: Batches, folder: str) -> Batches:
@@ -58,29 +61,29 @@ def write_files(batches: Batches, folder: str) -> Batches:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
             stored = _stored_name(name)
-            if stored.startswith(_HASHED_NAME):
+            if stored != name:
                 write(f".{stored}", name.encode())
             write(stored, content.as_buffer())
         yield batch.select(["file_name"])
 
 
 def list_files(_: Batches, folder: str) -> Batches:
-    """The names, extension and size of each visible file, empty ones included."""
+    """The names, extension and size of each delivered file, empty and hidden ones included."""
     storage, root = resolve(folder)
-
-    def describe(entry: fs.FileInfo) -> dict:
-        name = _delivered_name(storage, root, entry.base_name)
-        return {
-            "file_name": name,
-            "stored_name": entry.base_name,
-            "extension": name.rpartition(".")[2].lower() if "." in name else "",
-            "byte_count": entry.size,
-        }
-
-    entries = storage.get_file_info(fs.FileSelector(root))
-    files = (entry for entry in entries if entry.is_file and entry.base_name[0] not in "._")
+    files = (
+        _describe(storage, root, entry.base_name, entry.size)
+        for entry in storage.get_file_info(fs.FileSelector(root))
+        if entry.is_file and not _HOUSEKEEPING.fullmatch(entry.base_name)
+    )
     while chunk := list(islice(files, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist([describe(entry) for entry in chunk])
+        yield pa.RecordBatch.from_pylist(chunk)
+
+
+def describe_files(batches: Batches, folder: str) -> Batches:
+    """The rows of ``list_files`` for files whose ``stored_name`` and ``byte_count`` are known."""
+    storage, root = resolve(folder)
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_describe(storage, root, **f) for f in batch.to_pylist()])
 
 
 def scan_quotes(batches: Batches, folder: str) -> Batches:
@@ -96,13 +99,16 @@ def scan_quotes(batches: Batches, folder: str) -> Batches:
         yield batch
 
 
-def decode_pieces(batches: Batches, folder: str, columns: Sequence[str], out: pa.Schema) -> Batches:
+def decode_pieces(
+    batches: Batches, folder: str, columns: Sequence[str], by_position: bool, out: pa.Schema
+) -> Batches:
     """For each piece of a file: a row per record, then one row with the piece's outcome."""
     storage, root = resolve(folder)
+    outcome_type = out.field("outcome").type
     held, held_rows = [], 0
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         with _open(storage, root, piece) as file:
-            for table in _decode_piece(file, piece, columns, out.field("outcome").type):
+            for table in _decode_piece(file, piece, columns, by_position, outcome_type):
                 held.append(table)
                 held_rows += table.num_rows
                 if held_rows >= _BATCH_ROWS:
@@ -122,14 +128,15 @@ def _as_output(tables: Sequence[pa.Table], columns: Sequence[str], out: pa.Schem
 
 
 def _decode_piece(
-    file: BinaryIO, piece: dict, columns: Sequence[str], outcome_type: pa.DataType
+    file: BinaryIO, piece: dict, columns: Sequence[str], by_position: bool, outcome_type
 ) -> Iterator[pa.Table]:
     file_name = piece["file_name"]
     outcome = {"file_name": file_name, "byte_count": piece["byte_count"], "record_count": 0}
     try:
         header, tables = _header_and_records(file, piece)
         headings = [heading.lower() for heading in header]
-        places = {name: headings.index(name) for name in columns if name in headings}
+        names = columns[: len(headings)] if by_position else headings
+        places = {name: names.index(name) for name in columns if name in names}
         if not places:
             raise ValueError("the header has no known heading")
         outcome["missing_columns"] = ",".join(name for name in columns if name not in places)
@@ -155,6 +162,8 @@ def _header_and_records(file: BinaryIO, piece: dict) -> tuple[list[str], Iterato
         number, cells = next(rows, (0, []))
         return cells if number == 1 else [], _sheet_tables(rows, len(cells))
     if piece["extension"] in CSV_EXTENSIONS:
+        if piece["unclosed"]:
+            raise ValueError(delimited.UNCLOSED_QUOTE)
         header = delimited.header(file)
         starts_quoted = piece["starts_quoted"] and piece["start"] > file.tell()
         start = max(piece["start"], file.tell())

@@ -2,7 +2,6 @@
 
 import posixpath
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,15 +15,12 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
-# What a broken archive raises, and then what a missing part, element or attribute does.
-_BROKEN_ARCHIVE = (BadZipFile, EOFError, RuntimeError, zlib.error)
-_BROKEN_CONTENT = (ElementTree.ParseError, ValueError, LookupError, AttributeError, TypeError)
-
 
 def sheet_rows(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
     """The number and cells of each row that is not empty. Absent cells are empty text.
 
-    Damage of any kind raises ``ValueError``.
+    Whatever goes wrong in decoding the content raises ``ValueError``. Errors of the storage or the
+    machine are not the file's fault, and pass through.
     """
     try:
         with ZipFile(file) as archive:
@@ -32,8 +28,10 @@ def sheet_rows(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
                 if part.compress_type not in (ZIP_STORED, ZIP_DEFLATED) or part.header_offset < 0:
                     raise BadZipFile(f"{part.filename!r} cannot be unpacked")
             yield from _Workbook(archive).rows()
-    except (*_BROKEN_ARCHIVE, *_BROKEN_CONTENT) as error:
-        raise ValueError(f"not a readable workbook: {error}") from error
+    except (OSError, MemoryError):
+        raise
+    except Exception as error:
+        raise ValueError(f"not a readable workbook: {error!r}") from error
 
 
 class _Workbook:
@@ -43,7 +41,8 @@ class _Workbook:
         book, parts = self._parse(main_part), self._related(main_part)
         self._namespace = book.tag.removesuffix("workbook")
         first_sheet = book.find("{*}sheets/{*}sheet").attrib
-        self._sheet = parts[next(v for name, v in first_sheet.items() if name.endswith("}id"))]
+        (sheet_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
+        self._sheet = parts[sheet_id]
         settings = book.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ FILE_OUTCOME: Schema = {
     "reason": "string",
 }
 
+LANDED_FILE: Schema = {
+    "file_name": "string",
+    "stored_name": "string",
+    "extension": "string",
+    "byte_count": "bigint",
+}
+
 _PIECE_OUTCOME = f"struct<{ddl(FILE_OUTCOME)}>"
 
 
@@ -58,21 +66,45 @@ def land_files(files: DataFrame, folder: str) -> None:
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The names, lower-case ``extension`` and ``byte_count`` of each file now in a folder.
 
-    Spark's file sources pass over empty files, which have to be reported as failed deliveries.
+    Spark's file sources pass over empty files and names that begin with ``_`` or a dot.
     A file system lists a folder in one go, so one task does that; the files are read by many.
     """
     listing = partial(tasks.list_files, folder=Folder(spark, folder).uri)
-    schema = "file_name string, stored_name string, extension string, byte_count bigint"
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, schema))
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, ddl(LANDED_FILE)))
+
+
+def describe_landed(files: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``list_landed`` for files given by ``stored_name`` and ``byte_count``."""
+    describe = partial(tasks.describe_files, folder=Folder(files.sparkSession, folder).uri)
+    known = files.select("stored_name", "byte_count")
+    return materialize(known.mapInArrow(describe, ddl(LANDED_FILE)))
+
+
+def read_by_position(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The first columns of one supplied file, whatever its headings. Damage is an error."""
+    folder, name = split(Folder(spark, path).uri)
+    file = list_landed(spark, folder).where(F.col("stored_name") == name)
+    delivery = read_files(file, folder, columns, by_position=True)
+    outcome = delivery.outcomes.first()
+    if outcome is None:
+        raise FileNotFoundError(path)
+    if outcome.reason or outcome.missing_columns:
+        raise ValueError(f"{path}: {outcome.reason or 'no column for ' + outcome.missing_columns}")
+    return delivery.records.select(*columns)
 
 
 def read_files(
-    files: DataFrame, folder: str, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
+    files: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    piece_bytes: int = PIECE_BYTES,
+    by_position: bool = False,
 ) -> Delivery:
     """Decode the given rows of ``list_landed``, choosing the reader by extension.
 
-    Headings are matched to the lower-case ``columns`` by name. Only file names are shuffled:
-    each task streams its files, or its pieces of a large CSV file, straight from storage.
+    Headings are matched to the lower-case ``columns`` by name, or else ``by_position``. Only file
+    names are shuffled: each task streams its files, or its pieces of a large CSV file, straight
+    from storage.
     """
     size = measure(files, total=F.sum("byte_count"), largest=F.max("byte_count"))
     spark = files.sparkSession
@@ -80,8 +112,8 @@ def read_files(
     task_count = max(spark.sparkContext.defaultParallelism, size["total"] // PIECE_BYTES + 1)
 
     is_large = F.col("extension").isin(*tasks.CSV_EXTENSIONS) & (F.col("byte_count") > piece_bytes)
-    pieces = files.where(~is_large).withColumns(
-        {"start": F.lit(0), "end": F.col("byte_count"), "starts_quoted": F.lit(False)}
+    pieces = files.where(~is_large).selectExpr(
+        "*", "0 AS start", "byte_count AS end", "false AS starts_quoted", "false AS unclosed"
     )
     if size["largest"] > piece_bytes:
         pieces = pieces.unionByName(_split(files.where(is_large), uri, piece_bytes, task_count))
@@ -90,7 +122,8 @@ def read_files(
     schema = StructType.fromDDL(
         ddl({"file_name": "string", "row_no": "int", **text, "outcome": _PIECE_OUTCOME})
     )
-    decode = partial(tasks.decode_pieces, folder=uri, columns=columns, out=to_arrow_schema(schema))
+    layout = {"columns": columns, "by_position": by_position, "out": to_arrow_schema(schema)}
+    decode = partial(tasks.decode_pieces, folder=uri, **layout)
     decoded = materialize(pieces.repartition(task_count).mapInArrow(decode, schema))
 
     failed = decoded.where(F.isnotnull("outcome.reason")).select("outcome.file_name")
@@ -103,7 +136,8 @@ def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> Dat
 
     All ranges are scanned at once, for both ways they could begin. A range then either settles
     the state, flips it or passes it on, so the state after it is the last settled one with the
-    flips since.
+    flips since. A file that ends inside quotes is left with one range, marked ``unclosed``, so
+    that it fails without being read again.
     """
     starts = F.sequence(F.lit(0), F.col("byte_count") - 1, F.lit(piece_bytes))
     ranges = files.withColumn("start", F.explode(starts))
@@ -113,13 +147,16 @@ def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> Dat
         ddl({**dict(ranges.dtypes), "from_outside": "boolean", "from_inside": "boolean"}),
     )
     in_file = Window.partitionBy("file_name").orderBy("start")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
     settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
     return (
         scanned.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
         .withColumn("ends_quoted", F.coalesce(settled, F.lit(False)) != flipped)
         .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
-        .select(*ranges.columns, "starts_quoted")
+        .withColumn("unclosed", F.last("ends_quoted").over(whole_file))
+        .where(~F.col("unclosed") | (F.col("start") == 0))
+        .select(*ranges.columns, "starts_quoted", "unclosed")
     )
 
 

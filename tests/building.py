@@ -1,7 +1,7 @@
 """Building small inputs for tests. All stations, places and addresses in the tests are made up."""
 
 import io
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -143,3 +143,13 @@ def workbook(rows: Mapping[int, str], shared: Iterable[str] = (), from_1904: boo
         for name, markup in parts.items():
             archive.writestr(name, markup)
     return content.getvalue()
+
+
+def with_part_changed(content: bytes, part: str, change: Callable[[str], str]) -> bytes:
+    """A workbook that is still a valid zip, although the XML of one part has been changed."""
+    changed = io.BytesIO()
+    with ZipFile(io.BytesIO(content)) as source, ZipFile(changed, "w") as archive:
+        for name in source.namelist():
+            markup = source.read(name).decode()
+            archive.writestr(name, change(markup) if name == part else markup)
+    return changed.getvalue()

@@ -77,3 +77,9 @@ def test_long_fields_with_control_characters_survive_in_a_large_file():
     ]
     content = written(table, csv.QUOTE_MINIMAL)
     assert read_in_ranges(content, len(content), width=3) == padded(table, width=3)
+
+
+def test_a_range_inside_an_endless_quote_reads_no_further_than_its_end():
+    file = io.BytesIO(b'a,b\n"open\n' + b"1,2\n" * 10_000)
+    assert not list(delimited.records(file, 2, 1000, 2000, starts_quoted=True))
+    assert file.tell() <= 2004

@@ -1,11 +1,20 @@
 """Reading a landing folder. The damaged files here are made up for the tests."""
 
+import io
+import re
 from random import Random
+from zipfile import ZipFile
 
 import pytest
 
-from forecourt.sources.landing import PIECE_BYTES, land_files, list_landed, read_files
-from tests.building import input_frame, landed, text_cell, workbook
+from forecourt.sources.landing import (
+    PIECE_BYTES,
+    land_files,
+    list_landed,
+    read_by_position,
+    read_files,
+)
+from tests.building import input_frame, landed, text_cell, with_part_changed, workbook
 from tests.comparing import in_any_order, rows_of
 
 COLUMNS = ["brand", "price"]
@@ -111,3 +120,34 @@ def test_any_file_name_survives_landing_and_stays_in_the_folder(deliver, tmp_pat
     delivery = deliver(dict.fromkeys(names, "brand\nAcme"))
     assert rows_of(delivery.records, "file_name") == sorted((name,) for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["landing 100%"]
+
+
+def test_no_damage_to_the_xml_inside_a_valid_zip_stops_the_job(deliver):
+    whole = workbook({1: HEADINGS, 2: '<c r="A2" t="s"><v>0</v></c>'}, ["<t>Acme</t>"])
+    files = {"good.xlsx": whole}
+    for part in (archive := ZipFile(io.BytesIO(whole))).namelist():
+        markup = archive.read(part).decode()
+        for pattern in (r' [\w:]+="[^"]*"', r"<[^>]*>", r'(?<==")[^"]+'):
+            for cut in re.finditer(pattern, markup):
+                rest = markup[: cut.start()] + markup[cut.end() :]
+                files[f"{len(files)}.xlsx"] = with_part_changed(whole, part, lambda _, x=rest: x)
+    delivery = deliver(files)
+    outcomes = dict(rows_of(delivery.outcomes, "file_name", "status"))
+    assert outcomes.keys() == files.keys() and "failed" in outcomes.values()
+    assert rows_of(delivery.records.where("file_name = 'good.xlsx'"), "brand") == [("Acme",)]
+
+
+def test_every_file_of_a_plain_folder_loads_under_its_own_name(spark, tmp_path):
+    names = ["_jan2024.csv", ".feb2024.csv", "prices~2024-jan2024.csv", "~~a.csv"]
+    for name in names:
+        (tmp_path / name).write_text(f"{'x' * 140_000},brand\n1,Acme")
+    delivery = read_files(list_landed(spark, str(tmp_path)), str(tmp_path), COLUMNS)
+    assert rows_of(delivery.records, "file_name", "brand") == sorted((n, "Acme") for n in names)
+
+
+def test_a_supplied_file_binds_by_position_and_must_be_whole(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text('Price,Brand,Note\r\n"a\r\nb",n/a,x\r\n', newline="")
+    (tmp_path / "narrow.csv").write_text("Price\n1")
+    assert rows_of(read_by_position(spark, f"{tmp_path}/whole.csv", COLUMNS)) == [("a\r\nb", None)]
+    with pytest.raises(ValueError, match="no column for price"):
+        read_by_position(spark, f"{tmp_path}/narrow.csv", COLUMNS)
