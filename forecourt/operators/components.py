@@ -6,13 +6,14 @@ whatever its shape, so long chains and hubs both finish in a logarithmic number
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_result
 
 
 def connected_groups(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -21,17 +22,22 @@ def connected_groups(members: DataFrame, links: DataFrame, name: str) -> DataFra
     ``members`` has a ``vertex`` column, which several may share; ``links`` has ``vertex`` and
     ``other``. Each member gets ``group_key``, its group's smallest ``name``, and ``group_size``.
     """
-    for renaming in _contractions(links):
-        members = _renamed(members, renaming, "vertex")
-        if not renaming.is_small:
-            members = materialize(members)
-    members = materialize(members)
+    members = materialize_result(links.sparkSession, partial(_contracted, members, links))
     groups = members.groupBy("vertex").agg(
         F.min(name).alias("group_key"), F.count("*").alias("group_size")
     )
     return Lookup(materialize(groups), ["vertex"]).join_to(members).drop("vertex")
 
 
+def _contracted(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members under the last name of their vertex."""
+    for renaming in _contractions(links):
+        members = _renamed(members, renaming, "vertex")
+        if not renaming.is_small:
+            members = materialize(members)
+    return members
+
+
 def _contractions(links: DataFrame) -> Iterator[Lookup]:
     """The renaming made by each pass, until no link is left."""
     ends = ("vertex", "other")

@@ -49,10 +49,16 @@ class Lookup:
         self.is_empty = self.byte_count == 0
         self.is_small = self.byte_count <= _broadcast_limit(rows.sparkSession)
 
-    def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """``facts.join(dimension, keys, how)`` for a left, inner, semi or anti join."""
+    def join_to(self, facts: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+        """``facts.join(dimension, keys, how)`` for a left, inner, semi or anti join.
+
+        Say ``costly`` if the facts take more work to compute than to store. They are then computed
+        once, whichever way the join goes.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if costly:
+            facts = materialize(facts)
         hot = self._hot_keys(facts)
         # The partition number spreads equal rows too, and is the same when a task is retried.
         spread = F.xxhash64(*facts.columns, F.spark_partition_id())
@@ -124,15 +130,17 @@ def lookup_with_fallback(
 
     All values come from one entry, and an entry with a null value does not match. Column ``level``
     names the candidate that matched; a row without a match stays, with level ``none`` and nulls.
+    ``df`` is computed once.
     """
     (key,) = lookup.keys
     values = [name for name in lookup.rows.columns if name != key]
     complete = F.least(F.lit(True), *[F.isnotnull(name) for name in values])
-    rows = df.withColumn("_found", F.lit(None))
+    rows, earlier = df, F.lit(None)
     for candidate in candidates:
         matched = F.when(complete, F.struct(*values, F.lit(candidate).alias(level)))
-        rows = lookup.join_to(rows.withColumn(key, F.col(candidate)))
-        rows = rows.select(*df.columns, F.coalesce("_found", matched).alias("_found"))
+        rows = lookup.join_to(rows.withColumn(key, F.col(candidate)), costly=True)
+        rows = rows.select(*df.columns, F.coalesce(earlier, matched).alias("_found"))
+        earlier = F.col("_found")
     return rows.select(*df.columns, "_found.*").fillna({level: "none"})
 
 

@@ -11,6 +11,7 @@ from forecourt.schemas import Schema
 from forecourt.session import shuffle_tasks
 
 _COPIES_PER_CHUNK = 10_000
+_MAX_LISTED_VALUES = 1000
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -110,6 +111,20 @@ def filter_range(df: DataFrame, column: str, low: float, high: float) -> DataFra
     return df.where(F.col(column).between(low, high))
 
 
+def covering_filter(wanted: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of ``column`` in ``wanted``, and that a scan can use.
+
+    A join cannot skip Parquet row groups, so put this in front of it. It lists up to a thousand
+    values; beyond that it is their range, which lets other values through as well.
+    """
+    value = F.col(column)
+    listed = [found for (found,) in wanted.select(value).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(listed) > _MAX_LISTED_VALUES:
+        return value.between(*wanted.agg(F.min(value), F.max(value)).first()) | value.isNull()
+    is_listed = value.isin([found for found in listed if found is not None])
+    return is_listed | value.isNull() if None in listed else is_listed
+
+
 def filter_years(df: DataFrame, column: str, years: Iterable[int]) -> DataFrame:
     """Keep rows whose date lies in one of the given years."""
     return df.where(F.year(column).isin(*years))

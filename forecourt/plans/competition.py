@@ -52,7 +52,7 @@ def rival_prices(located: DataFrame, radius_km: float = RIVAL_RADIUS_KM) -> Data
     least_other_price = F.min(F.when(offer != price, offer))
     return (
         Lookup(offers, ["fuelcode", "cell"])
-        .join_to(search.cells_in_reach(), "inner")
+        .join_to(search.cells_in_reach(), "inner", costly=True)
         .groupBy("address", "fuelcode", "price")
         .agg(
             rival_count.alias("rival_count"),

@@ -12,8 +12,15 @@ from forecourt.schemas import RAW_REPORT, REPORT_COLUMNS
 from forecourt.sources.catalog import extract_links, filter_period_links, resolve_landed
 from forecourt.sources.decoders.tasks import CSV_EXTENSIONS, WORKBOOK_EXTENSIONS
 from forecourt.sources.inputs import read_input
-from forecourt.sources.landing import FILE_OUTCOME, Delivery, land_files, list_landed, read_files
-from forecourt.sources.scratch import materialize, scratch_path
+from forecourt.sources.landing import (
+    FILE_OUTCOME,
+    LANDED_FILE,
+    Delivery,
+    land_files,
+    list_landed,
+    read_files,
+)
+from forecourt.sources.scratch import materialize, scratch_path, short_lived_scratch
 from forecourt.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -37,12 +44,16 @@ def month_tokens(year: str, months: int = 12) -> list[str]:
 PERIOD_TOKENS = (*month_tokens("2024"), *month_tokens("2025", 3), *month_tokens("25", 3))
 
 
+def period_links(pages: DataFrame, periods: Sequence[str] = PERIOD_TOKENS) -> DataFrame:
+    """The catalogue's links to monthly files of the wanted periods."""
+    return filter_period_links(extract_links(pages), LINKED_EXTENSIONS, periods)
+
+
 def file_manifest(
     pages: DataFrame, landed: DataFrame, periods: Sequence[str] = PERIOD_TOKENS
 ) -> DataFrame:
-    """The catalogue's links to monthly files of the wanted periods, as cached or pending."""
-    links = filter_period_links(extract_links(pages), LINKED_EXTENSIONS, periods)
-    return resolve_landed(links, landed)
+    """The ``period_links``, as cached or pending."""
+    return resolve_landed(period_links(pages, periods), landed)
 
 
 def ingest_monthly(
@@ -53,11 +64,10 @@ def ingest_monthly(
     A file is decoded once and its rows are given to each link. An unreadable file adds nothing;
     it is stored with a reason in ``file_outcomes``. Files still to fetch go to ``pending_links``.
     """
-    landed = list_landed(store.spark, landing_dir)
-    manifest = materialize(file_manifest(pages, landed, periods))
+    landed = list_landed(store.spark, landing_dir).withColumn("file", F.struct(*LANDED_FILE))
+    manifest = materialize(resolve_landed(period_links(pages, periods), landed, "file"))
     cached = manifest.where(F.col("status") == "cached")
-    linked_files = landed.join(cached.select("file_name").distinct(), "file_name")
-    delivery = read_files(materialize(linked_files), landing_dir, REPORT_COLUMNS)
+    delivery = read_files(cached.select("file.*").distinct(), landing_dir, REPORT_COLUMNS)
     pending = manifest.where(F.col("status") == "pending")
     store.commit(replace={FILE_OUTCOMES: delivery.outcomes, PENDING_LINKS: pending})
     if log.isEnabledFor(logging.INFO):
@@ -140,6 +150,7 @@ def ingest_monthly_files(
     not landed are stored beside it and do not stop the job.
     """
     store, pages = Store(spark, output_dir), read_input(spark, data_dir, "catalog_pages")
-    raw = ingest_monthly(pages, unpack_landed_files(spark, data_dir), store)
-    store.commit(replace={RAW_REPORTS: raw})
+    with short_lived_scratch(spark):
+        raw = ingest_monthly(pages, unpack_landed_files(spark, data_dir), store)
+        store.commit(replace={RAW_REPORTS: raw})
     return store.read(RAW_REPORTS)

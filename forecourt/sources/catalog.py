@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import drop_separators, url_basename
@@ -36,24 +36,32 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def filter_period_links(
-    links: DataFrame, extensions: Iterable[str], tokens: Iterable[str]
-) -> DataFrame:
-    """Keep links with one of the extensions that mention one of the periods, like ``jan2024``.
+def is_period_link(href: Column, extensions: Iterable[str], tokens: Iterable[str]) -> Column:
+    """Whether a link has one of the extensions and mentions one of the periods, like ``jan2024``.
 
     Case is ignored, and so are ``-`` and ``_`` within a period.
     """
-    href = F.col("href")
     has_extension = href.rlike(rf"\.{_any_of(extensions)}\z")
-    return links.where(has_extension & drop_separators(href).rlike(_any_of(tokens)))
+    return has_extension & drop_separators(href).rlike(_any_of(tokens))
+
+
+def filter_period_links(
+    links: DataFrame, extensions: Iterable[str], tokens: Iterable[str]
+) -> DataFrame:
+    """Keep the rows whose ``href`` passes ``is_period_link``."""
+    return links.where(is_period_link(F.col("href"), extensions, tokens))
 
 
 def _any_of(words: Iterable[str]) -> str:
     return f"(?i:{'|'.join(map(re.escape, words)) or '(?!)'})"
 
 
-def resolve_landed(links: DataFrame, landed: DataFrame) -> DataFrame:
-    """Add each link's ``file_name`` and ``status``: ``cached`` if it has landed, or ``pending``."""
-    names = Lookup(landed.select("file_name", F.lit("cached").alias("status")), ["file_name"])
-    joined = names.join_to(links.withColumn("file_name", url_basename(F.col("href"))))
-    return joined.select(*links.columns, "file_name", "status").fillna({"status": "pending"})
+def resolve_landed(links: DataFrame, landed: DataFrame, *details: str) -> DataFrame:
+    """Add each link's ``file_name`` and ``status``: ``cached`` if it has landed, or ``pending``.
+
+    ``details`` are further columns of ``landed`` to add.
+    """
+    files = landed.select("file_name", F.lit("cached").alias("status"), *details)
+    named = links.withColumn("file_name", url_basename(F.col("href")))
+    joined = Lookup(files, ["file_name"]).join_to(named, costly=True)
+    return joined.select(*links.columns, *files.columns).fillna({"status": "pending"})

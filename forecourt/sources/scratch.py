@@ -46,7 +46,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made in a ``with`` block when it ends, as a stream has to."""
+    """Remove the scratch tables made in a ``with`` block when it ends."""
     with Folder(spark, _application_folder(spark)).subfolder_for_block("block") as folder:
         earlier = _block_folder.set(folder)
         try:

@@ -3,16 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.operators.proximity import RadiusSearch
+from forecourt.operators.rows import covering_filter
 from forecourt.plans import (
     area_sales,
     audit,
     cleaning,
+    competition,
+    geo,
     ingest,
     price_history,
     price_trends,
     quality,
 )
+from forecourt.session import session_settings
 from tests.comparing import plan_of
 
 
@@ -52,3 +59,33 @@ def test_the_price_range_reaches_the_scan_of_the_feed(spark, awkward_dir):
     plan = plan_of(price_history.reporting_gaps(spark, awkward_dir))
     assert "GreaterThanOrEqual(price,50.0)" in plan
     assert "servicestationname" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "owner", "step"),
+    [
+        (geo.build_geo_dimension, cleaning, "read_reports"),
+        (geo.extend_geo_dimension, cleaning, "read_reports"),
+        (ingest.monthly_file_manifest, ingest, "extract_links"),
+        (competition.nearby_competitor_prices, RadiusSearch, "cells_in_reach"),
+    ],
+)
+def test_a_large_lookup_computes_its_input_once(spark, awkward_dir, monkeypatch, job, owner, step):
+    computed, sizes, original = spark.sparkContext.accumulator(0), [], getattr(owner, step)
+    is_counted = F.udf(lambda: computed.add(1) or True, "boolean").asNondeterministic()
+
+    def counted_step(*arguments) -> DataFrame:
+        rows = original(*arguments)
+        sizes.append(rows.count())
+        return rows.where(is_counted())
+
+    monkeypatch.setattr(owner, step, counted_step)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, awkward_dir).collect()
+    assert computed.value and [computed.value] == sizes
+
+
+@pytest.mark.parametrize(("count", "passed"), [(0, 0), (3, 3), (1500, 2999)])
+def test_a_covering_filter_lists_few_values_and_spans_many(spark, count, passed):
+    wanted = spark.range(10, 10 + 2 * count, 2)
+    assert spark.range(5000).where(covering_filter(wanted, "id")).count() == passed
