@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +35,8 @@ class CsvFolders:
     """The CSV tables under one output folder; without a ``root``, under a new scratch folder.
 
     ``<root>/<name>`` only ever holds one edition of a table. A new edition is written elsewhere
-    and then swapped in, and the one it replaces is kept under ``<root>/_replaced``.
+    and then swapped in. The one it replaces is removed if this run wrote it, and is otherwise kept
+    under ``<root>/_replaced``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -50,12 +50,8 @@ class CsvFolders:
 
     def replace(self, table: CsvTable, rows: DataFrame) -> None:
         """Publish ``rows``, with a header in each file. Nulls and empty text are empty fields."""
-        edition = f"{table.name}-{uuid4().hex[:12]}"
         writer = conform(rows, table.schema).write.options(**_DIALECT)
-        writer.option("timestampNTZFormat", _TIME_FORMAT).csv(f"{self.root}/_drafts/{edition}")
-        if self._folder.has(table.name):
-            self._folder.move(table.name, f"_replaced/{edition}")
-        self._folder.move(f"_drafts/{edition}", table.name)
+        self._folder.publish(table.name, writer.option("timestampNTZFormat", _TIME_FORMAT).csv)
 
     def write_once(
         self, table: CsvTable, build: Callable[[], DataFrame], force: bool = False

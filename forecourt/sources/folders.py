@@ -1,11 +1,14 @@
 """Small bookkeeping operations on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The files of the subfolders that this process has written and published, by subfolder.
+_published: dict[str, set[str]] = {}
+
 
 class Folder:
     """A folder, reached through the same Hadoop connector that Spark's readers use."""
@@ -79,3 +82,21 @@ class Folder:
         self._files.mkdirs(self._child(new_name).getParent())
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {self.uri}/{name} to {new_name}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder, and then make that the subfolder ``name``.
+
+        What it replaces is removed if it is an edition that this process wrote, with no file added
+        since. Anything else is not this run's to delete, and is kept under ``_replaced``.
+        """
+        edition = f"{name}-{uuid4().hex[:12]}"
+        write(f"{self.uri}/_drafts/{edition}")
+        if self.has(name) and self._names_in(name) == _published.get(f"{self.uri}/{name}"):
+            self._files.delete(self._child(name), True)
+        if self.has(name):
+            self.move(name, f"_replaced/{edition}")
+        _published[f"{self.uri}/{name}"] = self._names_in(f"_drafts/{edition}")
+        self.move(f"_drafts/{edition}", name)
+
+    def _names_in(self, subfolder: str) -> set[str]:
+        return {file.getPath().getName() for file in self._files.listStatus(self._child(subfolder))}

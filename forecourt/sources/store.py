@@ -21,9 +21,12 @@ from forecourt.session import concurrently
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_path
 
-# An upserted table is rewritten as one part when it has this many.
+# This many parts of an upserted table, or of one tier of an appended table, are packed into one.
 MAX_UNMERGED_PARTS = 8
 
+# A part's name has one of these for each time that its rows were packed, which is its tier.
+_TIER_MARK = "-packed"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,12 +36,25 @@ class Table:
     give the same result in any grouping or order. Added rows, already merged among themselves,
     are written on their own and merged with the rest on reading, so an upsert costs the size of
     the change instead of the size of the table.
+
+    Rows appended to an unpartitioned table are packed in tiers, so the number of its parts, and of
+    the times that a row is rewritten, grows with the logarithm of the number of appends. Such a
+    table's parts are sorted by ``order_by``, so that a filter on it skips their other row groups.
     """
 
     name: str
     schema: Schema = field(compare=False)
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    order_by: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A written part that no reader sees until a commit names it, and a scan of its rows."""
+
+    part: str
+    rows: DataFrame
 
 
 class Store:
@@ -81,18 +97,18 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now, unaffected by later commits; empty if it was never written."""
-        folders = self.folders(table)
-        if not folders:
-            return empty_frame(self.spark, table.schema)
-        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
-        rows = reader.schema(ddl(table.schema)).parquet(*folders).select(*table.schema)
-        if table.merge and len(folders) > 1:
-            return conform(table.merge(rows), table.schema)
-        return rows
+        parts = self._parts.get(table.name, [])
+        rows = self._scan(table, parts)
+        return conform(table.merge(rows), table.schema) if table.merge and len(parts) > 1 else rows
+
+    def draft(self, table: Table, rows: DataFrame) -> Draft:
+        """Write rows that can be read and checked before a commit makes them replace the table."""
+        part = self._write_part(table, rows)
+        return Draft(part, self._scan(table, [part]))
 
     def commit(
         self,
-        replace: Mapping[Table, DataFrame] | None = None,
+        replace: Mapping[Table, DataFrame | Draft] | None = None,
         add: Mapping[Table, DataFrame] | None = None,
         notes: Mapping | None = None,
     ) -> None:
@@ -100,17 +116,12 @@ class Store:
 
         ``notes`` are small values, such as the last id used, that must move with the data.
         """
-        changes = {table: (rows, []) for table, rows in (replace or {}).items()}
-        for table, rows in (add or {}).items():
-            kept = self._parts.get(table.name, [])
-            if table.merge and len(kept) >= MAX_UNMERGED_PARTS:
-                rows = table.merge(self.read(table).unionByName(conform(rows, table.schema)))
-                kept = []
-            changes[table] = (rows, kept)
-        writes = [partial(self._write_part, table, rows) for table, (rows, _) in changes.items()]
-        parts = dict(self._parts)
-        for (table, (_, kept)), part in zip(changes.items(), concurrently(self.spark, *writes)):
-            parts[table.name] = [*kept, part]
+        writes = {
+            table.name: partial(write, table, rows)
+            for write, tables in ((self._parts_replaced, replace), (self._parts_added_to, add))
+            for table, rows in (tables or {}).items()
+        }
+        parts = self._parts | dict(zip(writes, concurrently(self.spark, *writes.values())))
         manifest = {"parts": parts, "notes": {**self.notes, **(notes or {})}}
         self._manifests.write_new_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version += 1
@@ -121,12 +132,36 @@ class Store:
         if table.name not in self._parts:
             self.commit(replace={table: build()})
 
-    def _write_part(self, table: Table, rows: DataFrame) -> str:
-        part = f"{table.name}/part=v{self.version + 1}-{uuid4().hex[:12]}"
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, table.schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
+        folders = [f"{self.root}/{part}" for part in parts]
+        return reader.schema(ddl(table.schema)).parquet(*folders).select(*table.schema)
+
+    def _parts_replaced(self, table: Table, rows: DataFrame | Draft) -> list[str]:
+        return [rows.part if isinstance(rows, Draft) else self._write_part(table, rows)]
+
+    def _parts_added_to(self, table: Table, rows: DataFrame) -> list[str]:
+        kept, packed, tier = self._parts.get(table.name, []), [], 0
+        full = MAX_UNMERGED_PARTS
+        while len(kept) >= full and (table.merge or kept[-full].count(_TIER_MARK) == tier):
+            kept, packed, tier = kept[:-full], kept[-full:] + packed, tier + 1
+        if packed:
+            rows = self._scan(table, packed).unionByName(conform(rows, table.schema))
+            rows = table.merge(rows) if table.merge else rows
+        return [*kept, self._write_part(table, rows, tier)]
+
+    def _write_part(self, table: Table, rows: DataFrame, tier: int = 0) -> str:
+        part = f"{table.name}/part=v{self.version + 1}-{uuid4().hex[:12]}{_TIER_MARK * tier}"
         rows = conform(rows, table.schema)
         if table.partition_by:
             # Rebalancing gives full-sized files and splits a partition too large for one task.
             rows = rows.hint("rebalance", *table.partition_by)
+        elif table.order_by:
+            rows = rows.orderBy(*table.order_by)
+        elif tier:
+            rows = rows.hint("rebalance")
         rows.write.parquet(f"{self.root}/{part}", partitionBy=list(table.partition_by) or None)
         return part
 

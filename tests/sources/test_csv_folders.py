@@ -49,3 +49,12 @@ def test_a_complete_folder_is_reused_and_a_half_written_one_is_not(spark, tmp_pa
     assert rows_of(folders.read(NUMBERS)) == [(0,)]
     assert folders.write_once(NUMBERS, lambda: spark.range(0), force=True)
     assert folders.read(NUMBERS).isEmpty()
+
+
+def test_only_an_edition_that_this_run_wrote_is_removed(spark, tmp_path):
+    for _ in range(2):
+        CsvFolders(spark, str(tmp_path)).replace(NUMBERS, spark.range(0, 1, 1, 1))
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
+    (tmp_path / "numbers" / "notes.txt").write_text("mine")
+    CsvFolders(spark, str(tmp_path)).replace(NUMBERS, spark.range(1))
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/notes.txt")] == ["mine"]

@@ -63,3 +63,21 @@ def test_upserts_are_merged_and_their_parts_do_not_pile_up(spark):
         store.commit(add={TOTAL: spark.range(1, 2, 1, 1)})
     assert rows_of(Store(spark, store.root).read(TOTAL)) == [(upserts,)]
     assert len(store.folders(TOTAL)) == 2
+
+
+def test_appended_parts_are_packed_in_tiers(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.store.MAX_UNMERGED_PARTS", 2)
+    store, part_counts = Store(spark), []
+    for number in range(10):
+        store.commit(add={LEFT: spark.range(number, number + 1, 1, 1)})
+        part_counts.append(len(store.folders(LEFT)))
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(Store(spark, store.root).read(LEFT)) == [(number,) for number in range(10)]
+
+
+def test_a_draft_can_be_read_but_is_not_the_table_until_committed(spark):
+    store = Store(spark)
+    draft = store.draft(LEFT, spark.range(1))
+    assert (rows_of(draft.rows), rows_of(store.read(LEFT))) == ([(0,)], [])
+    store.commit(replace={LEFT: draft})
+    assert (rows_of(store.read(LEFT)), store.unused_folders()) == ([(0,)], [])
