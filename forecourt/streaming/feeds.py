@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.times import period_number
+from forecourt.operators.rows import covering_filter, drop_duplicate_rows
 from forecourt.plans.feed import UPDATE_COLUMNS, usable_updates
 from forecourt.schemas import Schema, ddl
 from forecourt.sources.folders import Folder
-from forecourt.sources.store import Store
-from forecourt.streaming.sinks import catch_up
+from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Store, Table
+from forecourt.streaming.sinks import Additions, catch_up, store_writer
 
 Writer = Callable[[DataFrame, Store], DataStreamWriter]
 
 DELIVERIES = 3
 
+SEEN_UPDATES = Table(
+    "seen_updates", {"published_day": "int", "update_id": "bigint"}, order_by=("published_day",)
+)
+
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, as a stream.
@@ -27,21 +33,39 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     return spark.readStream.schema(ddl(schema)).parquet(folder, recursiveFileLookup=True)
 
 
-def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
-    """Each row of a stream once, where rows equal in column ``identity`` are copies.
+def first_arrivals(
+    store: Store, seen: Table, additions: Callable[[DataFrame], Additions]
+) -> Callable[[DataFrame], Additions]:
+    """Make ``additions`` get each row once, however often and however late its copies come.
 
-    Only the identities are kept as state. There is no watermark, because a row counts however
-    late it comes. Spark would send every copy of a row to one task, so the copies that share an
-    Arrow batch are dropped before the shuffle.
+    The columns of ``seen`` identify a row, and the table is committed with the additions. It is
+    sorted by a scope that all copies share, such as their day or file. A batch reads only the row
+    groups of its own scopes, so its cost does not grow with history and no watermark is needed.
     """
-    is_first = F.pandas_udf(lambda identities: ~identities.duplicated(), "boolean")
-    return stream.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])
-
-
-def first_deliveries(updates: DataFrame, *extra_columns: str) -> DataFrame:
-    """The usable updates of a stream, without redeliveries."""
-    usable = usable_updates(updates).select(*UPDATE_COLUMNS, *extra_columns)
-    return first_arrivals(usable, "update_id")
+    (scope,) = seen.order_by
+    identity = [name for name in seen.schema if name != scope]
+
+    def additions_of_new_rows(batch: DataFrame) -> Additions:
+        new = materialize(drop_duplicate_rows(batch))
+        if store.folders(seen):
+            earlier = store.read(seen).where(covering_filter(new, scope))
+            new = materialize(new.join(earlier, identity, "anti"))
+        return {**additions(new), seen: new}
+
+    return additions_of_new_rows
+
+
+def valid_updates_writer(
+    updates: DataFrame,
+    store: Store,
+    name: str,
+    additions: Callable[[DataFrame], Additions],
+    *extra_columns: str,
+) -> DataStreamWriter:
+    """A ``store_writer`` whose batches hold the usable updates, without redeliveries."""
+    day = F.unix_date(F.col("published_at").cast("date")).alias("published_day")
+    usable = usable_updates(updates).select(*UPDATE_COLUMNS, *extra_columns, day)
+    return store_writer(usable, store, name, first_arrivals(store, SEEN_UPDATES, additions))
 
 
 def delivery_number(archive: DataFrame, arrival_time: str | None, deliveries: int) -> Column:

@@ -1,6 +1,6 @@
 """Continuous loading: landed files to raw rows, raw rows to clean ones, updates to facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,15 +28,15 @@ from forecourt.plans.sales import (
 )
 from forecourt.schemas import COORDINATES, REPORT_COLUMNS, REPORT_TEXT
 from forecourt.sources.inputs import read_input
-from forecourt.sources.landing import land_files, list_landed, read_files
-from forecourt.sources.scratch import materialize
+from forecourt.sources.landing import describe_landed, land_files, list_landed, read_files
+from forecourt.sources.scratch import materialize, short_lived_scratch
 from forecourt.sources.store import Store, Table
 from forecourt.streaming.feeds import (
     DELIVERIES,
     backfill,
     delivery_number,
     first_arrivals,
-    first_deliveries,
+    valid_updates_writer,
 )
 from forecourt.streaming.sinks import Additions, catch_up, store_writer
 
@@ -45,6 +45,11 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 LANDED_RECORDS = Table("landed_records", {"file_name": "string", **REPORT_TEXT})
 LANDED_OUTCOMES = Table("landed_outcomes", FILE_OUTCOMES.schema)
+SEEN_REPORTS = Table(
+    "seen_reports",
+    {"source_file": "string", "fingerprint": "struct<high: bigint, low: bigint>"},
+    order_by=("source_file",),
+)
 UPDATE_FACTS = Table(
     "update_facts",
     {
@@ -64,37 +69,48 @@ UPDATE_FACTS = Table(
 def landed_files_writer(landing_dir: str, store: Store) -> DataStreamWriter:
     """Append the records of each file that lands, once, and record every file's outcome.
 
-    Spark's file source tracks which files are new and is asked only for their names. It passes
-    over empty files, so those not recorded yet are added from the folder's listing.
+    Spark's file source tracks which files are new and is asked only for their names and sizes. It
+    passes over empty files and names that begin with ``_`` or a dot. Those are taken from one
+    listing of the folder when this writer is made, that is, at each start of the stream.
     """
     spark = store.spark
+
+    def read(files: DataFrame) -> Additions:
+        delivery = read_files(files, landing_dir, REPORT_COLUMNS)
+        return {LANDED_RECORDS: delivery.records, LANDED_OUTCOMES: delivery.outcomes}
+
+    with short_lived_scratch(spark):
+        is_empty = F.col("byte_count") == 0
+        passed_over = list_landed(spark, landing_dir).where(is_empty | _is_hidden("stored_name"))
+        recorded = store.read(LANDED_OUTCOMES).where(is_empty | _is_hidden("file_name"))
+        unread = materialize(passed_over.join(recorded, "file_name", "anti"))
+        if not unread.isEmpty():
+            store.commit(add=read(unread))
+
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         .option("maxFileAge", "36500d")
         .load(landing_dir)
-        .select(url_basename(F.col("path")).alias("stored_name"))
+        .select(url_basename(F.col("path")), "length")
+        .toDF("stored_name", "byte_count")
+    )
+    return store_writer(
+        arrivals, store, "landed_files", lambda batch: read(describe_landed(batch, landing_dir))
     )
 
-    def additions(batch: DataFrame) -> Additions:
-        landed = list_landed(spark, landing_dir)
-        is_empty = F.col("byte_count") == 0
-        recorded = store.read(LANDED_OUTCOMES).where(is_empty)
-        new_empty = landed.where(is_empty).join(recorded, "file_name", "anti")
-        files = materialize(landed.join(batch, "stored_name", "semi").unionByName(new_empty))
-        delivery = read_files(files, landing_dir, REPORT_COLUMNS)
-        return {LANDED_RECORDS: delivery.records, LANDED_OUTCOMES: delivery.outcomes}
 
-    return store_writer(arrivals, store, "landed_files", additions)
+def _is_hidden(name: str) -> Column:
+    return F.col(name).startswith("_") | F.col(name).startswith(".")
 
 
 def clean_reports_writer(
     raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Append clean reports. Fingerprints are remembered, so a repeat is dropped however late."""
-    clean = first_arrivals(usable_reports(raw, rules), "fingerprint")
-    return store_writer(clean, store, "clean_reports", lambda batch: {CLEAN_REPORTS: batch})
+    additions = first_arrivals(store, SEEN_REPORTS, lambda batch: {CLEAN_REPORTS: batch})
+    return store_writer(usable_reports(raw, rules), store, "clean_reports", additions)
 
 
 def update_facts_writer(
@@ -113,7 +129,7 @@ def update_facts_writer(
     }
 
     def additions(batch: DataFrame) -> Additions:
-        facts = materialize(batch.withColumn("fuel_date", month_start(F.col("priceupdateddate"))))
+        facts = batch.withColumn("fuel_date", month_start(F.col("priceupdateddate")))
         orphans = find_orphans(count_facts(facts, SALES_KEY), store.read(FUEL_DETAILS), SALES_KEY)
         placeholders = materialize(sales_placeholders(orphans))
         enriched = sales.join_to(geocode(facts, places)).withColumns(or_placeholder)
@@ -121,7 +137,7 @@ def update_facts_writer(
             return {UPDATE_FACTS: enriched}
         return {UPDATE_FACTS: enriched, FUEL_DETAILS: placeholders}
 
-    return store_writer(first_deliveries(updates, "suburb"), store, "update_facts", additions)
+    return valid_updates_writer(updates, store, "update_facts", additions, "suburb")
 
 
 def stream_landed_files(

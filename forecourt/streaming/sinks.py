@@ -5,15 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.session import is_local, session_settings
+from forecourt.session import session_settings
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import short_lived_scratch
 from forecourt.sources.store import Store, Table
 
 Additions = Mapping[Table, DataFrame]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def store_writer(
     stream: DataFrame, store: Store, name: str, additions: Callable[[DataFrame], Additions]
@@ -32,10 +30,7 @@ def store_writer(
         committed = store.notes.get(progress, -1)
         if batch_id < committed:
             raise RuntimeError(f"{checkpoint.uri} is behind the stored tables")
-        if batch_id == committed:
-            # Stateful steps save their state only when the batch is run.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if batch_id > committed:
             with short_lived_scratch(store.spark):
                 store.commit(add=additions(batch), notes={progress: batch_id})
 
@@ -44,22 +39,12 @@ def store_writer(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start or resume a stream, with settings that suit it wherever the session has none."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        # De-duplication state outgrows the JVM's heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Left alone, the file source starts a task per new file just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    if is_local(spark.sparkContext.master):
-        # Each partition opens a state store in every batch, however few rows it has.
-        defaults["spark.sql.shuffle.partitions"] = cores
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    """Start or resume a stream."""
+    # Left alone, the file source starts a task per new file just to look up its size.
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts.
-    with session_settings(spark, unset):
+    with session_settings(spark, {setting: tasks}):
         return writer.start()
 
 

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.times import hour_start, period_number
-from forecourt.operators.ordered import latest_per_key
 from forecourt.plans.feed import UPDATE_COLUMNS, read_updates
 from forecourt.schemas import PRICE_UPDATE
-from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
-from forecourt.streaming.feeds import backfill, first_deliveries
-from forecourt.streaming.sinks import Additions, store_writer
+from forecourt.streaming.feeds import backfill, valid_updates_writer
+from forecourt.streaming.sinks import Additions
 
 LATE_AFTER = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _newest_weeks(weeks: DataFrame) -> DataFrame:
-    """A window's count only grows, so its newest result is the one with the most updates."""
-    return latest_per_key(weeks, ["window_start", "brand", "fuelcode"], ["update_count"])
+def _combine_weeks(weeks: DataFrame) -> DataFrame:
+    updates = F.sum("update_count")
+    return weeks.groupBy("window_start", "brand", "fuelcode").agg(
+        updates.alias("update_count"),
+        (F.sum(F.col("avg_price") * F.col("update_count")) / updates).alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
 
 
 def _sum_hours(hours: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ WEEKLY_BRAND_PRICES = Table(
         "min_price": "double",
         "max_price": "double",
     },
-    merge=_newest_weeks,
+    merge=_combine_weeks,
 )
 HOURLY_TOTALS = Table(
     "hourly_totals",
@@ -110,20 +113,22 @@ UPDATE_SESSIONS = Table(
 
 
 def weekly_prices_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert the seven-day windows, one starting each midnight, that a batch changes."""
-    weeks = (
-        first_deliveries(updates, "brand")
-        .groupBy(F.window("priceupdateddate", "7 days", "1 day"), "brand", "fuelcode")
-        .agg(
-            F.count("*").alias("update_count"),
-            F.avg("price").alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
+    """Add each batch to the seven-day windows, one starting each midnight, that it touches."""
+
+    def additions(batch: DataFrame) -> Additions:
+        days = batch.select(
+            F.col("priceupdateddate").cast("date").alias("window_start"),
+            "brand",
+            "fuelcode",
+            F.lit(1).alias("update_count"),
+            *[F.col("price").alias(name) for name in ("avg_price", "min_price", "max_price")],
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    writer = store_writer(weeks, store, "weekly_prices", lambda batch: {WEEKLY_BRAND_PRICES: batch})
-    return writer.outputMode("update")
+        day = F.col("window_start")
+        starts = F.explode(F.array(*[F.date_sub(day, back) for back in range(7)]))
+        weeks = _combine_weeks(days).withColumn("window_start", starts)
+        return {WEEKLY_BRAND_PRICES: _combine_weeks(weeks)}
+
+    return valid_updates_writer(updates, store, "weekly_prices", additions, "brand")
 
 
 def hourly_prices_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
@@ -134,7 +139,6 @@ def hourly_prices_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
     is_late = F.col("published_at") - F.col("priceupdateddate") > LATE_AFTER
 
     def additions(batch: DataFrame) -> Additions:
-        batch = materialize(batch)
         contributions = batch.select(
             "fuelcode",
             hour_start(F.col("priceupdateddate")).alias("hour_start"),
@@ -144,8 +148,7 @@ def hourly_prices_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
         )
         return {HOURLY_TOTALS: _sum_hours(contributions), LATE_UPDATES: batch.where(is_late)}
 
-    valid = first_deliveries(updates, "published_at")
-    return store_writer(valid, store, "hourly_prices", additions)
+    return valid_updates_writer(updates, store, "hourly_prices", additions, "published_at")
 
 
 def read_hourly_prices(store: Store) -> DataFrame:
@@ -160,7 +163,7 @@ def sessions_writer(updates: DataFrame, store: Store) -> DataStreamWriter:
     def additions(batch: DataFrame) -> Additions:
         return {UPDATE_SESSIONS: sessions_of(batch)}
 
-    return store_writer(first_deliveries(updates), store, "sessions", additions)
+    return valid_updates_writer(updates, store, "sessions", additions)
 
 
 def read_sessions(store: Store) -> DataFrame:

@@ -9,9 +9,9 @@ from forecourt.plans.sales import FUEL_DETAILS, read_sales_members
 from forecourt.schemas import PRICE_UPDATE
 from forecourt.sources.store import Store
 from forecourt.streaming import intake, live_prices, windows
-from forecourt.streaming.feeds import backfill, read_feed
+from forecourt.streaming.feeds import SEEN_UPDATES, backfill, read_feed
 from forecourt.streaming.sinks import catch_up, start
-from tests.building import input_frame, update
+from tests.building import input_frame, text_cell, update, with_part_changed, workbook
 from tests.comparing import assert_same_table, rows_of, sql_answer
 
 UPDATE_STREAMS = {
@@ -129,7 +129,8 @@ def test_a_late_update_joins_two_sessions_of_a_running_stream(spark, tmp_path):
             input_frame(spark, "price_updates", arrivals).write.mode("append").parquet(str(feed))
             query.processAllAvailable()
             assert rows_of(windows.read_sessions(store), "update_count") == sizes
-        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+        assert rows_of(store.read(SEEN_UPDATES), "update_id") == [(1,), (2,), (3,)]
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
 
@@ -139,3 +140,34 @@ def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, tmp_path):
     store.commit(notes={"sessions_batch": 0})
     with pytest.raises(RuntimeError, match="would be added again"):
         windows.sessions_writer(read_feed(spark, str(tmp_path), PRICE_UPDATE), store)
+
+
+def test_many_batches_leave_few_parts_and_count_redeliveries_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.store.MAX_UNMERGED_PARTS", 2)
+    feed, store = tmp_path / "feed", Store(spark, str(tmp_path / "output"))
+    updates = [update(day, f"2025-03-0{day} 09:00", 100.0 + day) for day in range(1, 7)]
+    for count in range(1, 7):
+        arrivals = input_frame(spark, "price_updates", [updates[0], updates[count - 1]])
+        arrivals.coalesce(1).write.mode("append").parquet(str(feed))
+        stream = read_feed(spark, str(feed), PRICE_UPDATE)
+        catch_up(spark, windows.hourly_prices_writer(stream, store))
+    hours = rows_of(windows.read_hourly_prices(store), "on_time_count", "avg_price")
+    assert hours == [(1, 100.0 + day) for day in range(1, 7)]
+    tables = (SEEN_UPDATES, windows.LATE_UPDATES, windows.HOURLY_TOTALS)
+    assert [len(store.folders(table)) for table in tables] == [2, 2, 2]
+
+
+def test_a_damaged_workbook_and_a_hidden_name_do_not_upset_the_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    whole = workbook({1: text_cell("A1", "Price"), 2: text_cell("A2", "1")})
+    # Made-up damage: the first sheet has lost the id of its part.
+    broken = with_part_changed(whole, "xl/workbook.xml", lambda xml: xml.replace(' r:id="r2"', ""))
+    for name, content in {"a.xlsx": whole, "b.xlsx": broken, "_c.csv": b"price\n2"}.items():
+        (landing / name).write_bytes(content)
+    for _ in range(2):
+        store = Store(spark, str(tmp_path / "output"))
+        catch_up(spark, intake.landed_files_writer(str(landing), store))
+    assert rows_of(store.read(intake.LANDED_RECORDS), "price") == [("1",), ("2",)]
+    outcomes = rows_of(store.read(intake.LANDED_OUTCOMES), "file_name", "status")
+    assert outcomes == [("_c.csv", "loaded"), ("a.xlsx", "loaded"), ("b.xlsx", "failed")]
