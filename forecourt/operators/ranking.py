@@ -63,17 +63,27 @@ def add_surrogate_key(df: DataFrame, name: str, start: int = 1, order: Order = (
     return number_stored_rows(materialize(df.orderBy(*order) if order else df), name, start)
 
 
-def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+def with_file_places(stored: DataFrame) -> DataFrame:
+    """Add to a Parquet scan each row's ``_file`` and its position ``_row`` there."""
+    return stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+
+
+def number_stored_rows(
+    stored: DataFrame, name: str, start: int = 1, file_sizes: DataFrame | None = None
+) -> DataFrame:
     """Number a scan of one Parquet write from ``start``, without gaps and without a shuffle.
 
     A row's number is its position in its file plus the rows of all earlier files, so it is the
-    same on every scan and on every retry of a task.
+    same on every scan and on every retry of a task. ``file_sizes``, the ``count`` of rows in each
+    ``_file``, saves a pass if it is already known.
     """
-    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    placed = with_file_places(stored)
+    if file_sizes is None:
+        file_sizes = placed.groupBy("_file").count()
     task_number = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("int")
     # This window sees one row per file.
     as_written = Window.orderBy(task_number, F.length("_file"), "_file")
     offset = F.sum("count").over(as_written) - F.col("count")
-    files = materialize(placed.groupBy("_file").count().select("_file", offset.alias("_offset")))
+    files = materialize(file_sizes.select("_file", offset.alias("_offset")))
     number = F.col("_offset") + F.col("_row") + start
     return Lookup(files, ["_file"]).join_to(placed).select(number.alias(name), *stored.columns)

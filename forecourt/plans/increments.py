@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import strip_text
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import drop_duplicate_rows, strip_strings
+from forecourt.operators.rows import covering_filter, drop_duplicate_rows, strip_strings
 from forecourt.plans.cleaning import clean_prices, file_month, read_reports
 from forecourt.plans.geo import locate_addresses, read_places
 from forecourt.plans.sales import FUEL_DETAILS, SALES_KEY, read_sales_members
@@ -22,7 +22,7 @@ from forecourt.plans.star import (
     prepare_load,
     stage_facts,
 )
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, short_lived_scratch
 from forecourt.sources.store import Store
 
 # Files up to this year, and those that name no month, make up the initial load.
@@ -36,6 +36,14 @@ def unloaded_files(raw: DataFrame, store: Store) -> DataFrame:
     return files.join(loaded, strip_text("source_file").eqNullSafe(F.col("loaded")), "anti")
 
 
+def reports_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The raw reports of some stored ``source_file`` names, without reading the others."""
+    candidates = raw.where(covering_filter(files, "source_file"))
+    name = F.struct("source_file").alias("file")
+    wanted = Lookup(files.select(name), ["file"])
+    return wanted.join_to(candidates.select("*", name), "semi").drop("file")
+
+
 def append_reports(
     raw: DataFrame,
     members: DataFrame,
@@ -49,31 +57,38 @@ def append_reports(
     and the dimensions end up as a full load would leave them. A file counts as loaded in the same
     commit as its facts, so repeating a call adds nothing.
     """
+    with short_lived_scratch(store.spark):
+        files = materialize(unloaded_files(raw, store))
+        if wanted_files is not None:
+            files = files.where(wanted_files)
+        if store.notes.get(LAST_IDS) and files.isEmpty():
+            return 0
+        return _append_files(files, raw, members, places, store)
+
+
+def _append_files(
+    files: DataFrame, raw: DataFrame, members: DataFrame, places: Lookup, store: Store
+) -> int:
+    """Only the addresses in the new files are located; a new suburb can move one of them."""
     last_ids = store.notes.get(LAST_IDS, [])
-    files = unloaded_files(raw, store)
-    if wanted_files is not None:
-        files = materialize(files).where(wanted_files)
-    new_files = Lookup(materialize(files.select(F.struct("source_file").alias("file"))), ["file"])
-    if last_ids and new_files.is_empty:
-        return 0
-
-    new_reports = new_files.join_to(raw.withColumn("file", F.struct("source_file")), "semi")
-    staged = stage_facts(clean_prices(new_reports))
     load_no, stored_facts = len(last_ids) + 1, max(last_ids, default=0)
+    staged = stage_facts(clean_prices(reports_of_files(raw, files)))
     earlier_members = store.read(FUEL_DETAILS).join(members, list(SALES_KEY), "anti")
-    pairs = store.read(ADDRESS_SUBURBS).unionByName(staged.per_address.drop("fact_rows"))
+    touched = staged.per_address.select("address").distinct()
+    earlier_pairs = store.read(ADDRESS_SUBURBS).join(touched, "address", "semi")
     star, bookkeeping = prepare_load(
         staged,
         members.unionByName(earlier_members),
-        locate_addresses(pairs, places),
+        locate_addresses(earlier_pairs.unionByName(staged.per_address.drop("fact_rows")), places),
         load_no,
         first_id=stored_facts + 1,
     )
+    untouched = store.read(GEO_MAPPING).join(star.geo, "address", "anti")
     # A file without a single clean report has been dealt with too.
-    taken = strip_strings(new_files.rows.select("file.*")).distinct()
+    taken = strip_strings(files).distinct()
     bookkeeping[LOADED_FILES] = taken.withColumn("load_no", F.lit(load_no))
     store.commit(
-        replace={FUEL_DETAILS: star.sales, GEO_MAPPING: star.geo},
+        replace={FUEL_DETAILS: star.sales, GEO_MAPPING: star.geo.unionByName(untouched)},
         add={FUEL_DATA: star.facts, **bookkeeping},
         notes={LAST_IDS: [*last_ids, stored_facts + staged.row_count]},
     )

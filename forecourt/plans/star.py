@@ -1,11 +1,12 @@
 """Loading the star schema: price facts with a sales and an address dimension.
 
-The facts are staged in scratch space and counted per foreign key. Building, repairing and checking
-the dimensions all work from those counts. Only a load that passes every check is written, and its
-three tables are committed together.
+The facts are staged in scratch space, and one pass counts them per foreign key and per file. The
+ids, and building, repairing and checking the dimensions, all work from those counts. Only a load
+that passes every check is written, and its three tables are committed together.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.keys import check_keys, count_bad_ids, count_facts, find_orphans
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.profiling import summary_rows
-from forecourt.operators.ranking import number_stored_rows
-from forecourt.operators.rows import conform, union_batches
+from forecourt.operators.ranking import number_stored_rows, with_file_places
+from forecourt.operators.rows import conform, measure, union_batches
 from forecourt.plans.cleaning import clean_price_reports, read_clean
 from forecourt.plans.geo import address_suburbs, locate_addresses, read_places
 from forecourt.plans.sales import (
@@ -27,7 +28,7 @@ from forecourt.plans.sales import (
 from forecourt.schemas import STATION_AND_FUEL
 from forecourt.session import concurrently
 from forecourt.sources.inputs import read_input
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, short_lived_scratch
 from forecourt.sources.store import Store, Table
 
 FACT_ID = "station_tracking_id"
@@ -87,23 +88,41 @@ class Star:
 
 @dataclass(frozen=True)
 class StagedFacts:
-    """Facts still with ``source_file`` and without ids, and how many of them have each key."""
+    """Facts still with ``source_file`` and without ids, and how many of them have each key.
+
+    An id is a row's position in its file plus that file's offset. ``misplaced_rows`` counts the
+    rows of files whose positions do not run from 0 without a gap, whose ids could collide.
+    """
 
     rows: DataFrame
     row_count: int
+    misplaced_rows: int
+    per_file: DataFrame
     per_fuel_month: DataFrame
     per_address: DataFrame
+    per_source: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame) -> "StagedFacts":
         """Count the rows of ``to_facts``, which must be a scan of stored Parquet files."""
-        counts = concurrently(
-            rows.sparkSession,
-            rows.count,
-            lambda: materialize(count_facts(rows, SALES_KEY)),
-            lambda: materialize(count_facts(rows, ["address", "suburb"])),
+        keys = [["_file"], list(SALES_KEY), ["address", "suburb"], ["source_file"]]
+        key_no = F.coalesce(*[F.when(F.grouping(key[0]) == 0, n) for n, key in enumerate(keys)])
+        grouped = with_file_places(rows).groupingSets(keys, *chain.from_iterable(keys))
+        measures = F.count("*").alias("fact_rows"), F.max("_row").alias("last")
+        counts = materialize(grouped.agg(key_no.alias("key_no"), *measures))
+        facts = F.col("fact_rows")
+        totals = measure(
+            counts.where(F.col("key_no") == 0),
+            rows=F.sum(facts),
+            misplaced=F.sum(F.when(F.col("last") + 1 != facts, facts)),
         )
-        return cls(rows, *counts)
+        per_key = [counts.where(F.col("key_no") == n).select(*k, facts) for n, k in enumerate(keys)]
+        return cls(rows, totals["rows"], totals["misplaced"], *per_key)
+
+    def numbered(self, first_id: int) -> DataFrame:
+        """The facts with their ids."""
+        sizes = self.per_file.withColumnRenamed("fact_rows", "count")
+        return number_stored_rows(self.rows, FACT_ID, first_id, sizes)
 
 
 def to_facts(clean: DataFrame) -> DataFrame:
@@ -151,14 +170,17 @@ def check_star(
     return union_batches(results).withColumn("passed", F.col("violations") == 0)
 
 
-def require_valid(star: Star, staged: StagedFacts) -> None:
-    """Raise ``ConstraintError`` unless ``check_star`` passes and every fact has its own id."""
-    results, bad_ids = concurrently(
-        star.facts.sparkSession,
-        check_star(staged.per_fuel_month, staged.per_address, star.sales, star.geo).collect,
-        lambda: count_bad_ids(star.facts, FACT_ID),
-    )
-    violations = {row.check_name: row.violations for row in results} | {"fact_key_unique": bad_ids}
+def require_valid(star: Star) -> Star:
+    """The star, if ``check_star`` passes and each fact has its own id; else ``ConstraintError``."""
+    counts = materialize(count_facts(star.facts, ["address", *SALES_KEY]))
+    checks = check_star(counts, counts, star.sales, star.geo)
+    _require_passed(checks, count_bad_ids(star.facts, FACT_ID))
+    return star
+
+
+def _require_passed(checks: DataFrame, bad_ids: int) -> None:
+    violations = {row.check_name: row.violations for row in checks.collect()}
+    violations["fact_key_unique"] = bad_ids
     if failed := [f"{name} ({rows} rows)" for name, rows in sorted(violations.items()) if rows]:
         raise ConstraintError(f"load refused: {', '.join(failed)}")
 
@@ -179,16 +201,16 @@ def prepare_load(
 
     facts, (sales, orphans), mapping = concurrently(
         staged.rows.sparkSession,
-        lambda: number_stored_rows(staged.rows, FACT_ID, first_id),
+        lambda: staged.numbered(first_id),
         repaired_sales,
         lambda: materialize(conform(geo, GEO_MAPPING.schema)),
     )
-    star = Star(facts, sales, mapping)
-    require_valid(star, staged)
+    checks = check_star(staged.per_fuel_month, staged.per_address, sales, mapping)
+    _require_passed(checks, staged.misplaced_rows)
     load = F.lit(load_no).alias("load_no")
-    return star, {
+    return Star(facts, sales, mapping), {
         ORPHAN_SALES_KEYS: orphans.select(load, "*"),
-        LOADED_FILES: count_facts(staged.rows, ["source_file"]).select(load, "*"),
+        LOADED_FILES: staged.per_source.select(load, "*"),
         ADDRESS_SUBURBS: address_suburbs(staged.per_address),
     }
 
@@ -202,14 +224,15 @@ def load_star(staged: StagedFacts, members: DataFrame, geo: DataFrame, store: St
 
 def load_reports(spark: SparkSession, folder: str, output_dir: str | None = None) -> Star:
     """Clean the price reports of an input folder and load them, with both dimensions."""
-    staged, members, places = concurrently(
-        spark,
-        lambda: stage_facts(clean_price_reports(spark, folder)),
-        lambda: read_sales_members(spark, folder),
-        lambda: read_places(spark, folder),
-    )
-    geo = locate_addresses(staged.per_address, places)
-    return load_star(staged, members, geo, Store(spark, output_dir))
+    store = Store(spark, output_dir)
+    with short_lived_scratch(spark):
+        staged, members, places = concurrently(
+            spark,
+            lambda: stage_facts(clean_price_reports(spark, folder)),
+            lambda: read_sales_members(spark, folder),
+            lambda: read_places(spark, folder),
+        )
+        return load_star(staged, members, locate_addresses(staged.per_address, places), store)
 
 
 def load_star_schema(
