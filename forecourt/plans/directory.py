@@ -1,6 +1,6 @@
 """A directory of the stations, and filling the gaps in reports from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
@@ -8,6 +8,7 @@ from forecourt.operators.profiling import commonest_values
 from forecourt.operators.rows import require_text
 from forecourt.plans.cleaning import clean_price_reports, read_clean
 from forecourt.plans.geo import locate_addresses, read_places
+from forecourt.plans.stations import brand_history
 from forecourt.sources.scratch import materialize
 
 # What a report says about its station besides the address. Reports often disagree on these.
@@ -30,8 +31,27 @@ def count_sightings(clean: DataFrame) -> DataFrame:
 
 
 def usual_details(sightings: DataFrame) -> DataFrame:
-    """Per address, the commonest value of each detail."""
-    return commonest_values(sightings, ["address"], STATION_DETAILS, weight="reports")
+    """Per address, the commonest value of each detail. Blank text is no value."""
+    stated = sightings.replace("", None, list(STATION_DETAILS))
+    return commonest_values(stated, ["address"], STATION_DETAILS, weight="reports")
+
+
+def brands_in_force(clean: DataFrame) -> DataFrame:
+    """For each address and day with a report that lacks its brand, the brand ``in_force`` then.
+
+    That is the brand of the ``brand_history``, whose first brand also covers any earlier days. The
+    windows see at most two rows per address and day.
+    """
+    changes = brand_history(clean).selectExpr("address", "valid_from AS price_day", "brand")
+    gaps = clean.where(F.isnull("brand")).select(*changes.columns).distinct()
+    by_day = Window.partitionBy("address").orderBy("price_day", F.isnull("brand"))
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_force = F.coalesce(
+        F.last("brand", ignorenulls=True).over(by_day),
+        F.first("brand", ignorenulls=True).over(all_days),
+    )
+    days = changes.union(gaps).withColumn("in_force", in_force)
+    return days.where(F.isnull("brand")).drop("brand")
 
 
 def describe_stations(clean: DataFrame, places: Lookup) -> DataFrame:
@@ -47,18 +67,23 @@ def describe_stations(clean: DataFrame, places: Lookup) -> DataFrame:
 
 
 def fill_details(clean: DataFrame) -> DataFrame:
-    """Give each null detail of a report its address's usual value, and count ``filled_fields``.
+    """Fill the null details of each report from its address, and count ``filled_fields``.
 
-    ``clean`` is read twice, so pass a stored table.
+    Stations are sold, so a brand is the one in force on the report's day. The other details, and
+    the brand of an address without a history, take their usual value. ``clean`` is read several
+    times, so pass a stored table.
     """
     usual = usual_details(count_sightings(clean))
     usual = materialize(usual.select("address", F.struct(*STATION_DETAILS).alias("usual")))
-    is_filled = [F.isnull(name) & F.isnotnull(f"usual.{name}") for name in STATION_DETAILS]
+    rows = Lookup(usual, ["address"]).join_to(clean)
+    brands = Lookup(materialize(brands_in_force(clean)), ["address", "price_day"])
+    fills = {name: F.col(f"usual.{name}") for name in STATION_DETAILS}
+    fills["brand"] = F.coalesce("in_force", fills["brand"])
+    is_filled = [F.isnull(name) & fill.isNotNull() for name, fill in fills.items()]
     return (
-        Lookup(usual, ["address"])
-        .join_to(clean)
+        brands.join_to(rows, costly=True)
         .withColumn("filled_fields", sum(filled.cast("int") for filled in is_filled))
-        .withColumns({name: F.coalesce(name, f"usual.{name}") for name in STATION_DETAILS})
+        .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
         .select(*clean.columns, "filled_fields")
     )
 
@@ -76,7 +101,7 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep incomplete reports from dropping out of suburb and brand figures.
 
-    The clean reports, with each null suburb, postcode or brand taken from what the address usually
-    says. ``filled_fields`` counts the values put in.
+    The clean reports, with each null suburb or postcode taken from what the address usually says,
+    and each null brand from the one in force that day. ``filled_fields`` counts the values put in.
     """
     return fill_details(materialize(clean_price_reports(spark, data_dir)))

@@ -1,16 +1,25 @@
 """Setting two sources for the same thing side by side, to see where they disagree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import distance_km, has_position, to_point
+from forecourt.functions.text import url_basename
 from forecourt.operators.rows import require_fields
 from forecourt.plans.cleaning import file_month, read_clean
 from forecourt.plans.feed import STATION_FUEL, daily_prices, read_updates, valid_updates
 from forecourt.plans.geo import one_position_per_address
-from forecourt.plans.ingest import landed_file_report, monthly_file_manifest
+from forecourt.plans.ingest import (
+    LINKED_EXTENSIONS,
+    PERIOD_TOKENS,
+    extract_catalog_links,
+    landed_file_report,
+)
 from forecourt.plans.sales import SALES_KEY, with_fuel_date
 from forecourt.schemas import COORDINATES
+from forecourt.sources.catalog import is_period_link
 from forecourt.sources.inputs import read_input
 
 # Geocoders place one site up to this far apart.
@@ -65,18 +74,35 @@ def compare_station_days(
     )
 
 
-def delivery_status(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per month named by a file: what became of the linked files, and how many have no link."""
-    linked = manifest.groupBy("file_name").agg(F.lit(True).alias("linked"))
-    status = F.when(F.isnull("linked"), "unlinked").otherwise(F.ifnull("status", F.lit("pending")))
+def delivery_status(
+    links: DataFrame, outcomes: DataFrame, periods: Sequence[str] = PERIOD_TOKENS
+) -> DataFrame:
+    """Per month: what became of the wanted files, and which other files have landed.
+
+    A wanted file belongs to the month that cleaning reads from its link, the earliest if its links
+    disagree. Any other file belongs to the month in its name.
+    """
+    href = F.col("href")
+    is_wanted = is_period_link(href, LINKED_EXTENSIONS, periods)
+    linked = links.groupBy(url_basename(href).alias("file_name")).agg(
+        F.bool_or(is_wanted).alias("wanted"),
+        F.min(F.when(is_wanted, file_month(href))).alias("link_month"),
+    )
+    wanted = F.col("wanted")
+    month = F.when(wanted, F.col("link_month")).otherwise(file_month(F.col("file_name")))
+    status = (
+        F.when(wanted, F.ifnull("status", F.lit("pending")))
+        .when(~wanted, "unselected")
+        .otherwise("unlinked")
+    )
     counts = [
         F.count_if(status == name).alias(f"{name}_files")
-        for name in ("loaded", "failed", "pending", "unlinked")
+        for name in ("loaded", "failed", "pending", "unselected", "unlinked")
     ]
     records = F.sum(F.when(status == "loaded", F.col("record_count")).otherwise(0))
     return (
         linked.join(outcomes, "file_name", "full")
-        .groupBy(file_month(F.col("file_name")).alias("file_month"))
+        .groupBy(month.alias("file_month"))
         .agg(*counts, records.alias("loaded_records"))
     )
 
@@ -104,8 +130,9 @@ def reconcile_feed_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether a month is complete enough to report on.
 
-    One row per month named by a file, counting the linked files that loaded, failed or are still to
-    come, and the landed files that no page links to.
+    One row per month, counting the wanted files that loaded, failed or are still to come, the
+    landed files whose links name no wanted period or format, and those that no page links to. A
+    wanted file's month is read from its link, as in cleaning.
     """
-    manifest = monthly_file_manifest(spark, data_dir)
-    return delivery_status(manifest, landed_file_report(spark, data_dir))
+    links = extract_catalog_links(spark, data_dir)
+    return delivery_status(links, landed_file_report(spark, data_dir))

@@ -6,7 +6,11 @@ WITH counted AS (
            count(suburb) OVER (PARTITION BY address, suburb) AS suburbs,
            count(postcode) OVER (PARTITION BY address, postcode) AS postcodes,
            count(brand) OVER (PARTITION BY address, brand) AS brands
-    FROM clean_price_reports
+    FROM (
+        SELECT address, postcode, nullif(servicestationname, '') AS servicestationname,
+               nullif(suburb, '') AS suburb, nullif(brand, '') AS brand
+        FROM clean_price_reports
+    )
     WHERE address <> ''
 )
 SELECT address,
