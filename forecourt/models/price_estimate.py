@@ -25,7 +25,7 @@ from forecourt.sources.store import Store
 # Updates dated on every fifth day of the month are kept from training, to test on.
 HOLD_OUT_EVERY = 5
 
-# A margin further than this from the usual one is probably a typing slip, and is clipped.
+# A margin further than this from the usual one is probably a typing slip.
 MAX_SURPRISE_CENTS = 12.0
 
 # A neighbouring day's margin enters twice: fading over a few days and over a few weeks.
@@ -55,6 +55,7 @@ class PriceModel:
     margins: DataFrame
     regression: LinearRegressionModel
     mean_price: float
+    max_surprise: float
 
     @property
     def typical_error(self) -> float:
@@ -67,7 +68,8 @@ class PriceModel:
         An unknown station gets the market's level, and an unknown fuel the mean of all prices.
         """
         wanted = materialize(wanted)
-        rows = _with_signals(union_batches([self.margins, wanted])).where(F.isnull("margin"))
+        days = union_batches([self.margins, wanted])
+        rows = _with_signals(days, self.max_surprise).where(F.isnull("margin"))
         rows = rows.select(*wanted.columns, linear_score(self.regression).alias("margin"))
         rows = _interpolated_levels(self.levels, wanted).join_to(rows)
         price = F.coalesce("level", F.lit(self.mean_price)) + F.col("margin")
@@ -75,8 +77,14 @@ class PriceModel:
         return rows.select(*wanted.columns, estimate.alias("estimate"))
 
 
-def fit_price_model(training: DataFrame) -> PriceModel | None:
-    """Learn from distinct valid updates. Without any there is no model."""
+def fit_price_model(
+    training: DataFrame, max_surprise: float = MAX_SURPRISE_CENTS
+) -> PriceModel | None:
+    """Learn from distinct valid updates. Without any there is no model.
+
+    A day's margin counts as at most ``max_surprise`` cents from the station's usual one, as a label
+    and as a signal, so that typing slips do not steer the fit. Pass infinity to take all as given.
+    """
     daily = materialize(daily_prices(training))
     (mean_price,) = daily.agg(_mean_of_updates()).first()
     if mean_price is None:
@@ -84,10 +92,10 @@ def fit_price_model(training: DataFrame) -> PriceModel | None:
     levels = materialize(daily.groupBy(*_FUEL_DAY).agg(F.avg("price").alias("level")))
     margin = (F.col("price") - F.col("level")).alias("margin")
     margins = Lookup(levels, _FUEL_DAY).join_to(daily).select(*STATION_FUEL, "price_day", margin)
-    label = (F.col("usual") + _surprise(F.col("margin"))).alias("label")
-    examples = materialize(_with_signals(margins).select("signals", label))
+    label = (F.col("usual") + _surprise(F.col("margin"), max_surprise)).alias("label")
+    examples = materialize(_with_signals(margins, max_surprise).select("signals", label))
     regression = LinearRegression(solver="normal", regParam=0.01).fit(as_features(examples))
-    return PriceModel(daily, levels, margins, regression, mean_price)
+    return PriceModel(daily, levels, margins, regression, mean_price, max_surprise)
 
 
 def _mean_of_updates() -> Column:
@@ -105,14 +113,14 @@ def _interpolated_levels(levels: DataFrame, wanted: DataFrame) -> Lookup:
     return Lookup(materialize(on_wanted_days), _FUEL_DAY)
 
 
-def _with_signals(margins: DataFrame) -> DataFrame:
+def _with_signals(margins: DataFrame, limit: float) -> DataFrame:
     """Describe each station day by the station's other days. A series has one row per day."""
     series, margin = Window.partitionBy(*STATION_FUEL), F.col("margin")
     others_sum = F.sum(margin).over(series) - F.coalesce(margin, F.lit(0.0))
     others = F.count(margin).over(series) - margin.isNotNull().cast("int")
     rows = margins.withColumn("usual", F.coalesce(F.try_divide(others_sum, others), F.lit(0.0)))
     nearby = [
-        F.zeroifnull(_surprise(F.col(f"{side}.value")) * F.exp(-_days_to(side) / fade))
+        F.zeroifnull(_surprise(F.col(f"{side}.value"), limit) * F.exp(-_days_to(side) / fade))
         for side in ("before", "after")
         for fade in FADE_DAYS
     ]
@@ -134,9 +142,8 @@ def _days_to(side: str) -> Column:
     return F.abs(F.datediff("price_day", f"{side}.price_day"))
 
 
-def _surprise(margin: Column) -> Column:
-    limit = F.lit(MAX_SURPRISE_CENTS)
-    return F.greatest(-limit, F.least(limit, margin - F.col("usual")))
+def _surprise(margin: Column, limit: float) -> Column:
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), margin - F.col("usual")))
 
 
 def estimate_held_out(valid: DataFrame) -> DataFrame:

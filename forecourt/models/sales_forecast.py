@@ -9,6 +9,7 @@ A series has one row per calendar month, and all series are fitted together afte
 """
 
 from datetime import date
+from sys import float_info
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ from forecourt.sources.store import Store
 FIRST_FORECAST_MONTH = date(2024, 3, 1)
 MIN_TRAINING_MONTHS = 24
 
-# However steep the trend, no forecast exceeds this multiple of the series' record.
-MAX_GROWTH = 3
-
 _SERIES = ("area_id", "product")
 
 
@@ -53,7 +51,7 @@ def forecast_year(figures: DataFrame, first_month: date = FIRST_FORECAST_MONTH)
         .select(
             *_SERIES,
             F.add_months(F.lit(first_month), step).alias("sales_month"),
-            F.least(trend, MAX_GROWTH * F.abs("record")).alias("forecast_value"),
+            F.least(trend, F.lit(float_info.max)).alias("forecast_value"),
             F.col("season.actual").alias("actual_value"),
             "baseline_value",
         )
@@ -79,7 +77,6 @@ def _fit_series(points: DataFrame) -> DataFrame:
         .agg(
             F.count_if(trains).alias("months"),
             F.sum(F.when(F.col("is_recent"), value / 12)).alias("recent_share"),
-            F.max(F.when(trains, value)).alias("record"),
             F.max(F.when(~trains, value)).alias("actual"),
             F.median(log_value - F.col("slope") * step).alias("level"),
         )
@@ -88,7 +85,6 @@ def _fit_series(points: DataFrame) -> DataFrame:
     return seasons.groupBy(*_SERIES, "slope").agg(
         F.sum("months").alias("months"),
         F.sum("recent_share").alias("baseline_value"),
-        F.max("record").alias("record"),
         F.avg("level").alias("mean_level"),
         F.map_from_entries(F.collect_list(season)).alias("seasons"),
     )

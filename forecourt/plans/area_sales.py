@@ -156,7 +156,7 @@ def inconsistent_totals(sheets: DataFrame, tolerance: float = TOTAL_TOLERANCE) -
     return (
         monthly_rows(drop_duplicate_rows(sheets))
         .select("area_id", "published_on", "sales_month", F.inline(F.array(*checks)))
-        .where(F.abs(F.col("stated_total") - F.col("component_sum")) > tolerance)
+        .where(F.round(F.abs(F.col("stated_total") - F.col("component_sum")), 9) > tolerance)
     )
 
 

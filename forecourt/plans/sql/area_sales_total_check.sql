@@ -10,4 +10,4 @@ SELECT area_id, published_on, sales_month, total_name,
        sum(sales_value) FILTER (product <> total_name) AS component_sum
 FROM area_sales_cells JOIN totals ON product = total_name OR list_contains(components, product)
 GROUP BY sheet_row, area_id, published_on, sales_month, total_name
-HAVING count(sales_value) = count(*) AND abs(stated_total - component_sum) > 0.25
+HAVING count(sales_value) = count(*) AND round(abs(stated_total - component_sum), 9) > 0.25
