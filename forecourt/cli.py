@@ -4,14 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.times import DAY_FIRST_FORMATS
 from forecourt.jobs import find_jobs, stores_output
+from forecourt.plans.archive import archive_before, summarize_tiers
+from forecourt.plans.cleaning import CleaningRules
 from forecourt.plans.refresh import RefreshConfig, refresh_report, run_pipeline
 from forecourt.plans.star import Star
 from forecourt.plans.star_reports import star_sql
+from forecourt.schemas import MAX_PRICE, MIN_PRICE
 from forecourt.session import build_session
 from forecourt.sources.store import Store
 
@@ -45,9 +50,25 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("landing_dir", help="the folder of delivered CSV files and workbooks")
     refresh.add_argument("output_dir", help="where the export, dimensions and star go")
     refresh.add_argument("--sales-csv", help="the sales sheet as published, instead of the table")
+    refresh.add_argument("--coordinates-csv", help="known positions: address, latitude, longitude")
+    refresh.add_argument("--day-first", action="store_true", help="also accept dd/MM/yyyy dates")
+    refresh.add_argument(
+        "--date-format", action="append", default=[], help="also accept this Spark datetime pattern"
+    )
+    refresh.add_argument(
+        "--period", nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month to load"
+    )
+    refresh.add_argument("--min-price", type=float, default=MIN_PRICE, help="in cents a litre")
+    refresh.add_argument("--max-price", type=float, default=MAX_PRICE, help="in cents a litre")
+    refresh.add_argument("--source-headings", action="store_true", help="use them in the export")
     refresh.add_argument("--rebuild-dimensions", action="store_true", help="do not reuse them")
     refresh.set_defaults(command=_refresh)
 
+    archive = commands.add_parser("archive", parents=[common], help="retire a star's old months")
+    archive.add_argument("output_dir", help="the folder that the star was loaded into")
+    archive.add_argument("cutoff", type=_month, metavar="YYYY-MM", help="the first month to keep")
+    archive.set_defaults(command=_archive)
+
     sql = commands.add_parser("sql", parents=[common], help="query a stored star")
     sql.add_argument("output_dir", help="the folder that the star was loaded into")
     sql.add_argument("statement", help="SQL over fuel_data, fuel_details and geo_mapping")
@@ -55,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     lines = []
     for module, jobs in groupby(find_jobs().values(), key=lambda job: job.__module__):
@@ -73,22 +98,36 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
+    formats = (*options.date_format, *(DAY_FIRST_FORMATS if options.day_first else ()))
     config = RefreshConfig(
         options.data_dir,
         options.landing_dir,
         options.output_dir,
         sales_csv=options.sales_csv,
+        rules=CleaningRules(options.min_price, options.max_price, formats),
         reuse_dimensions=not options.rebuild_dimensions,
+        coordinates_csv=options.coordinates_csv,
+        source_headings=options.source_headings,
     )
-    run_pipeline(spark, config)
+    run_pipeline(spark, config.for_months(*options.period) if options.period else config)
     _deliver(refresh_report(Star.read(Store(spark, options.output_dir))), options)
 
 
+def _archive(options: argparse.Namespace) -> None:
+    store = _loaded_store(options)
+    archive_before(store, options.cutoff)
+    _deliver(summarize_tiers(store), options)
+
+
 def _query_star(options: argparse.Namespace) -> None:
+    _deliver(star_sql(Star.read(_loaded_store(options)), options.statement), options)
+
+
+def _loaded_store(options: argparse.Namespace) -> Store:
     store = Store(build_session(options.master), options.output_dir)
     if not store.version:
         raise SystemExit(f"nothing has been loaded into {store.root}")
-    _deliver(star_sql(Star.read(store), options.statement), options)
+    return store
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

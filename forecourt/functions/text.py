@@ -12,6 +12,7 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 
 _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _NUMBER_CHARACTERS = rf"^{_PADDING}([-+,.]*+\d[-+,.0-9eE]*+){_PADDING}\z"
+_AMOUNT = r"(\d++(?:\.\d++)?+)"
 _WHOLE_NUMBER = r"^\d{1,9}(?:\.0)?\z"
 
 
@@ -48,6 +49,14 @@ def parse_number(text: Column) -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
+def parse_cents(text: Column) -> Column:
+    """Read an amount that names its unit, like ``179.9c`` or ``$1.799``, in cents; else null."""
+    cents = F.regexp_extract(text, rf"^{_PADDING}{_AMOUNT}c{_PADDING}\z", 1)
+    dollars = F.regexp_extract(text, rf"^{_PADDING}\${_AMOUNT}{_PADDING}\z", 1)
+    # An exponent moves the point exactly, where multiplying by 100 would round.
+    return F.coalesce(cents.try_cast("double"), F.concat(dollars, F.lit("e2")).try_cast("double"))
+
+
 def parse_whole_number(text: Column) -> Column:
     """Read up to nine digits, allowing the ``.0`` that spreadsheets add; else null."""
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))

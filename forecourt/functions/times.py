@@ -31,7 +31,11 @@ MONTH_NAMES = (
 )
 SHORT_MONTH_NAMES = tuple(name[:3] for name in MONTH_NAMES)
 
+# Day-first dates, alone or with a time.
+DAY_FIRST_FORMATS = ("dd/MM/yyyy[ HH:mm:ss]", "dd/MM/yyyy'T'HH:mm:ss", "dd/MM/yyyy H:mm")
+
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
+_DAY_SERIAL = r"^\d{5}(?:\.\d+)?\z"
 _MONTH_LABEL = rf"(?i)^(?:{'|'.join(SHORT_MONTH_NAMES)}) (?!0000)\d{{4}}\z"
 _EARLIEST_MONTH = rf"(?is)^(?:{'|'.join(f'.*{name}' for name in SHORT_MONTH_NAMES)})(?<=(...))"
 
@@ -47,10 +51,17 @@ def parse_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
 
 def _parse_with_format(text: Column, pattern: str) -> Column:
-    readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    readable = F.year(F.try_to_timestamp(text, F.lit(pattern))).between(1, 9999)
     return F.to_timestamp_ntz(F.when(readable, text), F.lit(pattern))
 
 
+def parse_day_serial(text: Column) -> Column:
+    """Read a spreadsheet's five-digit count of days since 1899-12-30, to the second; else null."""
+    days = F.when(text.rlike(_DAY_SERIAL), text).try_cast("decimal(30,25)")
+    seconds = F.round(days * F.lit(SECONDS_PER_DAY).cast("decimal(5,0)")).cast("long")
+    return F.timestamp_add("SECOND", seconds, F.lit("1899-12-30").cast("timestamp_ntz"))
+
+
 def parse_month(label: Column) -> Column:
     """The first day of a month written exactly like ``Jan 2024``, in any case; else null."""
     return F.to_date(F.when(label.rlike(_MONTH_LABEL), label), "MMM yyyy")

@@ -14,8 +14,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import parse_number, parse_whole_number, strip_text
-from forecourt.functions.times import jitter_time, month_from_name, parse_timestamp
+from forecourt.functions.text import parse_cents, parse_number, parse_whole_number, strip_text
+from forecourt.functions.times import (
+    jitter_time,
+    month_from_name,
+    parse_day_serial,
+    parse_timestamp,
+)
 from forecourt.operators.rows import (
     compute_once,
     conform,
@@ -40,13 +45,26 @@ class CleaningRules:
     """What cleaning accepts.
 
     ``date_formats`` are Spark datetime patterns to accept besides ISO dates. ``year_marks`` gives
-    the year that a text in a file's name stands for; the first that occurs counts.
+    the year that a text in a file's name stands for; the first that occurs counts. ``day_serials``
+    also accepts a spreadsheet's day numbers, and ``price_units`` prices like ``$1.799``.
     """
 
     min_price: float = MIN_PRICE
     max_price: float = MAX_PRICE
     date_formats: tuple[str, ...] = ()
     year_marks: Mapping[str, int] = field(default_factory=lambda: {"2024": 2024, "25": 2025})
+    day_serials: bool = False
+    price_units: bool = False
+
+    def read_price(self, text: Column) -> Column:
+        """A price in cents, whatever its size; null if no accepted form fits."""
+        number = parse_number(text)
+        return F.coalesce(number, parse_cents(text)) if self.price_units else number
+
+    def read_time(self, text: Column) -> Column:
+        """The time that a stripped text states; null if no accepted form fits."""
+        time = parse_timestamp(text, self.date_formats)
+        return F.coalesce(time, parse_day_serial(text)) if self.day_serials else time
 
 
 DEFAULT_RULES = CleaningRules()
@@ -75,8 +93,8 @@ def interpret_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     ).withColumn("undated", F.expr("coalesce(priceupdateddate, '') = ''"))
     parsed = compute_once(
         marked,
-        price=parse_number(F.col("price")),
-        stated_at=parse_timestamp(F.col("priceupdateddate"), rules.date_formats),
+        price=rules.read_price(F.col("price")),
+        stated_at=rules.read_time(F.col("priceupdateddate")),
         filled_day=F.when(F.col("undated"), file_month(F.col("source_file"), rules)),
     )
     filled_time = jitter_time(F.col("filled_day"), F.col("fingerprint.high"))

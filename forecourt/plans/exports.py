@@ -4,23 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ranking import top_k
+from forecourt.operators.rows import conform
 from forecourt.plans.cleaning import clean_price_reports
 from forecourt.schemas import STATION_AND_FUEL, TYPED_REPORT
 from forecourt.sources.csv_folders import CsvFolders, CsvTable
 
 PREVIEW_ROWS = 100
 
+# How the monthly files spell the report columns.
+SOURCE_HEADINGS = (
+    "ServiceStationName",
+    "Address",
+    "Suburb",
+    "Postcode",
+    "Brand",
+    "FuelCode",
+    "PriceUpdatedDate",
+    "Price",
+)
+
 CLEAN_EXPORT = CsvTable("clean_export", TYPED_REPORT)
+SOURCE_STYLE_EXPORT = CsvTable(
+    CLEAN_EXPORT.name, {heading: TYPED_REPORT[heading.lower()] for heading in SOURCE_HEADINGS}
+)
 EXPORT_PREVIEW = CsvTable(
     "export_preview",
     {"row_index": "int", **STATION_AND_FUEL, "price_day": "date", "price": "double"},
 )
 
 
-def export_clean(clean: DataFrame, folders: CsvFolders) -> DataFrame:
-    """Replace the CSV export, which leaves out the lineage, and return it as read back."""
-    folders.replace(CLEAN_EXPORT, clean)
-    exported = folders.read(CLEAN_EXPORT)
+def export_clean(clean: DataFrame, folders: CsvFolders, source_headings: bool = False) -> DataFrame:
+    """Replace the CSV export, which leaves out the lineage, and return it as read back.
+
+    With ``source_headings`` the files are headed like the delivered ones.
+    """
+    table = SOURCE_STYLE_EXPORT if source_headings else CLEAN_EXPORT
+    folders.replace(table, clean)
+    exported = conform(folders.read(table), TYPED_REPORT, by_position=True)
     return exported.withColumn("price_day", F.col("priceupdateddate").cast("date"))
 
 

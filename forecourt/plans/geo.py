@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import has_position, to_point
+from forecourt.functions.text import parse_number
 from forecourt.operators.keys import check_keys, count_facts
 from forecourt.operators.lookup import Lookup, lookup_with_fallback
 from forecourt.operators.rows import drop_duplicate_rows, require_fields
@@ -12,6 +13,7 @@ from forecourt.plans.cleaning import read_clean, read_usable
 from forecourt.schemas import COORDINATES
 from forecourt.sources.csv_folders import CsvFolders, CsvTable
 from forecourt.sources.inputs import read_input
+from forecourt.sources.landing import read_by_position
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
 
@@ -65,6 +67,12 @@ def read_geo_dimension(folders: CsvFolders) -> DataFrame:
     return folders.read(GEO_DIMENSION).fillna({"address": ""})
 
 
+def read_coordinates_file(spark: SparkSession, path: str) -> DataFrame:
+    """Address, latitude and longitude from the first three columns of a CSV file or workbook."""
+    rows = read_by_position(spark, path, ["address", *COORDINATES])
+    return rows.withColumns({name: parse_number(F.col(name)) for name in COORDINATES})
+
+
 def one_position_per_address(coordinates: DataFrame) -> DataFrame:
     """Reduce a coordinates file to each address's smallest usable position, if it has any."""
     position = F.min(F.when(has_position(), F.struct(*COORDINATES))).alias("position")
@@ -93,6 +101,24 @@ def merge_coordinates(known: DataFrame, located: DataFrame) -> DataFrame:
     )
 
 
+def prefer_supplied(coordinates: DataFrame, located: DataFrame) -> DataFrame:
+    """``merge_coordinates`` as an address dimension; a kept position has level ``supplied``."""
+    located = materialize(located)
+    merged = merge_coordinates(one_position_per_address(coordinates), located)
+    kept = F.when(F.col("merge_action") == "kept", "supplied")
+    return (
+        merged.join(located.select("address", "match_level"), "address", "left")
+        .withColumn("match_level", F.coalesce(kept, "match_level", F.lit("none")))
+        .drop("merge_action")
+    )
+
+
+def add_missing_addresses(geo: DataFrame, reports: DataFrame, places: Lookup) -> DataFrame:
+    """A dimension as it is, and the located addresses of ``reports`` that it lacks."""
+    missing = address_suburbs(reports).join(geo, "address", "anti")
+    return geo.unionByName(locate_addresses(missing, places))
+
+
 def coverage_by_postcode(clean: DataFrame, places: Lookup) -> DataFrame:
     """Addresses and reports per postcode and match level, with each level's share of reports."""
     reports = require_fields(clean, ["address"])

@@ -2,29 +2,41 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import map_values
 from forecourt.plans.cleaning import CLEAN_REPORTS, DEFAULT_RULES, CleaningRules, clean_prices
 from forecourt.plans.exports import export_clean
-from forecourt.plans.geo import GEO_DIMENSION, locate_addresses, read_geo_dimension, read_places
-from forecourt.plans.ingest import PERIOD_TOKENS, ingest_monthly, unpack_landed_files
+from forecourt.plans.geo import (
+    GEO_DIMENSION,
+    add_missing_addresses,
+    locate_addresses,
+    prefer_supplied,
+    read_coordinates_file,
+    read_geo_dimension,
+    read_places,
+)
+from forecourt.plans.ingest import PERIOD_TOKENS, ingest_monthly, month_tokens, unpack_landed_files
 from forecourt.plans.quality import clean_profile, raw_profile
 from forecourt.plans.sales import (
+    MEASURE_HEADINGS,
     SALES_DIMENSION,
     SALES_YEARS,
     read_published_sheet,
     sales_by_fuel,
     sales_members,
 )
-from forecourt.plans.star import StagedFacts, Star, load_star, to_facts
+from forecourt.plans.star import LAST_IDS, StagedFacts, Star, prepare_load, to_facts
 from forecourt.plans.star_reports import price_report
 from forecourt.session import concurrently
 from forecourt.sources.csv_folders import CsvFolders
 from forecourt.sources.inputs import read_input
+from forecourt.sources.scratch import short_lived_scratch
 from forecourt.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,9 +46,13 @@ log = logging.getLogger(__name__)
 class RefreshConfig:
     """Where a refresh reads and writes, and what it takes.
 
-    ``data_dir`` holds the catalogue pages, the gazetteer and the sales sheet, unless ``sales_csv``
-    names the sheet as published. The sales and address dimensions in ``output_dir`` are reused
-    once complete; turn ``reuse_dimensions`` off when there are new stations or figures.
+    ``data_dir`` holds the catalogue pages, the gazetteer and the sales sheet. ``sales_csv`` names
+    the sheet as published instead, and products then keep their published headings. Positions in
+    ``coordinates_csv`` (address, latitude, longitude) take precedence over the gazetteer's.
+
+    The sales and address dimensions in ``output_dir`` are reused once complete, and addresses that
+    they lack are located for the star. Turn ``reuse_dimensions`` off when figures or positions have
+    changed. ``source_headings`` heads the export like the delivered files.
     """
 
     data_dir: str
@@ -47,6 +63,24 @@ class RefreshConfig:
     sales_years: Sequence[int] = SALES_YEARS
     rules: CleaningRules = DEFAULT_RULES
     reuse_dimensions: bool = True
+    coordinates_csv: str | None = None
+    source_headings: bool = False
+
+    def for_months(self, first: date, last: date) -> "RefreshConfig":
+        """This refresh for another period: its links, its sales years and its years in file names.
+
+        Links and file names must then give the year in full.
+        """
+        years = range(first.year, last.year + 1)
+        periods = []
+        for year in years:
+            tokens = month_tokens(str(year), last.month if year == last.year else 12)
+            too_early = month_tokens(str(year), first.month - 1 if year == first.year else 0)
+            periods += tokens[len(too_early) :]
+        if not periods:
+            raise ValueError("the period ends before it begins")
+        rules = replace(self.rules, year_marks={str(year): year for year in years})
+        return replace(self, periods=periods, sales_years=years, rules=rules)
 
 
 @dataclass(frozen=True)
@@ -67,54 +101,83 @@ def refresh_stages(spark: SparkSession, config: RefreshConfig) -> Iterator[Stage
     """Run the refresh, yielding each stage once it is stored.
 
     A run may stop at any point. Starting it again with the same configuration gives the tables
-    of an unbroken run.
+    of an unbroken run. The clean table, the export and the star are replaced only after the keys
+    have been checked, so a refused load leaves all three as they were.
     """
     store, folders = Store(spark, config.output_dir), CsvFolders(spark, config.output_dir)
     write_dimension = partial(folders.write_once, force=not config.reuse_dimensions)
 
     pages = read_input(spark, config.data_dir, "catalog_pages")
-    raw = ingest_monthly(pages, config.landing_dir, store, config.periods)
-    store.commit(replace={CLEAN_REPORTS: clean_prices(raw, config.rules), **raw_profile(raw)})
-    clean = store.read(CLEAN_REPORTS)
-    exported, staged, _ = concurrently(
+    raw, places, built = concurrently(
         spark,
-        lambda: export_clean(clean, folders),
-        lambda: StagedFacts.of(to_facts(clean)),
-        lambda: store.commit(replace=clean_profile(clean)),
-    )
-    yield Stage("clean", exported)
-
-    built = write_dimension(
-        SALES_DIMENSION, lambda: sales_by_fuel(_sales_sheet(spark, config), config.sales_years)
+        lambda: ingest_monthly(pages, config.landing_dir, store, config.periods),
+        lambda: read_places(spark, config.data_dir),
+        lambda: write_dimension(SALES_DIMENSION, partial(_sales_dimension, spark, config)),
     )
     sales = folders.read(SALES_DIMENSION)
     yield Stage("sales", sales, built)
 
-    built = write_dimension(
-        GEO_DIMENSION,
-        lambda: locate_addresses(staged.per_address, read_places(spark, config.data_dir)),
+    clean = store.draft(CLEAN_REPORTS, clean_prices(raw, config.rules))
+    staged, profiles = concurrently(
+        spark,
+        lambda: StagedFacts.of(to_facts(clean.rows)),
+        lambda: {**raw_profile(raw), **clean_profile(clean.rows)},
     )
+
+    def geo_dimension() -> DataFrame:
+        located = locate_addresses(staged.per_address, places)
+        if config.coordinates_csv:
+            return prefer_supplied(read_coordinates_file(spark, config.coordinates_csv), located)
+        return located
+
+    built = write_dimension(GEO_DIMENSION, geo_dimension)
     geo = read_geo_dimension(folders)
     yield Stage("geo", geo, built)
 
-    yield Stage("star", load_star(staged, sales_members(sales), geo, store).facts)
+    if not built:
+        geo = add_missing_addresses(geo, staged.per_address, places)
+    star, bookkeeping = prepare_load(staged, sales_members(sales), geo)
+    tables = {CLEAN_REPORTS: clean, **profiles, **star.tables(), **bookkeeping}
+    store.commit(replace=tables, notes={LAST_IDS: [staged.row_count]})
+    yield Stage("star", Star.read(store).facts)
+    yield Stage("clean", export_clean(clean.rows, folders, config.source_headings))
 
 
-def _sales_sheet(spark: SparkSession, config: RefreshConfig) -> DataFrame:
-    if config.sales_csv:
-        return read_published_sheet(spark, config.sales_csv)
-    return read_input(spark, config.data_dir, "product_sales")
+def _sales_dimension(spark: SparkSession, config: RefreshConfig) -> DataFrame:
+    if not config.sales_csv:
+        sheet = read_input(spark, config.data_dir, "product_sales")
+        return sales_by_fuel(sheet, config.sales_years)
+    sales = sales_by_fuel(read_published_sheet(spark, config.sales_csv), config.sales_years)
+    return sales.withColumn("product", map_values(F.col("product"), MEASURE_HEADINGS))
 
 
 def run_pipeline(spark: SparkSession, config: RefreshConfig) -> list[Stage]:
     """Run or resume the refresh to its end."""
     stages = []
-    for stage in refresh_stages(spark, config):
-        log.info("stage %s: %s", stage.name, stage.outcome)
-        stages.append(stage)
+    with short_lived_scratch(spark):
+        for stage in refresh_stages(spark, config):
+            log.info("stage %s: %s", stage.name, stage.outcome)
+            stages.append(stage)
     return stages
 
 
+def compare_export_with_star(exported: DataFrame, star: Star) -> DataFrame:
+    """Per address: its facts, their mean price, its rows in the export and its stored position.
+
+    CSV cannot tell empty text from null, so those two share a row, which has no position.
+    """
+    address = F.nullif("address", F.lit("")).alias("address")
+    both = star.facts.select(address, "price", F.lit(True).alias("is_fact")).union(
+        exported.select(address, F.lit(None), F.lit(False))
+    )
+    counts = both.groupBy("address").agg(
+        F.count_if("is_fact").alias("fact_count"),
+        F.avg("price").alias("avg_price"),
+        F.count_if(~F.col("is_fact")).alias("exported_rows"),
+    )
+    return counts.join(star.geo, "address", "left")
+
+
 def refresh_report(star: Star) -> DataFrame:
     """The price report over a stored star, with the sizes of its dimensions."""
     return price_report(star.facts).withColumns(
@@ -135,5 +198,6 @@ def run_full_refresh(
     that already lie in a folder, use ``run_pipeline``.
     """
     root = Store(spark, output_dir).root
-    run_pipeline(spark, RefreshConfig(data_dir, unpack_landed_files(spark, data_dir), root))
+    with short_lived_scratch(spark):
+        run_pipeline(spark, RefreshConfig(data_dir, unpack_landed_files(spark, data_dir), root))
     return refresh_report(Star.read(Store(spark, root)))

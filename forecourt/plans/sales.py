@@ -29,18 +29,32 @@ SALES_KEY = ("fuelcode", "fuel_date")
 # The member given to a fuel and month that has prices but no sales figure.
 PLACEHOLDER = {"fueltype": "UNKNOWN", "sales": 0}
 
-# The headings that the published sheet gives to the month and to the pump fuels.
-PUBLISHED_HEADINGS = {
-    "Month": "sales_month",
-    "Regular (<95 RON) (ML)": "regular",
-    "Premium (95-97 RON) (ML)": "premium_95",
-    "Premium (98+ RON) (ML)": "premium_98",
-    "Diesel oil: premium diesel (ML)": "diesel_premium",
-    "Diesel oil: total (ML)": "diesel_total",
-    "Ethanol-blended fuel (ML)": "ethanol_blend",
-    "LPG Automotive use (ML)": "lpg_auto",
+# The headings of the published sheet: its month column, and each measure's.
+MONTH_HEADING = "Month"
+MEASURE_HEADINGS = {
+    "regular": "Regular (<95 RON) (ML)",
+    "premium_95": "Premium (95-97 RON) (ML)",
+    "premium_98": "Premium (98+ RON) (ML)",
+    "ethanol_blend": "Ethanol-blended fuel (ML)",
+    "gasoline_total": "Automotive gasoline total (ML)",
+    "diesel_total": "Diesel oil: total (ML)",
+    "diesel_premium": "Diesel oil: premium diesel (ML)",
+    "jet_domestic": "Aviation turbine fuel Domestic (ML)",
+    "jet_international": "Aviation turbine fuel International (ML)",
+    "jet_total": "Aviation turbine fuel total (ML)",
+    "lpg_auto": "LPG Automotive use (ML)",
+    "lpg_other": "LPG Non-automotive use (ML)",
+    "lpg_total": "LPG total (ML)",
+    "aviation_gasoline": "Aviation gasoline (ML)",
+    "fuel_oil": "Fuel oil (ML)",
+    "lubricants": "Lubricating oils & greases (ML)",
+    "other_products": "Other products (ML)",
+    "grand_total": "Total (ML)",
 }
 
+# What the sales dimension needs of the sheet.
+PUBLISHED_HEADINGS = (MONTH_HEADING, *(MEASURE_HEADINGS[product] for product in PRODUCT_CODES))
+
 SALES_DIMENSION = CsvTable(
     "sales_dimension",
     {"sales_month": "string", "product": "string", "sales_value": "double", "fuelcode": "string"},
@@ -52,10 +66,29 @@ FUEL_DETAILS = Table(
 
 
 def read_published_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The month and pump fuel columns of a sales sheet saved as CSV, all as text."""
+    """A sales sheet saved as CSV, with any extension and column order, as text by measure.
+
+    The month and the pump fuels must be there. Any other measure that is absent is null.
+    """
     sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
     require_columns(sheet, PUBLISHED_HEADINGS)
-    return sheet.select(*PUBLISHED_HEADINGS).toDF(*PUBLISHED_HEADINGS.values())
+    present = {heading.lower() for heading in sheet.columns}
+    measures = [
+        (sheet[heading] if heading.lower() in present else F.lit(None).cast("string")).alias(name)
+        for name, heading in MEASURE_HEADINGS.items()
+    ]
+    return sheet.select(F.col(MONTH_HEADING).alias("sales_month"), *measures)
+
+
+def published_figures(sheet: DataFrame) -> DataFrame:
+    """Every month and measure of a sheet, with its heading and, for a pump fuel, its code."""
+    return melt_sheet(sheet, [], MEASURE_HEADINGS).select(
+        "sales_month",
+        map_values(F.col("product"), MEASURE_HEADINGS).alias("heading"),
+        "product",
+        map_values(F.col("product"), PRODUCT_CODES).alias("fuelcode"),
+        "sales_value",
+    )
 
 
 def monthly_rows(sheet: DataFrame) -> DataFrame:

@@ -6,9 +6,19 @@ from datetime import date
 import pytest
 
 from forecourt.plans import ingest
+from forecourt.plans.cleaning import CLEAN_REPORTS
+from forecourt.plans.exports import CLEAN_EXPORT
 from forecourt.plans.reconciliation import monthly_delivery_status
-from forecourt.plans.refresh import RefreshConfig, refresh_stages, run_full_refresh, run_pipeline
+from forecourt.plans.refresh import (
+    RefreshConfig,
+    compare_export_with_star,
+    refresh_stages,
+    run_full_refresh,
+    run_pipeline,
+)
+from forecourt.plans.sales import PUBLISHED_HEADINGS
 from forecourt.plans.star import ConstraintError, Star
+from forecourt.sources.csv_folders import CsvFolders
 from forecourt.sources.store import Store
 from tests.building import HEADER, landed, page, place, text_cell, workbook, write_inputs
 from tests.comparing import rows_of
@@ -31,13 +41,15 @@ FEBRUARY = workbook(
 def data_dir(tmp_path_factory):
     """January is linked twice alike and once from a mirror; March is broken and April absent."""
     links = ["a/jan2024.csv", "b/jan2024.csv", "feb2024.xlsx", "mar2024.xls", "apr2024.csv"]
+    other_links = ["may2025.csv", "jun2025.csv", "jul-2024/prices.csv"]
     return write_inputs(
         tmp_path_factory.mktemp("delivery"),
-        catalog_pages=[page(1, *links), page(2, links[0])],
+        catalog_pages=[page(1, *links), page(2, links[0], *other_links)],
         landed_files=[
             landed("jan2024.csv", JANUARY),
             landed("feb2024.xlsx", FEBRUARY),
             landed("mar2024.xls", JANUARY),
+            landed("may2025.csv", JANUARY),
             landed("stray-jan2024.csv", JANUARY),
         ],
         product_sales=[{"sales_month": "Jan 2024", "regular": "10"}],
@@ -52,17 +64,20 @@ def test_each_link_brings_its_files_rows_and_the_rest_is_reported(spark, data_di
     assert ("Depot", *[None] * 6, "99.5", "feb2024.xlsx") in rows_of(raw)
 
     store = Store(spark, str(tmp_path))
-    assert rows_of(store.read(ingest.PENDING_LINKS), "href") == [("apr2024.csv",)]
+    pending = rows_of(store.read(ingest.PENDING_LINKS), "file_name")
+    assert pending == [("apr2024.csv",), ("prices.csv",)]
     failed = store.read(ingest.FILE_OUTCOMES).where("reason IS NOT NULL")
     assert rows_of(failed, "file_name") == [("mar2024.xls",)]
 
 
 def test_delivery_status_shows_the_incomplete_months(spark, data_dir):
     assert rows_of(monthly_delivery_status(spark, data_dir)) == [
-        (date(2024, 1, 1), 1, 0, 0, 1, 4),
-        (date(2024, 2, 1), 1, 0, 0, 0, 1),
-        (date(2024, 3, 1), 0, 1, 0, 0, 0),
-        (date(2024, 4, 1), 0, 0, 1, 0, 0),
+        (date(2024, 1, 1), 1, 0, 0, 0, 1, 4),
+        (date(2024, 2, 1), 1, 0, 0, 0, 0, 1),
+        (date(2024, 3, 1), 0, 1, 0, 0, 0, 0),
+        (date(2024, 4, 1), 0, 0, 1, 0, 0, 0),
+        (date(2024, 7, 1), 0, 0, 1, 0, 0, 0),
+        (date(2025, 5, 1), 0, 0, 0, 1, 0, 0),
     ]
 
 
@@ -104,8 +119,35 @@ def test_a_restart_reuses_only_complete_dimensions(spark, data_dir, tmp_path):
     assert sales_files() == first_written
 
     (landing / "apr2024.csv").write_text(f"{HEADER}\nNew,3 New St,Ashby,5321,Acme,U91,,150")
-    with pytest.raises(ConstraintError, match="fact_geo_key"):
-        run_pipeline(spark, config)
-    assert Star.read(Store(spark, str(output))).facts.count() == 6
+    stages = {stage.name: stage for stage in run_pipeline(spark, config)}
+    assert not stages["geo"].built and stages["geo"].rows.count() == 2
+    compared = compare_export_with_star(stages["clean"].rows, Star.read(Store(spark, str(output))))
+    assert rows_of(compared) == [
+        ("1 High St, Ashby", 4, 190.0, 4, -33, 151),
+        ("2 Low Rd", 2, 170.0, 2, None, None),
+        ("3 New St", 1, 150.0, 1, -33, 151),
+    ]
     assert reused(replace(config, reuse_dimensions=False)) == []
     assert Star.read(Store(spark, str(output))).facts.count() == 7
+
+
+def test_a_refused_load_leaves_export_clean_table_and_star_as_they_were(spark, data_dir, tmp_path):
+    landing, output, sheet = tmp_path / "landing", str(tmp_path / "output"), tmp_path / "sales.txt"
+    landing.mkdir()
+    (landing / "jan2024.csv").write_text(JANUARY)
+    config = RefreshConfig(data_dir, str(landing), output)
+    run_pipeline(spark, config)
+
+    (landing / "feb2024.xlsx").write_bytes(FEBRUARY)
+    sheet.write_text(",".join(PUBLISHED_HEADINGS) + "\nJan 2024,2,,,,,," * 2)
+    with pytest.raises(ConstraintError, match="sales_key_unique"):
+        run_pipeline(spark, replace(config, sales_csv=str(sheet), reuse_dimensions=False))
+    store, exported = Store(spark, output), CsvFolders(spark, output).read(CLEAN_EXPORT)
+    tables = exported, store.read(CLEAN_REPORTS), Star.read(store).facts
+    assert [table.count() for table in tables] == [6, 6, 6]
+
+
+def test_another_period_sets_links_sales_years_and_file_years():
+    config = RefreshConfig("in", "landing", "out").for_months(date(2022, 12, 1), date(2023, 1, 1))
+    assert config.periods == ["december2022", "dec2022", "january2023", "jan2023"]
+    assert list(config.sales_years) == list(config.rules.year_marks.values()) == [2022, 2023]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.plans import increments, star
+from forecourt.plans import archive, increments, star
 from forecourt.plans.cleaning import clean_prices, read_reports
 from forecourt.plans.geo import read_places
 from forecourt.plans.sales import read_sales_members
@@ -106,3 +106,34 @@ def test_sql_sees_the_stored_tables_and_reads_only_the_months_it_needs(spark, fu
     assert rows_of(answer) == [("UNKNOWN", "b"), ("regular", "a")]
     pruning = [line for line in plan_of(answer).splitlines() if "PartitionFilters" in line]
     assert "2024-02-01" in pruning[0]
+
+
+def test_an_increment_asks_the_scan_for_its_own_files_only(spark, awkward_dir):
+    files = frame(spark, "source_file string", [("new-jan2025.csv",)])
+    plan = plan_of(increments.reports_of_files(read_reports(spark, awkward_dir), files))
+    assert "EqualTo(source_file,new-jan2025.csv)" in plan
+
+
+def test_a_finished_load_leaves_no_scratch_tables(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    assert star.load_reports(session, awkward_dir, str(tmp_path / "star")).facts.count()
+    assert not list(tmp_path.glob("scratch/*/*"))
+
+
+def test_archiving_in_two_steps_loses_no_fact_and_keeps_both_tiers_valid(spark, tmp_path):
+    days = {"2024-01-31": "old", "2024-02-01": "both", "2024-02-02": None, "2024-03-01": "both"}
+    reports = [report(priceupdateddate=day, address=address) for day, address in days.items()]
+    data_dir, output = write_inputs(tmp_path / "in", price_reports=reports), str(tmp_path / "out")
+    loaded = star.load_reports(spark, data_dir, output)
+    store = Store(spark, output)
+    moved = [archive.archive_before(store, date(2024, month, 1)) for month in (2, 3, 3)]
+    assert moved == [True, True, False]
+
+    live, old = Star.read(store), archive.read_archive(store)
+    assert_same_table(live.facts.union(old.facts), loaded.facts)
+    assert_same_table(live.sales.union(old.sales), loaded.sales)
+    assert rows_of(live.facts, "fuel_date") == [(date(2024, 3, 1),)]
+    assert rows_of(live.geo, "address") == [("both",)]
+    assert rows_of(old.geo, "address") == [("both",), ("old",)]

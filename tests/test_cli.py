@@ -1,12 +1,16 @@
 """The command line, on the tests' session."""
 
+from datetime import date
+
 import pytest
 
 from forecourt.cli import main
 from forecourt.jobs import find_jobs
 from forecourt.plans.sales import PUBLISHED_HEADINGS
-from tests.building import HEADER, page, write_inputs
-from tests.comparing import assert_same_table, sql_answer
+from forecourt.plans.star import Star
+from forecourt.sources.store import Store
+from tests.building import HEADER, page, place, write_inputs
+from tests.comparing import assert_same_table, rows_of, sql_answer
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,3 +42,34 @@ def test_delivered_files_can_be_loaded_and_then_queried(tmp_path, capsys):
     assert "187.5" in capsys.readouterr().out
     main(["sql", output, statement])
     assert "375.0" in capsys.readouterr().out
+
+
+def test_files_as_others_supply_them_are_loaded_by_settings(spark, tmp_path):
+    data_dir = write_inputs(
+        tmp_path / "data",
+        catalog_pages=[page(1, "apr2023.csv")],
+        gazetteer=[place("1 High St", 9.0, 9.0), place("Ashby", -33.0, 151.0)],
+    )
+    landing, output = tmp_path / "landing", tmp_path / "star"
+    landing.mkdir()
+    (landing / "apr2023.csv").write_text(
+        f"""{HEADER}
+Hilltop,1 High St,Ashby,1,Acme,U91,03/04/2023,320
+Lakeside,2 Low Rd,Ashby,1,Acme,U91,04/04/2023 7:05,180
+Lakeside,2 Low Rd,Ashby,1,Acme,E85,,150
+Lakeside,2 Low Rd,Ashby,1,Acme,U91,31/04/2023T10:00:00,180
+"""
+    )
+    (tmp_path / "sales.txt").write_text(",".join(PUBLISHED_HEADINGS) + "\nApr 2023,2,,,,,,")
+    (tmp_path / "sites.csv").write_text("Site,Lat,Lng\n1 High St,2,3\n1 High St,1,4\n2 Low Rd,NA,5")
+    settings = "--day-first --period 2023-04 2023-04 --max-price 350 --source-headings".split()
+    files = ["--sales-csv", f"{tmp_path}/sales.txt", "--coordinates-csv", f"{tmp_path}/sites.csv"]
+    main(["refresh", data_dir, str(landing), str(output), *settings, *files])
+
+    facts = Star.read(Store(spark, str(output))).joined()
+    assert rows_of(facts, "priceupdateddate", "price", "fueltype", "sales", "longitude") == [
+        (date(2023, 4, 1), 150, "UNKNOWN", 0, 151),
+        (date(2023, 4, 3), 320, "Regular (<95 RON) (ML)", 2, 4),
+        (date(2023, 4, 4), 180, "Regular (<95 RON) (ML)", 2, 151),
+    ]
+    assert {file.read_text().split()[0] for file in output.glob("clean_export/*.csv")} == {HEADER}
