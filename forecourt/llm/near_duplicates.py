@@ -101,11 +101,16 @@ def drop_near_duplicates(
     rows = packed(docs, id=F.col(id_column).cast("long"))
     texts = rows.select("id", F.col("row")[text_column].alias("text"))
     dropped = group_near_duplicates(texts, rules, "id").where(~F.col("kept")).select("id")
-    by_text = [F.xxhash64(F.col("row")[text_column])]
-    once = top_k_per_group(rows.where(F.isnotnull("id")), ["id"], by_text, 1, "copy").drop("copy")
+    once = _one_per_id(rows, F.col("row")[text_column])
     return unpacked(once.join(dropped, "id", "anti").unionByName(rows.where(F.isnull("id"))))
 
 
+def _one_per_id(rows: DataFrame, text: Column) -> DataFrame:
+    """Repeats are dropped before the shuffle, and a following join by id needs no other."""
+    identified = rows.where(F.isnotnull("id"))
+    return top_k_per_group(identified, ["id"], [F.xxhash64(text)], 1, "copy").drop("copy")
+
+
 def _components(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     sketches = materialize(texts.select("id", _sketch(rules).alias("set")).select("id", "set.*"))
     takes_part = F.isnotnull("id") & (F.col("n_shingles") > 0)
@@ -159,7 +164,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, rules: NearDuplicateR
         F.max_by("id", F.struct("crowds", "id")).alias("centre"),
     )
     members = Lookup(materialize(neighbourhoods), ["group"], frequency="size").join_to(members)
-    members = materialize(members.join(texts.distinct(), "id"))
+    members = materialize(members.join(_one_per_id(texts, F.col("text")), "id"))
 
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("id") == F.col("centre"), every_block).otherwise(F.array(_dealt("blocks")))
