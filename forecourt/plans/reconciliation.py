@@ -102,6 +102,7 @@ def delivery_status(
     records = F.sum(F.when(status == "loaded", F.col("record_count")).otherwise(0))
     return (
         linked.join(outcomes, "file_name", "full")
+        .where(wanted | F.isnotnull("status"))
         .groupBy(month.alias("file_month"))
         .agg(*counts, records.alias("loaded_records"))
     )
