@@ -11,7 +11,7 @@ and go to the exact comparison as one crowd. Nothing is capped or dropped.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import comb
 
 import numpy as np
@@ -51,6 +51,20 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binaries_of(tokens.ravel().view(np.uint8), row_offsets)
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """What a forest found. Two similar sets are in one leaf, or else each of them is in a crowd.
+
+    ``links`` (``id``, ``other``) connect all sets that may be similar. ``leaves`` lists the ``id``
+    in each small ``node``. ``crowded`` counts the ``crowds`` that an ``id`` is in; a set from which
+    many others derive follows the majority at every branch, and so is in the most.
+    """
+
+    links: DataFrame
+    leaves: DataFrame
+    crowded: DataFrame
+
+
 @dataclass(frozen=True)
 class Forest:
     """How many trees are grown, and which pairs in their leaves are worth an exact comparison."""
@@ -76,19 +90,19 @@ class Forest:
                 return cls(trees, least, leaf_size)
         raise ValueError(f"recall {recall} is out of reach at a similarity of {threshold}")
 
-    def candidate_links(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Links that connect all ``(id, signature)`` rows which may be similar, and centralities.
-
-        The second table counts in ``crowds`` how many crowds each ``id`` is in. A set from which
-        many others derive follows the majority at every branch, and so is in the most.
-        """
+    def candidates(self, sets: DataFrame) -> Candidates:
+        """Grow the trees over rows of ``id`` and ``signature``."""
         nodes, sets = self._grow(sets)
         is_leaf = F.col("size") <= self.leaf_size
-        crowded = nodes.where(~is_leaf)
-        links = self._compare_leaves(nodes.where(is_leaf), sets).union(
-            crowded.where(F.col("id") != F.col("first")).select("id", "first")
+        leaves, crowds = _distinct_leaves(nodes.where(is_leaf)), nodes.where(~is_leaf)
+        links = (
+            leaves.join(sets, "id")
+            .groupBy("node")
+            .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
+            .mapInArrow(partial(_agreeing_members, least=self.min_agreement), LINKS)
+            .union(crowds.where(F.col("id") != F.col("first")).select("id", "first"))
         )
-        return links, crowded.groupBy("id").agg(F.count("*").alias("crowds"))
+        return Candidates(links, leaves, crowds.groupBy("id").agg(F.count("*").alias("crowds")))
 
     def _grow(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members of all final nodes, and those sets that share a node with another."""
@@ -103,38 +117,33 @@ class Forest:
             levels.append(level)
         return reduce(DataFrame.union, levels).where(~branches_again), sets
 
-    def _compare_leaves(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Leaves with the same members recur in many trees, and are compared once."""
-        leaves = members.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        distinct = leaves.groupBy("ids").agg(F.min("node").alias("node"))
-        return (
-            distinct.select("node", F.explode("ids").alias("id"))
-            .join(sets, "id")
-            .groupBy("node")
-            .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
-            .mapInArrow(self._agreeing_members, LINKS)
-        )
 
-    def _agreeing_members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaves in batches:
-            ids, packed_tokens = leaves["members"].flatten().flatten()
-            tokens = text_bytes(packed_tokens)[0].view(np.uint16).reshape(len(ids), _POSITIONS)
-            places = places_in_runs(np.diff(leaves["members"].offsets))
-            pairs = [np.empty((2, 0), np.int64)]
-            for gap in range(1, places.max(initial=0) + 1):
-                later = np.flatnonzero(places >= gap)
-                later = later[(tokens[later] == tokens[later - gap]).sum(1) >= self.min_agreement]
-                pairs.append(np.stack([later - gap, later]))
-            yield spanning_links(ids.to_numpy(), *np.hstack(pairs))
+def _distinct_leaves(members: DataFrame) -> DataFrame:
+    """Leaves with the same members recur in many trees, and are compared once."""
+    leaves = members.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    distinct = leaves.groupBy("ids").agg(F.min("node").alias("node"))
+    return distinct.select("node", F.explode("ids").alias("id"))
+
+
+def _agreeing_members(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Compare every two signatures of each leaf, and connect those that agree ``least`` times."""
+    for leaves in batches:
+        ids, packed_tokens = leaves["members"].flatten().flatten()
+        tokens = text_bytes(packed_tokens)[0].view(np.uint16).reshape(len(ids), _POSITIONS)
+        places = places_in_runs(np.diff(leaves["members"].offsets))
+        pairs = [np.empty((2, 0), np.int64)]
+        for gap in range(1, places.max(initial=0) + 1):
+            later = np.flatnonzero(places >= gap)
+            later = later[(tokens[later] == tokens[later - gap]).sum(axis=1) >= least]
+            pairs.append(np.stack([later - gap, later]))
+        yield spanning_links(ids.to_numpy(), *np.hstack(pairs))
 
 
 def _children(parents: DataFrame) -> DataFrame:
     """Branch all nodes once. A member that is alone in its child has no pair there, and stops."""
-    paths = parents.withColumn("branch", F.explode(F.lit(list(range(_BRANCHES))))).select(
-        "id",
-        F.col("size").alias("parent_size"),
-        F.xxhash64("node", "branch", *map(_selected_token, range(_TOKENS_PER_BRANCH))).alias("node"),
-    )
+    child = F.xxhash64("node", "branch", *map(_selected_token, range(_TOKENS_PER_BRANCH)))
+    branches = parents.withColumn("branch", F.explode(F.lit(list(range(_BRANCHES)))))
+    paths = branches.select("id", F.col("size").alias("parent_size"), child.alias("node"))
     nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     shared = Lookup(materialize(nodes.where(F.col("size") > 1)), ["node"], frequency="size")
     return materialize(shared.join_to(paths, "inner"))

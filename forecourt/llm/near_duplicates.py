@@ -6,8 +6,9 @@ sets. No list of pairs is ever made: a task gives at most one link for each docu
 
 A neighbourhood too large for a task is cut into blocks, each of which also gets its most central
 document. Those that connect to this centre are in one group and need not meet each other, so a
-flood of near copies costs linear time. The rest meet every block, except for documents that have
-too many shingles of their own to be linked with anything.
+flood of near copies costs linear time. The rest are *open*, unless they have too many shingles of
+their own to be linked with anything. An open document meets the members of its leaves, which keeps
+a long chain of versions linear too, and if it is in a crowd it also meets every crowded block.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import batch_column, lists_of, reduce_runs, run_starts, slices, struct_of
@@ -124,13 +125,13 @@ def _components(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         )
     )
     forest = Forest.for_recall(rules.percent / 100, rules.recall, rules.leaf_size)
-    candidates, centralities = forest.candidate_links(sets.select("id", "signature"))
-    members = (
-        linked_groups(candidates, rules.task_links)
+    found = forest.candidates(sets.select("id", "signature"))
+    members = materialize(
+        linked_groups(found.links, rules.task_links)
         .join(sets.select("id", "n_shingles"), "id")
-        .join(centralities, "id", "left")
+        .join(found.crowded, "id", "left")
     )
-    groups = linked_groups(_confirmed_links(materialize(members), texts, rules), rules.task_links)
+    groups = linked_groups(_confirmed_links(members, found.leaves, texts, rules), rules.task_links)
 
     shared_sets = (
         sets.join(groups, "id", "left")
@@ -156,53 +157,77 @@ def _sketch(rules: NearDuplicateRules) -> Column:
     return batch_column(sketch, returns, F.col("text"))
 
 
-def _confirmed_links(members: DataFrame, texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Links that connect exactly what all true links inside the neighbourhoods connect."""
+def _confirmed_links(
+    members: DataFrame, leaves: DataFrame, texts: DataFrame, rules: NearDuplicateRules
+) -> DataFrame:
+    """Links that connect exactly what the true links among the candidates connect."""
     neighbourhoods = members.groupBy("group").agg(
         F.count("*").alias("size"),
+        F.min("n_shingles").alias("smallest"),
         _block_count(F.lit(True), rules).alias("blocks"),
         F.max_by("id", F.struct("crowds", "id")).alias("centre"),
     )
     members = Lookup(materialize(neighbourhoods), ["group"], frequency="size").join_to(members)
     members = materialize(members.join(_one_per_id(texts, F.col("text")), "id"))
 
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("id") == F.col("centre"), every_block).otherwise(F.array(_dealt("blocks")))
-    links = materialize(_compare_tiles(members.withColumn("tile", F.explode(blocks)), rules))
+    every_block = F.when(F.col("id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = F.explode(every_block.otherwise(F.array(_dealt("blocks"))))
+    links = materialize(_compare_tiles(members.withColumn("tile", tile), rules))
 
-    at_centre = F.coalesce("other", "id") == F.col("centre")
     divided = members.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return links
-    divided = materialize(divided.join(links, "id", "left").withColumn("is_open", ~at_centre))
+    is_open = F.coalesce("other", "id") != F.col("centre")
+    divided = materialize(divided.join(links, "id", "left").withColumn("is_open", is_open))
     if divided.where("is_open").isEmpty():
         return links
-    return links.union(_links_across_blocks(_without_loners(divided, rules), rules))
+    left = _without_loners(divided, rules)
+    tiles = _leaf_tiles(left, leaves).union(_crowd_tiles(left.where(F.isnotnull("crowds")), rules))
+    return links.union(_compare_tiles(tiles, rules))
 
 
 def _without_loners(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Leave out documents that share too few shingles with their whole neighbourhood together."""
+    """Leave out the documents that no set in their neighbourhood could be linked with.
+
+    At best another set holds all the shingles that a document shares at all, and is no larger than
+    those or than the neighbourhood's smallest set.
+    """
 
     def listed(texts: pa.Array) -> pa.Array:
         shingles, offsets = rules.sets_of(texts)
         return lists_of(shingles.view(np.int64), np.diff(offsets))
 
-    sets = members.select("group", "id", batch_column(listed, "array<long>", members.text).alias("set"))
-    own = (
-        sets.select("group", "id", F.explode("set").alias("shingle"))
+    unshared = (
+        members.withColumn("set", batch_column(listed, "array<long>", F.col("text")))
+        .select("group", "id", F.explode("set").alias("shingle"))
         .groupBy("group", "shingle")
         .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
         .groupBy("id")
         .agg(F.count("*").alias("own"))
     )
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    may_link = 100 * shared >= rules.percent * F.col("n_shingles")
-    return materialize(members.join(own, "id", "left").where(may_link))
+    own = F.zeroifnull("own")
+    shared = F.col("n_shingles") - own
+    may_link = 100 * shared >= rules.percent * (own + F.greatest(shared, "smallest"))
+    return materialize(members.join(unshared, "id", "left").where(may_link))
+
+
+def _leaf_tiles(members: DataFrame, leaves: DataFrame) -> DataFrame:
+    """A tile for each leaf that has an open member, unless the crowd tiles cover all its pairs."""
+    leaf = Window.partitionBy("group", "node")
+    has_open = F.bool_or("is_open").over(leaf)
+    has_uncrowded = F.bool_or(F.isnull("crowds")).over(leaf)
+    wanted = (
+        leaves.join(members.drop("text"), "id")
+        .withColumn("is_wanted", has_open & has_uncrowded & (F.count("*").over(leaf) > 1))
+        .where("is_wanted")
+        .select("id", F.col("node").alias("tile"))
+    )
+    return members.join(wanted, "id").select(*members.columns, "tile")
 
 
-def _links_across_blocks(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Compare each block of open members with every block. Open blocks are numbered first."""
+def _crowd_tiles(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """A tile for each block of open members with each block. Open blocks are numbered first."""
     is_open = F.col("is_open")
     counts = members.groupBy("group").agg(
         F.count("*").alias("left"),
@@ -213,12 +238,9 @@ def _links_across_blocks(members: DataFrame, rules: NearDuplicateRules) -> DataF
     opened, settled = F.col("open_blocks"), F.col("settled_blocks")
     own = F.when(is_open, _dealt("open_blocks")).otherwise(opened + _dealt("settled_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_open, opened + settled).otherwise(opened) - 1)
-    tiles = (
-        unsettled.join_to(members, "inner")
-        .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.greatest(own, "partner") * opened + F.least(own, "partner"))
-    )
-    return _compare_tiles(tiles, rules)
+    tile = F.greatest(own, "partner") * opened + F.least(own, "partner")
+    paired = unsettled.join_to(members, "inner").withColumn("partner", F.explode(partners))
+    return paired.select(*members.columns, tile.alias("tile"))
 
 
 def _block_count(counted: Column, rules: NearDuplicateRules) -> Column:

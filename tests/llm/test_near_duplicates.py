@@ -78,15 +78,18 @@ def test_links_exactly_at_the_threshold_are_found_and_none_just_below(spark):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_crowds_far_larger_than_a_task_lose_no_link(spark):
+def test_crowds_and_chains_far_larger_than_a_task_lose_no_link(spark):
     chance = Random(2)
     rules = NearDuplicateRules(shingle_words=2, leaf_size=6, block_shingles=40_000)
     flooded, withheld, notice = (some_words(chance, 60) for _ in range(3))
     flood = [changed(chance, flooded, chance.randint(0, 4)) for _ in range(150)]
     without_original = [changed(chance, withheld, chance.randint(2, 3)) for _ in range(100)]
     with_notice = [notice + some_words(chance, chance.randint(5, 60)) for _ in range(120)]
-    partners = [changed(chance, words, 1) for words in (flood + without_original + with_notice)[::9]]
-    rows = numbered(chance, list(map(" ".join, flood + without_original + with_notice + partners)))
+    story = some_words(chance, 1000)
+    chain = [story[start : start + 60] for start in range(0, 900, 6) if start != 600]
+    texts = flood + without_original + with_notice + chain
+    partners = [changed(chance, words, 1) for words in texts[::9]]
+    rows = numbered(chance, list(map(" ".join, texts + partners)))
     found = group_near_duplicates(documents(spark, rows), rules)
     assert rows_of(found) == groups_by_brute_force(rows, rules)
 
