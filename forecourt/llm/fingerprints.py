@@ -136,7 +136,9 @@ def fingerprint_texts(
     return with_fields(docs, batch_column(compare, returns, *texts))
 
 
-def common_extension(left: Column, left_start: Column, right: Column, right_start: Column) -> Column:
+def common_extension(
+    left: Column, left_start: Column, right: Column, right_start: Column
+) -> Column:
     """How many code points two texts have in common from the given positions, counted from 0.
 
     It is 0 for a null text, and for a position that is null or outside its text.
@@ -184,5 +186,5 @@ def _powers(base: int, prime: int, count: int) -> np.ndarray:
 
 def _power_tables(base: int, prime: int, highest: int) -> tuple[np.ndarray, np.ndarray]:
     """Two short tables, from which every power up to the ``highest`` is one product."""
-    width = 1024
-    return _powers(pow(base, width, prime), prime, highest // width + 1), _powers(base, prime, width)
+    low = _powers(base, prime, 1024)
+    return _powers(pow(base, len(low), prime), prime, highest // len(low) + 1), low

@@ -60,9 +60,10 @@ class LanguageModel:
         draw = F.xxhash64(text)
         start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))) + 1
         passage = F.substring(text, start.cast("int"), F.lit(_PASSAGE_CHARS)).alias("passage")
+        name = F.col(language_column).cast("string").alias("name")
         sample = (
             examples.where(F.isnotnull(language_column) & _has_letter(text))
-            .select(F.col(language_column).cast("string").alias("name"), draw.alias("draw"), passage)
+            .select(name, draw.alias("draw"), passage)
             .groupBy("name", F.pmod("draw", F.lit(sample_size)))
             .agg(F.min_by("passage", "draw").alias("passage"))
             .take(max_languages * sample_size + 1)

@@ -93,10 +93,10 @@ class QualityModel:
 
     def score(self, statistics: Column) -> Column:
         """The chance, from 0 to 1, that a text with these statistics is good."""
+        features, weights, knots = self.features, self.weights, (self.ridge_scores, self.chances)
 
         def calibrated(batch: pa.Array) -> pa.Array:
-            ridge_scores = self.features(batch) @ self.weights
-            return pa.array(np.interp(ridge_scores, self.ridge_scores, self.chances).round(9))
+            return pa.array(np.interp(features(batch) @ weights, *knots).round(9))
 
         return batch_column(calibrated, "double", statistics)
 

@@ -29,9 +29,8 @@ _WAVE_REACHES = (0.125, 1.0)
 
 _PIVOT_REFINEMENTS = 5
 
-# Below this squared length every inner product fits 64 bits; below the next it is exact as a double.
-_MAX_SQUARED_LENGTH = 2.0**62
-_EXACT_IN_DOUBLE = 2.0**52
+_SAMPLE_COMPONENTS = 1 << 22
+_MAX_SCORE = 2**63 - 1
 
 # Bounds are loosened by this share of the vectors' lengths, which is more than rounding can move.
 _SLACK = 1e-6
@@ -68,15 +67,16 @@ class PivotIndex:
     ) -> "PivotIndex":
         """Index every row. Pivots are fitted to a sample of at most ``sample_size`` vectors.
 
-        Rows take no part, here or as queries, if their id or vector is null, a component is null,
-        or the vector is so long that scores could overflow. Shorter vectors end in zeros. Equal
-        vectors are spread over annuli like any others.
+        The sample never exceeds 32 MB. Rows take no part, here or as queries, if their id, their
+        vector or a component is null. Shorter vectors end in zeros. Equal vectors are spread over
+        annuli like any others, and other columns are ignored.
         """
         rows = materialize(_usable(vectors, id_column, vector_column))
         found = measure(
             rows, count=F.count("*"), width=F.max(F.size("vector")), longest=F.max("squared_length")
         )
         rows = rows.withColumn("vector", _fitted(found["width"]))
+        sample_size = min(sample_size, _SAMPLE_COMPONENTS // (found["width"] + 1))
         sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_size).toArrow()["vector"]
         points = _lifted(matrix_of(sample, found["width"]), found["longest"])
         pivots = _fit_pivots(points, min(found["count"] // annulus_size + 1, max_pivots))
@@ -105,7 +105,8 @@ class PivotIndex:
 
         Ties go to the smaller id, and a query gets all rows if there are fewer. ``skip_own_id``
         leaves out the rows that have the query's id. Repeated queries count once; repeated indexed
-        rows each take a rank. A task holds one annulus and about ``query_block`` queries.
+        rows each take a rank. A score beyond 64 bits stops at the end of that range. An empty side
+        gives no result. A task holds one annulus and about ``query_block`` queries.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -150,7 +151,7 @@ class PivotIndex:
         last = best.where(F.col("rank") == k).select("query_id", "score")
         lengths = F.col("squared_length") + self.squared_radius
         distance = F.sqrt(F.greatest(lengths - 2.0 * F.col("score"), F.lit(0.0)))
-        radius = F.when(F.isnotnull("score"), distance + _SLACK * (F.sqrt(lengths) + 1))
+        radius = F.when(F.col("score") > -_MAX_SCORE, distance + _SLACK * (F.sqrt(lengths) + 1))
         widened = {
             "least_score": F.coalesce("score", "least_score"),
             "reached": F.col("reach"),
@@ -163,8 +164,8 @@ class PivotIndex:
         width, squared_radius = self.pivots.shape[1] - 1, self.squared_radius
 
         def score(asking: pa.Table, annulus: pa.Table) -> pa.Table:
-            longest = max(asking["squared_length"].to_numpy().max(), squared_radius)
-            exact_type = np.float64 if longest < _EXACT_IN_DOUBLE else np.int64
+            greatest = np.sqrt(asking["squared_length"].to_numpy().max() * squared_radius)
+            exact_type = float if greatest < 2**52 else np.int64 if greatest < 2**62 else object
             return _tile_best(asking, annulus.sort_by("id"), width, exact_type, k, skip_own_id)
 
         tile = ("annulus", "block")
@@ -181,8 +182,8 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
         F.col(vector_column).cast("array<long>").alias("vector"),
     )
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    fits = F.isnotnull("id") & (F.col("squared_length") < _MAX_SQUARED_LENGTH)
-    return rows.withColumn("squared_length", squares).where(fits)
+    is_whole = F.isnotnull("id") & F.forall("vector", lambda x: x.isNotNull())
+    return rows.where(is_whole).withColumn("squared_length", squares)
 
 
 def _fitted(width: int) -> Column:
@@ -247,15 +248,16 @@ def _gap() -> Column:
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
-    return materialize(top_k_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+    best_first = [F.desc("score"), "vec_id"]
+    return materialize(top_k_per_group(scored, ["query_id"], best_first, k, "rank"))
 
 
 def _tile_best(
     queries: pa.Table, members: pa.Table, width: int, exact_type: type, k: int, skip_own_id: bool
 ) -> pa.Table:
     """Each query's ``k`` best ``members``, which are sorted by id, down to its least score."""
-    left, right = (matrix_of(side["vector"], width).astype(exact_type) for side in (queries, members))
-    scores = (left @ right.T).astype(np.int64)
+    left, right = (matrix_of(t["vector"], width).astype(exact_type) for t in (queries, members))
+    scores = (left @ right.T).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
     query_ids, ids = queries["query_id"].to_numpy(), members["id"].to_numpy()
     allowed = scores >= queries["least_score"].to_numpy()[:, None]
     if skip_own_id:

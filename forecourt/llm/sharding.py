@@ -75,8 +75,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each shard its ``rows``, and ``min_d`` and ``max_d`` of the values in each dimension."""
-    ends = [end(name).alias(f"{end.__name__}_{name}") for name in dimensions for end in (F.min, F.max)]
-    return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *ends)
+    lows = [F.min(name).alias(f"min_{name}") for name in dimensions]
+    highs = [F.max(name).alias(f"max_{name}") for name in dimensions]
+    return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *lows, *highs)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

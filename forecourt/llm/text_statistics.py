@@ -72,4 +72,5 @@ def _class_counts(words: Words) -> np.ndarray:
     places = np.flatnonzero(classes != 0)
     texts, width = len(words.counts), len(_BYTE_CLASSES)
     owners = np.repeat(np.arange(texts), np.diff(np.searchsorted(places, words.offsets)))
-    return np.bincount(owners * width + classes[places] - 1, minlength=texts * width).reshape(-1, width)
+    cells = owners * width + classes[places] - 1
+    return np.bincount(cells, minlength=texts * width).reshape(texts, width)

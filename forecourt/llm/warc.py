@@ -43,6 +43,9 @@ _ENTRY = pa.schema(
         "payload": pa.binary(),
     }
 )
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _PAGE_RECORD_ID = re.compile(r"<urn:page:(-?[0-9]{1,19})>")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *([0-9]{1,18})(?:\r\n|$)", re.IGNORECASE)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -117,7 +120,8 @@ def write_archives(
                 count += batch.num_rows
         yield pa.record_batch({"file": [name], "records": [count]})
 
-    written = materialize(planned.groupBy("file").applyInArrow(write_file, "file string, records long"))
+    by_file = planned.groupBy("file")
+    written = materialize(by_file.applyInArrow(write_file, "file string, records long"))
     target.write_new_text("_SUCCESS", "")
     return written
 
@@ -159,11 +163,12 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
     if is_revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = f"<urn:page:{page['refers_to']}>"
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return gzip_record(fields, http % page["size"] + (page["payload"] or b""), level)
+    return gzip_record(fields, _HTTP_HEADER % page["size"] + (page["payload"] or b""), level)
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterable[pa.RecordBatch], max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
     for listed in (row for batch in batches for row in batch.to_pylist()):
         storage, path = resolve(listed["path"])

@@ -37,9 +37,9 @@ class Gap(NamedTuple):
 
 
 def gzip_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """One record as a gzip member of its own. Fields without a value are left out."""
+    """One record as a gzip member of its own. Its length and block digest are added here."""
     closing = {"WARC-Block-Digest": labelled(sha1(block).hexdigest()), "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **closing}.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in {**fields, **closing}.items()]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_FRAMING)
 

@@ -1,6 +1,5 @@
 """The words of a batch of texts, and 64-bit hashes of words and word sequences."""
 
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -53,9 +52,8 @@ class Words:
         hashes = hash_piece(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
-        per_piece = partial(np.repeat, repeats=further)
-        skipped = 8 * (places_in_runs(further) + 1)
-        tails = hash_piece(per_piece(self.starts[long]) + skipped, per_piece(lengths[long]) - skipped)
+        owners, skipped = np.repeat(long, further), 8 * (places_in_runs(further) + 1)
+        tails = hash_piece(self.starts[owners] + skipped, lengths[owners] - skipped)
         hashes[long] += reduce_runs(np.add, tails, offsets_of(further))
         return hashes
 

@@ -63,7 +63,8 @@ def test_versions_of_odd_and_long_texts_are_compared(spark):
     for row in found:
         text, later = row.text or "", row.later or ""
         assert (row.n_chars, row.shared_with_later) == (len(text), len(commonprefix([text, later])))
-        assert [row.fingerprint, row.later_fingerprint] == PrefixHashes([text, later]).fingerprints()
+        alone = PrefixHashes([text, later]).fingerprints()
+        assert [row.fingerprint, row.later_fingerprint] == alone
         assert row.near_later == 1 if text == later else 0.87 < row.near_later < 1
 
 

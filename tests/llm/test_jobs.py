@@ -42,7 +42,8 @@ def test_held_out_quality_labels_are_predicted(spark, sample_dir, database):
     rows = jobs.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    right = [row.predicted == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    tested = [row for row in rows if row.held_out and row.doc_id in known]
+    right = [row.predicted == known[row.doc_id] for row in tested]
     assert sum(right) >= 0.95 * len(right)
 
 
@@ -60,8 +61,8 @@ def test_the_mix_keeps_the_total_of_words(spark, sample_dir):
 
 
 def test_sixteen_shards_hold_every_document(spark, sample_dir, database):
-    texts = database.sql("SELECT doc_id, encode(text) FROM documents").fetchall()
+    texts = database.sql("SELECT doc_id, encode(text) FROM documents ORDER BY doc_id").fetchall()
     rows = jobs.document_shards(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((n, len(t) + 1, zlib.crc32(t)) for n, t in texts)
+    assert sorted(row[:3] for row in rows) == [(n, len(t) + 1, zlib.crc32(t)) for n, t in texts]
     sizes = Counter(row.shard for row in rows)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1

@@ -16,7 +16,10 @@ from tests.llm.corpus import ODD_TEXTS, junk, prose, with_clashes
 
 def labelled(seed: int, count: int) -> list[tuple]:
     chance = Random(seed)
-    return [(prose(chance, chance.randint(2, 9)), 1) if n % 4 else (junk(chance), 0) for n in range(count)]
+    return [
+        (prose(chance, chance.randint(2, 9)), 1) if number % 4 else (junk(chance), 0)
+        for number in range(count)
+    ]
 
 
 def described(spark, rows: list[tuple]):

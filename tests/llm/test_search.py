@@ -36,8 +36,8 @@ def test_ties_copies_uneven_lengths_and_unusable_rows(spark):
     rows = list(zip(chance.sample(range(-999, 999), len(values)), values))
     rows += rows[:3]
     queries = [*rows[::7], *rows[-7:], (5000, [1, 2, 3, 4, 5, 6, 7])]
-    unusable = [(6000, None), (6001, [1, None]), (None, [1, 2]), (6002, [2**40] * 4)]
-    index = PivotIndex.build(with_clashes(vectors(spark, rows + unusable), "score"), annulus_size=32)
+    unusable = [(6000, None), (6001, [1, None]), (None, [1, 2])]
+    index = PivotIndex.build(with_clashes(vectors(spark, rows + unusable)), annulus_size=32)
     found = index.search(vectors(spark, queries + unusable), k=10, skip_own_id=True, query_block=30)
     assert rows_of(found) == best_by_brute_force(rows, queries, 10, skip_own_id=True)
 
@@ -62,6 +62,12 @@ def test_scores_beyond_double_precision_and_fewer_rows_than_k(spark):
     assert rows_of(found) == best_by_brute_force(rows, rows, 9, skip_own_id=False)
 
 
+def test_scores_beyond_64_bits_stop_at_the_end_of_the_range(spark):
+    index = PivotIndex.build(vectors(spark, [(1, [2**40]), (2, [-(2**40)]), (3, [3])]))
+    found = index.search(vectors(spark, [(9, [2**40])]), k=3)
+    assert rows_of(found, "vec_id", "score") == [(1, 2**63 - 1), (2, 1 - 2**63), (3, 3 * 2**40)]
+
+
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, [1])]), ([(1, [1])], [])])
 def test_an_empty_side_gives_no_results(spark, rows, queries):
     assert PivotIndex.build(vectors(spark, rows)).search(vectors(spark, queries), k=2).isEmpty()

@@ -21,7 +21,7 @@ REPEATABLE = settings(deadline=None, database=None, derandomize=True, max_exampl
 
 
 def member(number: int, block: bytes) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:page:{number}>", "WARC-Date": "2024"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:page:{number}>", "WARC-Date": "-"}
     return gzip_record(fields, block, level=6)
 
 
@@ -32,7 +32,7 @@ def salvaged(content: bytes, limit: int = 1 << 20) -> list:
     return found
 
 
-BLOCKS = [b"", b"WARC/1.1\r\nfalse start\r\n\r\n", b"\x1f\x8b\x08" * 9, Random(1).randbytes(5000), b"z"]
+BLOCKS = [b"", b"WARC/1.1\r\ndecoy\r\n\r\n", b"\x1f\x8b\x08" * 9, Random(1).randbytes(5000), b"z"]
 MEMBERS = [member(number, block) for number, block in enumerate(BLOCKS)]
 
 
@@ -87,7 +87,8 @@ def test_pages_come_back_and_large_repeats_are_stored_once(spark, tmp_path):
 
 def test_gaps_are_listed_with_their_place_and_problem(spark, tmp_path):
     first, _, _, broken, last = MEMBERS
-    (tmp_path / "a.warc.gz").write_bytes(first + broken[:-9] + b"?" + broken[-8:] + last + first[:30])
+    broken = broken[:-9] + b"?" + broken[-8:]
+    (tmp_path / "a.warc.gz").write_bytes(first + broken + last + first[:30])
     (tmp_path / "empty.warc").write_bytes(b"")
     (tmp_path / "notes.txt").write_text("not an archive")
     found = rows_of(read_archives(spark, str(tmp_path)), "offset", "length", "page_id", "problem")
