@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.llm.batches import (
@@ -49,7 +50,7 @@ _ROW_BYTES = 64
 _ANCHORS = "block int, bucket int, hashes array<int>"
 _WINDOWS = "block int, bucket int, hashes array<long>, first_ids array<long>"
 _RESULTS = (
-    "text string, is_null boolean, n_words long, n_removed long, "
+    "is_null boolean, text string, n_words long, n_removed long, "
     "removed_spans array<struct<start: long, end: long>>"
 )
 
@@ -101,8 +102,10 @@ def remove_repeated_passages(
     )
     answers = shared_anchors.unionByName(earlier_windows, allowMissingColumns=True)
     results = StructType([rows.schema["row"], *StructType.fromDDL(_RESULTS)])
+    # Timestamps arrive in the session's zone, but have to be handed back in UTC.
+    layout = to_arrow_schema(results)
     cut = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-        lambda block, found: _cut_block(search, block, found), results
+        lambda block, found: _cut_block(search, block, found).cast(layout), results
     )
     return unpacked(
         cut,

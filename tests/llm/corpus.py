@@ -4,9 +4,11 @@ import re
 from collections.abc import Iterable
 from random import Random
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.bpe import Vocabulary
 from tests.building import frame
 
 SYLLABLES = {
@@ -60,3 +62,9 @@ def assert_clashes_survive(result: DataFrame) -> None:
     assert len(set(result.columns)) == len(result.columns)
     kept = result.select(*[f"`{name}`" for name in WORKING_NAMES]).collect()
     assert {value for row in kept for value in row} == {"mine"}
+
+
+def library_encoder(vocabulary: Vocabulary):
+    """The tiktoken library's encoding function for a vocabulary."""
+    arguments = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
+    return tiktoken.Encoding("test", **arguments, special_tokens={}).encode_ordinary

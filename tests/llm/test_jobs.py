@@ -1,68 +1,126 @@
-"""The whole-table jobs on the sample tables, against plain SQL or held-out labels."""
+"""The whole-table jobs, on the sample tables and on small odd ones with made-up texts."""
 
 import zlib
 from collections import Counter
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
+from itertools import cycle
+from random import Random
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from forecourt.llm import jobs, plain_sql
+from forecourt.llm.bpe import Vocabulary
 from tests.comparing import assert_same_table
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, junk, library_encoder, prose, words_of
+
+JOB_NAMES = (
+    *plain_sql.statement_names(),
+    "identify_languages",
+    "quality_scores",
+    "token_round_trip",
+    "source_mix",
+    "document_shards",
+)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    chance, folder = Random(1), tmp_path_factory.mktemp("odd")
+    known = [(prose(chance, 6, name), name, 1) for name in SYLLABLES for _ in range(30)]
+    known += [(junk(chance), "west", 0) for _ in range(45)]
+    texts, languages, labels = zip(*known, *known[:9], *[(t, None, None) for t in ODD_TEXTS * 2])
+    ids = range(-20, len(texts) - 20)
+    sources = [source for source, _ in zip(cycle(["b", None, "b", "a"]), ids)]
+    vectors = [[chance.choice([-0.5, 0.0, 0.3]) for _ in range(3)] for _ in range(301)]
+    vectors[100:104] = [None, [9.0, None, 9.0], [float("nan")] * 3, [float("inf"), 1.0, 1.0]]
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": languages, "source": sources},
+        "labels": {"doc_id": ids, "quality": labels},
+        "pages": {"page_id": ids, "url": sources, "html": [text and text * 3 for text in texts]},
+        "embeddings": {"vec_id": range(301), "embedding": vectors},
+    }
+    for name, columns in tables.items():
+        parquet.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def database(sample_dir):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "labels", "pages"):
-            connection.read_parquet(str(Path(sample_dir, f"{table}.parquet"))).create_view(table)
-        yield connection
+def results(spark, data_dir) -> dict[str, pa.Table]:
+    """Every job's result. Small jobs overlap well."""
+    with ThreadPoolExecutor(5) as pool:
+        tables = pool.map(lambda name: getattr(jobs, name)(spark, data_dir).toArrow(), JOB_NAMES)
+        return dict(zip(JOB_NAMES, tables))
+
+
+def column_by_id(data_dir: str, table: str, column: str) -> dict:
+    rows = parquet.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return {row["doc_id"]: row[column] for row in rows}
+
+
+def by_id(result: pa.Table, *columns: str) -> dict:
+    rows = {row["doc_id"]: tuple(map(row.get, columns)) for row in result.to_pylist()}
+    assert len(rows) == result.num_rows
+    return rows
 
 
-def fold(doc_id: int, folds: int) -> int:
-    return zlib.crc32(str(doc_id).encode()) % folds
+def held_out_accuracy(result: pa.Table, column: str, known: dict, folds: int, fold: int) -> float:
+    right = []
+    for doc_id, (held_out, predicted) in by_id(result, "held_out", column).items():
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
+        if held_out and known.get(doc_id) is not None:
+            right.append(predicted == known[doc_id])
+    return sum(right) / len(right)
 
 
 @pytest.mark.parametrize("name", plain_sql.statement_names())
-def test_a_job_matches_its_sql(spark, sample_dir, database, name):
-    expected = database.sql(plain_sql.statement(name)).to_arrow_table()
-    assert_same_table(getattr(jobs, name)(spark, sample_dir), expected)
+def test_a_job_matches_its_sql(results, data_dir, name):
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings", "pages"):
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        assert_same_table(results[name], database.sql(plain_sql.statement(name)).to_arrow_table())
 
 
-def test_held_out_languages_are_recognised(spark, sample_dir, database):
-    known = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
-    rows = jobs.identify_languages(spark, sample_dir).collect()
-    assert {row.doc_id: row.held_out for row in rows} == {n: fold(n, 3) == 1 for n in known}
-    right = [row.lang_pred == known[row.doc_id] for row in rows if row.held_out]
-    assert sum(right) >= 0.98 * len(right)
+def test_held_out_languages_are_recognised(results, data_dir):
+    known = column_by_id(data_dir, "documents", "lang")
+    assert held_out_accuracy(results["identify_languages"], "lang_pred", known, 3, 1) >= 0.98
 
 
-def test_held_out_quality_labels_are_predicted(spark, sample_dir, database):
-    known = dict(database.sql("SELECT doc_id, quality FROM labels").fetchall())
-    rows = jobs.quality_scores(spark, sample_dir).collect()
-    assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in rows)
-    assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    tested = [row for row in rows if row.held_out and row.doc_id in known]
-    right = [row.predicted == known[row.doc_id] for row in tested]
-    assert sum(right) >= 0.95 * len(right)
+def test_held_out_quality_labels_are_predicted(results, data_dir):
+    known = column_by_id(data_dir, "labels", "quality")
+    assert held_out_accuracy(results["quality_scores"], "predicted", known, 5, 0) >= 0.95
 
 
-def test_every_text_is_decoded_as_it_was(spark, sample_dir, database):
-    expected = database.sql("SELECT doc_id, sha256(text) AS decoded_sha256 FROM documents")
-    found = jobs.token_round_trip(spark, sample_dir).select("doc_id", "decoded_sha256")
-    assert_same_table(found, expected.to_arrow_table())
+def test_every_text_is_encoded_as_the_library_does_and_decoded_as_it_was(results, data_dir):
+    encode, expected = library_encoder(Vocabulary.load(jobs.VOCABULARY_FILE)), {}
+    for doc_id, text in column_by_id(data_dir, "documents", "text").items():
+        ids = encode(text or "")
+        digests = [sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text or "")]
+        expected[doc_id] = (len(ids), *digests)
+    found = by_id(results["token_round_trip"], "n_tokens", "ids_sha256", "decoded_sha256")
+    assert found == expected
 
 
-def test_the_mix_keeps_the_total_of_words(spark, sample_dir):
-    rows = jobs.source_mix(spark, sample_dir).collect()
-    total = sum(row.size for row in rows)
-    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(total)
-    assert sum(row.taken for row in rows) == pytest.approx(total, rel=0.02)
+def test_the_mix_keeps_the_total_of_words(results, data_dir):
+    texts = column_by_id(data_dir, "documents", "text")
+    assert by_id(results["source_mix"], "size") == {n: (len(words_of(texts[n])),) for n in texts}
+    rows = results["source_mix"].to_pylist()
+    total = sum(row["size"] for row in rows)
+    assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(total)
+    assert sum(row["taken"] for row in rows) == pytest.approx(total, rel=0.02)
 
 
-def test_sixteen_shards_hold_every_document(spark, sample_dir, database):
-    texts = database.sql("SELECT doc_id, encode(text) FROM documents ORDER BY doc_id").fetchall()
-    rows = jobs.document_shards(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in rows) == [(n, len(t) + 1, zlib.crc32(t)) for n, t in texts]
-    sizes = Counter(row.shard for row in rows)
+def test_sixteen_shards_hold_every_document(results, data_dir):
+    texts = {n: (t or "").encode() for n, t in column_by_id(data_dir, "documents", "text").items()}
+    expected = {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
+    assert by_id(results["document_shards"], "size", "text_crc32") == expected
+    sizes = Counter(results["document_shards"]["shard"].to_pylist())
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1

@@ -89,6 +89,13 @@ def test_the_texts_are_read_and_shuffled_once(spark, tmp_path):
     assert plan_of(cut).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
+def test_columns_of_any_type_pass_through(spark):
+    others = ["timestamp'2024-10-06 01:30'", "map(doc_id, array(1.5))", "NULL", "X'00ff'"]
+    named = [f"{value} AS other{number}" for number, value in enumerate(others)]
+    docs = documents(spark, [(1, "a b")]).selectExpr("*", *named)
+    assert rows_of(remove_repeated_passages(docs), *docs.columns) == rows_of(docs)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     cut = remove_repeated_passages(with_clashes(documents(spark, [(1, "a b")]), "n_words"))
