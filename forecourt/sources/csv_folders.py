@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.rows import conform
 from forecourt.schemas import Schema, ddl
 from forecourt.sources.folders import Folder
-from forecourt.sources.scratch import scratch_path
+from forecourt.sources.scratch import scratch_path, short_lived_scratch
 
 # By default Spark escapes with a backslash, trims fields on writing and puts a T in times.
 _DIALECT = {
@@ -59,7 +59,8 @@ class CsvFolders:
         """Build and publish a table unless a complete one is there; say whether it was built."""
         if self.is_complete(table) and not force:
             return False
-        self.replace(table, build())
+        with short_lived_scratch(self.spark):
+            self.replace(table, build())
         return True
 
     def read(self, table: CsvTable) -> DataFrame:
