@@ -56,8 +56,9 @@ class Candidates:
     """What a forest found. Two similar sets are in one leaf, or else each of them is in a crowd.
 
     ``links`` (``id``, ``other``) connect all sets that may be similar. ``leaves`` lists the ``id``
-    in each small ``node``. ``crowded`` counts the ``crowds`` that an ``id`` is in; a set from which
-    many others derive follows the majority at every branch, and so is in the most.
+    in each small ``node``. ``crowded`` gives each ``id`` in a crowd its ``centrality``, the company
+    it keeps on an average path. A set from which many others derive follows the majority at every
+    branch, and so has the highest.
     """
 
     links: DataFrame
@@ -102,7 +103,8 @@ class Forest:
             .mapInArrow(partial(_agreeing_members, least=self.min_agreement), LINKS)
             .union(crowds.where(F.col("id") != F.col("first")).select("id", "first"))
         )
-        return Candidates(links, leaves, crowds.groupBy("id").agg(F.count("*").alias("crowds")))
+        centrality = F.sum(F.col("size") / F.pow(F.lit(_BRANCHES), "depth")).alias("centrality")
+        return Candidates(links, leaves, crowds.groupBy("id").agg(centrality))
 
     def _grow(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members of all final nodes, and those sets that share a node with another."""
@@ -115,7 +117,8 @@ class Forest:
         while not (parents := level.where(branches_again)).isEmpty():
             level = _children(parents.join(sets, "id"))
             levels.append(level)
-        return reduce(DataFrame.union, levels).where(~branches_again), sets
+        nodes = (level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels))
+        return reduce(DataFrame.union, nodes).where(~branches_again), sets
 
 
 def _distinct_leaves(members: DataFrame) -> DataFrame:

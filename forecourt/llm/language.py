@@ -20,8 +20,6 @@ from forecourt.llm.columns import text_or_empty, with_fields
 
 UNDETERMINED = "und"
 
-_PASSAGE_CHARS = 1024
-
 # A long text is compressed piece by piece, or it would soon match itself and not the dictionary.
 _PIECE_BYTES = 2048
 
@@ -47,19 +45,21 @@ class LanguageModel:
         text_column: str = "text",
         language_column: str = "lang",
         sample_size: int = 256,
+        passage_chars: int = 1024,
         dictionary_bytes: int = 1 << 16,
         max_languages: int = 256,
     ) -> "LanguageModel":
-        """Build the dictionaries from passages of up to ``sample_size`` texts of each language.
+        """Build the dictionaries from a sample of up to ``sample_size`` texts of each language.
 
-        The sample is drawn by a hash of the text, so copies count once and neither ids nor the
-        order of rows matter. Rows without a language or without a letter teach nothing. More than
-        ``max_languages`` is an error; the model is thus bounded at 16 MB by default.
+        Each gives a passage of ``passage_chars`` from anywhere in it. Both are drawn by a hash of
+        the text, so copies count once and neither ids nor the order of rows matter. Rows without a
+        language or without a letter teach nothing. More than ``max_languages`` is an error; the
+        model is thus bounded at 16 MB by default.
         """
         text = text_or_empty(text_column)
         draw = F.xxhash64(text)
-        start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))) + 1
-        passage = F.substring(text, start.cast("int"), F.lit(_PASSAGE_CHARS)).alias("passage")
+        start = F.pmod(draw, F.greatest(F.length(text) - passage_chars, F.lit(1))) + 1
+        passage = F.substring(text, start.cast("int"), F.lit(passage_chars)).alias("passage")
         name = F.col(language_column).cast("string").alias("name")
         sample = (
             examples.where(F.isnotnull(language_column) & _has_letter(text))

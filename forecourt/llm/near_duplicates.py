@@ -165,7 +165,7 @@ def _confirmed_links(
         F.count("*").alias("size"),
         F.min("n_shingles").alias("smallest"),
         _block_count(F.lit(True), rules).alias("blocks"),
-        F.max_by("id", F.struct("crowds", "id")).alias("centre"),
+        F.max_by("id", F.struct("centrality", "id")).alias("centre"),
     )
     members = Lookup(materialize(neighbourhoods), ["group"], frequency="size").join_to(members)
     members = materialize(members.join(_one_per_id(texts, F.col("text")), "id"))
@@ -182,7 +182,8 @@ def _confirmed_links(
     if divided.where("is_open").isEmpty():
         return links
     left = _without_loners(divided, rules)
-    tiles = _leaf_tiles(left, leaves).union(_crowd_tiles(left.where(F.isnotnull("crowds")), rules))
+    crowded = left.where(F.isnotnull("centrality"))
+    tiles = _leaf_tiles(left, leaves).union(_crowd_tiles(crowded, rules))
     return links.union(_compare_tiles(tiles, rules))
 
 
@@ -216,7 +217,7 @@ def _leaf_tiles(members: DataFrame, leaves: DataFrame) -> DataFrame:
     """A tile for each leaf that has an open member, unless the crowd tiles cover all its pairs."""
     leaf = Window.partitionBy("group", "node")
     has_open = F.bool_or("is_open").over(leaf)
-    has_uncrowded = F.bool_or(F.isnull("crowds")).over(leaf)
+    has_uncrowded = F.bool_or(F.isnull("centrality")).over(leaf)
     wanted = (
         leaves.join(members.drop("text"), "id")
         .withColumn("is_wanted", has_open & has_uncrowded & (F.count("*").over(leaf) > 1))

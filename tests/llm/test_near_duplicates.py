@@ -94,6 +94,16 @@ def test_crowds_and_chains_far_larger_than_a_task_lose_no_link(spark):
     assert rows_of(found) == groups_by_brute_force(rows, rules)
 
 
+def test_a_flood_of_near_copies_is_settled_by_meeting_its_original(spark, monkeypatch):
+    chance = Random(3)
+    original = some_words(chance, 120)
+    texts = [" ".join(changed(chance, original, 3 * bool(copy))) for copy in range(2000)]
+    rules = NearDuplicateRules(shingle_words=4, leaf_size=8, block_shingles=100_000)
+    monkeypatch.delattr("forecourt.llm.near_duplicates._crowd_tiles")
+    found = group_near_duplicates(documents(spark, numbered(chance, texts)), rules)
+    assert found.where("kept").count() == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (4, None), (6, None), (None, "a b"), (None, "c")]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
