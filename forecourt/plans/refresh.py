@@ -138,9 +138,13 @@ def refresh_stages(spark: SparkSession, config: RefreshConfig) -> Iterator[Stage
         geo = add_missing_addresses(geo, staged.per_address, places)
     star, bookkeeping = prepare_load(staged, sales_members(sales), geo)
     tables = {CLEAN_REPORTS: clean, **profiles, **star.tables(), **bookkeeping}
-    store.commit(replace=tables, notes={LAST_IDS: [staged.row_count]})
+    exported, _ = concurrently(
+        spark,
+        lambda: export_clean(clean.rows, folders, config.source_headings),
+        lambda: store.commit(replace=tables, notes={LAST_IDS: [staged.row_count]}),
+    )
+    yield Stage("clean", exported)
     yield Stage("star", Star.read(store).facts)
-    yield Stage("clean", export_clean(clean.rows, folders, config.source_headings))
 
 
 def _sales_dimension(spark: SparkSession, config: RefreshConfig) -> DataFrame:

@@ -144,6 +144,8 @@ class Store:
 
     def _parts_added_to(self, table: Table, rows: DataFrame) -> list[str]:
         kept, packed, tier = self._parts.get(table.name, []), [], 0
+        if table.partition_by:
+            return [*kept, self._write_part(table, rows)]
         full = MAX_UNMERGED_PARTS
         while len(kept) >= full and (table.merge or kept[-full].count(_TIER_MARK) == tier):
             kept, packed, tier = kept[:-full], kept[-full:] + packed, tier + 1
