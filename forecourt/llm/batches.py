@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 _SLICE_BYTES = 1 << 19
 
 
-def batch_column(kernel: Callable[..., pa.Array], returns: str, *inputs: Column) -> Column:
+def batch_column(
+    kernel: Callable[..., pa.Array], returns: str, *inputs: Column, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """The column that ``kernel`` computes, row for row, from slices of the ``inputs``."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arrays in slices(*batch.flatten()):
+            for arrays in slices(*batch.flatten(), slice_bytes=slice_bytes):
                 yield kernel(*arrays)
 
     # The mark only keeps the optimiser from evaluating the kernel again for a later filter.
@@ -26,7 +28,7 @@ def batch_column(kernel: Callable[..., pa.Array], returns: str, *inputs: Column)
     )
 
 
-def slices(*arrays: pa.Array) -> Iterator[list[pa.Array]]:
+def slices(*arrays: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[list[pa.Array]]:
     """Cut equally long arrays into runs of whole rows; only a single long row exceeds the size."""
     weights = np.full(len(arrays[0]), 64)
     for array in arrays:
@@ -34,7 +36,7 @@ def slices(*arrays: pa.Array) -> Iterator[list[pa.Array]]:
             weights += 4 * np.diff(array.offsets)
         elif array.type in (pa.string(), pa.large_string()):
             weights += np.diff(text_bytes(array)[1])
-    cuts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // _SLICE_BYTES))
+    cuts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // slice_bytes))
     for start, end in pairwise([*cuts, len(weights)]):
         yield [array[start:end] for array in arrays]
 

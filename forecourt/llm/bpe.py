@@ -3,34 +3,40 @@
 A token sequence is a BPE encoding exactly when each two neighbours are *compatible*: encoding
 their bytes together gives the same two tokens. Hence every prefix of an encoding is an encoding,
 and each byte prefix has one valid last token: the one, among the tokens that end there, that is
-compatible with the last token of what precedes it. Last tokens are stored by prefix. Appending
-bytes, or changing a piece from some point on, then costs only the new prefixes, and so does a word
-that begins like one seen before.
+compatible with the last token of what precedes it. An encoding is read off these last tokens from
+the end. Appending a byte costs one more of them, and pieces that begin alike share theirs.
 """
 
 import os
 from base64 import b64decode
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import batch_column, binaries_of, lists_of, text_bytes
+from forecourt.llm.batches import batch_column, binaries_of, lists_of, offsets_of, text_bytes
 from forecourt.llm.columns import text_or_empty
 
 # The pieces that the common 50k vocabularies were trained on: contractions, then runs of letters,
 # digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task stores this many prefixes and as many pieces, each of a bounded length.
-_STORE_ENTRIES = 600_000
-_STORED_BYTES = 48
+# A word is encoded once per slice of this size.
+_SLICE_BYTES = 6 << 20
+
+# Pieces advance together, one byte a step, until only this few are left to finish one by one.
+_FEWEST_IN_STEP = 8
+
+# In UTF-8, white space beyond ASCII begins with one of these bytes.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class Vocabulary:
@@ -70,89 +76,146 @@ class Vocabulary:
             parts[place : place + 2] = [self.tokens[rank]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
-    def compatible(self, left: int, right: int) -> bool:
-        """Undo the merges of both tokens, latest first; none across the seam may come earlier."""
-        tokens, parts, ranks = self.tokens, self.parts, self.ranks
-        limit = len(tokens)
-        while ranks.get(tokens[left] + tokens[right], limit) >= limit:
-            if parts[left] and (left > right or not parts[right]):
-                limit, left = left, parts[left][1]
-            elif parts[right]:
-                # Of two merges with the same rank the left one comes first, and that is the seam.
-                limit, right = right + 1, parts[right][0]
-            else:
-                return True
-        return False
-
-
-class PrefixEncoder(dict):
-    """Maps a piece of text to its ids, as packed 32-bit integers, and encodes it on first use."""
+
+class PrefixEncoder:
+    """Encodes a batch of texts, with a vocabulary laid out as arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._vocabulary = vocabulary
-        self._pieces = regex.compile(vocabulary.pattern)
-        self._last_tokens: dict[bytes, int] = {}
-        # Every ending of a token, with the id of the token that it is, or -1.
-        reachable = {
-            token: rank
-            for token, rank in vocabulary.ranks.items()
-            if len(token) == 1 or vocabulary.parts[rank]
-        }
-        endings = (token[cut:] for token in reachable for cut in range(1, len(token)))
-        self._endings = dict.fromkeys(endings, -1) | reachable
-
-    def encode(self, text: str) -> bytes:
-        """The ids of all the pieces of a text."""
-        return b"".join(map(self.__getitem__, self._pieces.findall(text, concurrent=False)))
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self._vocabulary.ranks.get(data)
-        ids = self._trace_back(data) if whole is None else [whole]
-        encoded = pack(f"<{len(ids)}i", *ids)
-        if len(data) <= _STORED_BYTES:
-            if len(self) >= _STORE_ENTRIES:
-                self.clear()
-            self[piece] = encoded
-        return encoded
-
-    def _trace_back(self, data: bytes) -> list[int]:
-        """Go on from the longest stored prefix, then follow the last tokens back to the start."""
-        stored, tokens = self._last_tokens, self._vocabulary.tokens
-        if len(stored) >= _STORE_ENTRIES:
-            stored.clear()
-        known = min(len(data), _STORED_BYTES)
-        while known and data[:known] not in stored:
-            known -= 1
-        added: list[int] = []
-
-        def last_token(end: int) -> int:
-            return added[end - known - 1] if end > known else stored[data[:end]]
-
-        for end in range(known + 1, len(data) + 1):
-            for start, token in reversed(self._tokens_ending(data, end)):
-                if start == 0 or self._vocabulary.compatible(last_token(start), token):
-                    break
-            added.append(token)
-            if end <= _STORED_BYTES:
-                stored[data[:end]] = token
-        ids, end = [], len(data)
-        while end:
-            ids.append(last_token(end))
-            end -= len(tokens[ids[-1]])
-        return ids[::-1]
-
-    def _tokens_ending(self, data: bytes, end: int) -> list[tuple[int, int]]:
-        """The start and id of each token that ends at ``end``, shortest first."""
-        found = []
-        for start in range(end - 1, -1, -1):
-            token = self._endings.get(data[start:end])
-            if token is None:
-                break
-            if token >= 0:
-                found.append((start, token))
-        return found
+        tokens, parts = vocabulary.tokens, vocabulary.parts
+        self._pattern = vocabulary.pattern
+        self._lengths = np.array([len(token) for token in tokens])
+        self._lefts, self._rights = np.array([pair or (-1, -1) for pair in parts]).T.copy()
+        merged = np.flatnonzero(self._lefts >= 0)
+        self._merges = pd.Index(self._lefts[merged] * len(tokens) + self._rights[merged])
+        self._merge_ranks = np.append(merged, len(tokens))
+        self._unreachable = np.flatnonzero((self._lefts < 0) & (self._lengths > 1))
+        self._unreachable_bytes = pa.array([tokens[n] for n in self._unreachable], pa.binary())
+
+        # A trie of the tokens read backwards. A node is an ending, and node 0 the empty one.
+        ranks = {token: n for n, token in enumerate(tokens) if len(token) == 1 or parts[n]}
+        endings = sorted({token[cut:] for token in ranks for cut in range(len(token))}, key=len)
+        nodes = {ending: node for node, ending in enumerate([b"", *endings])}
+        longest = {b"": -1}
+        for ending in endings:
+            longest[ending] = ranks.get(ending, longest[ending[1:]])
+        self._edges = pd.Index([nodes[ending[1:]] * 256 + ending[0] for ending in endings])
+        self._longest = np.array(list(longest.values()))
+        self._shorter = np.array([longest.get(token[1:], -1) for token in tokens])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each non-null text. A word that recurs is split and encoded once."""
+        if self._pattern != SPLIT_PATTERN:
+            return self._split_and_encode(texts)
+        data, offsets = text_bytes(texts)
+        is_cut = _sure_cuts(data, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binaries_of(data, cuts).dictionary_encode()
+        by_word = self._encode_words(words.dictionary).take(words.indices)
+        text_offsets = by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return lists_of(by_word.flatten(), np.diff(text_offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are run together wherever that is safe, which saves most calls of the pattern."""
+        data, offsets = text_bytes(words)
+        runs = binaries_of(data, np.append(0, offsets[~_sure_cuts(data, offsets)[offsets]]))
+        ids = self._split_and_encode(runs.view(pa.string())).flatten().to_numpy()
+        return lists_of(ids, np.diff(np.searchsorted(offsets_of(self._lengths[ids]), offsets)))
+
+    def _split_and_encode(self, texts: pa.Array) -> pa.ListArray:
+        split = regex.compile(self._pattern).findall
+        pieces = pa.array([split(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        ids, id_offsets = self._encode_pieces(pieces.flatten())
+        return lists_of(ids, np.diff(id_offsets[pieces.offsets]))
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the offsets between pieces, by following last tokens back to each start."""
+        data, offsets = text_bytes(pieces)
+        last = self._last_tokens(data, offsets)
+        whole = pc.index_in(pieces, self._unreachable_bytes).fill_null(-1).to_numpy()
+        last[offsets[1:][whole >= 0] - 1] = self._unreachable[whole[whole >= 0]]
+
+        ends_token = np.zeros(len(data), bool)
+        starts, places = offsets[:-1], offsets[1:] - 1
+        while (inside := places >= starts).any():
+            starts, places = starts[inside], places[inside]
+            ends_token[places] = True
+            places -= self._lengths[last[places]]
+        places = np.flatnonzero(ends_token)
+        return last[places].astype(np.int32), np.searchsorted(places, offsets)
+
+    def _last_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the valid last token of the prefix of its piece that ends with it."""
+        last = np.zeros(len(data), np.int64)
+        starts, ends, prefixes = offsets[:-1], offsets[1:], np.zeros(len(offsets) - 1, np.int64)
+        done = 0
+        while np.count_nonzero(going := starts + done < ends) >= _FEWEST_IN_STEP:
+            starts, ends = starts[going], ends[going]
+            prefixes, distinct = pd.factorize(prefixes[going] * 256 + data[starts + done])
+            examples = np.empty(len(distinct), np.int64)
+            examples[prefixes] = starts
+            tokens = self._valid_tokens(data, last, examples, examples + done)
+            last[starts + done] = tokens[prefixes]
+            done += 1
+        for start, end in zip(starts[going], ends[going], strict=True):
+            self._append(data, last, start, np.arange(start + done, end))
+        return last
+
+    def _valid_tokens(
+        self, data: np.ndarray, last: np.ndarray, starts: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """One step for many pieces: try the tokens that end at each place, longest first."""
+        tokens = self._longest_tokens(data, starts, places)
+        unsure = np.flatnonzero(places - self._lengths[tokens] >= starts)
+        while len(unsure):
+            before = last[places[unsure] - self._lengths[tokens[unsure]]]
+            unsure = unsure[~self._compatible(before, tokens[unsure])]
+            tokens[unsure] = self._shorter[tokens[unsure]]
+            unsure = unsure[self._lengths[tokens[unsure]] > 1]
+        return tokens
+
+    def _append(self, data: np.ndarray, last: np.ndarray, start: int, places: np.ndarray) -> None:
+        """Many steps for one piece. A long piece is mostly a run, in which few pairs recur."""
+
+        @lru_cache(1 << 17)
+        def compatible(left: int, right: int) -> bool:
+            return self._compatible(np.array([left]), np.array([right]))[0]
+
+        longest = self._longest_tokens(data, np.full(len(places), start), places)
+        for place, token in zip(places, longest, strict=True):
+            before = place - self._lengths[token]
+            while before >= start and not compatible(last[before], token):
+                token = self._shorter[token]
+                before = place - self._lengths[token]
+            last[place] = token
+
+    def _longest_tokens(
+        self, data: np.ndarray, starts: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """The longest token that ends at each place and begins no earlier than its start."""
+        nodes, going, back = np.zeros(len(places), np.int64), np.arange(len(places)), 0
+        while len(going := going[places[going] - back >= starts[going]]):
+            edges = self._edges.get_indexer(nodes[going] * 256 + data[places[going] - back])
+            going = going[edges >= 0]
+            nodes[going] = edges[edges >= 0] + 1
+            back += 1
+        return self._longest[nodes]
+
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Undo the merges of both tokens, latest first; none across the seam may come earlier."""
+        size = len(self._lengths)
+        holds, going, limit = np.ones(len(left), bool), np.arange(len(left)), size
+        while len(going):
+            apart = self._merge_ranks[self._merges.get_indexer(left * size + right)] >= limit
+            holds[going] = apart
+            inner_left, inner_right = self._rights[left], self._lefts[right]
+            undoes_left = (inner_left >= 0) & ((left > right) | (inner_right < 0))
+            more = np.flatnonzero(apart & (undoes_left | (inner_right >= 0)))
+            # Of two merges with the same rank the left one comes first, and that is the seam.
+            going, limit = going[more], np.where(undoes_left, left, right + 1)[more]
+            left = np.where(undoes_left, inner_left, left)[more]
+            right = np.where(undoes_left, right, inner_right)[more]
+        return holds
 
 
 def encode_texts(
@@ -163,12 +226,9 @@ def encode_texts(
     Each match of the vocabulary's pattern is encoded alone, and one that is a token is that token.
     There are no special tokens. Time is linear in the text, also for a single endless word.
     """
-    encoder = PrefixEncoder(vocabulary)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists(map(encoder.encode, texts.to_pylist()))
-
-    return docs.withColumn(output, batch_column(encode, "array<int>", text_or_empty(text_column)))
+    encode, text = PrefixEncoder(vocabulary).encode, text_or_empty(text_column)
+    ids = batch_column(encode, "array<int>", text, slice_bytes=_SLICE_BYTES)
+    return docs.withColumn(output, ids)
 
 
 def decode_ids(
@@ -200,35 +260,43 @@ def reencode_edits(
         raise ValueError("edits can be confined only under the default split pattern")
     encoder, spellings = PrefixEncoder(vocabulary), _spellings(vocabulary)
 
-    def update(text: str, old_ids: pa.Array) -> bytes:
+    def divide(text: str, old_ids: pa.Array) -> tuple[pa.Array, str, pa.Array]:
+        """The ids that stay before the edit, the text to encode, and the ids that stay after it."""
         old, token_offsets = _spelled(spellings, old_ids)
         new = np.frombuffer(text.encode(), np.uint8)
         same_start = _common_length(old, new)
         same_end = _common_length(old[same_start:][::-1], new[same_start:][::-1])
-        # A space before a visible ASCII sign always starts a piece, and what stands before it
-        # splits as if the text ended there.
-        cuts = np.flatnonzero((new[:-1] == ord(" ")) & (new[1:] > ord(" ")) & (new[1:] < 127))
+        cuts = np.flatnonzero(_sure_cuts(new, np.array([0, len(new)])))
         start = cuts[cuts + 2 <= same_start].max(initial=0)
         end = cuts[cuts >= len(new) - same_end].min(initial=len(new))
         head, tail = np.searchsorted(token_offsets, [start, end + len(old) - len(new)])
-        ids = old_ids.fill_null(-1).to_numpy()
-        middle = encoder.encode(new[start:end].tobytes().decode())
-        return ids[:head].tobytes() + middle + ids[tail:].tobytes()
+        return old_ids[:head], new[start:end].tobytes().decode(), old_ids[tail:]
 
     def reencode(texts: pa.Array, ids: pa.ListArray) -> pa.Array:
-        return _id_lists(map(update, texts.to_pylist(), (row.values for row in ids)))
+        heads, middles, tails = zip(*map(divide, texts.to_pylist(), (row.values for row in ids)))
+        fresh = (row.values for row in encoder.encode(pa.array(middles)))
+        rows = [pa.concat_arrays(parts) for parts in zip(heads, fresh, tails, strict=True)]
+        return lists_of(pa.concat_arrays(rows), [len(row) for row in rows])
 
     inputs = text_or_empty(text_column), _ids_or_none(ids_column)
     return docs.withColumn(ids_column, batch_column(reencode, "array<int>", *inputs))
 
 
-def _ids_or_none(ids_column: str):
-    return F.coalesce(F.col(ids_column).cast("array<int>"), F.array().cast("array<int>"))
+def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each place holds a space before a sign of its text that is surely no white space.
 
+    Under the default pattern that starts a piece, and what precedes splits as if it ended there.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    following = data[spaces + 1]
+    is_cut[spaces] = (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)
+    is_cut[offsets - 1] = False
+    return is_cut
 
-def _id_lists(packed_ids: Iterable[bytes]) -> pa.ListArray:
-    data, offsets = text_bytes(pa.array(packed_ids, pa.large_binary()))
-    return lists_of(data.view("<i4"), np.diff(offsets) // 4)
+
+def _ids_or_none(ids_column: str) -> Column:
+    return F.coalesce(F.col(ids_column).cast("array<int>"), F.array().cast("array<int>"))
 
 
 def _spellings(vocabulary: Vocabulary) -> pa.Array:

@@ -4,9 +4,8 @@ import sys
 import unicodedata
 from random import Random
 
-import numpy as np
+import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,21 +13,24 @@ from pyspark.sql import functions as F
 from forecourt.llm.bpe import PrefixEncoder, Vocabulary, decode_ids, encode_texts, reencode_edits
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    documents,
+    library_encoder,
+    prose,
+    with_clashes,
+)
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 PIECES = [*"aaab e=-.'s\n\t\r0", "  ", "'ll", "the", "ing", "é", "日本", "😀", "\x1c", " ", "\x85"]
+RUN = st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 70]))
 REPEATABLE = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
 
-def library_encoder(vocabulary: Vocabulary):
-    arguments = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
-    return tiktoken.Encoding("test", **arguments, special_tokens={}).encode_ordinary
-
-
 def own_encoder(vocabulary: Vocabulary):
     encoder = PrefixEncoder(vocabulary)
-    return lambda text: np.frombuffer(encoder.encode(text), "<i4").tolist()
+    return lambda *texts: encoder.encode(pa.array(texts, pa.string())).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +45,22 @@ def encoders(request):
 
 
 @REPEATABLE
-@given(st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 70])), max_size=12))
-def test_any_text_is_encoded_as_the_library_does(encoders, runs):
+@given(st.lists(st.lists(RUN, max_size=12), min_size=1, max_size=6))
+def test_any_batch_of_texts_is_encoded_as_the_library_does(encoders, batch):
     own, library = encoders
-    text = "".join(piece * times for piece, times in runs)
-    assert own(text) == library(text)
+    texts = ["".join(piece * times for piece, times in runs) for runs in batch]
+    assert own(*texts) == list(map(library, texts))
+
+
+def test_a_text_that_ends_in_spaces_does_not_run_into_the_next():
+    vocabulary = Vocabulary(BYTES | {b"  ": 256, b" b": 257})
+    texts = ["a  ", "b", "c ", " ", "b  b", " b"]
+    assert own_encoder(vocabulary)(*texts) == list(map(library_encoder(vocabulary), texts))
+
+
+def test_another_pattern_decides_the_pieces():
+    vocabulary = Vocabulary(BYTES | {b"a ": 256}, pattern=r"[a ]+")
+    assert own_encoder(vocabulary)("a a,a", "") == [[256, 97, 97], []]
 
 
 def test_every_kind_of_character_splits_as_in_the_library(encoders):
@@ -55,13 +68,13 @@ def test_every_kind_of_character_splits_as_in_the_library(encoders):
     characters = map(chr, [*range(0x3100), *range(0x3100, sys.maxunicode, 97)])
     assigned = (char for char in characters if unicodedata.category(char) not in ("Cn", "Cs"))
     text = "".join(f"{char}'s {char}\n" for char in assigned) + "<|endoftext|>"
-    assert own(text) == library(text)
+    assert own(text) == [library(text)]
 
 
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_piece():
     vocabulary = Vocabulary(BYTES | {b"aa": 256, b"xyz": 257, b"aaaa": 258})
     text = "xyz,xyzxyz,aaaaaaa"
-    assert own_encoder(vocabulary)(text) == library_encoder(vocabulary)(text)
+    assert own_encoder(vocabulary)(text) == [library_encoder(vocabulary)(text)]
 
 
 @pytest.mark.parametrize(
