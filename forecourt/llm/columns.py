@@ -38,6 +38,11 @@ def packed(df: DataFrame, **working: Column) -> DataFrame:
     return df.select(F.struct("*").alias("row"), *named)
 
 
+def with_packed_text_emptied(df: DataFrame, text_column: str) -> DataFrame:
+    """Keep a text that a working column holds from also travelling inside ``row``."""
+    return df.withColumn("row", F.col("row").withField(text_column, F.lit("")))
+
+
 def unpacked(df: DataFrame, **results: Column) -> DataFrame:
     """Undo ``packed`` and add ``results``, each in the place of an input column of its name."""
     added = {name.lower(): column.alias(name) for name, column in results.items()}

@@ -101,9 +101,10 @@ def drop_near_duplicates(
     """The rows that ``group_near_duplicates`` keeps, unchanged, and of repeated rows just one."""
     rows = packed(docs, id=F.col(id_column).cast("long"))
     texts = rows.select("id", F.col("row")[text_column].alias("text"))
-    dropped = group_near_duplicates(texts, rules, "id").where(~F.col("kept")).select("id")
-    once = _one_per_id(rows, F.col("row")[text_column])
-    return unpacked(once.join(dropped, "id", "anti").unionByName(rows.where(F.isnull("id"))))
+    dropped = group_near_duplicates(texts, rules, "id").where(~F.col("kept")).select("id", "kept")
+    # An anti join would be moved in front of the step that drops repeated rows.
+    marked = _one_per_id(rows, F.col("row")[text_column]).join(dropped, "id", "left")
+    return unpacked(marked.where(F.isnull("kept"))).union(unpacked(rows.where(F.isnull("id"))))
 
 
 def _one_per_id(rows: DataFrame, text: Column) -> DataFrame:

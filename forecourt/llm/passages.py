@@ -30,7 +30,7 @@ from forecourt.llm.batches import (
     run_starts,
     struct_of,
 )
-from forecourt.llm.columns import packed, text_or_empty, unpacked
+from forecourt.llm.columns import packed, text_or_empty, unpacked, with_packed_text_emptied
 from forecourt.llm.words import Sequences, Words
 from forecourt.operators.rows import measure
 from forecourt.session import shuffle_tasks
@@ -87,7 +87,7 @@ def remove_repeated_passages(
         id=F.col(id_column).cast("long"),
         text=text,
         is_null=F.isnull(text_column),
-    ).withColumn("row", F.col("row").withField(text_column, F.lit("")))
+    ).transform(with_packed_text_emptied, text_column)
     blocks = rows.groupBy("block")
     shared_anchors = (
         blocks.applyInArrow(lambda block: _list_anchors(search, block), _ANCHORS)
