@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import jobs
 from forecourt.llm.bpe import Vocabulary, encode_texts
-from forecourt.llm.columns import packed, unpacked, word_count
+from forecourt.llm.columns import packed, unpacked, with_packed_text_emptied, word_count
 from forecourt.llm.mixing import mix_sources, repeat_copies
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.passages import remove_repeated_passages
@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses every word goes; one that had none stays as it is.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    cut = remove_repeated_passages(rows, PASSAGE_WORDS)
+    cut = remove_repeated_passages(with_packed_text_emptied(rows, "text"), PASSAGE_WORDS)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return unpacked(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
