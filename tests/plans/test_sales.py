@@ -77,3 +77,14 @@ def test_editions_may_be_upserted_in_any_order_and_more_than_once(spark, awkward
         area_sales.upsert_editions(sheets.where(F.pmod(F.hash(*sheets.columns), 3) == part), store)
     expected = sql_answer("upsert_sales_revisions", awkward_dir)
     assert_same_table(area_sales.read_figures(store), expected)
+
+
+def test_every_measure_of_a_published_sheet_gets_its_heading_and_code(spark, tmp_path):
+    headings = ",".join(["Total (ML)", *sales.PUBLISHED_HEADINGS])
+    (tmp_path / "sheet.txt").write_text(f'{headings}\n"1,301.5",Jan 2011,n.p.\n9,Notes,9\n')
+    figures = sales.published_figures(sales.read_published_sheet(spark, f"{tmp_path}/sheet.txt"))
+    assert figures.count() == 18
+    assert rows_of(figures.where("product IN ('regular', 'grand_total')")) == [
+        (date(2011, 1, 1), "Regular (<95 RON) (ML)", "regular", "U91", None),
+        (date(2011, 1, 1), "Total (ML)", "grand_total", None, 1301.5),
+    ]
