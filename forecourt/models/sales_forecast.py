@@ -3,7 +3,8 @@
 Per series, the logarithm of sales is one level for each month of the year plus a common slope. The
 slope is the median of the changes from one year to the next, and each level is the median of its
 month with the slope taken out, so a misprinted figure moves neither. Zero and negative figures
-are corrections rather than sales, and are not fitted.
+are corrections rather than sales, and are not fitted. A series gets no slope unless a sign test
+finds its yearly changes too one-sided for chance, which keeps noise from being extrapolated.
 
 A series has one row per calendar month, and all series are fitted together after one shuffle.
 """
@@ -27,6 +28,9 @@ MIN_TRAINING_MONTHS = 24
 
 _SERIES = ("area_id", "product")
 
+# About the 5% level of the sign test.
+_TREND_DEVIATIONS = 2
+
 
 def forecast_year(figures: DataFrame, first_month: date = FIRST_FORECAST_MONTH) -> DataFrame:
     """Twelve months of forecasts for each series with enough ``latest_figures`` before them.
@@ -65,6 +69,8 @@ def _fit_series(points: DataFrame) -> DataFrame:
     series = Window.partitionBy(*_SERIES)
     newest_first = series.orderBy(step.desc())
     year_before = F.max(log_value).over(newest_first.rangeBetween(12, 12))
+    votes, changes = F.sum(F.signum("growth")).over(series), F.count("growth").over(series)
+    has_trend = F.abs(votes) >= _TREND_DEVIATIONS * F.sqrt(changes)
     seasons = (
         points.withColumns(
             {
@@ -72,7 +78,7 @@ def _fit_series(points: DataFrame) -> DataFrame:
                 "growth": (log_value - year_before) / 12,
             }
         )
-        .withColumn("slope", F.zeroifnull(F.median("growth").over(series)))
+        .withColumn("slope", F.when(has_trend, F.median("growth").over(series)).otherwise(0.0))
         .groupBy(*_SERIES, "slope", F.pmod(step, 12).alias("season"))
         .agg(
             F.count_if(trains).alias("months"),
