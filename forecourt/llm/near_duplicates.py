@@ -262,8 +262,8 @@ def _compare_tiles(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         sets = [rules.sets_of(texts) for (texts,) in slices(tile["text"].combine_chunks())]
         sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
         common = _intersections(np.concatenate([shingles for shingles, _ in sets]), sizes)
-        linked = (100 + rules.percent) * common >= rules.percent * np.add.outer(sizes, sizes)
-        return pa.table(spanning_links(tile["id"].to_numpy(), *np.nonzero(np.triu(linked, 1))))
+        firsts = _first_reachable(common, sizes, rules.percent)
+        return pa.table(spanning_links(tile["id"].to_numpy(), firsts, np.arange(len(sizes))))
 
     is_centre = (F.col("id") == F.col("centre")).alias("is_centre")
     tiles = members.select("group", "tile", "id", is_centre, "text").groupBy("group", "tile")
@@ -277,10 +277,26 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     is_shared = ~(is_new & np.roll(is_new, -1))
     owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order[is_shared]]
     columns = np.cumsum(is_new[is_shared]) - 1
-    common = np.zeros((len(sizes), len(sizes)))
+    common = np.zeros((len(sizes), len(sizes)), np.int32)
     for first in range(0, columns.max(initial=-1) + 1, _SLAB_SHINGLES):
         slab = slice(*np.searchsorted(columns, [first, first + _SLAB_SHINGLES]))
         holds = np.zeros((len(sizes), columns[slab][-1] - first + 1), np.float32)
         holds[owners[slab], columns[slab] - first] = 1
-        common += holds @ holds.T
+        np.add(common, holds @ holds.T, out=common, casting="unsafe")
     return common
+
+
+def _first_reachable(common: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first that its links lead to, walking them without listing any pairs."""
+    firsts = np.full(len(sizes), -1)
+    for first in range(len(sizes)):
+        if firsts[first] < 0:
+            firsts[first], waiting = first, [first]
+            while waiting:
+                place = waiting.pop()
+                shared = common[place].astype(np.int64)
+                is_linked = 100 * shared >= percent * (sizes + sizes[place] - shared)
+                reached = np.flatnonzero(is_linked & (firsts < 0))
+                firsts[reached] = first
+                waiting.extend(reached)
+    return firsts
