@@ -6,7 +6,7 @@ leaves the cluster. Isotonic regression then maps ridge scores to the share of g
 them. It is fitted to leave-one-out scores, which ridge regression gives without refitting.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,13 +92,21 @@ class QualityModel:
         return cls(features, weights, *isotonic_knots(*steps))
 
     def score(self, statistics: Column) -> Column:
-        """The chance, from 0 to 1, that a text with these statistics is good."""
-        features, weights, knots = self.features, self.weights, (self.ridge_scores, self.chances)
+        """The chance, from 0 to 1, that a text with these stored statistics is good."""
+        return batch_column(self._scorer(), "double", statistics)
+
+    def score_text(self, text_column: str = "text") -> Column:
+        """The ``score`` of each whole text, in one step. A null text counts as empty."""
+        scorer = self._scorer()
 
-        def calibrated(batch: pa.Array) -> pa.Array:
-            return pa.array(np.interp(features(batch) @ weights, *knots).round(9))
+        def describe_and_score(texts: pa.Array) -> pa.Array:
+            return scorer(rows_of(text_statistics(texts)))
 
-        return batch_column(calibrated, "double", statistics)
+        return batch_column(describe_and_score, "double", text_or_empty(text_column))
+
+    def _scorer(self) -> Callable[[pa.Array], pa.Array]:
+        features, weights, knots = self.features, self.weights, (self.ridge_scores, self.chances)
+        return lambda batch: pa.array(np.interp(features(batch) @ weights, *knots).round(9))
 
 
 def isotonic_knots(

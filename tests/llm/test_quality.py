@@ -29,7 +29,9 @@ def described(spark, rows: list[tuple]):
 
 def scores(spark, model: QualityModel, rows: list[tuple]) -> list[tuple]:
     texts = described(spark, rows)
-    return rows_of(texts.withColumn("score", model.score(texts.statistics)), "label", "score")
+    found = rows_of(texts.withColumn("score", model.score_text()), "label", "score")
+    assert found == rows_of(texts.select("label", model.score(texts.statistics)))
+    return found
 
 
 @pytest.fixture(scope="module")
