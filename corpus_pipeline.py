@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     described = docs.select("doc_id", statistics_of("text").alias("statistics"))
     model = QualityModel.fit(described.join(jobs.training_labels(spark, sf_dir), "doc_id"))
-    return docs.where(model.score(statistics_of("text")) >= jobs.QUALITY_THRESHOLD)
+    return docs.where(model.score_text("text") >= jobs.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
