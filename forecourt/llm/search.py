@@ -8,7 +8,8 @@ pivot, nor nearer than half of what that distance exceeds the distance to the qu
 
 A search expands in waves from the annulus that holds the query's own key. Each wave tightens the
 radius of the k best so far, and annuli beyond the radius are never read. How many those are depends
-on how clustered the vectors are; the result is exact either way.
+on how clustered the vectors are; the result is exact either way. The queries that visit an annulus
+are cut into blocks for that annulus alone, so it is copied only as often as its visitors need.
 """
 
 from dataclasses import dataclass
@@ -112,21 +113,21 @@ class PivotIndex:
             raise ValueError("k must be at least 1")
 
         def expand() -> DataFrame:
-            asked = self._located(_usable(queries, id_column, vector_column), query_block)
+            asked = self._located(_usable(queries, id_column, vector_column))
             annuli = Lookup(self.annuli, ["pivot"])
             pairs = annuli.join_to(_by_pivot(asked), "inner")
-            best = _best(self._scan(pairs.where(_is_home()), k, skip_own_id), k)
+            best = _best(self._scan(pairs.where(_is_home()), k, skip_own_id, query_block), k)
             for share in _WAVE_REACHES:
                 asked = materialize(self._widened(asked, best, k, share))
                 pairs = annuli.join_to(_by_pivot(asked), "inner")
                 is_due = (_gap() > F.col("reached")) & (_gap() <= F.col("reach")) & ~_is_home()
-                found = self._scan(pairs.where(is_due), k, skip_own_id)
+                found = self._scan(pairs.where(is_due), k, skip_own_id, query_block)
                 best = _best(found.unionByName(best.drop("rank")), k)
             return best.select("query_id", "rank", "vec_id", "score")
 
         return materialize_result(queries.sparkSession, expand)
 
-    def _located(self, queries: DataFrame, block_size: int) -> DataFrame:
+    def _located(self, queries: DataFrame) -> DataFrame:
         """The distinct queries with their distances to all pivots, before any wave."""
         pivots, width = self.pivots, self.pivots.shape[1] - 1
 
@@ -134,12 +135,10 @@ class PivotIndex:
             return rows_of(_distances(_lifted(matrix_of(batch, width), 0), pivots))
 
         one_each = queries.groupBy("id").agg(F.min(F.struct("vector", "squared_length")).alias("q"))
-        distinct = materialize(one_each.select(F.col("id").alias("query_id"), "q.*"))
-        blocks = distinct.count() // block_size + 1
+        distinct = one_each.select(F.col("id").alias("query_id"), "q.*")
         located = distinct.withColumn("vector", _fitted(width)).withColumns(
             {
                 "distances": batch_column(to_pivots, "array<double>", F.col("vector")),
-                "block": F.pmod(F.xxhash64("query_id"), F.lit(blocks)),
                 "least_score": F.lit(-(2**63)),
                 "reach": F.lit(-1.0),
             }
@@ -159,23 +158,37 @@ class PivotIndex:
         }
         return asked.join(last, "query_id", "left").withColumns(widened).drop("score")
 
-    def _scan(self, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
-        """Score each block of queries against the annuli that it visits."""
+    def _scan(self, visits: DataFrame, k: int, skip_own_id: bool, block_size: int) -> DataFrame:
+        """Score each annulus against the queries that visit it, a block at a time."""
         width, squared_radius = self.pivots.shape[1] - 1, self.squared_radius
 
         def score(asking: pa.Table, annulus: pa.Table) -> pa.Table:
-            greatest = np.sqrt(asking["squared_length"].to_numpy().max() * squared_radius)
+            greatest = np.sqrt(asking["squared_length"].to_numpy().max(initial=0) * squared_radius)
             exact_type = float if greatest < 2**52 else np.int64 if greatest < 2**62 else object
             return _tile_best(asking, annulus.sort_by("id"), width, exact_type, k, skip_own_id)
 
-        tile = ("annulus", "block")
-        wanted = Lookup(materialize(visits.select(*tile).distinct()), ["annulus"])
-        members = wanted.join_to(self.members.select("annulus", "id", "vector"), "inner")
-        asking = visits.select(*tile, "query_id", "vector", "squared_length", "least_score")
-        tiles = asking.groupBy(*tile).cogroup(members.groupBy(*tile))
+        asking, members = _in_tiles(
+            visits.select("annulus", "query_id", "vector", "squared_length", "least_score"),
+            self.members.select("annulus", "id", "vector"),
+            block_size,
+        )
+        tiles = asking.groupBy("annulus", "block").cogroup(members.groupBy("annulus", "block"))
         return tiles.applyInArrow(score, "query_id long, vec_id long, score long")
 
 
+def _in_tiles(visits: DataFrame, members: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each annulus's visits into blocks of about ``size``, and copy its members to each."""
+    counts = materialize(visits.groupBy("annulus").agg(F.count("*").alias("visitors")))
+    visited = Lookup(counts, ["annulus"], frequency="visitors")
+    blocks = F.ceil(F.col("visitors") / size)
+    dealt = F.pmod(F.xxhash64("query_id"), blocks).alias("block")
+    each = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    return (
+        visited.join_to(visits, "inner").select(*visits.columns, dealt),
+        visited.join_to(members, "inner").select(*members.columns, each),
+    )
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"),

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import search
 from forecourt.llm.search import PivotIndex, quantize
 from tests.comparing import rows_of
 from tests.llm.corpus import with_clashes
@@ -56,6 +57,28 @@ def test_clustered_vectors_leave_most_annuli_unread(spark, monkeypatch):
     assert sum(visited) < 20 * index.annuli.count() / 4
 
 
+def test_an_annulus_is_copied_only_for_the_queries_that_visit_it(spark, monkeypatch):
+    rows, copied, in_tiles = clustered(Random(3), 400), [], search._in_tiles
+
+    def counting_tiles(*arguments):
+        asking, members = in_tiles(*arguments)
+        copied.append(members.count())
+        return asking, members
+
+    monkeypatch.setattr(search, "_in_tiles", counting_tiles)
+    index = PivotIndex.build(vectors(spark, rows), annulus_size=25)
+    found = index.search(vectors(spark, rows), k=3, query_block=25)
+    assert rows_of(found) == best_by_brute_force(rows, rows, 3, skip_own_id=False)
+    assert max(copied) <= 4 * len(rows)
+
+
+def test_blocks_of_one_query_of_which_some_stay_empty(spark):
+    rows = clustered(Random(4), 40)
+    index = PivotIndex.build(vectors(spark, rows), annulus_size=10)
+    found = index.search(vectors(spark, rows), k=2, query_block=1)
+    assert rows_of(found) == best_by_brute_force(rows, rows, 2, skip_own_id=False)
+
+
 def test_scores_beyond_double_precision_and_fewer_rows_than_k(spark):
     rows = [(n, [2**30 + 1, n]) for n in range(5)]
     found = PivotIndex.build(vectors(spark, rows), annulus_size=2).search(vectors(spark, rows), k=9)
