@@ -8,15 +8,25 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha1
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forecourt.llm.batches import batch_column
 from forecourt.llm.columns import text_or_empty
-from forecourt.llm.warc_records import Gap, Record, gzip_record, labelled, salvage, unlabelled
+from forecourt.llm.warc_records import (
+    Gap,
+    Record,
+    first_record_in,
+    gzip_record,
+    labelled,
+    salvage,
+    unlabelled,
+)
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.rows import measure
 from forecourt.session import shuffle_tasks
@@ -126,7 +136,9 @@ def write_archives(
     return written
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 256 << 20, piece_bytes: int = 2 << 30
+) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files in a folder, and one per gap.
 
     A record must pass its gzip checksum, header, length and block digest checks. Bytes that do not
@@ -136,12 +148,45 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256
     ``payload`` is what follows the HTTP headers, or else the whole block. For a revisit it is
     null, while ``payload_bytes`` and ``payload_digest`` (hex SHA-1) describe the payload referred
     to. ``page_id`` and ``refers_to`` are null in archives from other writers. An empty folder or
-    file gives no rows. A task streams one file at a time and holds one record.
+    file gives no rows.
+
+    A task holds one record at a time. A file above ``piece_bytes`` is cut between records into
+    pieces of about that size for several tasks; finding a cut rereads ``max_record_bytes``.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.option("recursiveFileLookup", True).load(folder).select("path", "length")
-    read = partial(_read_files, max_record_bytes=max_record_bytes)
-    return files.mapInArrow(read, from_arrow_schema(_ENTRY))
+    is_large = F.col("length") > piece_bytes
+    pieces = files.where(~is_large).selectExpr("path", "0L AS start", "length AS end")
+    large = files.where(is_large)
+    if tasks := measure(large, pieces=F.sum(F.ceil(F.col("length") / piece_bytes)))["pieces"]:
+        pieces = pieces.union(_pieces(large, piece_bytes, max_record_bytes, tasks))
+    read = partial(_read_pieces, max_record_bytes=max_record_bytes)
+    return pieces.mapInArrow(read, from_arrow_schema(_ENTRY))
+
+
+def _pieces(files: DataFrame, piece_bytes: int, max_record_bytes: int, tasks: int) -> DataFrame:
+    """``path``, ``start`` and ``end`` of pieces that divide no record and no gap."""
+
+    def cut_after(path: str, size: int, mark: int) -> int | None:
+        if not mark:
+            return 0
+        with _opened(path) as file:
+            return first_record_in(file, range(mark, mark + piece_bytes), size, max_record_bytes)
+
+    def cuts(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(cut_after, *(column.to_pylist() for column in columns)), pa.int64())
+
+    marks = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    start = batch_column(cuts, "long", F.col("path"), F.col("length"), F.col("mark"))
+    marked = files.withColumn("mark", F.explode(marks)).repartition(tasks)
+    starts = materialize(marked.withColumn("start", start)).where(F.isnotnull("start"))
+    end = F.coalesce(F.lead("start").over(Window.partitionBy("path").orderBy("start")), "length")
+    return starts.select("path", "start", end.alias("end")).repartition(tasks)
+
+
+def _opened(location: str) -> BinaryIO:
+    storage, path = resolve(location)
+    return io.BufferedReader(storage.open_input_file(path), 1 << 20)
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -166,16 +211,15 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
     return gzip_record(fields, _HTTP_HEADER % page["size"] + (page["payload"] or b""), level)
 
 
-def _read_files(
+def _read_pieces(
     batches: Iterable[pa.RecordBatch], max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
-    for listed in (row for batch in batches for row in batch.to_pylist()):
-        storage, path = resolve(listed["path"])
-        with io.BufferedReader(storage.open_input_file(path), 1 << 20) as file:
-            for found in salvage(file, listed["length"], max_record_bytes):
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        with _opened(piece["path"]) as file:
+            for found in salvage(file, piece["end"], max_record_bytes, piece["start"]):
                 place = {"offset": found.start, "length": found.end - found.start}
-                held.append({"file": listed["path"], **place, **_described(found)})
+                held.append({"file": piece["path"], **place, **_described(found)})
                 held_bytes += _ENTRY_BYTES + len(held[-1].get("payload", b""))
                 if held_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, _ENTRY)

@@ -56,13 +56,15 @@ def unlabelled(digest: str) -> str | None:
     return None
 
 
-def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
-    """Records and gaps that together cover every byte of a gzipped, plain or mixed file once.
+def salvage(
+    file: BinaryIO, size: int, max_record_bytes: int, start: int = 0
+) -> Iterator[Record | Gap]:
+    """Records and gaps that cover every byte from ``start`` to ``size`` once, gzipped or plain.
 
     After a failed check, reading goes on at the next gzip member or version line that does start
     a valid record. Memory is bounded by ``max_record_bytes``; a longer record is a gap.
     """
-    place, gap = 0, None
+    place, gap = start, None
     while place < size:
         try:
             record = _record_at(file, place, size, max_record_bytes)
@@ -78,6 +80,19 @@ def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record
         yield gap
 
 
+def first_record_in(file: BinaryIO, places: range, size: int, max_record_bytes: int) -> int | None:
+    """The first of these places at which a record starts, and the file can be cut; None if none.
+
+    A payload may itself be an archive, whose records look like the file's own. The search begins
+    one longest record early, so that it has left any such payload when it reaches the places.
+    """
+    end = min(places.stop + max_record_bytes, size)
+    for found in salvage(file, end, max_record_bytes, max(places.start - max_record_bytes, 0)):
+        if isinstance(found, Record) and found.start >= places.start:
+            return found.start if found.start in places else None
+    return None
+
+
 def _next_start(file: BinaryIO, place: int, size: int) -> int:
     for start in range(place, size, _SEARCH_BYTES):
         file.seek(start)
@@ -92,14 +107,14 @@ def _record_at(file: BinaryIO, start: int, size: int, limit: int) -> Record:
     data = file.read(_READ_BYTES)
     if data.startswith(_GZIP_MAGIC):
         data, end = _inflate(file, data, limit)
+        _require_room(start, end, size, limit)
         fields, block_start, length = _header(data)
     else:
         while _BLANK_LINE not in data and len(data) < min(_MAX_HEADER_BYTES, size - start):
             data += file.read(len(data))
         fields, block_start, length = _header(data)
         end = start + length
-        if end > size or length > limit:
-            raise ValueError("the record is cut off or too long")
+        _require_room(start, end, size, limit)
         data = data[:length] + file.read(max(length - len(data), 0))
     if len(data) != length or not data.endswith(_BLANK_LINE):
         raise ValueError("the record does not end where its length says")
@@ -109,6 +124,11 @@ def _record_at(file: BinaryIO, start: int, size: int, limit: int) -> Record:
     return Record(start, end, fields, block)
 
 
+def _require_room(start: int, end: int, size: int, limit: int) -> None:
+    if end > size or end - start > limit:
+        raise ValueError("the record is cut off or too long")
+
+
 def _inflate(file: BinaryIO, data: bytes, limit: int) -> tuple[bytes, int]:
     """The content of the member that ``data`` begins, and where it ends. Its CRC is checked."""
     member = zlib.decompressobj(_GZIP_FRAMING)

@@ -9,9 +9,10 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm.warc import read_archives, write_archives
-from forecourt.llm.warc_records import Gap, Record, gzip_record, salvage
+from forecourt.llm.warc_records import Gap, Record, first_record_in, gzip_record, salvage
 from tests.building import frame
 from tests.comparing import in_any_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -55,6 +56,36 @@ def test_every_untouched_record_is_recovered_and_no_block_is_altered(zipped, hit
     assert set(untouched) <= set(blocks) <= set(BLOCKS) and len(set(blocks)) == len(blocks)
 
 
+ARCHIVED_ARCHIVE = member(9, b"".join(MEMBERS) + gzip.decompress(MEMBERS[-1]))
+WHOLE_PARTS = [*MEMBERS, ARCHIVED_ARCHIVE]
+WHOLE_PARTS += [gzip.decompress(part) for part in WHOLE_PARTS]
+PARTS = [*WHOLE_PARTS, *(part[: len(part) * 3 // 4] for part in WHOLE_PARTS), bytes(30_000)]
+LONGEST_RECORD = 8000
+
+
+@REPEATABLE
+@given(st.lists(st.sampled_from(PARTS), min_size=1, max_size=20), st.integers(500, 20_000))
+def test_pieces_hold_what_the_whole_file_holds_even_with_archives_as_payloads(parts, step):
+    content = b"".join(parts)
+    file, size = io.BytesIO(content), len(content)
+    marks = range(step, size, step)
+    cuts = [first_record_in(file, range(mark, mark + step), size, LONGEST_RECORD) for mark in marks]
+    pieces = pairwise([0, *filter(None, cuts), size])
+    found = [part for start, end in pieces for part in salvage(file, end, LONGEST_RECORD, start)]
+    whole = salvaged(content, LONGEST_RECORD)
+    assert [(type(part), *part[:2]) for part in found] == [(type(part), *part[:2]) for part in whole]
+
+
+def test_a_large_damaged_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(b"".join(Random(2).choices(PARTS, k=200)))
+    (tmp_path / "small.warc.gz").write_bytes(MEMBERS[0])
+    whole = read_archives(spark, str(tmp_path), LONGEST_RECORD)
+    split = read_archives(spark, str(tmp_path), LONGEST_RECORD, piece_bytes=25_000)
+    assert rows_of(split.drop("problem")) == rows_of(whole.drop("problem"))
+    shares = split.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in shares) < whole.count() / 4
+
+
 def test_a_record_over_the_limit_is_quarantined_without_being_inflated():
     gap, record = salvaged(member(1, bytes(9_000_000)) + MEMBERS[-1], limit=1000)
     assert (gap.problem, record.block) == ("the record is too long", b"z")
