@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every vertex takes the name of the first vertex in its neighbourhood under a new
-hash order, and links inside a name disappear. The graph shrinks by a constant factor per pass
-whatever its shape, so long chains and hubs both finish in a logarithmic number of passes.
+In each pass every vertex takes the name of the first vertex in its neighbourhood under a hash
+order, and links inside a name disappear. A new order shrinks the graph by a constant factor
+whatever its shape, so long chains finish in a logarithmic number of passes. Each order serves two
+passes, which is enough for a hub with any number of spokes.
 """
 
 from collections.abc import Iterator
@@ -41,13 +42,13 @@ def _contracted(members: DataFrame, links: DataFrame) -> DataFrame:
 def _contractions(links: DataFrame) -> Iterator[Lookup]:
     """The renaming made by each pass, until no link is left."""
     ends = ("vertex", "other")
-    for seed in count():
+    for passes in count():
         between_names = links.where(F.col("vertex") != F.col("other"))
         undirected = between_names.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
         links = materialize(undirected.distinct())
         if links.isEmpty():
             return
-        first_end = F.least(*[_ranked(end, seed) for end in ends]).alias("first_end")
+        first_end = F.least(*[_ranked(end, passes // 2) for end in ends]).alias("first_end")
         leaders = (
             links.select(F.explode(F.array(*ends)).alias("_old"), first_end)
             .groupBy("_old")

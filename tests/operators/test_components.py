@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from forecourt.operators.components import connected_groups
+from forecourt.operators.components import _contractions, connected_groups
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -29,3 +29,8 @@ def test_groups_follow_chains_of_any_length(spark, graph):
     found = connected_groups(members, frame(spark, "vertex int, other int", GRAPHS[graph]), "name")
     expected = [(-vertex, -max(group), len(group)) for vertex, group in groups.items()]
     assert rows_of(found) == sorted(expected)
+
+
+def test_hubs_of_any_size_take_two_passes(spark):
+    spokes = spark.range(10, 50_000).selectExpr("id AS vertex", "id % 10 AS other")
+    assert len(list(_contractions(spokes))) == 2
