@@ -73,7 +73,8 @@ def test_pieces_hold_what_the_whole_file_holds_even_with_archives_as_payloads(pa
     pieces = pairwise([0, *filter(None, cuts), size])
     found = [part for start, end in pieces for part in salvage(file, end, LONGEST_RECORD, start)]
     whole = salvaged(content, LONGEST_RECORD)
-    assert [(type(part), *part[:2]) for part in found] == [(type(part), *part[:2]) for part in whole]
+    assert [(type(part), part.end) for part in found] == [(type(part), part.end) for part in whole]
+    assert [part.start for part in found] == [part.start for part in whole]
 
 
 def test_a_large_damaged_file_is_read_by_many_tasks(spark, tmp_path):
