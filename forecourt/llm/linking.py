@@ -1,14 +1,12 @@
 """Turning links between documents into groups."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_groups
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_result
 
 LINKS = "id long, other long"
 
@@ -32,25 +30,16 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.R
     return pa.record_batch({"id": ids[linked], "other": ids[roots[linked]]})
 
 
-def linked_groups(links: DataFrame, task_links: int) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """Each ``id`` that has a link, with ``group``: the smallest id that it reaches.
 
-    Up to ``task_links`` links are resolved by one task. More are contracted across the cluster,
-    which gives the same groups in a logarithmic number of passes.
+    The links are contracted across the cluster, however few they are. No task holds a whole group.
     """
-    links = materialize(links.distinct())
-    if links.count() <= task_links:
-        return materialize(links.coalesce(1).mapInArrow(_resolve, "id long, group long"))
-    ends = links.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    groups = connected_groups(
-        ends.withColumn("vertex", F.col("id")), links.withColumnRenamed("id", "vertex"), "id"
-    )
-    return materialize(groups.select("id", F.col("group_key").alias("group")))
-
-
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.column_stack([batch["id"], batch["other"]]) for batch in batches]
-    if links:
-        ids, places = np.unique(np.concatenate(links).ravel(), return_inverse=True)
-        roots = smallest_reachable(len(ids), places[0::2], places[1::2])
-        yield pa.record_batch({"id": ids, "group": ids[roots]})
+
+    def contract() -> DataFrame:
+        stored = materialize(links.distinct()).withColumnRenamed("id", "vertex")
+        ends = stored.select(F.explode(F.array("vertex", "other")).alias("id")).distinct()
+        groups = connected_groups(ends.withColumn("vertex", F.col("id")), stored, "id")
+        return groups.select("id", F.col("group_key").alias("group"))
+
+    return materialize_result(links.sparkSession, contract)

@@ -5,13 +5,17 @@ may be similar into neighbourhoods, and links are confirmed inside each neighbou
 sets. No list of pairs is ever made: a task gives at most one link for each document that it holds.
 
 A neighbourhood too large for a task is cut into blocks, each of which also gets its most central
-document. Those that connect to this centre are in one group and need not meet each other, so a
-flood of near copies costs linear time. The rest are *open*, unless they have too many shingles of
-their own to be linked with anything. An open document meets the members of its leaves, which keeps
-a long chain of versions linear too, and if it is in a crowd it also meets every crowded block.
+document. Documents that are connected so far form a *cluster* and need not meet each other, so a
+flood of near copies costs linear time. Those that share too few shingles with other clusters are
+set aside. While that makes progress on a large crowd, the rest are dealt again around a new centre,
+which settles further floods. Whatever is then outside the largest cluster is *open*. An open
+document meets the members of its leaves, which keeps a long chain of versions linear too, and if it
+is in a crowd it also meets every crowded block.
 """
 
 from dataclasses import dataclass
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from forecourt.llm.linking import LINKS, linked_groups, spanning_links
 from forecourt.llm.words import Sequences, Words, scramble, shingle_sets
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ranking import top_k_per_group
+from forecourt.operators.rows import measure
 from forecourt.sources.scratch import materialize, materialize_result
 
 # A document counts as this many shingles more than it has, which bounds the documents in a block.
@@ -34,6 +39,12 @@ _DOCUMENT_WEIGHT = 1024
 # Intersections are counted over this many distinct shingles at a time.
 _SLAB_SHINGLES = 2048
 
+# Up to this many open blocks meet all others, which costs no more than dealing them again.
+_FEW_OPEN_BLOCKS = 4
+
+# Dealing stops when it leaves more than this share of the open blocks.
+_STALLED_SHARE = 0.9
+
 _SET_KEY = ("n_shingles", "sum", "scrambled_sum")
 
 
@@ -46,8 +57,8 @@ class NearDuplicateRules:
     at least ``percent`` of the union. A link right at that bound is found with chance ``recall``
     or better; closer pairs are all but certain. Shingles are compared by 64-bit hash.
 
-    The other fields only bound the work of a task: the members of a leaf, the shingles in a block,
-    and the links that one task resolves.
+    The other fields only bound the work of a task: the members of a leaf and the shingles in a
+    block.
     """
 
     shingle_words: int = 5
@@ -55,7 +66,6 @@ class NearDuplicateRules:
     recall: float = 0.999
     leaf_size: int = 64
     block_shingles: int = 1 << 20
-    task_links: int = 1 << 20
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or not 0 < self.recall < 1:
@@ -128,11 +138,11 @@ def _components(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     forest = Forest.for_recall(rules.percent / 100, rules.recall, rules.leaf_size)
     found = forest.candidates(sets.select("id", "signature"))
     members = materialize(
-        linked_groups(found.links, rules.task_links)
+        linked_groups(found.links)
         .join(sets.select("id", "n_shingles"), "id")
         .join(found.crowded, "id", "left")
     )
-    groups = linked_groups(_confirmed_links(members, found.leaves, texts, rules), rules.task_links)
+    groups = linked_groups(_confirmed_links(members, found.leaves, texts, rules))
 
     shared_sets = (
         sets.join(groups, "id", "left")
@@ -162,56 +172,107 @@ def _confirmed_links(
     members: DataFrame, leaves: DataFrame, texts: DataFrame, rules: NearDuplicateRules
 ) -> DataFrame:
     """Links that connect exactly what the true links among the candidates connect."""
-    neighbourhoods = members.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.min("n_shingles").alias("smallest"),
-        _block_count(F.lit(True), rules).alias("blocks"),
-        F.max_by("id", F.struct("centrality", "id")).alias("centre"),
-    )
-    members = Lookup(materialize(neighbourhoods), ["group"], frequency="size").join_to(members)
-    members = materialize(members.join(_one_per_id(texts, F.col("text")), "id"))
+    members = _with_centres(members, rules).join(_one_per_id(texts, F.col("text")), "id")
+    members = materialize(members)
+    links = _links_within_blocks(members, rules, deal=0)
 
-    every_block = F.when(F.col("id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    tile = F.explode(every_block.otherwise(F.array(_dealt("blocks"))))
-    links = materialize(_compare_tiles(members.withColumn("tile", tile), rules))
-
-    divided = members.where(F.col("blocks") > 1)
-    if divided.isEmpty():
+    left = members.where(F.col("blocks") > 1)
+    if left.isEmpty():
         return links
-    is_open = F.coalesce("other", "id") != F.col("centre")
-    divided = materialize(divided.join(links, "id", "left").withColumn("is_open", is_open))
-    if divided.where("is_open").isEmpty():
+    cluster = F.coalesce("other", "id").alias("cluster")
+    left = materialize(left.join(links, "id", "left").select(*left.columns, cluster))
+    if left.where(F.col("cluster") != F.col("centre")).isEmpty():
         return links
-    left = _without_loners(divided, rules)
-    crowded = left.where(F.isnotnull("centrality"))
-    tiles = _leaf_tiles(left, leaves).union(_crowd_tiles(crowded, rules))
-    return links.union(_compare_tiles(tiles, rules))
+
+    open_before = inf
+    for deal in count(1):
+        left = _able_to_link(left, rules)
+        if left.isEmpty():
+            return links
+        marked = _with_open_marked(left)
+        crowded = marked.where(F.isnotnull("centrality"))
+        open_now = _open_blocks_of_large_crowds(crowded, rules)
+        if not 0 < open_now <= _STALLED_SHARE * open_before:
+            tiles = _leaf_tiles(marked, leaves).union(_crowd_tiles(crowded, rules))
+            return links.union(_compare_tiles(tiles, rules))
+        left, more_links = _dealt_again(left, rules, deal)
+        links, open_before = links.union(more_links), open_now
+
+
+def _with_centres(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """Add each neighbourhood's ``size``, ``smallest`` set, ``blocks`` and ``centre``."""
+    measures = {
+        "size": F.count("*"),
+        "smallest": F.min("n_shingles"),
+        "blocks": _block_count(F.lit(True), rules),
+        "centre": F.max_by("id", F.struct("centrality", "id")),
+    }
+    found = members.groupBy("group").agg(*[value.alias(name) for name, value in measures.items()])
+    return Lookup(materialize(found), ["group"], frequency="size").join_to(members.drop(*measures))
+
+
+def _links_within_blocks(members: DataFrame, rules: NearDuplicateRules, deal: int) -> DataFrame:
+    every_block = F.when(F.col("id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = F.explode(every_block.otherwise(F.array(_dealt("blocks", deal))))
+    return materialize(_compare_tiles(members.withColumn("tile", tile), rules))
 
 
-def _without_loners(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Leave out the documents that no set in their neighbourhood could be linked with.
+def _dealt_again(
+    members: DataFrame, rules: NearDuplicateRules, deal: int
+) -> tuple[DataFrame, DataFrame]:
+    """Compare new blocks around new centres. Gives the members' merged clusters, and the links."""
+    unless_used = F.col("centrality") * (F.col("id") != F.col("centre")).cast("int")
+    members = _with_centres(members.withColumn("centrality", unless_used), rules)
+    links = _links_within_blocks(members, rules, deal)
+    clusters = linked_groups(links.union(members.select("id", "cluster"))).toDF("id", "cluster")
+    return materialize(members.drop("cluster").join(clusters, "id")), links
 
-    At best another set holds all the shingles that a document shares at all, and is no larger than
-    those or than the neighbourhood's smallest set.
+
+def _able_to_link(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """Leave out the documents that no set of another cluster could be linked with.
+
+    At best such a set holds all the shingles that a document shares with other clusters, and is no
+    larger than those or than the neighbourhood's smallest set.
     """
 
     def listed(texts: pa.Array) -> pa.Array:
         shingles, offsets = rules.sets_of(texts)
         return lists_of(shingles.view(np.int64), np.diff(offsets))
 
-    unshared = (
-        members.withColumn("set", batch_column(listed, "array<long>", F.col("text")))
-        .select("group", "id", F.explode("set").alias("shingle"))
-        .groupBy("group", "shingle")
-        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+    sets = members.withColumn("set", batch_column(listed, "array<long>", F.col("text")))
+    held = sets.select("group", "cluster", "id", F.explode("set").alias("shingle"))
+    across_clusters = materialize(
+        held.groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), (F.min("cluster") < F.max("cluster")).alias("spans"))
+        .where("spans")
+        .drop("spans")
+    )
+    counts = (
+        Lookup(across_clusters, ["group", "shingle"], frequency="holders")
+        .join_to(held.drop("cluster"), "inner")
         .groupBy("id")
-        .agg(F.count("*").alias("own"))
+        .agg(F.count("*").alias("shared"))
     )
-    own = F.zeroifnull("own")
-    shared = F.col("n_shingles") - own
-    may_link = 100 * shared >= rules.percent * (own + F.greatest(shared, "smallest"))
-    return materialize(members.join(unshared, "id", "left").where(may_link))
+    shared = F.col("shared")
+    least_union = F.col("n_shingles") - shared + F.greatest(shared, "smallest")
+    may_link = 100 * shared >= rules.percent * least_union
+    return materialize(members.join(materialize(counts), "id").where(may_link).drop("shared"))
+
+
+def _with_open_marked(members: DataFrame) -> DataFrame:
+    """Add ``is_open``: whether a member is outside the largest cluster of its neighbourhood."""
+    clusters = members.groupBy("group", "cluster").count()
+    largest = clusters.groupBy("group").agg(
+        F.max_by("cluster", F.struct("count", "cluster")).alias("largest"),
+        F.sum("count").alias("left"),
+    )
+    joined = Lookup(materialize(largest), ["group"], frequency="left").join_to(members)
+    return joined.select(*members.columns, (F.col("cluster") != F.col("largest")).alias("is_open"))
+
+
+def _open_blocks_of_large_crowds(crowded: DataFrame, rules: NearDuplicateRules) -> int:
+    crowds = crowded.groupBy("group").agg(_block_count(F.col("is_open"), rules).alias("blocks"))
+    return measure(crowds.where(F.col("blocks") > _FEW_OPEN_BLOCKS), total=F.sum("blocks"))["total"]
 
 
 def _leaf_tiles(members: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -250,8 +311,8 @@ def _block_count(counted: Column, rules: NearDuplicateRules) -> Column:
     return F.least(F.ceil(F.sum(weight) / rules.block_shingles), F.count_if(counted))
 
 
-def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id"), blocks)
+def _dealt(blocks: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(deal)), blocks)
 
 
 def _compare_tiles(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:

@@ -104,6 +104,19 @@ def test_a_flood_of_near_copies_is_settled_by_meeting_its_original(spark, monkey
     assert found.where("kept").count() == 1
 
 
+def test_two_floods_from_one_template_are_settled_without_meeting_each_other(spark, monkeypatch):
+    chance = Random(4)
+    template = some_words(chance, 100)
+    originals = [template + some_words(chance, 20) for _ in range(2)]
+    floods = [changed(chance, words, 3 * bool(copy)) for words in originals for copy in range(1000)]
+    rows = numbered(chance, list(map(" ".join, floods)))
+    rules = NearDuplicateRules(shingle_words=4, leaf_size=8, block_shingles=100_000)
+    monkeypatch.delattr("forecourt.llm.near_duplicates._crowd_tiles")
+    found = group_near_duplicates(documents(spark, rows), rules)
+    expected = [(n, min(flood)[0]) for flood in (rows[:1000], rows[1000:]) for n, _ in flood]
+    assert rows_of(found, "doc_id", "component_id") == sorted(expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (4, None), (6, None), (None, "a b"), (None, "c")]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
@@ -127,8 +140,7 @@ def test_a_long_shuffled_chain_is_one_group():
     assert not smallest_reachable(5000, order[:-1], order[1:]).any()
 
 
-@pytest.mark.parametrize("task_links", [2, 1000])
-def test_links_give_the_same_groups_in_one_task_and_in_many(spark, task_links):
+def test_linked_ids_are_grouped_under_the_smallest(spark):
     links = frame(spark, "id bigint, other bigint", [(9, 4), (4, 7), (7, 2), (8, 5), (8, 5)])
     expected = [(2, 2), (4, 2), (5, 5), (7, 2), (8, 5), (9, 2)]
-    assert rows_of(linked_groups(links, task_links)) == expected
+    assert rows_of(linked_groups(links)) == expected
