@@ -31,7 +31,7 @@ def results(request, spark):
             session.conf.set(*setting)
         return JOBS[name](session, data_dir).toArrow()
 
-    selected = request.session.items
+    selected = [test for test in request.session.items if test.path == request.path]
     cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
     futures, pool = {}, ThreadPoolExecutor(5)
     for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases):
