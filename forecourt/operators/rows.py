@@ -1,7 +1,8 @@
 """Filtering, reshaping and de-duplicating rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from forecourt.functions.text import strip_text
 from forecourt.schemas import Schema
 from forecourt.session import shuffle_tasks
 
+# The column that ``in_groups`` adds: rows with the same value are in the same task.
+PLACE = "_place"
+
+# A task of ``in_groups`` holds about this many rows, and no group above a quarter of that.
+ROWS_PER_TASK = 250_000
+
 _COPIES_PER_CHUNK = 10_000
 _MAX_LISTED_VALUES = 1000
 
@@ -55,19 +62,67 @@ def drop_empty_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     return df.where(~is_empty_row(name for name in df.columns if name not in ignore))
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of equal rows, nulls being equal.
+def in_groups(
+    df: DataFrame, keys: Sequence[Column | str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` after bringing the rows that agree on all ``keys`` together, in small tasks.
 
-    Copies are combined before the shuffle. Grouping on one struct hashes the row in one go,
-    which is markedly faster than hashing many text columns in turn.
-    """
-    return df.select(F.struct("*").alias("row")).distinct().select("row.*")
+    ``step`` must group by ``PLACE`` as well as by its own keys, and then needs no further shuffle.
 
+    Keys run from coarse to fine, like file, station and row. Rows are dealt by the first, and only
+    a group too large for that is cut by the next. Neighbours thus stay neighbours, and compress
+    several times better than scattered rows, both in the shuffle and in what is written from it.
+    A group that no key cuts down goes to ``step`` where it lies, to be combined before it moves.
 
-def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """The distinct rows, each with its number of copies in column ``name``."""
-    rows = df.select(F.struct("*").alias("row"))
-    return rows.groupBy("row").agg(F.count("*").alias(name)).select("row.*", name)
+    ``df`` is read now to size the groups, at most once per key, so pass a stored table.
+    """
+    place = F.xxhash64(keys[0])
+    large = _large_groups(df, place)
+    row_count = large.pop(None, 0)
+    for depth in range(2, len(keys) + 1):
+        if large:
+            is_cut, finer = place.isin(*large), F.xxhash64(*keys[:depth], F.lit(depth))
+            place = F.when(is_cut, finer).otherwise(place)
+            large = _large_groups(df.where(is_cut), finer)
+            large.pop(None, 0)
+    placed = df.withColumn(PLACE, place)
+    if not row_count:
+        return step(placed.repartition(PLACE))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
+    if not large:
+        return step(placed.repartition(tasks, PLACE))
+    is_flood = F.col(PLACE).isin(*large)
+    dealt = placed.where(~is_flood).repartition(tasks, PLACE)
+    return step(dealt).union(step(placed.where(is_flood)))
+
+
+def _large_groups(df: DataFrame, place: Column) -> dict[int | None, int]:
+    """The sizes of the groups that must be cut; under None the table's, if it is that large."""
+    sizes = df.select(place.alias(PLACE)).rollup(PLACE).count()
+    return dict(sizes.where(F.col("count") > ROWS_PER_TASK // 4).collect())
+
+
+def drop_duplicate_rows(df: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """Keep one of each set of equal rows, nulls being equal. See ``count_copies``."""
+    return count_copies(df, "_copies", near).drop("_copies")
+
+
+def count_copies(df: DataFrame, name: str = "copies", near: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, each with its number of copies in column ``name``.
+
+    Copies are combined before the shuffle. Where most rows are distinct that only fills memory;
+    name the columns that neighbouring rows share as ``near``, to compare them ``in_groups``.
+
+    Grouping on one struct hashes the row in one go, which is markedly faster than hashing many
+    text columns in turn.
+    """
+    if near and not df.isStreaming:
+        keys = [*near, F.struct("*")]
+        return in_groups(df, keys, lambda rows: count_copies(rows, name).drop(PLACE))
+    place = [PLACE] if PLACE in df.columns else []
+    values = [F.col(f"`{column}`") for column in df.columns if column != PLACE]
+    rows = df.select(*place, F.struct(*values).alias("row"))
+    return rows.groupBy(*place, "row").agg(F.count("*").alias(name)).select("row.*", *place, name)
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

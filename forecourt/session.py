@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
 # On one machine, tasks are small and share a heap, so Spark's 64 MB memory pages are mostly waste.
 LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.shuffle.partitions": "8"}
 
+# A task writes this many partition folders side by side before it falls back on sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

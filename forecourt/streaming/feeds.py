@@ -1,6 +1,6 @@
 """Streams over feed folders, and backfilling a stream from an archived table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.times import period_number
-from forecourt.operators.rows import covering_filter, drop_duplicate_rows
+from forecourt.operators.rows import (
+    PLACE,
+    covering_filter,
+    drop_duplicate_rows,
+    in_groups,
+    union_batches,
+)
 from forecourt.plans.feed import UPDATE_COLUMNS, usable_updates
 from forecourt.schemas import Schema, ddl
+from forecourt.session import UNSORTED_WRITES, session_settings
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store, Table
@@ -20,6 +27,12 @@ Writer = Callable[[DataFrame, Store], DataStreamWriter]
 
 DELIVERIES = 3
 
+# Two tables that are dealt alike by one of their join keys need not be shuffled again.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# A backlog and a batch's new rows are working copies of the whole feed, and worth packing tightly.
+_TIGHTLY_PACKED = {"spark.sql.parquet.compression.codec": "zstd"}
+
 SEEN_UPDATES = Table(
     "seen_updates", {"published_day": "int", "update_id": "bigint"}, order_by=("published_day",)
 )
@@ -34,22 +47,42 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
 
 
 def first_arrivals(
-    store: Store, seen: Table, additions: Callable[[DataFrame], Additions]
+    store: Store,
+    seen: Table,
+    additions: Callable[[DataFrame], Additions],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    derived: Mapping[str, Column] | None = None,
 ) -> Callable[[DataFrame], Additions]:
     """Make ``additions`` get each row once, however often and however late its copies come.
 
     The columns of ``seen`` identify a row, and the table is committed with the additions. It is
     sorted by a scope that all copies share, such as their day or file. A batch reads only the row
     groups of its own scopes, so its cost does not grow with history and no watermark is needed.
+
+    ``prepare`` is applied to the new rows after the shuffle. If it adds or changes columns of
+    ``seen``, ``derived`` says how they follow from a row as it arrives.
     """
     (scope,) = seen.order_by
     identity = [name for name in seen.schema if name != scope]
+    arriving = {name: F.col(name) for name in seen.schema} | dict(derived or {})
+    keys = [
+        F.when(F.isnull("_seen"), arriving[name]).otherwise(F.col("_seen")[name])
+        for name in (scope, *identity)
+    ]
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        arrived = drop_duplicate_rows(rows.where(F.isnull("_seen")).drop("_seen"))
+        identified = arrived.withColumns({name: arriving[name] for name in identity})
+        earlier = rows.where(F.isnotnull("_seen")).select(PLACE, "_seen.*")
+        return identified.join(earlier.hint("shuffle_hash"), [PLACE, *identity], "anti")
 
     def additions_of_new_rows(batch: DataFrame) -> Additions:
-        new = materialize(drop_duplicate_rows(batch))
+        earlier = store.read(seen)
         if store.folders(seen):
-            earlier = store.read(seen).where(covering_filter(new, scope))
-            new = materialize(new.join(earlier, identity, "anti"))
+            earlier = earlier.where(covering_filter(batch.withColumns(arriving), scope))
+        both = union_batches([batch, earlier.select(F.struct("*").alias("_seen"))])
+        with session_settings(batch.sparkSession, _JOIN_IN_PLACE | _TIGHTLY_PACKED):
+            new = materialize(prepare(in_groups(both, keys, unseen).select(*batch.columns)))
         return {**additions(new), seen: new}
 
     return additions_of_new_rows
@@ -112,5 +145,6 @@ def _write_backlog(archive: DataFrame, root: Folder, deliveries: int) -> None:
     arrival_time = "published_at" if "published_at" in archive.columns else None
     split = archive.withColumn("delivery", delivery_number(archive, arrival_time, deliveries))
     draft = f"_drafts/backlog-{uuid4().hex[:12]}"
-    split.write.parquet(f"{root.uri}/{draft}", partitionBy="delivery")
+    with session_settings(archive.sparkSession, UNSORTED_WRITES | _TIGHTLY_PACKED):
+        split.write.parquet(f"{root.uri}/{draft}", partitionBy="delivery")
     root.move(draft, "_backlog")

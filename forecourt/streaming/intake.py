@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.functions.text import url_basename
+from forecourt.functions.text import strip_text, url_basename
 from forecourt.functions.times import month_start
 from forecourt.operators.keys import count_facts, find_orphans
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.rows import fingerprint
 from forecourt.plans.cleaning import (
     CLEAN_REPORTS,
     DEFAULT_RULES,
     CleaningRules,
+    as_raw_reports,
     read_reports,
     usable_reports,
 )
@@ -26,7 +28,7 @@ from forecourt.plans.sales import (
     require_unique_members,
     sales_placeholders,
 )
-from forecourt.schemas import COORDINATES, REPORT_COLUMNS, REPORT_TEXT
+from forecourt.schemas import COORDINATES, RAW_REPORT, REPORT_COLUMNS, REPORT_TEXT
 from forecourt.sources.inputs import read_input
 from forecourt.sources.landing import describe_landed, land_files, list_landed, read_files
 from forecourt.sources.scratch import materialize, short_lived_scratch
@@ -109,8 +111,14 @@ def clean_reports_writer(
     raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
     """Append clean reports. Fingerprints are remembered, so a repeat is dropped however late."""
-    additions = first_arrivals(store, SEEN_REPORTS, lambda batch: {CLEAN_REPORTS: batch})
-    return store_writer(usable_reports(raw, rules), store, "clean_reports", additions)
+    additions = first_arrivals(
+        store,
+        SEEN_REPORTS,
+        lambda batch: {CLEAN_REPORTS: batch},
+        prepare=lambda new: usable_reports(new, rules),
+        derived={"source_file": strip_text("source_file"), "fingerprint": fingerprint(RAW_REPORT)},
+    )
+    return store_writer(as_raw_reports(raw), store, "clean_reports", additions)
 
 
 def update_facts_writer(

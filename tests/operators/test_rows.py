@@ -67,3 +67,18 @@ def test_required_text_is_stricter_than_a_required_field(spark):
 def test_only_text_columns_are_stripped(spark):
     table = frame(spark, "a string, n int", [(" x\t", 1), (None, None)])
     assert rows_of(rows.strip_strings(table)) == in_any_order([("x", 1), (None, None)])
+
+
+def test_neighbours_stay_together_and_only_large_groups_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 40)
+    small = [(f"small {n % 5}", f"station {n}", n) for n in range(40)]
+    large = [(None, f"station {n % 8}", n) for n in range(64)]
+    busy = [(None, None, n) for n in range(200)]
+    flood = [(None, None, None)] * 99
+    table = frame(spark, "file string, station string, n int", small + large + busy * 2 + flood)
+    counted = rows.count_copies(table, near=["file", "station"])
+    assert rows_of(counted) == rows_of(rows.count_copies(table))
+    placed = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.file, row.task) for row in placed if row.file}) == 5
+    assert len({(row.station, row.task) for row in placed if row.station and not row.file}) == 8
+    assert len({row.task for row in placed if not row.station}) > 8
