@@ -39,6 +39,9 @@ CLEAN_REPORTS = Table("clean_reports", CLEAN_REPORT)
 
 REQUIRED_COLUMNS = ("servicestationname", "priceupdateddate", "price")
 
+# What neighbouring raw reports have in common, from coarse to fine. Exact repeats share both.
+REPORT_ORIGIN = ("source_file", "address")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -83,6 +86,11 @@ def as_raw_reports(table: DataFrame) -> DataFrame:
     return conform(table.withColumns(absent), RAW_REPORT)
 
 
+def distinct_reports(raw: DataFrame) -> DataFrame:
+    """The raw reports without exact repeats. ``raw`` is read to size its files, so store it."""
+    return drop_duplicate_rows(as_raw_reports(raw), near=REPORT_ORIGIN)
+
+
 def interpret_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Turn the raw columns into the clean ones without dropping any row.
 
@@ -125,7 +133,7 @@ def clean_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
     Repeats are judged on the raw text, so copies that differ in padding or file both stay.
     """
-    return conform(usable_reports(drop_duplicate_rows(as_raw_reports(raw)), rules), CLEAN_REPORT)
+    return conform(usable_reports(distinct_reports(raw), rules), CLEAN_REPORT)
 
 
 def clean_columns(

@@ -71,11 +71,12 @@ def fill_details(clean: DataFrame) -> DataFrame:
 
     Stations are sold, so a brand is the one in force on the report's day. The other details, and
     the brand of an address without a history, take their usual value. ``clean`` is read several
-    times, so pass a stored table.
+    times, so pass a stored table. Only the reports with a gap are joined to anything.
     """
+    has_gap = F.isnotnull("address") & F.greatest(*map(F.isnull, STATION_DETAILS))
     usual = usual_details(count_sightings(clean))
     usual = materialize(usual.select("address", F.struct(*STATION_DETAILS).alias("usual")))
-    rows = Lookup(usual, ["address"]).join_to(clean)
+    rows = Lookup(usual, ["address"]).join_to(clean.where(has_gap))
     brands = Lookup(materialize(brands_in_force(clean)), ["address", "price_day"])
     fills = {name: F.col(f"usual.{name}") for name in STATION_DETAILS}
     fills["brand"] = F.coalesce("in_force", fills["brand"])
@@ -85,6 +86,7 @@ def fill_details(clean: DataFrame) -> DataFrame:
         .withColumn("filled_fields", sum(filled.cast("int") for filled in is_filled))
         .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
         .select(*clean.columns, "filled_fields")
+        .union(clean.where(~has_gap).select("*", F.lit(0)))
     )
 
 

@@ -42,6 +42,7 @@ def brand_history(reports: DataFrame) -> DataFrame:
     return (
         dated.groupBy("address", "price_day", "brand")
         .agg(F.max("stated_at").alias("last_seen"))
+        .repartition("address")
         .groupBy("address", "price_day")
         .agg(F.min(F.struct(latest_first, "brand"))["brand"].alias("brand"))
         .withColumn("rebranded", ~F.col("brand").eqNullSafe(F.lag("brand").over(by_day)))

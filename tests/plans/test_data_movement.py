@@ -53,3 +53,9 @@ def test_the_cleaning_stream_does_not_scatter_reports_by_fingerprint(plans_of):
     assert shuffles_by("_place", plans)
     assert "hashpartitioning(fingerprint" not in plans
     assert "SortMergeJoin" not in plans
+
+
+def test_complete_reports_pass_by_the_joins_that_fill_gaps(plans_of):
+    plans = plans_of("fill_station_details")
+    assert shuffles_by("_place", plans)
+    assert "Union" in plans.rpartition("== Physical Plan ==")[2]
