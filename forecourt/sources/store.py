@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.rows import conform, empty_frame
 from forecourt.schemas import Schema, ddl
-from forecourt.session import concurrently
+from forecourt.session import UNSORTED_WRITES, concurrently, session_settings
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_path
 
@@ -121,7 +121,9 @@ class Store:
             for write, tables in ((self._parts_replaced, replace), (self._parts_added_to, add))
             for table, rows in (tables or {}).items()
         }
-        parts = self._parts | dict(zip(writes, concurrently(self.spark, *writes.values())))
+        is_partitioned = any(table.partition_by for table in (*(replace or ()), *(add or ())))
+        with session_settings(self.spark, UNSORTED_WRITES if is_partitioned else {}):
+            parts = self._parts | dict(zip(writes, concurrently(self.spark, *writes.values())))
         manifest = {"parts": parts, "notes": {**self.notes, **(notes or {})}}
         self._manifests.write_new_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version += 1

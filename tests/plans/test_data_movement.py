@@ -59,3 +59,17 @@ def test_complete_reports_pass_by_the_joins_that_fill_gaps(plans_of):
     plans = plans_of("fill_station_details")
     assert shuffles_by("_place", plans)
     assert "Union" in plans.rpartition("== Physical Plan ==")[2]
+
+
+def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monkeypatch):
+    writers, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        if options.get("partitionBy"):
+            writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert shuffles_by("_place", plans_of("load_star_schema"))
+    assert writers and all(writers)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
