@@ -73,3 +73,13 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
     assert shuffles_by("_place", plans_of("load_star_schema"))
     assert writers and all(writers)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_old_months",
+    ],
+)
+def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
+    assert shuffles_by("_place", plans_of(name))
