@@ -4,7 +4,7 @@ Typing and filtering look at one row at a time. Dropping exact repeats is the on
 shuffles, so there are three ways in, from the cheapest to the dearest:
 
 * ``usable_reports`` keeps the repeats, for questions whose answer they cannot change.
-* ``clean_columns`` drops them and shuffles only the columns asked for.
+* ``clean_columns`` drops them and gives only the columns asked for.
 * ``clean_prices`` gives the whole clean table.
 """
 
@@ -139,9 +139,8 @@ def clean_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 def clean_columns(
     raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Some columns of ``clean_prices``. The fingerprint stands in for the rest in the shuffle."""
-    needed = dict.fromkeys(["fingerprint", *columns])
-    return drop_duplicate_rows(usable_reports(raw, rules).select(*needed)).select(*columns)
+    """Some columns of ``clean_prices``, among which may be the raw row's ``fingerprint``."""
+    return usable_reports(distinct_reports(raw), rules).select(*columns)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

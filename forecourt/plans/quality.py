@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import Lookup
 from forecourt.operators.profiling import (
     QUARTILES,
     bad_value_rows,
@@ -17,6 +18,7 @@ from forecourt.operators.rows import (
     drop_duplicate_rows,
     drop_empty_rows,
     fingerprint,
+    measure,
     require_fields,
     strip_strings,
     union_batches,
@@ -40,6 +42,9 @@ SAMPLE_ROWS = 5
 STRATUM_SAMPLE_ROWS = 20
 SAMPLE_SEED = 42
 
+# A stratum's sample first looks at about this many times the rows that it needs.
+_STRATUM_MARGIN = 20
+
 _COLUMN = {"column_name": "string", "column_no": "int", "data_type": "string"}
 
 RAW_PREVIEW = Table("raw_preview", RAW_REPORT)
@@ -103,16 +108,21 @@ def raw_dates(raw: DataFrame, *other_columns: str) -> DataFrame:
 
 
 def sample_by_fuel_and_month(reports: DataFrame, rows: int, seed: int) -> DataFrame:
-    """The same number of fingerprinted reports, drawn repeatably, from each fuel and month."""
+    """The same number of fingerprinted reports, drawn repeatably, from each fuel and month.
+
+    Only the start of each stratum's shuffled order is sorted, unless that proves too short.
+    """
     shown = [name for name in reports.columns if name not in ("fingerprint", "fuelcode")]
     strata = with_fuel_date(materialize(require_fields(reports, ["fuelcode"])))
     order = random_order(["fingerprint"], seed)
-    sizes = strata.groupBy(*SALES_KEY).agg(F.count("*").alias("stratum_rows"))
-    return (
-        top_k_per_group(strata, SALES_KEY, order, rows, "sample_no")
-        .join(sizes, list(SALES_KEY))
-        .select(*SALES_KEY, "sample_no", "stratum_rows", *shown)
-    )
+    sizes = materialize(strata.groupBy(*SALES_KEY).agg(F.count("*").alias("stratum_rows")))
+    sized = Lookup(sizes, SALES_KEY, frequency="stratum_rows").join_to(strata, "inner")
+    rough_rank = (order[0] / 2.0**64 + 0.5) * F.col("stratum_rows")
+    start = sized.where(rough_rank <= _STRATUM_MARGIN * rows)
+    drawn = materialize(top_k_per_group(start, SALES_KEY, order, rows, "sample_no"))
+    if drawn.count() < measure(sizes, due=F.sum(F.least("stratum_rows", F.lit(rows))))["due"]:
+        drawn = top_k_per_group(sized, SALES_KEY, order, rows, "sample_no")
+    return drawn.select(*SALES_KEY, "sample_no", "stratum_rows", *shown)
 
 
 def profile_raw_reports(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt import plain_sql
 from forecourt.jobs import find_jobs
+from forecourt.plans.cleaning import read_clean
+from forecourt.plans.quality import sample_by_fuel_and_month
 from tests.building import report, write_inputs
 from tests.comparing import assert_same_table, plan_of, sql_answer
 
@@ -83,3 +85,13 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
 )
 def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
     assert shuffles_by("_place", plans_of(name))
+
+
+def test_a_sample_is_the_same_however_little_is_sorted(spark, reports_dir, monkeypatch):
+    reports = read_clean(spark, reports_dir, "fingerprint", "fuelcode", "price_day", "price")
+    samples = []
+    for margin in (1000, 4, 0):
+        monkeypatch.setattr("forecourt.plans.quality._STRATUM_MARGIN", margin)
+        samples.append(sorted(sample_by_fuel_and_month(reports, 3, seed=42).collect()))
+    assert len(samples[0]) == 3
+    assert samples[0] == samples[1] == samples[2]
