@@ -83,6 +83,7 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
         "archive_old_months",
         "station_directory",
         "adhoc_star_sql",
+        "monthly_price_and_volume",
     ],
 )
 def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
