@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.profiling import summary_rows
-from forecourt.operators.rows import count_copies, is_empty_row, repeat_rows, require_fields
+from forecourt.operators.rows import (
+    PLACE,
+    count_copies,
+    in_groups,
+    is_empty_row,
+    repeat_rows,
+    require_fields,
+)
 from forecourt.plans.cleaning import (
     CLEAN_REPORTS,
     DEFAULT_RULES,
@@ -132,19 +139,25 @@ def _total(rows: Column) -> Column:
 
 def repeated_reports(clean: DataFrame) -> DataFrame:
     """Dated reports that are equal once cleaned, with their number of copies and of files."""
-    report = F.struct(*STATION_AND_FUEL, "stated_at", "price").alias("report")
-    per_file = count_copies(require_fields(clean, ["stated_at"]).select(report, "source_file"))
-    return (
-        # Taking the least of a text makes Spark sort, and a leading hash makes that sort cheap.
-        per_file.groupBy(F.xxhash64("report"), "report")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("source_file").alias("file_count"),
-            F.min("source_file").alias("first_file"),
+    values = [*STATION_AND_FUEL, "stated_at", "price"]
+    dated = materialize(require_fields(clean, ["stated_at"]).select(*values, "source_file"))
+    report = F.struct(*values)
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        per_file = count_copies(rows.select(PLACE, report.alias("report"), "source_file"))
+        return (
+            # Taking the least of a text makes Spark sort, and a leading hash makes that sort cheap.
+            per_file.groupBy(F.xxhash64("report"), PLACE, "report")
+            .agg(
+                F.sum("copies").alias("copies"),
+                F.count("source_file").alias("file_count"),
+                F.min("source_file").alias("first_file"),
+            )
+            .where(F.col("copies") > 1)
+            .select("report.*", "copies", "file_count", "first_file")
         )
-        .where(F.col("copies") > 1)
-        .select("report.*", "copies", "file_count", "first_file")
-    )
+
+    return in_groups(dated, ["address", report], repeated)
 
 
 def cleaning_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,8 @@ def test_a_sample_is_the_same_however_little_is_sorted(spark, reports_dir, monke
         samples.append(sorted(sample_by_fuel_and_month(reports, 3, seed=42).collect()))
     assert len(samples[0]) == 3
     assert samples[0] == samples[1] == samples[2]
+
+
+def test_equal_clean_reports_are_found_in_one_shuffle(plans_of):
+    last = plans_of("surviving_duplicates").rpartition("== Physical Plan ==")[2]
+    assert last.count("hashpartitioning") == shuffles_by("_place", last) == 1
