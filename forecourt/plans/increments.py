@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import strip_text
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.rows import covering_filter, drop_duplicate_rows, strip_strings
+from forecourt.operators.rows import (
+    covering_filter,
+    drop_duplicate_rows,
+    fingerprint,
+    strip_strings,
+)
 from forecourt.plans.cleaning import clean_prices, file_month, read_reports
 from forecourt.plans.geo import locate_addresses, read_places
 from forecourt.plans.sales import FUEL_DETAILS, SALES_KEY, read_sales_members
@@ -37,11 +42,16 @@ def unloaded_files(raw: DataFrame, store: Store) -> DataFrame:
 
 
 def reports_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """The raw reports of some stored ``source_file`` names, without reading the others."""
+    """The raw reports of some stored ``source_file`` names, without reading the others.
+
+    Names are matched by fingerprint, which lets several times as many of them be broadcast. The
+    result is cheap to read again: a join that had to shuffle is stored.
+    """
     candidates = raw.where(covering_filter(files, "source_file"))
-    name = F.struct("source_file").alias("file")
+    name = fingerprint(["source_file"]).alias("file")
     wanted = Lookup(files.select(name), ["file"])
-    return wanted.join_to(candidates.select("*", name), "semi").drop("file")
+    reports = wanted.join_to(candidates.select("*", name), "semi").drop("file")
+    return reports if wanted.is_small else materialize(reports)
 
 
 def append_reports(

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt import plain_sql
 from forecourt.jobs import find_jobs
-from forecourt.plans.cleaning import read_clean
+from forecourt.plans.cleaning import read_clean, read_reports
+from forecourt.plans.increments import reports_of_files
 from forecourt.plans.quality import sample_by_fuel_and_month
+from forecourt.session import session_settings
+from forecourt.sources.scratch import materialize
 from tests.building import report, write_inputs
 from tests.comparing import assert_same_table, plan_of, sql_answer
 
@@ -103,3 +106,13 @@ def test_a_sample_is_the_same_however_little_is_sorted(spark, reports_dir, monke
 def test_equal_clean_reports_are_found_in_one_shuffle(plans_of):
     last = plans_of("surviving_duplicates").rpartition("== Physical Plan ==")[2]
     assert last.count("hashpartitioning") == shuffles_by("_place", last) == 1
+
+
+@pytest.mark.parametrize("limit", ["100", "-1"])
+def test_the_reports_of_new_files_are_read_again_without_a_shuffle(spark, reports_dir, limit):
+    raw = read_reports(spark, reports_dir)
+    files = materialize(raw.where("source_file > ' 1'").select("source_file").distinct())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        reports = reports_of_files(raw, files)
+        assert "hashpartitioning" not in plan_of(reports)
+        assert_same_table(reports, raw.where("source_file > ' 1'"))
