@@ -15,6 +15,7 @@ from forecourt.operators.rows import (
 from forecourt.plans.cleaning import (
     CLEAN_REPORTS,
     DEFAULT_RULES,
+    REPORT_ORIGIN,
     CleaningRules,
     as_raw_reports,
     clean_price_reports,
@@ -49,11 +50,16 @@ def assess_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return interpret_reports(marked, rules).withColumn("reason", reason)
 
 
+def _assess_distinct(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``assess_reports`` for each distinct raw row, with its number of ``copies``."""
+    return assess_reports(count_copies(as_raw_reports(raw), near=REPORT_ORIGIN), rules)
+
+
 def quarantine(raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Store every raw row either as a clean report or, unchanged, as a rejected one."""
     copies, reason = F.col("copies"), F.col("reason")
     dropped_row = F.when(reason.isNotNull() | (copies > 1), F.col("raw")).alias("dropped")
-    assessed = assess_reports(count_copies(as_raw_reports(raw)), rules)
+    assessed = _assess_distinct(raw, rules)
     assessed = materialize(assessed.select(*CLEAN_REPORT, copies, reason, dropped_row))
     # One copy of a row is judged and the others are repeats, but every empty row is just empty.
     judged = F.when(reason == "empty_row", copies).otherwise(1)

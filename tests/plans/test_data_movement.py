@@ -87,6 +87,7 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
         "station_directory",
         "adhoc_star_sql",
         "monthly_price_and_volume",
+        "replay_quarantined_reports",
     ],
 )
 def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
