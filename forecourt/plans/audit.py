@@ -78,8 +78,8 @@ def quarantine(raw: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULE
 
 def stage_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows entering and leaving each cleaning stage, and the null dates left, in one pass."""
-    verdicts = assess_reports(as_raw_reports(raw), rules).select(
-        "fingerprint",
+    verdicts = _assess_distinct(raw, rules).select(
+        "copies",
         F.coalesce("reason", F.lit("kept")).alias("reason"),
         F.isnull("raw.priceupdateddate").alias("null_date"),
     )
@@ -108,7 +108,7 @@ def stage_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
             }
         )
         entering = leaving
-    return summary_rows(count_copies(verdicts), rows)
+    return summary_rows(verdicts, rows)
 
 
 def score_files(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
