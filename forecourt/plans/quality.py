@@ -15,9 +15,7 @@ from forecourt.operators.profiling import (
 )
 from forecourt.operators.ranking import random_order, sample_n, top_k_per_group
 from forecourt.operators.rows import (
-    drop_duplicate_rows,
     drop_empty_rows,
-    fingerprint,
     measure,
     require_fields,
     strip_strings,
@@ -25,6 +23,7 @@ from forecourt.operators.rows import (
 )
 from forecourt.plans.cleaning import (
     clean_price_reports,
+    distinct_reports,
     file_month,
     read_clean,
     read_reports,
@@ -103,8 +102,7 @@ def raw_dates(raw: DataFrame, *other_columns: str) -> DataFrame:
     """The stripped date text, and other columns, of each distinct raw report that is not empty."""
     columns = ["priceupdateddate", *other_columns]
     reports = drop_empty_rows(raw, ignore=["source_file"])
-    marked = reports.select(fingerprint(RAW_REPORT).alias("fingerprint"), *columns)
-    return strip_strings(drop_duplicate_rows(marked).select(*columns))
+    return strip_strings(distinct_reports(reports).select(*columns))
 
 
 def sample_by_fuel_and_month(reports: DataFrame, rows: int, seed: int) -> DataFrame:

@@ -91,6 +91,7 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
         "quarantine_rejected_reports",
         "export_clean_csv",
         "cleaning_stage_audit",
+        "date_quality_counts",
     ],
 )
 def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
