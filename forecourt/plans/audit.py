@@ -113,16 +113,15 @@ def stage_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 def score_files(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per file: rows that survive, dates filled in, and reports dated outside the file's month."""
-    verdicts = assess_reports(as_raw_reports(raw), rules).select(
-        "fingerprint",
+    verdicts = _assess_distinct(raw, rules).select(
+        "copies",
         "source_file",
         F.isnull("reason").alias("kept"),
         F.when(F.isnull("reason"), F.col("stated_at").cast("date")).alias("day"),
     )
     day, rows = F.col("day"), F.col("clean_rows")
     return (
-        count_copies(verdicts)
-        .groupBy(F.struct("source_file", "day").alias("file_day"))
+        verdicts.groupBy(F.struct("source_file", "day").alias("file_day"))
         .agg(F.sum("copies").alias("raw_rows"), F.count_if("kept").alias("clean_rows"))
         .select("file_day.*", "raw_rows", "clean_rows")
         .withColumn("file_month", file_month(F.col("source_file"), rules))

@@ -93,6 +93,7 @@ def test_facts_are_written_to_their_months_without_a_sort(spark, plans_of, monke
         "cleaning_stage_audit",
         "date_quality_counts",
         "export_preview_csv",
+        "file_quality_scorecard",
     ],
 )
 def test_repeats_are_dropped_among_neighbouring_reports(plans_of, name):
