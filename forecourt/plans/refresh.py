@@ -36,7 +36,7 @@ from forecourt.plans.star_reports import price_report
 from forecourt.session import concurrently
 from forecourt.sources.csv_folders import CsvFolders
 from forecourt.sources.inputs import read_input
-from forecourt.sources.scratch import short_lived_scratch
+from forecourt.sources.scratch import materialize, short_lived_scratch
 from forecourt.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -117,6 +117,8 @@ def refresh_stages(spark: SparkSession, config: RefreshConfig) -> Iterator[Stage
     sales = folders.read(SALES_DIMENSION)
     yield Stage("sales", sales, built)
 
+    # Cleaning, the profile and the preview would each join the records to their links again.
+    raw = materialize(raw)
     clean = store.draft(CLEAN_REPORTS, clean_prices(raw, config.rules))
     staged, profiles = concurrently(
         spark,

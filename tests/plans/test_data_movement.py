@@ -123,3 +123,9 @@ def test_the_reports_of_new_files_are_read_again_without_a_shuffle(spark, report
         reports = reports_of_files(raw, files)
         assert "hashpartitioning" not in plan_of(reports)
         assert_same_table(reports, raw.where("source_file > ' 1'"))
+
+
+def test_a_refresh_joins_records_to_their_links_once(spark, plans_of, reports_dir, monkeypatch):
+    raw = read_reports(spark, reports_dir)
+    monkeypatch.setattr("forecourt.plans.refresh.ingest_monthly", lambda *_: raw)
+    assert plans_of("run_full_refresh").count("price_reports.parquet") == 1
