@@ -76,7 +76,9 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
 def describe_landed(files: DataFrame, folder: str) -> DataFrame:
     """The rows of ``list_landed`` for files given by ``stored_name`` and ``byte_count``."""
     describe = partial(tasks.describe_files, folder=Folder(files.sparkSession, folder).uri)
-    known = files.select("stored_name", "byte_count")
+    # Spark plans a task for every few dozen files, as if their content were going to be read.
+    task_count = files.sparkSession.sparkContext.defaultParallelism
+    known = files.select("stored_name", "byte_count").coalesce(task_count)
     return materialize(known.mapInArrow(describe, ddl(LANDED_FILE)))
 
 

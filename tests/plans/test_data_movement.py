@@ -11,6 +11,7 @@ from forecourt.plans.cleaning import read_clean, read_reports
 from forecourt.plans.increments import reports_of_files
 from forecourt.plans.quality import sample_by_fuel_and_month
 from forecourt.session import session_settings
+from forecourt.sources.landing import describe_landed
 from forecourt.sources.scratch import materialize
 from tests.building import report, write_inputs
 from tests.comparing import assert_same_table, plan_of, sql_answer
@@ -129,3 +130,12 @@ def test_a_refresh_joins_records_to_their_links_once(spark, plans_of, reports_di
     raw = read_reports(spark, reports_dir)
     monkeypatch.setattr("forecourt.plans.refresh.ingest_monthly", lambda *_: raw)
     assert plans_of("run_full_refresh").count("price_reports.parquet") == 1
+
+
+def test_many_landed_files_are_described_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(100, numPartitions=5 * cores)
+    listed = files.selectExpr("id || '.csv' AS stored_name", "id AS byte_count")
+    described = describe_landed(listed, str(tmp_path))
+    assert described.count() == 100
+    assert len(described.inputFiles()) <= cores
