@@ -17,11 +17,17 @@ def batch_column(
 ) -> Column:
     """The column that ``kernel`` computes, row for row, from slices of the ``inputs``."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for arrays in slices(*batch.flatten(), slice_bytes=slice_bytes):
                 yield kernel(*arrays)
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        # A worker outlives its task, and would hold on to the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     # The mark only keeps the optimiser from evaluating the kernel again for a later filter.
     return F.arrow_udf(run, returns).asNondeterministic()(
         F.struct(*[column.alias(f"input{place}") for place, column in enumerate(inputs)])
