@@ -39,7 +39,12 @@ FACT_VALUES = {
     "price": "double",
 }
 
-FUEL_DATA = Table("fuel_data", {FACT_ID: "bigint", **FACT_VALUES}, partition_by=("fuel_date",))
+FUEL_DATA = Table(
+    "fuel_data",
+    {FACT_ID: "bigint", **FACT_VALUES},
+    partition_by=("fuel_date",),
+    rebalance=False,
+)
 GEO_MAPPING = Table(
     "geo_mapping", {"address": "string", "latitude": "decimal(9,6)", "longitude": "decimal(9,6)"}
 )
@@ -172,8 +177,8 @@ def check_star(
 
 def require_valid(star: Star) -> Star:
     """The star, if ``check_star`` passes and each fact has its own id; else ``ConstraintError``."""
-    counts = materialize(count_facts(star.facts, ["address", *SALES_KEY]))
-    checks = check_star(counts, counts, star.sales, star.geo)
+    counts = [count_facts(star.facts, key) for key in (SALES_KEY, ["address"])]
+    checks = check_star(*counts, star.sales, star.geo)
     _require_passed(checks, count_bad_ids(star.facts, FACT_ID))
     return star
 

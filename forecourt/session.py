@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = {
 LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.shuffle.partitions": "8"}
 
 # A task writes this many partition folders side by side before it falls back on sorting its rows.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
 
 
 def build_session(

@@ -40,6 +40,9 @@ class Table:
     Rows appended to an unpartitioned table are packed in tiers, so the number of its parts, and of
     the times that a row is rewritten, grows with the logarithm of the number of appends. Such a
     table's parts are sorted by ``order_by``, so that a filter on it skips their other row groups.
+
+    Without ``rebalance``, a partitioned table is written with no shuffle, each task making a file
+    in each partition that it meets. That suits few partitions, filled from a scan of stored rows.
     """
 
     name: str
@@ -47,6 +50,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     order_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
 
 @dataclass(frozen=True)
@@ -159,7 +163,7 @@ class Store:
     def _write_part(self, table: Table, rows: DataFrame, tier: int = 0) -> str:
         part = f"{table.name}/part=v{self.version + 1}-{uuid4().hex[:12]}{_TIER_MARK * tier}"
         rows = conform(rows, table.schema)
-        if table.partition_by:
+        if table.partition_by and table.rebalance:
             # Rebalancing gives full-sized files and splits a partition too large for one task.
             rows = rows.hint("rebalance", *table.partition_by)
         elif table.order_by:

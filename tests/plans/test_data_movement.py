@@ -140,3 +140,7 @@ def test_many_landed_files_are_described_by_few_tasks(spark, tmp_path):
     described = describe_landed(listed, str(tmp_path))
     assert described.count() == 100
     assert len(described.inputFiles()) <= cores
+
+
+def test_facts_are_loaded_and_archived_without_a_shuffle_by_month(plans_of):
+    assert "REBALANCE" not in plans_of("archive_old_months")
