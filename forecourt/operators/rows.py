@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import strip_text
 from forecourt.schemas import Schema
 from forecourt.session import shuffle_tasks
+from forecourt.sources.scratch import materialize
 
 # The column that ``in_groups`` adds: rows with the same value are in the same task.
 PLACE = "_place"
@@ -17,6 +18,9 @@ PLACE = "_place"
 # A task of ``in_groups`` holds about this many rows, and no group above a quarter of that.
 ROWS_PER_TASK = 250_000
 
+# The Bloom filter of repeated rows has at most this many 64-bit words, whatever the table's size.
+_FILTER_WORDS = 2**20
+
 _COPIES_PER_CHUNK = 10_000
 _MAX_LISTED_VALUES = 1000
 
@@ -111,20 +115,52 @@ def count_copies(df: DataFrame, name: str = "copies", near: Sequence[str] = ())
     """The distinct rows, each with its number of copies in column ``name``.
 
     Copies are combined before the shuffle. Where most rows are distinct that only fills memory;
-    name the columns that neighbouring rows share as ``near``, to compare them ``in_groups``.
+    name the columns that neighbouring rows share as ``near``, to compare them ``in_groups``. Of a
+    table with more than one task's rows per core, only rows that may have a copy are compared.
 
     Grouping on one struct hashes the row in one go, which is markedly faster than hashing many
     text columns in turn.
     """
     if near and not df.isStreaming:
         keys = [*near, F.struct("*")]
-        return in_groups(df, keys, lambda rows: count_copies(rows, name).drop(PLACE))
+        if df.count() > ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism:
+            return _count_likely_copies(df, name, keys)
+        return _count_in_groups(df, name, keys)
     place = [PLACE] if PLACE in df.columns else []
     values = [F.col(f"`{column}`") for column in df.columns if column != PLACE]
     rows = df.select(*place, F.struct(*values).alias("row"))
     return rows.groupBy(*place, "row").agg(F.count("*").alias(name)).select("row.*", *place, name)
 
 
+def _count_in_groups(df: DataFrame, name: str, keys: Sequence[Column | str]) -> DataFrame:
+    return in_groups(df, keys, lambda rows: count_copies(rows, name).drop(PLACE))
+
+
+def _count_likely_copies(df: DataFrame, name: str, keys: Sequence[Column | str]) -> DataFrame:
+    """``count_copies`` that shuffles a short hash of each row, and few whole rows.
+
+    The hashes that occur twice make a Bloom filter. A row that the filter lacks has no copy and
+    stays where it is. The others are compared whole, so a collision costs only a little work.
+    """
+    row_hash = F.pmod(F.xxhash64(F.struct("*")), F.lit(_FILTER_WORDS * 64**3))
+    hashed = df.withColumn("_hash", row_hash)
+    # The low 18 bits of a hash pick three places in a word, and the rest pick the word.
+    word = F.shiftright("_hash", 18)
+    places = [f"int(shiftright(_hash, {shift}) & 63)" for shift in (0, 6, 12)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    counts = in_groups(hashed, keys, lambda rows: rows.groupBy(PLACE, "_hash").count())
+    words = materialize(
+        counts.where(F.col("count") > 1)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    marked = hashed.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    single = marked.where(~may_repeat).drop("_hash", "_word", "_bits")
+    likely = materialize(marked.where(may_repeat).drop("_hash", "_word", "_bits"))
+    return single.withColumn(name, F.lit(1)).union(_count_in_groups(likely, name, keys))
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Return each row as often as its column ``times`` says, without that column.
 

@@ -82,3 +82,12 @@ def test_neighbours_stay_together_and_only_large_groups_are_cut(spark, monkeypat
     assert len({(row.file, row.task) for row in placed if row.file}) == 5
     assert len({(row.station, row.task) for row in placed if row.station and not row.file}) == 8
     assert len({row.task for row in placed if not row.station}) > 8
+
+
+def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 40)
+    table = spark.range(0, 1000, 1, 4).selectExpr("least(id, 990) % 200 file", "least(id, 990) n")
+    counted = rows.count_copies(table, near=["file"]).withColumn("task", F.spark_partition_id())
+    *single, copied = rows_of(counted, "n", "copies", "task")
+    assert single == [(n, 1, n // 250) for n in range(990)]
+    assert copied[:2] == (990, 10)

@@ -144,3 +144,25 @@ def test_many_landed_files_are_described_by_few_tasks(spark, tmp_path):
 
 def test_facts_are_loaded_and_archived_without_a_shuffle_by_month(plans_of):
     assert "REBALANCE" not in plans_of("archive_old_months")
+
+
+class TestManyDistinctReports:
+    @pytest.fixture
+    def reports_dir(self, tmp_path) -> str:
+        """More than one task's rows per core, with a few copies, a flood and some faulty rows."""
+        reports = [
+            report(source_file=f"{n % 3}-may25.csv", address=f"{n % 7} St", price=f"{99 + n / 4}")
+            for n in range(400)
+        ]
+        reports += reports[:10] + [report()] * 50 + [report(brand=None), report(suburb=None)]
+        reports += [report(price="179.9c"), report(priceupdateddate=None), report(address=None)] * 2
+        return write_inputs(tmp_path, price_reports=reports)
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "station_directory",
+        ],
+    )
+    def test_repeats_are_looked_for_by_shuffling_hashes_alone(self, plans_of, name):
+        assert re.search(r"Exchange\nInput \[2\]: \[_hash#\w+, _place#", plans_of(name))
