@@ -44,20 +44,20 @@ PRICE_AND_VOLUME = """
 
 PRICES_BY_FAMILY = """
     WITH per_address AS (
-        SELECT fuelcode, fuel_date, address, count(*) AS reports, sum(price) AS price_sum
+        SELECT coalesce(family, 'other') AS fuel_family, fuel_date, address,
+               count(*) AS reports, sum(price) AS price_sum, count_if(sales > 0) AS with_sales
         FROM fuel_data
+        LEFT JOIN fuel_details USING (fuelcode, fuel_date)
+        LEFT JOIN fuel_families USING (fuelcode)
         GROUP BY ALL
     )
-    SELECT coalesce(family, 'other') AS fuel_family,
+    SELECT fuel_family,
            fuel_date,
            sum(reports) AS report_count,
            sum(price_sum) / sum(reports) AS avg_price,
            sum(if(latitude IS NULL, 0, reports)) AS located_reports,
-           sum(if(sales > 0, reports, 0)) AS reports_with_sales
-    FROM per_address
-    LEFT JOIN geo_mapping USING (address)
-    LEFT JOIN fuel_details USING (fuelcode, fuel_date)
-    LEFT JOIN fuel_families USING (fuelcode)
+           sum(with_sales) AS reports_with_sales
+    FROM per_address LEFT JOIN geo_mapping USING (address)
     GROUP BY ALL
 """
 

@@ -166,3 +166,8 @@ class TestManyDistinctReports:
     )
     def test_repeats_are_looked_for_by_shuffling_hashes_alone(self, plans_of, name):
         assert re.search(r"Exchange\nInput \[2\]: \[_hash#\w+, _place#", plans_of(name))
+
+
+def test_fuel_codes_are_combined_into_families_before_the_shuffle(plans_of):
+    last = plans_of("adhoc_star_sql").rpartition("== Physical Plan ==")[2]
+    assert shuffles_by("address", last) and not shuffles_by("fuelcode", last)
