@@ -44,6 +44,8 @@ FUEL_DATA = Table(
     {FACT_ID: "bigint", **FACT_VALUES},
     partition_by=("fuel_date",),
     rebalance=False,
+    # Snappy packs running ids poorly.
+    compression="zstd",
 )
 GEO_MAPPING = Table(
     "geo_mapping", {"address": "string", "latitude": "decimal(9,6)", "longitude": "decimal(9,6)"}

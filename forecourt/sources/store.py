@@ -43,6 +43,7 @@ class Table:
 
     Without ``rebalance``, a partitioned table is written with no shuffle, each task making a file
     in each partition that it meets. That suits few partitions, filled from a scan of stored rows.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
 
     name: str
@@ -51,6 +52,7 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     order_by: tuple[str, ...] = ()
     rebalance: bool = True
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,11 @@ class Store:
             rows = rows.orderBy(*table.order_by)
         elif tier:
             rows = rows.hint("rebalance")
-        rows.write.parquet(f"{self.root}/{part}", partitionBy=list(table.partition_by) or None)
+        rows.write.parquet(
+            f"{self.root}/{part}",
+            partitionBy=list(table.partition_by) or None,
+            compression=table.compression,
+        )
         return part
 
 

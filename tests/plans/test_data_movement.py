@@ -171,3 +171,9 @@ class TestManyDistinctReports:
 def test_fuel_codes_are_combined_into_families_before_the_shuffle(plans_of):
     last = plans_of("adhoc_star_sql").rpartition("== Physical Plan ==")[2]
     assert shuffles_by("address", last) and not shuffles_by("fuelcode", last)
+
+
+def test_the_facts_behind_a_report_are_stored_tightly(spark, reports_dir, tmp_path):
+    result = find_jobs()["monthly_price_and_volume"](spark, reports_dir, str(tmp_path))
+    assert_same_table(result, sql_answer("monthly_price_and_volume", reports_dir))
+    assert {file.suffixes[-2] for file in tmp_path.glob("fuel_data/*/*/*.parquet")} == {".zstd"}
