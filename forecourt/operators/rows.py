@@ -165,16 +165,18 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Return each row as often as its column ``times`` says, without that column.
 
     A row with very many copies is cut into chunks, and the chunks are spread over the cluster
-    before they are expanded.
+    before they are expanded. Other rows stay in place. ``df`` is read twice, so store it.
     """
     columns = [name for name in df.columns if name != times]
     count = F.col(times)
-    chunks = df.where(count > 0).withColumn(
+    whole = df.where(count.between(1, _COPIES_PER_CHUNK)).withColumn("_done", F.lit(0))
+    chunks = df.where(count > _COPIES_PER_CHUNK).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK)))
     )
     chunk_size = F.least(count - F.col("_done"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     return (
         chunks.repartition(shuffle_tasks(df.sparkSession), "_done", *columns)
+        .union(whole)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
         .select(*columns)
     )

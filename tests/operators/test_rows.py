@@ -91,3 +91,10 @@ def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark, monkeypatch)
     *single, copied = rows_of(counted, "n", "copies", "task")
     assert single == [(n, 1, n // 250) for n in range(990)]
     assert copied[:2] == (990, 10)
+
+
+def test_a_few_copies_of_a_row_are_made_where_it_lies(spark):
+    counts = spark.range(0, 100, 1, 2).withColumn("n", F.lit(2))
+    repeated = rows.repeat_rows(counts, "n").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in repeated) == sorted(2 * list(range(100)))
+    assert len({(row.id // 50, row.task) for row in repeated}) == 2
