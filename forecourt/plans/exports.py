@@ -1,5 +1,7 @@
 """Publishing the clean reports as CSV for other tools."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ SOURCE_HEADINGS = (
     "Price",
 )
 
-CLEAN_EXPORT = CsvTable("clean_export", TYPED_REPORT)
-SOURCE_STYLE_EXPORT = CsvTable(
-    CLEAN_EXPORT.name, {heading: TYPED_REPORT[heading.lower()] for heading in SOURCE_HEADINGS}
+CLEAN_EXPORT = CsvTable("clean_export", TYPED_REPORT, rows_per_file=250_000)
+SOURCE_STYLE_EXPORT = replace(
+    CLEAN_EXPORT, schema={heading: TYPED_REPORT[heading.lower()] for heading in SOURCE_HEADINGS}
 )
 EXPORT_PREVIEW = CsvTable(
     "export_preview",

@@ -25,10 +25,15 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 @dataclass(frozen=True)
 class CsvTable:
-    """The declaration of a published table."""
+    """The declaration of a published table.
+
+    Fields may hold line breaks, so one task has to read each file whole. For a large table, set
+    ``rows_per_file``; with 0, each writing task makes one file however many rows it has.
+    """
 
     name: str
     schema: Schema = field(compare=False)
+    rows_per_file: int = 0
 
 
 class CsvFolders:
@@ -51,6 +56,7 @@ class CsvFolders:
     def replace(self, table: CsvTable, rows: DataFrame) -> None:
         """Publish ``rows``, with a header in each file. Nulls and empty text are empty fields."""
         writer = conform(rows, table.schema).write.options(**_DIALECT)
+        writer = writer.option("maxRecordsPerFile", table.rows_per_file)
         self._folder.publish(table.name, writer.option("timestampNTZFormat", _TIME_FORMAT).csv)
 
     def write_once(

@@ -163,6 +163,7 @@ class TestManyDistinctReports:
         [
             "station_directory",
             "quarantine_rejected_reports",
+            "export_clean_csv",
         ],
     )
     def test_repeats_are_looked_for_by_shuffling_hashes_alone(self, plans_of, name):

@@ -58,3 +58,13 @@ def test_only_an_edition_that_this_run_wrote_is_removed(spark, tmp_path):
     (tmp_path / "numbers" / "notes.txt").write_text("mine")
     CsvFolders(spark, str(tmp_path)).replace(NUMBERS, spark.range(1))
     assert [path.read_text() for path in tmp_path.glob("_replaced/*/notes.txt")] == ["mine"]
+
+
+def test_a_large_task_writes_several_files_each_with_a_header(spark, tmp_path):
+    folders = CsvFolders(spark, str(tmp_path))
+    folders.replace(NUMBERS, spark.range(0, 300_000, 1, 1))
+    assert len(list(tmp_path.glob("numbers/*.csv"))) == 1
+    folders.replace(CsvTable("numbers", NUMBERS.schema, rows_per_file=2), spark.range(0, 5, 1, 1))
+    texts = sorted(path.read_text() for path in tmp_path.glob("numbers/*.csv"))
+    assert texts == ["id\n0\n1\n", "id\n2\n3\n", "id\n4\n"]
+    assert rows_of(folders.read(NUMBERS)) == [(n,) for n in range(5)]
