@@ -19,7 +19,9 @@ PLACE = "_place"
 ROWS_PER_TASK = 250_000
 
 # The Bloom filter of repeated rows has at most this many 64-bit words, whatever the table's size.
+# It is too full to be of use beyond the given number of rows per word.
 _FILTER_WORDS = 2**20
+_MAX_ROWS_PER_WORD = 64
 
 _COPIES_PER_CHUNK = 10_000
 _MAX_LISTED_VALUES = 1000
@@ -152,9 +154,12 @@ def _count_likely_copies(df: DataFrame, name: str, keys: Sequence[Column | str])
     words = materialize(
         counts.where(F.col("count") > 1)
         .groupBy(word.alias("_word"))
-        .agg(F.bit_or(bits).alias("_bits"))
+        .agg(F.bit_or(bits).alias("_bits"), F.sum("count").alias("_rows"))
     )
-    marked = hashed.join(F.broadcast(words), word == F.col("_word"), "left")
+    repeated = measure(words, rows=F.sum("_rows"))["rows"]
+    if repeated > min(df.count() // 2, _FILTER_WORDS * _MAX_ROWS_PER_WORD):
+        return _count_in_groups(df, name, keys)
+    marked = hashed.join(F.broadcast(words.drop("_rows")), word == F.col("_word"), "left")
     may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     single = marked.where(~may_repeat).drop("_hash", "_word", "_bits")
     likely = materialize(marked.where(may_repeat).drop("_hash", "_word", "_bits"))

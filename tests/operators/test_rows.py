@@ -98,3 +98,15 @@ def test_a_few_copies_of_a_row_are_made_where_it_lies(spark):
     repeated = rows.repeat_rows(counts, "n").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in repeated) == sorted(2 * list(range(100)))
     assert len({(row.id // 50, row.task) for row in repeated}) == 2
+
+
+@pytest.mark.parametrize(("copied", "is_filtered"), [(0, True), (30, True), (500, False)])
+def test_equal_hashes_lose_no_row_however_many_rows_repeat(spark, monkeypatch, copied, is_filtered):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 40)
+    # Spark's hash skips nulls, so rows that differ only in the place of a null collide.
+    known = [(n, None, "a") for n in range(480)] + [(n, "a", None) for n in range(20)]
+    table = frame(spark, "file int, left string, right string", known + known[:copied])
+    counted = rows.count_copies(table, near=["file"])
+    assert counted.dtypes == rows.count_copies(table).dtypes
+    assert rows_of(counted) == in_any_order((*row, 1 + (n < copied)) for n, row in enumerate(known))
+    assert bool(counted.inputFiles()) == is_filtered
