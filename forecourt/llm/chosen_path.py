@@ -23,6 +23,7 @@ from forecourt.llm.batches import binaries_of, places_in_runs, text_bytes
 from forecourt.llm.linking import LINKS, spanning_links
 from forecourt.llm.words import scramble
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.rows import sized_for
 from forecourt.sources.scratch import materialize
 
 _POSITIONS = 128
@@ -111,11 +112,15 @@ class Forest:
         thinned = F.coalesce(F.col("size") * _BRANCHES < F.col("parent_size"), F.lit(True))
         branches_again = (F.col("size") > self.leaf_size) & thinned
         tree = F.explode(F.sequence(F.lit(1), F.lit(self.trees)))
-        level = _children(sets.withColumns({"node": tree, "size": F.lit(None).cast("long")}))
+        roots = sets.withColumns({"node": tree, "size": F.lit(None).cast("long")})
+        level = _children(_paths(roots))
         sets = materialize(sets.join(level.select("id").distinct(), "id"))
         levels = [level]
-        while not (parents := level.where(branches_again)).isEmpty():
-            level = _children(parents.join(sets, "id"))
+        set_count = sets.count()
+        while parent_count := (parents := level.where(branches_again)).count():
+            path_count = parent_count * _BRANCHES
+            paths = sized_for(_paths(parents.join(sets, "id")), set_count + path_count)
+            level = _children(materialize(paths), path_count)
             levels.append(level)
         nodes = (level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels))
         return reduce(DataFrame.union, nodes).where(~branches_again), sets
@@ -123,9 +128,10 @@ class Forest:
 
 def _distinct_leaves(members: DataFrame) -> DataFrame:
     """Leaves with the same members recur in many trees, and are compared once."""
+    rows = members.count()
     leaves = members.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    distinct = leaves.groupBy("ids").agg(F.min("node").alias("node"))
-    return distinct.select("node", F.explode("ids").alias("id"))
+    distinct = sized_for(leaves, rows).groupBy("ids").agg(F.min("node").alias("node"))
+    return materialize(sized_for(distinct, rows).select("node", F.explode("ids").alias("id")))
 
 
 def _agreeing_members(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -142,14 +148,19 @@ def _agreeing_members(batches: Iterator[pa.RecordBatch], least: int) -> Iterator
         yield spanning_links(ids.to_numpy(), *np.hstack(pairs))
 
 
-def _children(parents: DataFrame) -> DataFrame:
-    """Branch all nodes once. A member that is alone in its child has no pair there, and stops."""
+def _paths(parents: DataFrame) -> DataFrame:
+    """Branch all nodes once: the child ``node`` that each member reaches by each branch."""
     child = F.xxhash64("node", "branch", *map(_selected_token, range(_TOKENS_PER_BRANCH)))
     branches = parents.withColumn("branch", F.explode(F.lit(list(range(_BRANCHES)))))
-    paths = branches.select("id", F.col("size").alias("parent_size"), child.alias("node"))
+    return branches.select("id", F.col("size").alias("parent_size"), child.alias("node"))
+
+
+def _children(paths: DataFrame, path_count: int | None = None) -> DataFrame:
+    """Add each node's ``size`` and ``first`` id. A member that is alone has no pair, and stops."""
     nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    shared = Lookup(materialize(nodes.where(F.col("size") > 1)), ["node"], frequency="size")
-    return materialize(shared.join_to(paths, "inner"))
+    shared = materialize(sized_for(nodes.where(F.col("size") > 1), path_count))
+    members = Lookup(shared, ["node"], frequency="size").join_to(paths, "inner")
+    return materialize(sized_for(members, path_count))
 
 
 def _selected_token(draw: int) -> Column:

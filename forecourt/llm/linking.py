@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_groups
+from forecourt.operators.rows import sized_for
 from forecourt.sources.scratch import materialize, materialize_result
 
 LINKS = "id long, other long"
@@ -38,8 +39,10 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     def contract() -> DataFrame:
         stored = materialize(links.distinct()).withColumnRenamed("id", "vertex")
+        link_count = stored.count()
         ends = stored.select(F.explode(F.array("vertex", "other")).alias("id")).distinct()
-        groups = connected_groups(ends.withColumn("vertex", F.col("id")), stored, "id")
+        members = sized_for(ends, 2 * link_count).withColumn("vertex", F.col("id"))
+        groups = connected_groups(members, stored, "id", link_count)
         return groups.select("id", F.col("group_key").alias("group"))
 
     return materialize_result(links.sparkSession, contract)

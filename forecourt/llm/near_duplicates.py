@@ -30,7 +30,7 @@ from forecourt.llm.linking import LINKS, linked_groups, spanning_links
 from forecourt.llm.words import Sequences, Words, scramble, shingle_sets
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ranking import top_k_per_group
-from forecourt.operators.rows import measure
+from forecourt.operators.rows import measure, sized_for
 from forecourt.sources.scratch import materialize, materialize_result
 
 # A document counts as this many shingles more than it has, which bounds the documents in a block.
@@ -137,11 +137,13 @@ def _components(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     )
     forest = Forest.for_recall(rules.percent / 100, rules.recall, rules.leaf_size)
     found = forest.candidates(sets.select("id", "signature"))
-    members = materialize(
+    members = (
         linked_groups(found.links)
         .join(sets.select("id", "n_shingles"), "id")
         .join(found.crowded, "id", "left")
     )
+    set_count = sets.count()
+    members = materialize(sized_for(members, set_count))
     groups = linked_groups(_confirmed_links(members, found.leaves, texts, rules))
 
     shared_sets = (
@@ -149,7 +151,7 @@ def _components(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         .where(F.isnotnull("group") | (F.col("copies") > 1))
         .select(*_SET_KEY, "copies", F.coalesce("group", "id").alias("group"))
     )
-    by_set = Lookup(materialize(shared_sets), _SET_KEY, frequency="copies")
+    by_set = Lookup(materialize(sized_for(shared_sets, set_count)), _SET_KEY, frequency="copies")
     component = F.coalesce(F.when(takes_part, F.col("group")), "id").alias("component_id")
     return by_set.join_to(sketches.drop("signature")).select("id", "n_shingles", component)
 
@@ -208,7 +210,8 @@ def _with_centres(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         "centre": F.max_by("id", F.struct("centrality", "id")),
     }
     found = members.groupBy("group").agg(*[value.alias(name) for name, value in measures.items()])
-    return Lookup(materialize(found), ["group"], frequency="size").join_to(members.drop(*measures))
+    found = materialize(sized_for(found, members.count()))
+    return Lookup(found, ["group"], frequency="size").join_to(members.drop(*measures))
 
 
 def _links_within_blocks(members: DataFrame, rules: NearDuplicateRules, deal: int) -> DataFrame:
@@ -253,26 +256,30 @@ def _able_to_link(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         .groupBy("id")
         .agg(F.count("*").alias("shared"))
     )
+    counts = materialize(sized_for(counts, members.count()))
     shared = F.col("shared")
     least_union = F.col("n_shingles") - shared + F.greatest(shared, "smallest")
     may_link = 100 * shared >= rules.percent * least_union
-    return materialize(members.join(materialize(counts), "id").where(may_link).drop("shared"))
+    return materialize(members.join(counts, "id").where(may_link).drop("shared"))
 
 
 def _with_open_marked(members: DataFrame) -> DataFrame:
     """Add ``is_open``: whether a member is outside the largest cluster of its neighbourhood."""
-    clusters = members.groupBy("group", "cluster").count()
+    rows = members.count()
+    clusters = sized_for(members.groupBy("group", "cluster").count(), rows)
     largest = clusters.groupBy("group").agg(
         F.max_by("cluster", F.struct("count", "cluster")).alias("largest"),
         F.sum("count").alias("left"),
     )
-    joined = Lookup(materialize(largest), ["group"], frequency="left").join_to(members)
+    largest = materialize(sized_for(largest, rows))
+    joined = Lookup(largest, ["group"], frequency="left").join_to(members)
     return joined.select(*members.columns, (F.col("cluster") != F.col("largest")).alias("is_open"))
 
 
 def _open_blocks_of_large_crowds(crowded: DataFrame, rules: NearDuplicateRules) -> int:
     crowds = crowded.groupBy("group").agg(_block_count(F.col("is_open"), rules).alias("blocks"))
-    return measure(crowds.where(F.col("blocks") > _FEW_OPEN_BLOCKS), total=F.sum("blocks"))["total"]
+    large = sized_for(crowds.where(F.col("blocks") > _FEW_OPEN_BLOCKS), crowded.count())
+    return measure(large, total=F.sum("blocks"))["total"]
 
 
 def _leaf_tiles(members: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -297,7 +304,8 @@ def _crowd_tiles(members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         _block_count(is_open, rules).alias("open_blocks"),
         _block_count(~is_open, rules).alias("settled_blocks"),
     )
-    unsettled = Lookup(materialize(counts.where("open_blocks > 0")), ["group"], frequency="left")
+    counts = materialize(sized_for(counts.where("open_blocks > 0"), members.count()))
+    unsettled = Lookup(counts, ["group"], frequency="left")
     opened, settled = F.col("open_blocks"), F.col("settled_blocks")
     own = F.when(is_open, _dealt("open_blocks")).otherwise(opened + _dealt("settled_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_open, opened + settled).otherwise(opened) - 1)

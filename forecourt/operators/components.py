@@ -14,39 +14,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.rows import sized_for
 from forecourt.sources.scratch import materialize, materialize_result
 
 
-def connected_groups(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
+def connected_groups(
+    members: DataFrame, links: DataFrame, name: str, link_count: int | None = None
+) -> DataFrame:
     """Group the members whose vertices are joined by a chain of links of any length.
 
     ``members`` has a ``vertex`` column, which several may share; ``links`` has ``vertex`` and
     ``other``. Each member gets ``group_key``, its group's smallest ``name``, and ``group_size``.
+
+    Each pass is sized for the links that the one before left, and the first for ``link_count``.
     """
-    members = materialize_result(links.sparkSession, partial(_contracted, members, links))
+    contract = partial(_contracted, members, links, link_count)
+    members = materialize_result(links.sparkSession, contract)
     groups = members.groupBy("vertex").agg(
         F.min(name).alias("group_key"), F.count("*").alias("group_size")
     )
-    return Lookup(materialize(groups), ["vertex"]).join_to(members).drop("vertex")
+    groups = materialize(sized_for(groups, members.count()))
+    return Lookup(groups, ["vertex"], frequency="group_size").join_to(members).drop("vertex")
 
 
-def _contracted(members: DataFrame, links: DataFrame) -> DataFrame:
+def _contracted(members: DataFrame, links: DataFrame, link_count: int | None) -> DataFrame:
     """The members under the last name of their vertex."""
-    for renaming in _contractions(links):
+    for renaming in _contractions(links, link_count):
         members = _renamed(members, renaming, "vertex")
         if not renaming.is_small:
             members = materialize(members)
     return members
 
 
-def _contractions(links: DataFrame) -> Iterator[Lookup]:
+def _contractions(links: DataFrame, link_count: int | None = None) -> Iterator[Lookup]:
     """The renaming made by each pass, until no link is left."""
     ends = ("vertex", "other")
     for passes in count():
         between_names = links.where(F.col("vertex") != F.col("other"))
         undirected = between_names.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        links = materialize(undirected.distinct())
-        if links.isEmpty():
+        links = materialize(sized_for(undirected.distinct(), link_count))
+        link_count = links.count()
+        if not link_count:
             return
         first_end = F.least(*[_ranked(end, passes // 2) for end in ends]).alias("first_end")
         leaders = (
@@ -55,7 +63,7 @@ def _contractions(links: DataFrame) -> Iterator[Lookup]:
             .agg(F.min("first_end")["vertex"].alias("_new"))
             .where(F.col("_new") != F.col("_old"))
         )
-        renaming = Lookup(materialize(leaders), ["_old"])
+        renaming = Lookup(materialize(sized_for(leaders, 2 * link_count)), ["_old"])
         yield renaming
         links = _renamed(_renamed(links, renaming, "vertex"), renaming, "other")
 

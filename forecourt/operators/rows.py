@@ -68,6 +68,18 @@ def drop_empty_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     return df.where(~is_empty_row(name for name in df.columns if name not in ignore))
 
 
+def sized_for(df: DataFrame, rows: int | None) -> DataFrame:
+    """Run the last stage of ``df`` in no more tasks than ``rows`` short rows need, if known.
+
+    Every core still gets a task. Without this, each small table of an iterative job can cost a
+    task and a file for every shuffle partition of a session that is set up for the largest one.
+    """
+    if rows is None:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(cores, ceil(rows / ROWS_PER_TASK)))
+
+
 def in_groups(
     df: DataFrame, keys: Sequence[Column | str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

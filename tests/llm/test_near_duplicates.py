@@ -13,6 +13,8 @@ from forecourt.llm.near_duplicates import (
     drop_near_duplicates,
     group_near_duplicates,
 )
+from forecourt.session import session_settings
+from forecourt.sources import scratch
 from tests.building import frame
 from tests.comparing import in_any_order, rows_of
 from tests.llm.corpus import (
@@ -144,3 +146,39 @@ def test_linked_ids_are_grouped_under_the_smallest(spark):
     links = frame(spark, "id bigint, other bigint", [(9, 4), (4, 7), (7, 2), (8, 5), (8, 5)])
     expected = [(2, 2), (4, 2), (5, 5), (7, 2), (8, 5), (9, 2)]
     assert rows_of(linked_groups(links)) == expected
+
+
+@pytest.fixture
+def scattered_tables(spark, monkeypatch):
+    """The columns of each scratch table with more files than cores, under many partitions."""
+    cores, store, found = spark.sparkContext.defaultParallelism, scratch._stored, []
+
+    def record(df, path: str):
+        stored = store(df, path)
+        if len(stored.inputFiles()) > cores:
+            found.append(stored.columns)
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", record)
+    settings = {
+        "spark.sql.shuffle.partitions": str(5 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield found
+
+
+def test_a_few_links_do_not_cost_a_file_per_partition_in_every_pass(spark, scattered_tables):
+    chain = spark.range(100).selectExpr("id", "id + 1 AS other")
+    assert rows_of(linked_groups(chain)) == [(n, 0) for n in range(101)]
+    assert scattered_tables == []
+
+
+def test_only_the_first_level_of_the_trees_takes_every_partition(spark, scattered_tables):
+    chance, rules = Random(5), NearDuplicateRules(shingle_words=2, leaf_size=6)
+    original = some_words(chance, 60)
+    texts = [" ".join(changed(chance, original, chance.randint(0, 4))) for _ in range(150)]
+    rows = numbered(chance, texts)
+    found = group_near_duplicates(documents(spark, rows), rules)
+    assert rows_of(found) == groups_by_brute_force(rows, rules)
+    assert scattered_tables.count(["node", "size", "first"]) == 1
