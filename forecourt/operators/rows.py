stream_clean_reports: read each batch twice and write its rows once

Symptom: Cleaning a stream of 5,170,000 reports read 51,616,610 rows.
Evidence: The event log shows up to four scans of a batch (file list, file range, group sizes, cleaning), then three of a scratch copy of its clean rows (copy to the table, sample for a sort, sort).
Fix: Drop the helper passes. One count per file gives the filter and the group sizes, clean rows go straight to their table's next part, and seen ids are sorted within files until they are packed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 1573 s, shuffle 5.04 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 4.44 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8224 -> 7130 s, shuffle 30.23 -> 30.32 GB, spill 17.38 -> 17.38 GB, read 46.49 -> 27.64 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 2953 -> 3657 MB; with hot keys, at 1 GB of input CPU 1778 -> 1445 s, shuffle 5.14 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 4.46 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,6 +1,7 @@
 """Filtering, reshaping and de-duplicating rows."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
@@ -80,22 +81,31 @@ def sized_for(df: DataFrame, rows: int | None) -> DataFrame:
     return df.coalesce(max(cores, ceil(rows / ROWS_PER_TASK)))
 
 
-def in_groups(
-    df: DataFrame, keys: Sequence[Column | str], step: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``step`` after bringing the rows that agree on all ``keys`` together, in small tasks.
+@dataclass(frozen=True)
+class GroupSizes:
+    """Each row's ``place``, and the places that no key cuts down to size, as ``floods``.
 
-    ``step`` must group by ``PLACE`` as well as by its own keys, and then needs no further shuffle.
+    ``row_count`` is the table's, or 0 if the whole table is no larger than a group may be.
+    """
 
-    Keys run from coarse to fine, like file, station and row. Rows are dealt by the first, and only
-    a group too large for that is cut by the next. Neighbours thus stay neighbours, and compress
-    several times better than scattered rows, both in the shuffle and in what is written from it.
-    A group that no key cuts down goes to ``step`` where it lies, to be combined before it moves.
+    place: Column
+    floods: list[int]
+    row_count: int
+
+
+def size_groups(
+    df: DataFrame, keys: Sequence[Column | str], counts: DataFrame | None = None
+) -> GroupSizes:
+    """Work out how ``in_groups`` deals a table, reading it at most once per key.
 
-    ``df`` is read now to size the groups, at most once per key, so pass a stored table.
+    ``counts`` saves the first pass. Its two columns are a value of the first key, which may come
+    several times, and a number of rows with that value.
     """
     place = F.xxhash64(keys[0])
-    large = _large_groups(df, place)
+    if counts is None:
+        large = _large_groups(df, place)
+    else:
+        large = _large_groups(counts.toDF("key", "rows"), F.xxhash64("key"), weight="rows")
     row_count = large.pop(None, 0)
     for depth in range(2, len(keys) + 1):
         if large:
@@ -103,20 +113,43 @@ def in_groups(
             place = F.when(is_cut, finer).otherwise(place)
             large = _large_groups(df.where(is_cut), finer)
             large.pop(None, 0)
-    placed = df.withColumn(PLACE, place)
-    if not row_count:
+    return GroupSizes(place, list(large), row_count)
+
+
+def in_groups(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    step: Callable[[DataFrame], DataFrame],
+    sizes: GroupSizes | None = None,
+) -> DataFrame:
+    """Apply ``step`` after bringing the rows that agree on all ``keys`` together, in small tasks.
+
+    ``step`` must group by ``PLACE`` as well as by its own keys, and then needs no further shuffle.
+
+    Keys run from coarse to fine, like file, station and row. Rows are dealt by the first, and only
+    a group too large for that is cut by the next. Neighbours thus stay neighbours, and compress
+    several times better than scattered rows, both in the shuffle and in what is written from it.
+    A group that no key cuts down goes to ``step`` where it lies, to be combined before it moves.
+
+    Unless its ``sizes`` are known, ``df`` is read now by ``size_groups``, so pass a stored table.
+    """
+    sizes = sizes or size_groups(df, keys)
+    placed = df.withColumn(PLACE, sizes.place)
+    if not sizes.row_count:
         return step(placed.repartition(PLACE))
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
-    if not large:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(sizes.row_count / ROWS_PER_TASK))
+    if not sizes.floods:
         return step(placed.repartition(tasks, PLACE))
-    is_flood = F.col(PLACE).isin(*large)
+    is_flood = F.col(PLACE).isin(*sizes.floods)
     dealt = placed.where(~is_flood).repartition(tasks, PLACE)
     return step(dealt).union(step(placed.where(is_flood)))
 
 
-def _large_groups(df: DataFrame, place: Column) -> dict[int | None, int]:
+def _large_groups(df: DataFrame, place: Column, weight: str | None = None) -> dict[int | None, int]:
     """The sizes of the groups that must be cut; under None the table's, if it is that large."""
-    sizes = df.select(place.alias(PLACE)).rollup(PLACE).count()
+    rows = F.sum(weight) if weight else F.count("*")
+    sizes = df.withColumn(PLACE, place).rollup(PLACE).agg(rows.alias("count"))
     return dict(sizes.where(F.col("count") > ROWS_PER_TASK // 4).collect())
 
 
@@ -228,9 +261,15 @@ def covering_filter(wanted: DataFrame, column: str) -> Column:
     values; beyond that it is their range, which lets other values through as well.
     """
     value = F.col(column)
-    listed = [found for (found,) in wanted.select(value).distinct().take(_MAX_LISTED_VALUES + 1)]
+    groups = wanted.select(value.alias("key"), value.alias("value")).rollup("key")
+    ranges = groups.agg(
+        F.grouping("key").alias("is_all"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    # The range of all values comes first, and then a row for each value.
+    first = ranges.orderBy(F.desc("is_all")).take(_MAX_LISTED_VALUES + 2)
+    listed = [row.key for row in first[1:]]
     if len(listed) > _MAX_LISTED_VALUES:
-        return value.between(*wanted.agg(F.min(value), F.max(value)).first()) | value.isNull()
+        return value.between(first[0].low, first[0].high) | value.isNull()
     is_listed = value.isin([found for found in listed if found is not None])
     return is_listed | value.isNull() if None in listed else is_listed
 

@@ -39,7 +39,7 @@ class Table:
 
     Rows appended to an unpartitioned table are packed in tiers, so the number of its parts, and of
     the times that a row is rewritten, grows with the logarithm of the number of appends. Such a
-    table's parts are sorted by ``order_by``, so that a filter on it skips their other row groups.
+    table's files are sorted by ``order_by``, so a filter on it skips other row groups and pages.
 
     Without ``rebalance``, a partitioned table is written with no shuffle, each task making a file
     in each partition that it meets. That suits few partitions, filled from a scan of stored rows.
@@ -108,14 +108,14 @@ class Store:
         return conform(table.merge(rows), table.schema) if table.merge and len(parts) > 1 else rows
 
     def draft(self, table: Table, rows: DataFrame) -> Draft:
-        """Write rows that can be read and checked before a commit makes them replace the table."""
+        """Write rows that can be read and checked before a commit puts them in the table."""
         part = self._write_part(table, rows)
         return Draft(part, self._scan(table, [part]))
 
     def commit(
         self,
         replace: Mapping[Table, DataFrame | Draft] | None = None,
-        add: Mapping[Table, DataFrame] | None = None,
+        add: Mapping[Table, DataFrame | Draft] | None = None,
         notes: Mapping | None = None,
     ) -> None:
         """Replace some tables and add rows to others, as one change.
@@ -148,19 +148,23 @@ class Store:
         return reader.schema(ddl(table.schema)).parquet(*folders).select(*table.schema)
 
     def _parts_replaced(self, table: Table, rows: DataFrame | Draft) -> list[str]:
-        return [rows.part if isinstance(rows, Draft) else self._write_part(table, rows)]
+        return [self._part_of(table, rows)]
 
-    def _parts_added_to(self, table: Table, rows: DataFrame) -> list[str]:
+    def _parts_added_to(self, table: Table, rows: DataFrame | Draft) -> list[str]:
         kept, packed, tier = self._parts.get(table.name, []), [], 0
         if table.partition_by:
-            return [*kept, self._write_part(table, rows)]
+            return [*kept, self._part_of(table, rows)]
         full = MAX_UNMERGED_PARTS
         while len(kept) >= full and (table.merge or kept[-full].count(_TIER_MARK) == tier):
             kept, packed, tier = kept[:-full], kept[-full:] + packed, tier + 1
-        if packed:
-            rows = self._scan(table, packed).unionByName(conform(rows, table.schema))
-            rows = table.merge(rows) if table.merge else rows
-        return [*kept, self._write_part(table, rows, tier)]
+        if not packed:
+            return [*kept, self._part_of(table, rows)]
+        added = rows.rows if isinstance(rows, Draft) else rows
+        both = self._scan(table, packed).unionByName(conform(added, table.schema))
+        return [*kept, self._write_part(table, table.merge(both) if table.merge else both, tier)]
+
+    def _part_of(self, table: Table, rows: DataFrame | Draft) -> str:
+        return rows.part if isinstance(rows, Draft) else self._write_part(table, rows)
 
     def _write_part(self, table: Table, rows: DataFrame, tier: int = 0) -> str:
         part = f"{table.name}/part=v{self.version + 1}-{uuid4().hex[:12]}{_TIER_MARK * tier}"
@@ -168,8 +172,11 @@ class Store:
         if table.partition_by and table.rebalance:
             # Rebalancing gives full-sized files and splits a partition too large for one task.
             rows = rows.hint("rebalance", *table.partition_by)
-        elif table.order_by:
+        elif table.order_by and tier:
             rows = rows.orderBy(*table.order_by)
+        elif table.order_by:
+            # An order across files costs a pass to sample the rows, so it waits for packing.
+            rows = rows.hint("rebalance", *table.order_by).sortWithinPartitions(*table.order_by)
         elif tier:
             rows = rows.hint("rebalance")
         rows.write.parquet(

@@ -1,6 +1,7 @@
 """Streams over feed folders, and backfilling a stream from an archived table."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from forecourt.operators.rows import (
     covering_filter,
     drop_duplicate_rows,
     in_groups,
+    size_groups,
     union_batches,
 )
 from forecourt.plans.feed import UPDATE_COLUMNS, usable_updates
@@ -49,7 +51,7 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
 def first_arrivals(
     store: Store,
     seen: Table,
-    additions: Callable[[DataFrame], Additions],
+    additions: Callable[[DataFrame], Additions] | Table,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     derived: Mapping[str, Column] | None = None,
 ) -> Callable[[DataFrame], Additions]:
@@ -61,6 +63,9 @@ def first_arrivals(
 
     ``prepare`` is applied to the new rows after the shuffle. If it adds or changes columns of
     ``seen``, ``derived`` says how they follow from a row as it arrives.
+
+    If the new rows are only to be appended, give their table as ``additions``. They are then
+    written straight to its next part, whose files also hold the columns of ``seen`` until packed.
     """
     (scope,) = seen.order_by
     identity = [name for name in seen.schema if name != scope]
@@ -77,12 +82,21 @@ def first_arrivals(
         return identified.join(earlier.hint("shuffle_hash"), [PLACE, *identity], "anti")
 
     def additions_of_new_rows(batch: DataFrame) -> Additions:
-        earlier = store.read(seen)
+        earlier, counts = store.read(seen), None
         if store.folders(seen):
-            earlier = earlier.where(covering_filter(batch.withColumns(arriving), scope))
+            # Each pass over a batch reads all its columns, so the filter and the sizes share one.
+            scopes = materialize(batch.groupBy(arriving[scope].alias(scope)).count())
+            earlier = earlier.where(covering_filter(scopes, scope))
+            counts = scopes.union(earlier.select(scope, F.lit(1)))
         both = union_batches([batch, earlier.select(F.struct("*").alias("_seen"))])
+        sizes = size_groups(both, keys, counts)
         with session_settings(batch.sparkSession, _JOIN_IN_PLACE | _TIGHTLY_PACKED):
-            new = materialize(prepare(in_groups(both, keys, unseen).select(*batch.columns)))
+            new = prepare(in_groups(both, keys, unseen, sizes).select(*batch.columns))
+            if isinstance(additions, Table):
+                with_ids = replace(additions, schema={**additions.schema, **seen.schema})
+                draft = store.draft(with_ids, new)
+                return {additions: draft, seen: draft.rows}
+            new = materialize(new)
         return {**additions(new), seen: new}
 
     return additions_of_new_rows

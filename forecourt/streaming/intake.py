@@ -114,7 +114,7 @@ def clean_reports_writer(
     additions = first_arrivals(
         store,
         SEEN_REPORTS,
-        lambda batch: {CLEAN_REPORTS: batch},
+        CLEAN_REPORTS,
         prepare=lambda new: usable_reports(new, rules),
         derived={"source_file": strip_text("source_file"), "fingerprint": fingerprint(RAW_REPORT)},
     )

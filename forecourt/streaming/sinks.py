@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forecourt.session import session_settings
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import short_lived_scratch
-from forecourt.sources.store import Store, Table
+from forecourt.sources.store import Draft, Store, Table
 
-Additions = Mapping[Table, DataFrame]
+Additions = Mapping[Table, DataFrame | Draft]
 
 
 def store_writer(

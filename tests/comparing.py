@@ -1,6 +1,6 @@
 """Comparing a Spark result with the answer of a plain SQL statement."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -65,6 +65,20 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of an action read in all, by the tasks' own metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first, and those have read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
     """The value of an expression over a column named ``text``, for each of the texts."""
     inputs = frame(spark, "text string", [(text,) for text in texts])

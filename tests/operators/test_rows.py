@@ -110,3 +110,13 @@ def test_equal_hashes_lose_no_row_however_many_rows_repeat(spark, monkeypatch, c
     assert counted.dtypes == rows.count_copies(table).dtypes
     assert rows_of(counted) == in_any_order((*row, 1 + (n < copied)) for n, row in enumerate(known))
     assert bool(counted.inputFiles()) == is_filtered
+
+
+def test_known_counts_give_the_same_groups_as_a_pass_over_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 40)
+    known = [("a", n) for n in range(12)] + [(None, 0)] * 11 + [("b", 1)]
+    table = frame(spark, "file string, n int", known)
+    counts = frame(spark, "file string, rows bigint", [("a", 6), ("a", 6), (None, 11), ("b", 1)])
+    read, told = (rows.size_groups(table, ["file", "n"], given) for given in (None, counts))
+    assert (told.row_count, told.floods) == (24, read.floods) and len(read.floods) == 1
+    assert table.where(told.place != read.place).isEmpty()

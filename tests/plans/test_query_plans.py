@@ -20,7 +20,7 @@ from forecourt.plans import (
     quality,
 )
 from forecourt.session import session_settings
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_read_by
 
 
 def shuffles(plan: str) -> int:
@@ -89,3 +89,7 @@ def test_a_large_lookup_computes_its_input_once(spark, awkward_dir, monkeypatch,
 def test_a_covering_filter_lists_few_values_and_spans_many(spark, count, passed):
     wanted = spark.range(10, 10 + 2 * count, 2)
     assert spark.range(5000).where(covering_filter(wanted, "id")).count() == passed
+
+
+def test_a_covering_filter_reads_many_values_once(spark):
+    assert rows_read_by(spark, lambda: covering_filter(spark.range(1500), "id")) == 1500
