@@ -169,21 +169,27 @@ def count_copies(df: DataFrame, name: str = "copies", near: Sequence[str] = ())
     text columns in turn.
     """
     if near and not df.isStreaming:
-        keys = [*near, F.struct("*")]
-        if df.count() > ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism:
-            return _count_likely_copies(df, name, keys)
-        return _count_in_groups(df, name, keys)
+        # The columns are named, so that a row keeps its place when its hash is added to it.
+        keys = [*near, F.struct(*[f"`{column}`" for column in df.columns])]
+        sizes = size_groups(df, keys)
+        if sizes.row_count > ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism:
+            return _count_likely_copies(df, name, keys, sizes)
+        return _count_in_groups(df, name, keys, sizes)
     place = [PLACE] if PLACE in df.columns else []
     values = [F.col(f"`{column}`") for column in df.columns if column != PLACE]
     rows = df.select(*place, F.struct(*values).alias("row"))
     return rows.groupBy(*place, "row").agg(F.count("*").alias(name)).select("row.*", *place, name)
 
 
-def _count_in_groups(df: DataFrame, name: str, keys: Sequence[Column | str]) -> DataFrame:
-    return in_groups(df, keys, lambda rows: count_copies(rows, name).drop(PLACE))
+def _count_in_groups(
+    df: DataFrame, name: str, keys: Sequence[Column | str], sizes: GroupSizes | None = None
+) -> DataFrame:
+    return in_groups(df, keys, lambda rows: count_copies(rows, name).drop(PLACE), sizes)
 
 
-def _count_likely_copies(df: DataFrame, name: str, keys: Sequence[Column | str]) -> DataFrame:
+def _count_likely_copies(
+    df: DataFrame, name: str, keys: Sequence[Column | str], sizes: GroupSizes
+) -> DataFrame:
     """``count_copies`` that shuffles a short hash of each row, and few whole rows.
 
     The hashes that occur twice make a Bloom filter. A row that the filter lacks has no copy and
@@ -195,15 +201,15 @@ def _count_likely_copies(df: DataFrame, name: str, keys: Sequence[Column | str])
     word = F.shiftright("_hash", 18)
     places = [f"int(shiftright(_hash, {shift}) & 63)" for shift in (0, 6, 12)]
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    counts = in_groups(hashed, keys, lambda rows: rows.groupBy(PLACE, "_hash").count())
+    counts = in_groups(hashed, keys, lambda rows: rows.groupBy(PLACE, "_hash").count(), sizes)
     words = materialize(
         counts.where(F.col("count") > 1)
         .groupBy(word.alias("_word"))
         .agg(F.bit_or(bits).alias("_bits"), F.sum("count").alias("_rows"))
     )
     repeated = measure(words, rows=F.sum("_rows"))["rows"]
-    if repeated > min(df.count() // 2, _FILTER_WORDS * _MAX_ROWS_PER_WORD):
-        return _count_in_groups(df, name, keys)
+    if repeated > min(sizes.row_count // 2, _FILTER_WORDS * _MAX_ROWS_PER_WORD):
+        return _count_in_groups(df, name, keys, sizes)
     marked = hashed.join(F.broadcast(words.drop("_rows")), word == F.col("_word"), "left")
     may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     single = marked.where(~may_repeat).drop("_hash", "_word", "_bits")

@@ -120,3 +120,19 @@ def test_known_counts_give_the_same_groups_as_a_pass_over_the_rows(spark, monkey
     read, told = (rows.size_groups(table, ["file", "n"], given) for given in (None, counts))
     assert (told.row_count, told.floods) == (24, read.floods) and len(read.floods) == 1
     assert table.where(told.place != read.place).isEmpty()
+
+
+def test_the_hashes_of_a_flood_are_combined_before_they_move(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 40)
+    flooded, in_groups = [], rows.in_groups
+
+    def record(df, keys, step, sizes):
+        if "_hash" in df.columns:
+            flooded.append(df.where(sizes.place.isin(sizes.floods)).count())
+        return in_groups(df, keys, step, sizes)
+
+    monkeypatch.setattr(rows, "in_groups", record)
+    table = spark.range(1000).selectExpr("string(NULL) file", "least(id, 800) `n.o`")
+    counted = rows.count_copies(table, near=["file"])
+    assert rows_of(counted) == [(None, n, 1) for n in range(800)] + [(None, 800, 200)]
+    assert flooded == [200]
