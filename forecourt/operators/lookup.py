@@ -32,7 +32,8 @@ class Lookup:
     each join. Pass a stored table, or ``materialize`` them if they are costly.
 
     Frequent keys are found in an extra pass over the facts, unless the dimension was aggregated
-    from them and its column ``frequency`` holds the number of facts per key.
+    from them and its column ``frequency`` holds the number of facts per key, or a table of
+    ``fact_counts`` has the keys and their ``count``.
     """
 
     def __init__(
@@ -41,10 +42,12 @@ class Lookup:
         keys: Sequence[str],
         byte_count: int | None = None,
         frequency: str | None = None,
+        fact_counts: DataFrame | None = None,
     ):
         self.rows = rows
         self.keys = list(keys)
         self.frequency = frequency
+        self.fact_counts = fact_counts
         self.byte_count = _bytes_in_memory(rows) if byte_count is None else byte_count
         self.is_empty = self.byte_count == 0
         self.is_small = self.byte_count <= _broadcast_limit(rows.sparkSession)
@@ -74,6 +77,9 @@ class Lookup:
         key = F.xxhash64(*self.keys).alias("_key")
         if self.frequency:
             counts = self.rows.select(key, F.col(self.frequency).alias("count"))
+        elif self.fact_counts is not None:
+            present = self.fact_counts.where(F.col("count") > 0)
+            counts = present.groupBy(key).agg(F.sum("count").alias("count"))
         else:
             counts = facts.groupBy(key).count()
         share = F.col("count") / counts.select(F.sum("count")).scalar()
@@ -107,17 +113,20 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return max(0, int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit))
 
 
-def join_many_to_many(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many_to_many(
+    large: DataFrame, small: DataFrame, keys: Sequence[str], large_counts: DataFrame | None = None
+) -> DataFrame:
     """An inner join of two stored tables in which a key may be frequent on either side.
 
     Rows of ``large`` usually stay where they are and look up ``small``. For a key that is frequent
     in ``small`` the roles are swapped, so that its many results come from all tasks.
+    ``large_counts``, the ``count`` of rows per key in ``large``, saves a pass if it is known.
     """
     counts = small.groupBy(*keys).count().where(F.col("count") > _MAX_FAN_OUT)
     frequent = Lookup(counts.select(*keys), keys)
     if frequent.is_empty:
-        return Lookup(small, keys).join_to(large, "inner")
-    usual = Lookup(materialize(frequent.join_to(small, "anti")), keys)
+        return Lookup(small, keys, fact_counts=large_counts).join_to(large, "inner")
+    usual = Lookup(materialize(frequent.join_to(small, "anti")), keys, fact_counts=large_counts)
     swapped = Lookup(materialize(frequent.join_to(large, "semi")), keys)
     spread = frequent.join_to(small, "semi").repartition(shuffle_tasks(small.sparkSession))
     return usual.join_to(large, "inner").unionByName(swapped.join_to(spread, "inner"))

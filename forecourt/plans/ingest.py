@@ -79,7 +79,8 @@ def ingest_monthly(
             store.root,
         )
     links = cached.select("file_name", F.col("href").alias("source_file"))
-    return join_many_to_many(delivery.records, links, ["file_name"]).select(*RAW_REPORT)
+    linked = join_many_to_many(delivery.records, links, ["file_name"], delivery.decoded_counts)
+    return linked.select(*RAW_REPORT)
 
 
 def unpack_landed_files(spark: SparkSession, folder: str) -> str:

@@ -107,16 +107,17 @@ def refresh_stages(spark: SparkSession, config: RefreshConfig) -> Iterator[Stage
     store, folders = Store(spark, config.output_dir), CsvFolders(spark, config.output_dir)
     write_dimension = partial(folders.write_once, force=not config.reuse_dimensions)
 
+    # Decoded files do not outlive a run, so the stage that needs none of them comes first.
+    built = write_dimension(SALES_DIMENSION, partial(_sales_dimension, spark, config))
+    sales = folders.read(SALES_DIMENSION)
+    yield Stage("sales", sales, built)
+
     pages = read_input(spark, config.data_dir, "catalog_pages")
-    raw, places, built = concurrently(
+    raw, places = concurrently(
         spark,
         lambda: ingest_monthly(pages, config.landing_dir, store, config.periods),
         lambda: read_places(spark, config.data_dir),
-        lambda: write_dimension(SALES_DIMENSION, partial(_sales_dimension, spark, config)),
     )
-    sales = folders.read(SALES_DIMENSION)
-    yield Stage("sales", sales, built)
-
     # Cleaning, the profile and the preview would each join the records to their links again.
     raw = materialize(raw)
     clean = store.draft(CLEAN_REPORTS, clean_prices(raw, config.rules))

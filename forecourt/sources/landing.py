@@ -47,10 +47,12 @@ class Delivery:
 
     ``records`` has ``file_name``, ``row_no`` (workbooks only) and the text columns, and nothing
     from a file that failed anywhere. ``outcomes`` has a ``FILE_OUTCOME`` row for every file.
+    ``decoded_counts`` has the ``file_name`` and ``count`` of records of each piece, failed or not.
     """
 
     records: DataFrame
     outcomes: DataFrame
+    decoded_counts: DataFrame
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -128,9 +130,13 @@ def read_files(
     decode = partial(tasks.decode_pieces, folder=uri, **layout)
     decoded = materialize(pieces.repartition(task_count).mapInArrow(decode, schema))
 
-    failed = decoded.where(F.isnotnull("outcome.reason")).select("outcome.file_name")
+    # The outcomes lie among the records, which each use of them would otherwise scan again.
+    per_piece = materialize(decoded.where(F.isnotnull("outcome")).select("outcome.*"))
+    counts = per_piece.select("file_name", F.col("record_count").alias("count"))
+    failed = per_piece.where(F.isnotnull("reason")).select("file_name")
     records = decoded.where(F.isnull("outcome")).drop("outcome")
-    return Delivery(Lookup(failed, ["file_name"]).join_to(records, "anti"), _outcomes(decoded))
+    sound = Lookup(failed, ["file_name"], fact_counts=counts).join_to(records, "anti")
+    return Delivery(sound, _outcomes(per_piece), counts)
 
 
 def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> DataFrame:
@@ -162,10 +168,9 @@ def _split(files: DataFrame, uri: str, piece_bytes: int, task_count: int) -> Dat
     )
 
 
-def _outcomes(decoded: DataFrame) -> DataFrame:
+def _outcomes(pieces: DataFrame) -> DataFrame:
     """Combine the outcomes of each file's pieces; one failed piece fails the file."""
     loaded = F.min("reason").isNull()
-    pieces = decoded.where(F.isnotnull("outcome")).select("outcome.*")
     return pieces.groupBy("file_name", "byte_count").agg(
         F.when(loaded, "loaded").otherwise("failed").alias("status"),
         F.when(loaded, F.sum("record_count")).alias("record_count"),

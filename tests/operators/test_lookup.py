@@ -11,7 +11,7 @@ from forecourt.operators.lookup import (
 )
 from forecourt.session import session_settings
 from tests.building import frame
-from tests.comparing import assert_same_table, plan_of, rows_of
+from tests.comparing import assert_same_table, plan_of, rows_of, rows_read_by
 
 
 def skewed_facts(spark):
@@ -49,6 +49,23 @@ def test_hot_keys_are_spread_when_the_dimension_is_too_large_to_broadcast(spark)
     assert max(rows for _, rows in tasks) < 30_000 / 6
 
 
+def test_known_counts_spread_a_hot_key_without_a_pass_over_the_facts(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    facts = skewed_facts(spark)
+    known = [(0, 5000), (0, 5000), (None, 10_000), (7, None), (8, 0)]
+    counts, joins = frame(spark, "key bigint, count bigint", known), []
+    with session_settings(spark, settings):
+        lookup = Lookup(spark.range(1000).toDF("key"), ["key"], fact_counts=counts)
+        assert rows_read_by(spark, lambda: joins.append(lookup.join_to(facts))) < 100
+        assert_same_table(joins[0], facts)
+        tasks = joins[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) < 30_000 / 6
+
+
 def records_and_links(spark):
     """Twenty rows for each key, and one link to each but for key 0, which has a thousand."""
     records = spark.range(0, 200, 1, 1).selectExpr("id % 10 AS key", "id AS record")

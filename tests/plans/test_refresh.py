@@ -21,7 +21,7 @@ from forecourt.plans.star import ConstraintError, Star
 from forecourt.sources.csv_folders import CsvFolders
 from forecourt.sources.store import Store
 from tests.building import HEADER, landed, page, place, text_cell, workbook, write_inputs
-from tests.comparing import rows_of
+from tests.comparing import rows_of, rows_read_by
 
 JANUARY = f"""{HEADER}
 Hilltop,"1 High St, Ashby",Ashby,5321,Acme,U91,2024-01-05,180
@@ -151,3 +151,29 @@ def test_another_period_sets_links_sales_years_and_file_years():
     config = RefreshConfig("in", "landing", "out").for_months(date(2022, 12, 1), date(2023, 1, 1))
     assert config.periods == ["december2022", "dec2022", "january2023", "jan2023"]
     assert list(config.sales_years) == list(config.rules.year_marks.values()) == [2022, 2023]
+
+
+def test_a_run_that_stops_after_the_sales_has_decoded_no_file(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ingest, "read_files", lambda *_: pytest.fail("files were decoded"))
+    config = RefreshConfig(data_dir, ingest.unpack_landed_files(spark, data_dir), str(tmp_path))
+    assert next(refresh_stages(spark, config)).name == "sales"
+
+
+def test_decoded_records_are_read_once_for_outcomes_and_once_for_rows(spark, tmp_path, either_join):
+    files = [landed("jan2024.csv", "price\n" + "180\n" * 2000), landed("mar2024.xls", JANUARY)]
+    links = page(1, "jan2024.csv", "mar2024.xls")
+    folder = write_inputs(tmp_path / "in", catalog_pages=[links], landed_files=files)
+    read = rows_read_by(spark, lambda: ingest.ingest_monthly_files(spark, folder, str(tmp_path)))
+    assert read // 2000 == 2
+    assert Store(spark, str(tmp_path)).read(ingest.RAW_REPORTS).count() == 2000
+
+
+def test_files_without_records_give_outcomes_and_no_rows(spark, tmp_path, either_join):
+    files = [landed("jan2024.csv", f"{HEADER}\n"), landed("feb2024.csv", "")]
+    links = page(1, "jan2024.csv", "jan2024.csv", "feb2024.csv")
+    folder = write_inputs(tmp_path / "in", catalog_pages=[links], landed_files=files)
+    assert ingest.ingest_monthly_files(spark, folder, str(tmp_path)).isEmpty()
+    outcomes = Store(spark, str(tmp_path)).read(ingest.FILE_OUTCOMES)
+    assert rows_of(outcomes, "status", "record_count") == [("failed", None), ("loaded", 0)]
